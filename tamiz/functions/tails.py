@@ -4,11 +4,15 @@ The expansions are those of the NIST Digital Library of Mathematical Functions,
 """
 
 import math
+from collections.abc import Callable
 from itertools import count
 
 # Smaller p-values say nothing more than "far beyond any threshold" and are reported as 0.
 SMALLEST_P_VALUE = 1e-9
 
+# Beyond this many residual degrees of freedom, the chi-square limit of F is closer than floating point can get.
+_LIMITING_DF = 10**8
+
 _TINY = 1e-300
 
 
@@ -45,25 +49,24 @@ def beta_lower(x: float, a: float, b: float) -> float:
 
 
 def beta_quantile(p: float, a: float, b: float) -> float:
-    """The value below which the beta distribution has probability ``p``, by bisection."""
-    low, high = 0.0, 1.0
-    while low < (middle := (low + high) / 2) < high:
-        low, high = (middle, high) if beta_lower(middle, a, b) < p else (low, middle)
-    return middle
+    """The value below which the beta distribution has probability ``p``."""
+    return _bisect(lambda x: beta_lower(x, a, b) < p)
 
 
-def f_upper(statistic: float, df1: float, df2: float) -> float:
+def f_upper(statistic: float, df1: int, df2: int) -> float:
     """The upper tail of the F distribution."""
+    if df2 > _LIMITING_DF:
+        return chi_square_upper(df1 * statistic, df1)
     return beta_lower(df2 / (df2 + df1 * statistic), df2 / 2, df1 / 2)
 
 
-def f_quantile(p: float, df1: float, df2: float) -> float:
+def f_quantile(p: float, df1: int, df2: int) -> float:
     """The value below which the F distribution has probability ``p``."""
-    share = beta_quantile(p, df1 / 2, df2 / 2)
-    return df2 * share / (df1 * (1 - share))
+    share = _bisect(lambda x: 1 - f_upper(x / (1 - x), df1, df2) < p)
+    return share / (1 - share)
 
 
-def t_two_sided(t: float, df: float) -> float:
+def t_two_sided(t: float, df: int) -> float:
     """The chance of a Student value at least as far from zero as ``t``."""
     return f_upper(t * t, 1, df)
 
@@ -76,6 +79,14 @@ def clopper_pearson(successes: int, trials: int, confidence: float = 0.95) -> tu
     return low, high
 
 
+def _bisect(is_too_low: Callable[[float], bool]) -> float:
+    """Find the point between 0 and 1 at which a test turns false."""
+    low, high = 0.0, 1.0
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (middle, high) if is_too_low(middle) else (low, middle)
+    return middle
+
+
 def _beta_fraction(x: float, a: float, b: float) -> float:
     """Evaluate ``1 + d1 / (1 + d2 / (1 + ...))`` from the front, as a product of corrections."""
     value, numerator_ratio, denominator_ratio = 1.0, 1.0, 0.0

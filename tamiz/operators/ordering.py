@@ -40,7 +40,7 @@ def running_totals(
     for index, column in enumerate(cols):
         before, total = f"{column}_before", f"{column}_total"
         within[before] = merge.format(windowed(column, piece, order_by), "NULL")
-        within[total] = windowed(column, piece)
+        within[total] = merge.format(windowed(column, piece), "NULL")
         across[f"_before_{index}"] = windowed(column, groups, ["_range"])
         across[f"_total_{index}"] = windowed(column, groups)
         merged[before] = merge.format(ident(before), f"_before_{index}")

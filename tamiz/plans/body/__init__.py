@@ -1 +1,23 @@
 """A study of body fat against height and girths."""
+
+from tamiz.plans.body.study import (
+    body_fat_study,
+    body_histograms,
+    body_incomplete_rows,
+    body_kernel_density,
+    body_long_table,
+    body_outlier_rows,
+    body_quartiles_approx,
+    body_trend_lines,
+)
+
+__all__ = [
+    "body_fat_study",
+    "body_histograms",
+    "body_incomplete_rows",
+    "body_kernel_density",
+    "body_long_table",
+    "body_outlier_rows",
+    "body_quartiles_approx",
+    "body_trend_lines",
+]

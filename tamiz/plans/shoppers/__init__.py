@@ -1 +1,15 @@
 """A shop's purchase export, prepared for reporting."""
+
+from tamiz.plans.shoppers.preparation import (
+    shopper_describe,
+    shopper_fill_approx,
+    shopper_prepare,
+    shopper_redundant_columns,
+)
+
+__all__ = [
+    "shopper_describe",
+    "shopper_fill_approx",
+    "shopper_prepare",
+    "shopper_redundant_columns",
+]
