@@ -13,17 +13,19 @@ WHITESPACE = (
 # What delimited files write in place of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
-_INLINE_WHITESPACE = r"(?U)[^\S\r\n]"
+_INLINE_WHITESPACE = "[" + "".join(space for space in WHITESPACE if space not in " \r\n") + "]"
 
 
 def stripped(text: str) -> str:
-    """Remove Unicode whitespace from both ends."""
-    return f"btrim({text}, {literal(WHITESPACE)})"
+    """Remove Unicode whitespace from both ends. Most text starts and ends in visible ASCII, and skips the search."""
+    last_byte = f"substr(binary({text}), -1)"
+    unpadded = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"if({unpadded}, {text}, btrim({text}, {literal(WHITESPACE)}))"
 
 
 def normalized(text: str) -> str:
-    """Lower-case and strip."""
-    return stripped(f"lower({text})")
+    """Strip and lower-case."""
+    return f"lower({stripped(text)})"
 
 
 def spaces_folded(text: str) -> str:

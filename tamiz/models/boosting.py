@@ -1,8 +1,6 @@
 """Class-balanced gradient-boosted trees on MLlib, and their tuning by cross-validation.
 
-Boosting takes hundreds of passes. Rows with equal features and label always share their leaves, so they are merged
-into one weighted row first. The trees are the same, and for indicator features the passes no longer grow with the
-number of rows.
+Boosting takes hundreds of passes, so equal rows are merged before the first.
 """
 
 import math
@@ -20,11 +18,10 @@ from pyspark.sql import DataFrame
 
 from tamiz.functions.sql import derive, ident, idents, named
 from tamiz.models.evaluation import classification_metrics
+from tamiz.models.patterns import COUNT, merge_equal_rows
 from tamiz.models.split import balanced_weights
 from tamiz.runtime import checkpointed, concurrently
 
-COUNT = "n_rows"
-
 # A pass over this many merged rows takes about as long as starting a task.
 _ROWS_PER_TASK = 25_000
 
@@ -80,19 +77,10 @@ class GridSearch(NamedTuple):
     model: BoostedClassifier
 
 
-def merge_equal_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Store the distinct combinations of ``cols``, with the number of rows behind each in ``COUNT``."""
-    size = f"sum({COUNT})" if COUNT in df.columns else "count(*)"
-    return checkpointed(df.groupBy(*idents(cols)).agg(*named({COUNT: size})))
-
-
 def boosted_classifier(
     df: DataFrame, label: str, features: Sequence[str], params: BoostingParams, seed: int
 ) -> BoostedClassifier:
-    """Fit boosted trees to the rows with a 0/1 label, both classes weighted to equal totals.
-
-    ``df`` may come from ``merge_equal_rows``.
-    """
+    """Fit boosted trees to the rows with a 0/1 label, both classes weighted to equal totals."""
     cols = [label, *features]
     merged = merge_equal_rows(df.filter(f"{ident(label)} IS NOT NULL"), cols)
     size = merged.count()
@@ -100,7 +88,7 @@ def boosted_classifier(
         raise ValueError(f"No row has a value for {label}")
     # A fixed layout fixes the order of the sums, and with it the winner among equally good splits.
     laid_out = merged.repartition(math.ceil(size / _ROWS_PER_TASK), *idents(cols)).sortWithinPartitions(*idents(cols))
-    weighted = derive(balanced_weights(laid_out, label, "_weight", count=COUNT), _weight=f"_weight * {COUNT}")
+    weighted = derive(balanced_weights(laid_out, label, "_weight"), _weight=f"_weight * {COUNT}")
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     learner = GBTClassifier(
         featuresCol="_features",
@@ -137,7 +125,7 @@ def grid_search_cv(
         longest = boosted_classifier(rest, label, features, max(family), seed)
         scored = {params: longest.first_trees(params.n_trees).score(held_out) for params in family}
         return {
-            params: classification_metrics(rows, label, "predicted", count=COUNT).first().sensitivity
+            params: classification_metrics(rows, label, "predicted").first().sensitivity
             for params, rows in scored.items()
         }
 

@@ -44,11 +44,9 @@ def score(df: DataFrame, probabilities: Mapping[str, str], threshold: float = 0.
     return derive(scored, predicted=f"probability >= {literal(threshold)}")
 
 
-def confusion_matrix(
-    scored: DataFrame, label: str, predicted: str, by: Sequence[str] = (), count: str | None = None
-) -> DataFrame:
-    """Count ``tp``, ``fp``, ``fn`` and ``tn``. ``count`` names a column that says how many rows each stands for."""
-    weight, truth, alarm = ident(count) if count else "1", ident(label), ident(predicted)
+def confusion_matrix(scored: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
+    """Count ``tp``, ``fp``, ``fn`` and ``tn``. Merged rows count as all the rows they stand for."""
+    weight, truth, alarm = row_weight(scored), ident(label), ident(predicted)
     cells = {"tp": (1, alarm), "fp": (0, alarm), "fn": (1, f"NOT {alarm}"), "tn": (0, f"NOT {alarm}")}
     sums = {
         name: f"coalesce(sum({weight}) FILTER (WHERE {truth} = {value} AND {verdict}), 0)"
@@ -57,11 +55,9 @@ def confusion_matrix(
     return scored.groupBy(*idents(by)).agg(*named(sums))
 
 
-def classification_metrics(
-    scored: DataFrame, label: str, predicted: str, by: Sequence[str] = (), count: str | None = None
-) -> DataFrame:
+def classification_metrics(scored: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
     """Give the confusion matrix with all ``METRICS``. A zero denominator gives null."""
-    return derive(confusion_matrix(scored, label, predicted, by, count), METRICS)
+    return derive(confusion_matrix(scored, label, predicted, by), METRICS)
 
 
 def with_significance(confusion: DataFrame) -> DataFrame:

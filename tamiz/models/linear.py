@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.functions.numbers import linear_combination
-from tamiz.functions.sql import derive, ident, idents, named
+from tamiz.functions.sql import derive, ident, idents, literal, named
 from tamiz.functions.tails import f_upper, reported, t_two_sided
+from tamiz.models.patterns import row_weight
 from tamiz.operators.selection import drop_null_rows
 from tamiz.runtime import collect_bounded, small_table
 
@@ -19,6 +20,8 @@ MAX_TERMS = 10_000
 # Columns whose correlation matrix has an eigenvalue below this are taken as linearly dependent.
 _SINGULAR = 1e-12
 
+_GLIMPSE_ROWS = 25
+
 _SUMMARY_SCHEMA = (
     "term string, estimate double, std_error double, t_value double, p_value double, n_rows bigint,"
     " r_squared double, adj_r_squared double, residual_se double, f_statistic double, f_p_value double"
@@ -34,24 +37,30 @@ class Scatter(NamedTuple):
 
 
 def scatter(df: DataFrame, cols: Sequence[str]) -> Scatter:
-    """Aggregate the centred sums of products in one pass. Those of a constant column are exactly 0.
+    """Aggregate the centred sums of products of the complete rows, which may be merged ones, in one pass.
 
-    Each line of the matrix is one group of the aggregate, which keeps it narrow enough for code generation.
+    Values are measured from a typical value of their column. That keeps large offsets from cancelling, and makes
+    the sums of a constant column exactly 0. Each line of the matrix is one group of the aggregate, so its width
+    grows with the number of columns and not with their square.
     """
     names = [f"x{index}" for index in range(len(cols))]
-    values = drop_null_rows(df, cols).selectExpr(*(f"double({c}) AS {x}" for c, x in zip(idents(cols), names)))
-    covariances = ", ".join(f"covar_pop(x, {name})" for name in names)
-    lines = (
-        values.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (line, x)")
+    doubles = {name: f"double({ident(column)})" for name, column in zip(names, cols)}
+    values = drop_null_rows(df, cols).select(*named(doubles, weight=row_weight(df)))
+    glimpse = values.drop("weight").take(_GLIMPSE_ROWS)
+    if not glimpse:
+        return Scatter(0, np.zeros(len(cols)), np.zeros((len(cols), len(cols))))
+    origin = np.median(np.array(glimpse), axis=0)
+    offsets = derive(values, {name: f"{name} - {literal(typical)}" for name, typical in zip(names, origin)})
+    products = ", ".join(f"sum(weight * x * {name})" for name in names)
+    lines = sorted(
+        offsets.selectExpr("*", f"posexplode(array({', '.join(names)})) AS (line, x)")
         .groupBy("line")
-        .agg(*named(n="count(*)", mean="avg(x)", varies="min(x) < max(x)", covariances=f"array({covariances})"))
+        .agg(*named(n="sum(weight)", total="sum(weight * x)", products=f"array({products})"))
+        .collect()
     )
-    rows = sorted(lines.collect())
-    if not rows:
-        return Scatter(0, np.zeros(len(cols)), np.zeros((len(cols), len(cols))))
-    varies = np.array([row.varies for row in rows])
-    products = rows[0].n * np.array([row.covariances for row in rows]) * np.outer(varies, varies)
-    return Scatter(rows[0].n, np.array([row.mean for row in rows]), (products + products.T) / 2)
+    n_rows, totals = lines[0].n, np.array([line.total for line in lines])
+    centred = np.array([line.products for line in lines]) - np.outer(totals, totals) / n_rows
+    return Scatter(n_rows, origin + totals / n_rows, (centred + centred.T) / 2)
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tamiz.functions.sql import derive, first_match, ident, literal, mapped, named
-from tamiz.runtime import collect_bounded, small_table
+from tamiz.models.patterns import row_weight
+from tamiz.operators.ordering import row_numbers
+from tamiz.runtime import checkpointed, collect_bounded, small_table
 
 MAX_CLASSES = 100
 
-# Draws are uniform, so their leading bits cut even the largest class into this many buckets of equal size.
-_BUCKET_BITS = 18
+# Draws are uniform, so this many of their leading bits cut a class into buckets of about equal size.
+_BUCKET_BITS = 12
 
 
 def stratified_split(
@@ -23,6 +25,7 @@ def stratified_split(
 
     Rows are ordered by a seeded hash of their unique ``key``, so layout and row order don't matter. The rows at the
     fold limits are found from the label and key alone; the split is then a projection, and ``df`` is not shuffled.
+    Finding them takes two passes, so store ``df`` first if its label is costly to compute.
     """
     draw = f"xxhash64({seed}L, {ident(key)})"
     draws = df.select(*named(label=ident(label), key=ident(key), draw=draw))
@@ -36,14 +39,9 @@ def stratified_split(
     return derive(df, {"split_name": f"if({fold} IS NULL, 'test', 'train')", **({"fold": fold} if folds else {})})
 
 
-def balanced_weights(
-    df: DataFrame, label: str, out: str = "class_weight", among: str = "TRUE", count: str | None = None
-) -> DataFrame:
-    """Add the weight that gives every class the same total over the rows where ``among`` holds.
-
-    ``count`` names a column that says how many rows each row stands for.
-    """
-    size = f"sum({ident(count)})" if count else "count(*)"
+def balanced_weights(df: DataFrame, label: str, out: str = "class_weight", among: str = "TRUE") -> DataFrame:
+    """Add the weight that gives every class the same total over the rows where ``among`` holds."""
+    size = f"sum({row_weight(df)})"
     classes = df.filter(among).filter(f"{ident(label)} IS NOT NULL").groupBy(ident(label)).agg(*named(_size=size))
     sizes = dict(collect_bounded(classes, MAX_CLASSES, f"classes in column {label}"))
     weights = {value: sum(sizes.values()) / (len(sizes) * size) for value, size in sizes.items()}
@@ -63,9 +61,9 @@ def _last_rows_of_folds(draws: DataFrame, share: Fraction, folds: int) -> list[R
     ends = ends.select("label", "bucket", "fold", "place")
     wanted = small_table(draws.sparkSession, collect_bounded(ends, MAX_CLASSES * folds, "class folds"), ends.schema)
     wanted = F.broadcast(wanted.withColumnRenamed("label", "wanted_label"))
-    candidates = draws.join(wanted, "bucket").filter("label <=> wanted_label")
-    placed = derive(candidates, found="row_number() OVER (PARTITION BY label, fold ORDER BY draw, key) = place")
-    return sorted(placed.filter("found").collect(), key=lambda row: row.fold)
+    candidates = checkpointed(draws.join(wanted, "bucket").filter("label <=> wanted_label"))
+    numbered = row_numbers(candidates, ["draw", "key"], "number", by=["label", "fold"])
+    return sorted(numbered.filter("number = place").collect(), key=lambda row: row.fold)
 
 
 def _divide_up(dividend: str, divisor: int) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tamiz.functions.numbers import finite, parse_decimal, truncated
 from tamiz.functions.sql import all_filled, derive, ident, is_in, literal, mapped
-from tamiz.functions.text import contains_all, normalized, spaces_folded, stripped, underscored
+from tamiz.functions.text import contains_all, normalized, spaces_folded, underscored
 from tamiz.operators.joins import lookup
 from tamiz.operators.quantiles import column_quantiles, quantiles
 from tamiz.operators.selection import columns_of_kind
@@ -33,8 +33,12 @@ def normalize_text(df: DataFrame, cols: Iterable[str], strip: bool = True, fold_
 
 def unify_missing(df: DataFrame, cols: Iterable[str], tokens: Sequence[str], fill: str | None) -> DataFrame:
     """Replace null and the ``tokens`` that stand for "no data" with one label, or with null."""
-    label = literal(fill)
-    return derive(df, {c: f"if({ident(c)} IS NULL OR {is_in(ident(c), tokens)}, {label}, {ident(c)})" for c in cols})
+
+    def unified(text: str) -> str:
+        informative = f"if({is_in(text, tokens)}, NULL, {text})" if tokens else text
+        return f"coalesce({informative}, {literal(fill)})"
+
+    return derive(df, {name: unified(ident(name)) for name in cols})
 
 
 def replace_separators(df: DataFrame, cols: Iterable[str]) -> DataFrame:
@@ -52,13 +56,14 @@ def map_values(df: DataFrame, col: str, mapping: Mapping[Any, Any], out: str) ->
     return derive(df, {out: mapped(ident(col), mapping)})
 
 
-def coerce_numeric(df: DataFrame, cols: Sequence[str], fill: float | None = None, as_int: bool = False) -> DataFrame:
+def coerce_numeric(
+    df: DataFrame, cols: Sequence[str], fill: float | None = None, as_int: bool = False, strip: bool = True
+) -> DataFrame:
     """Turn text or numbers into finite doubles, or truncated integers. What doesn't fit becomes ``fill``."""
-    text = set(columns_of_kind(df, "text"))
-    df = derive(df, {c: stripped(ident(c)) for c in cols if c in text})
-    df = derive(df, {c: parse_decimal(ident(c)) if c in text else finite(f"double({ident(c)})") for c in cols})
-    if as_int:
-        df = derive(df, {c: truncated(ident(c)) for c in cols})
+    text = [name for name in columns_of_kind(df, "text") if name in cols]
+    df = normalize_text(df, text) if strip else df
+    numbers = {c: parse_decimal(ident(c)) if c in text else finite(f"double({ident(c)})") for c in cols}
+    df = derive(df, {name: truncated(number) if as_int else number for name, number in numbers.items()})
     return df if fill is None else fill_constant(df, dict.fromkeys(cols, fill))
 
 

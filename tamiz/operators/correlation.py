@@ -38,15 +38,17 @@ def trend_lines(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:
 def _moments(df: DataFrame, couples: Sequence[tuple[str, str]], groups: Mapping[str, str] | None = None) -> DataFrame:
     """Aggregate the moments of every group and ``(x, y)`` couple of columns, also for those without rows."""
     groups = groups or {"all": "TRUE"}
-    names = dict.fromkeys(name for couple in couples for name in couple)
-    members = df.selectExpr(
-        f"posexplode(array({', '.join(groups.values())})) AS (_group, _member)",
-        *(f"{finite(f'double({ident(name)})')} AS {ident(name)}" for name in names),
-    ).filter("_member")
-    values = ", ".join(
-        f"struct({index} AS couple, {ident(x)} AS x, {ident(y)} AS y)" for index, (x, y) in enumerate(couples)
+    names = list(dict.fromkeys(name for couple in couples for name in couple))
+    values = ", ".join(finite(f"double({ident(name)})") for name in names)
+    memberships = f"posexplode(array({', '.join(groups.values())})) AS (_group, _member)"
+    members = df.selectExpr("*", f"explode(array(array({values}))) AS _values").selectExpr("_values", memberships)
+    places = ", ".join(f"struct({index}, {names.index(x)}, {names.index(y)})" for index, (x, y) in enumerate(couples))
+    points = (
+        members.filter("_member")
+        .selectExpr("_group", "_values", f"inline(array({places})) AS (couple, x_at, y_at)")
+        .selectExpr("_group", "couple", "_values[x_at] AS x", "_values[y_at] AS y")
+        .filter("x IS NOT NULL AND y IS NOT NULL")
     )
-    points = members.selectExpr("_group", f"inline(array({values}))").filter("x IS NOT NULL AND y IS NOT NULL")
     blanks = [(group, couple, None, None) for group in range(len(groups)) for couple in range(len(couples))]
     seeds = small_table(df.sparkSession, blanks, "_group int, couple int, x double, y double")
     sums = points.unionByName(seeds).groupBy("_group", "couple").agg(

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tamiz.functions.sql import ident, literal, named
-from tamiz.operators.reshape import to_long
+from tamiz.functions.sql import derive, ident, literal, named
+from tamiz.operators.reshape import one_row_each, to_long
 from tamiz.operators.selection import nan_to_null
 
 # 2**14 HyperLogLog registers give a standard error below 1%.
@@ -18,17 +18,12 @@ _COUNTERS_PER_ERROR = 4
 
 def approx_distinct_counts(df: DataFrame) -> DataFrame:
     """Estimate the number of distinct values of every column, beside the exact number of filled rows."""
-
-    def estimate(value: str) -> str:
-        # Hashing first admits every type, and empty text, which the sketch would skip.
-        digest = f"if({value} IS NULL, NULL, xxhash64({value}))"
-        return f"hll_sketch_estimate(hll_sketch_agg({digest}, {_REGISTER_BITS}))"
-
-    entries = ", ".join(
-        f"struct({literal(c)} AS column_name, count({ident(c)}) AS n_filled, {estimate(ident(c))} AS approx_distinct)"
-        for c in df.columns
-    )
-    return nan_to_null(df).selectExpr(f"array({entries}) AS entries").selectExpr("inline(entries)")
+    # Hashing first gives all columns one type, and admits empty text, which the sketch would skip.
+    digests = {name: f"if({ident(name)} IS NULL, NULL, xxhash64({ident(name)}))" for name in df.columns}
+    cells = to_long(derive(nan_to_null(df), digests), [], df.columns, "column_name").filter("value IS NOT NULL")
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(value, {_REGISTER_BITS}))"
+    estimates = cells.groupBy("column_name").agg(*named(n_filled="count(*)", approx_distinct=estimate))
+    return one_row_each(estimates, "column_name", df.columns, ["n_filled", "approx_distinct"])
 
 
 def approx_frequent_values(df: DataFrame, cols: Sequence[str], support: float = 0.01) -> DataFrame:

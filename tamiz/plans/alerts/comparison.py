@@ -6,22 +6,16 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlic
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tamiz.functions.sql import derive, named
-from tamiz.models.boosting import (
-    COUNT,
-    BoostedClassifier,
-    BoostingParams,
-    boosted_classifier,
-    grid_search_cv,
-    merge_equal_rows,
-)
+from tamiz.models.boosting import BoostedClassifier, BoostingParams, boosted_classifier, grid_search_cv
 from tamiz.models.evaluation import classification_metrics
+from tamiz.models.patterns import COUNT, merge_equal_rows
 from tamiz.models.screening import compare_families, forward_selection, learner_families
 from tamiz.models.split import balanced_weights
 from tamiz.operators.features import levels_of
 from tamiz.plans.alerts.ridge import fit_alert_model
 from tamiz.plans.alerts.training_data import FEATURES, FOLDS, SEED, alert_model_table, split_labelled
 from tamiz.plans.cases.encoding import NUMERIC_FEATURES, TARGET, indicator_set, read_encoded_cases
-from tamiz.runtime import cached, checkpointed, small_table, written
+from tamiz.runtime import cached, small_table
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 
@@ -53,9 +47,8 @@ def train_alert_model(cases: DataFrame, grid: list[BoostingParams]) -> DataFrame
 
 def choose_alert_model(cases: DataFrame, setting: BoostingParams) -> DataFrame:
     """Fit ridge and boosted trees on one split, and choose by held-out recall, then F1, then for the simpler ridge."""
-    split = split_labelled(checkpointed(cases))
-    merged = merge_equal_rows(split, [*FEATURES, TARGET, "split_name"])
-    ridge = fit_alert_model(split.filter(_TRAIN))
+    merged = _merged_split(cases)
+    ridge = fit_alert_model(merged.filter(_TRAIN))
     boosted = boosted_classifier(merged.filter(_TRAIN), TARGET, FEATURES, setting, SEED)
     tests = {
         "ridge": _judge(derive(merged.filter(_TEST), predicted=f"{ridge.score()} > 0")),
@@ -98,7 +91,7 @@ def alert_feature_selection(spark: SparkSession, data_dir: Candidates, output_di
     written as ``families``.
     """
     output = JobOutput(spark, "alert_feature_selection", output_dir)
-    split = split_labelled(written(read_encoded_cases(spark, data_dir)))
+    split = split_labelled(read_encoded_cases(spark, data_dir))
     names, vectors = _all_features(balanced_weights(split, TARGET, among=_TRAIN))
     learners = learner_families(TARGET, "class_weight", SEED)
     with cached(vectors.filter(_TRAIN)) as train, cached(vectors.filter(_TEST)) as test:
@@ -129,7 +122,7 @@ def _split_sizes(merged: DataFrame) -> Row:
 
 
 def _judge(scored: DataFrame) -> Row:
-    metrics = classification_metrics(scored, TARGET, "predicted", count=COUNT)
+    metrics = classification_metrics(scored, TARGET, "predicted")
     return metrics.select("tp", "fp", "fn", "tn", "sensitivity", "f1").first()
 
 

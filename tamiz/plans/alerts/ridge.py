@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.functions.sql import derive, idents
 from tamiz.models.linear import RidgeClassifier, ridge_classifier
+from tamiz.models.patterns import merge_equal_rows
 from tamiz.plans.alerts.training_data import FEATURES, alert_model_table, model_table, model_table_from_raw
 from tamiz.plans.cases.cleaning import clean_cases, read_rules
 from tamiz.plans.cases.encoding import TARGET, encode_cases
 from tamiz.plans.intake.exports import parse_case_workbooks
 from tamiz.plans.tables import CASE_REGISTER, CASE_RULES
-from tamiz.runtime import concurrently, spread
+from tamiz.runtime import concurrently
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 from tamiz.streaming.feeds import drain, stream_table
@@ -20,7 +21,7 @@ from tamiz.streaming.sinks import AppendTable
 
 def fit_alert_model(cases: DataFrame) -> RidgeClassifier:
     """Fit the ridge classifier to all rows of a model table that have a target."""
-    return ridge_classifier(cases, TARGET, FEATURES, alpha=1.0)
+    return ridge_classifier(merge_equal_rows(cases, [*FEATURES, TARGET]), TARGET, FEATURES, alpha=1.0)
 
 
 def score_cases(cases: DataFrame, model: RidgeClassifier, kept: Sequence[str]) -> DataFrame:
@@ -52,7 +53,7 @@ def workbook_case_alerts(spark: SparkSession, data_dir: Candidates, output_dir:
     model, workbooks = concurrently(
         spark,
         {
-            "model": lambda: fit_alert_model(model_table_from_raw(spread(CASE_REGISTER.read(spark, data_dir)), rules)),
+            "model": lambda: fit_alert_model(alert_model_table(spark, data_dir)),
             "workbooks": lambda: parse_case_workbooks(spark, data_dir),
         },
     ).values()
@@ -69,11 +70,7 @@ def case_alert_stream(spark: SparkSession, data_dir: Candidates, output_dir: str
     The model is fitted and saved by the first run in an ``output_dir``; later runs load it and take only new files.
     """
     output, rules = JobOutput(spark, "case_alert_stream", output_dir), read_rules(spark, data_dir)
-
-    def fit() -> DataFrame:
-        return fit_alert_model(model_table_from_raw(spread(CASE_REGISTER.read(spark, data_dir)), rules)).to_table(spark)
-
-    model = RidgeClassifier.from_table(output.stage("model", fit))
+    model = RidgeClassifier.from_table(output.stage("model", lambda: alert_ridge_fit(spark, data_dir)))
     arriving = model_table_from_raw(stream_table(CASE_REGISTER, data_dir, output), rules)
     alerts = AppendTable(spark, output.path("alerts"), {"case_id": "bigint", "score": "double", "suma_violencia": "int"})
     scored = score_cases(arriving, model, ["case_id", "suma_violencia"])

@@ -9,6 +9,7 @@ from tamiz.models.split import balanced_weights, stratified_split
 from tamiz.plans.cases.cleaning import CaseRules, clean_each_case, read_rules
 from tamiz.plans.cases.encoding import INDICATOR_OF, NUMERIC_FEATURES, TARGET, encode_cases, ruled_columns
 from tamiz.plans.tables import CASE_REGISTER
+from tamiz.runtime import spread, written
 from tamiz.sources.paths import Candidates
 
 # The model inputs: numeric features, and indicators by their exact name. Their columns are named in lower case.
@@ -56,12 +57,13 @@ def model_table_from_raw(raw: DataFrame, rules: CaseRules, ids: Sequence[str] =
 
 def split_labelled(cases: DataFrame) -> DataFrame:
     """Keep the cases with a target, and mark each as ``test`` or as ``train`` with its ``fold``."""
-    return stratified_split(cases.filter(f"{TARGET} IS NOT NULL"), TARGET, "case_id", TRAIN_FRACTION, SEED, FOLDS)
+    labelled = written(cases).filter(f"{TARGET} IS NOT NULL")
+    return stratified_split(labelled, TARGET, "case_id", TRAIN_FRACTION, SEED, FOLDS)
 
 
 def alert_model_table(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Give every case's 15 model features and its target, which is 1 where no complaint was filed."""
-    return model_table_from_raw(CASE_REGISTER.read(spark, data_dir), read_rules(spark, data_dir))
+    return model_table_from_raw(spread(CASE_REGISTER.read(spark, data_dir)), read_rules(spark, data_dir))
 
 
 def alert_split_and_weights(spark: SparkSession, data_dir: Candidates) -> DataFrame:

@@ -19,7 +19,7 @@ from tamiz.operators.cleaning import (
     replace_separators,
     unify_missing,
 )
-from tamiz.operators.profiling import frequency_table, null_counts
+from tamiz.operators.profiling import LevelCounts
 from tamiz.operators.rules import Rule, replacements
 from tamiz.plans.tables import CASE_REGISTER, CASE_RULES, VIOLENCE_FLAGS
 from tamiz.runtime import collect_bounded, concurrently, spread
@@ -105,14 +105,14 @@ def clean_each_case(raw: DataFrame, rules: CaseRules) -> DataFrame:
     """
     measure_in_force = f"{EXPIRY} IS NOT NULL AND NOT {is_in(MEASURES, NO_MEASURE)}"
     return (
-        clean_text(raw, [name for name in TEXT_COLUMNS if name != LABEL], rules)
+        normalize_text(raw, [LABEL], strip=False)
+        .transform(clean_text, [name for name in TEXT_COLUMNS if name != LABEL], rules)
         .transform(flags_to_int, VIOLENCE_FLAGS)
-        .transform(coerce_numeric, [DEPENDANTS], fill=0, as_int=True)
+        .transform(unify_missing, [LABEL], BLANK_LABELS, None)
+        .transform(coerce_numeric, [DEPENDANTS], fill=0, as_int=True, strip=False)
         .transform(override_on_keywords, EXPIRY, UNTIL_JUNE_WORDS, str(UNTIL_JUNE))
-        .transform(coerce_numeric, [EXPIRY, "cant_tipos_violencias_por_persona"])
+        .transform(coerce_numeric, [EXPIRY, "cant_tipos_violencias_por_persona"], strip=False)
         .transform(clean_serial_dates, EXPIRY, EARLIEST_EXPIRY)
-        .transform(normalize_text, [LABEL], strip=False)
-        .transform(unify_missing, [LABEL], BLANK_LABELS, None)
         .transform(impute_label_by_rule, LABEL, measure_in_force, yes="si", no="no")
     )
 
@@ -126,18 +126,13 @@ def case_register_clean(spark: SparkSession, data_dir: Candidates, output_dir: s
     """Clean the raw register, report its values and nulls afterwards, and hand it on as CSV."""
     output = JobOutput(spark, "case_register_clean", output_dir)
     clean = output.write("clean_register", clean_cases(CASE_REGISTER.read(spark, data_dir), read_rules(spark, data_dir)))
-    counted = [name for name in clean.columns if name != "case_id"]
-    reports = {
-        "value_counts": partial(frequency_table, clean, counted, NULL_LABEL),
-        "null_counts": partial(null_counts, clean),
-    }
-    concurrently(
-        spark,
-        {
-            "reports": partial(output.write_all, reports),
-            "csv": partial(write_csv, clean, output.path("clean_register_csv")),
-        },
-    )
+
+    def report() -> None:
+        levels = LevelCounts(clean.drop("case_id")).store()
+        nulls = levels.summary().select("column_name", "n_missing")
+        output.write_all({"value_counts": levels.frequencies(NULL_LABEL), "null_counts": nulls})
+
+    concurrently(spark, {"reports": report, "csv": partial(write_csv, clean, output.path("clean_register_csv"))})
     return clean
 
 

@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM interprets any method above 8,000 bytes instead of compiling it, and Spark generates such methods for stages
+# that transform dozens of columns. With this limit it runs those stages as smaller methods, several times faster.
+_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD = "spark.sql.codegen.hugeMethodLimit", "8000"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,3 +27,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tamiz").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def suit_wide_tables(spark: SparkSession) -> None:
+    """Keep generated code small enough to be compiled, unless the session has its own limit. No result changes."""
+    if spark.conf.get(_METHOD_LIMIT_SETTING, None) is None:
+        spark.conf.set(_METHOD_LIMIT_SETTING, _LARGEST_COMPILED_METHOD)

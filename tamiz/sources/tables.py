@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.functions.sql import ident
+from tamiz.session import suit_wide_tables
 from tamiz.sources.paths import Candidates, as_list, first_existing
 
 # Column names with their SQL types, in order.
@@ -35,6 +36,7 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: Candidates) -> DataFrame:
         """Read exactly the declared columns; fail, naming them, if any is missing."""
+        suit_wide_tables(spark)
         location = self.locate(spark, data_dir)
         stored = spark.read.parquet(location)
         if stored.dtypes == list(self.columns.items()):

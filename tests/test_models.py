@@ -10,6 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 
 from tamiz.models import boosting, evaluation, linear, logistic
 from tamiz.models.naive_bayes import naive_bayes
+from tamiz.models.patterns import COUNT
 from tamiz.models.screening import forward_selection
 from tamiz.models.split import balanced_weights, stratified_split
 from tests import brute_force
@@ -125,8 +126,8 @@ def test_naive_bayes_skips_what_it_cannot_use(spark):
 
 
 def test_metrics_of_a_known_confusion_matrix(spark):
-    counted = frame(spark, "y int, alarm boolean, n int", (1, True, 13), (0, True, 8), (1, False, 6), (0, False, 20))
-    found = evaluation.with_significance(evaluation.classification_metrics(counted, "y", "alarm", count="n")).first()
+    counted = frame(spark, f"y int, alarm boolean, {COUNT} int", (1, True, 13), (0, True, 8), (1, False, 6), (0, False, 20))
+    found = evaluation.with_significance(evaluation.classification_metrics(counted, "y", "alarm")).first()
     by_chance = (21 * 19 + 26 * 28) / 47**2
     beats_guess = sum(math.comb(47, k) * (28 / 47) ** k * (19 / 47) ** (47 - k) for k in range(33, 48))
     assert (found.sensitivity, found.f1, found.npv) == pytest.approx((13 / 19, 0.65, 20 / 26))
