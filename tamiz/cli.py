@@ -1,4 +1,4 @@
-"""The command line: ``tamiz list`` and ``tamiz run JOB --input FOLDER [--output FOLDER]``."""
+"""The command line: list the jobs, import a table from CSV or workbooks, or run a job."""
 
 import argparse
 import inspect
@@ -10,7 +10,12 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from tamiz import plans
+from tamiz.plans.tables import TABLES
 from tamiz.session import build_session
+from tamiz.sources.outputs import JobOutput
+from tamiz.sources.sheets import table_from_csv, table_from_workbooks
+
+READERS = {"csv": table_from_csv, "xlsx": table_from_workbooks}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -21,28 +26,46 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """List the jobs, or run one and write or show its result."""
-    jobs = find_jobs()
+    """Carry out one command."""
     parser = argparse.ArgumentParser(prog="tamiz", description="Run data preparation and modelling jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="say what each job does")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="say what each job does").set_defaults(command=_list_jobs)
+
+    load = commands.add_parser("import", help="store CSV files or workbooks as an input table")
+    load.add_argument("table", choices=TABLES)
+    load.add_argument("--format", choices=READERS, required=True)
+    load.add_argument("--input", nargs="+", required=True, help="files or folders; the first that exists is read")
+    load.add_argument("--output", required=True, help="the data folder in which to store the table")
+    load.set_defaults(command=_import_table)
+
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs, metavar="JOB")
-    run.add_argument("--input", nargs="+", required=True, help="folders in which to look for the tables, in order")
+    run.add_argument("job", choices=find_jobs(), metavar="JOB")
+    run.add_argument("--input", nargs="+", required=True, help="data folders in which to look for each table, in order")
     run.add_argument("--output", help="folder for the job's tables and its 'result'; without it, rows are shown")
-    arguments = parser.parse_args(argv)
-
-    if arguments.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
+    run.set_defaults(command=_run_job)
 
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tamiz").setLevel(logging.INFO)
-    job = jobs[arguments.job]
+    arguments.command(arguments)
+
+
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in find_jobs().items():
+        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _import_table(arguments: argparse.Namespace) -> None:
+    spark, table = build_session(), TABLES[arguments.table]
+    rows = READERS[arguments.format](spark, table, arguments.input)
+    JobOutput(spark, "import", arguments.output).write(f"{table.name}.parquet", rows)
+
+
+def _run_job(arguments: argparse.Namespace) -> None:
+    spark, job = build_session(), find_jobs()[arguments.job]
     options = {"output_dir": arguments.output} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(build_session(), arguments.input, **options)
+    result = job(spark, arguments.input, **options)
     if arguments.output:
-        result.write.mode("overwrite").parquet(f"{arguments.output}/result")
+        JobOutput(spark, arguments.job, arguments.output).write("result", result)
     else:
         result.show(50)

@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from tamiz.functions.sql import derive, ident, idents, named
+from tamiz.functions.sql import derive, ident, idents
 from tamiz.models.evaluation import classification_metrics
 from tamiz.models.patterns import COUNT, merge_equal_rows
 from tamiz.models.split import balanced_weights
@@ -60,8 +60,8 @@ class BoostedClassifier:
         return BoostedClassifier(self.assembler, self.trees._copyValues(GBTClassificationModel(shorter)))
 
     def save(self, path: str) -> None:
-        """Write the model in MLlib's format, replacing an earlier one."""
-        PipelineModel([self.assembler, self.trees]).write().overwrite().save(path)
+        """Write the model in MLlib's format, to a location that doesn't exist yet."""
+        PipelineModel([self.assembler, self.trees]).save(path)
 
     @classmethod
     def load(cls, path: str) -> "BoostedClassifier":

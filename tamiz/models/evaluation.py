@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from tamiz.functions.numbers import is_finite
-from tamiz.functions.sql import derive, ident, idents, literal, named
+from tamiz.functions.sql import array_of, derive, ident, idents, literal, named
 from tamiz.functions.tails import beta_lower, chi_square_upper, clopper_pearson, reported
+from tamiz.models.patterns import row_weight
 from tamiz.operators.joins import join_by_key, lookup
 from tamiz.operators.ordering import running_totals
 from tamiz.runtime import collect_bounded, small_table
@@ -38,7 +39,7 @@ _AREA = (
 
 
 def score(df: DataFrame, probabilities: Mapping[str, str], threshold: float = 0.5) -> DataFrame:
-    """Repeat each row per ``model``, with its ``probability``, given in SQL, and ``predicted`` from the threshold up."""
+    """Repeat each row per ``model``, with its ``probability`` (given in SQL) and whether it is ``predicted`` 1."""
     entries = ", ".join(f"struct({literal(name)}, {probability})" for name, probability in probabilities.items())
     scored = df.selectExpr("*", f"inline(CAST(array({entries}) AS array<struct<model: string, probability: double>>))")
     return derive(scored, predicted=f"probability >= {literal(threshold)}")
@@ -109,7 +110,8 @@ def approx_auc(scored: DataFrame, label: str, prob: str, by: Sequence[str] = (),
     within 3 / 4k of the class's own everywhere, so the area between the two is off by at most 3 / 2k.
     """
     k = round(2 / error)
-    sketch = f"percentile_approx(double({ident(prob)}), array({', '.join(f'{(i + 0.5) / k}D' for i in range(k))}), {4 * k})"
+    midpoints = array_of((index + 0.5) / k for index in range(k))
+    sketch = f"percentile_approx(double({ident(prob)}), {midpoints}, {4 * k})"
     usable = scored.filter(f"{ident(label)} IN (0, 1) AND {is_finite(ident(prob))}")
     classes = usable.groupBy(*idents([*by, label])).agg(*named(_rows="count(*)", _quantiles=sketch))
     sizes = {

@@ -133,8 +133,8 @@ def coefficient_table(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> D
         for name, fit in fits.items()
         for term, estimate, error in zip(fit.terms, fit.coefficients, np.sqrt(np.diag(fit.covariance)))
     ]
-    schema = "model string, term string, estimate double, std_error double, z_value double, p_value double, n_rows bigint"
-    return small_table(spark, rows, schema)
+    figures = "estimate double, std_error double, z_value double, p_value double"
+    return small_table(spark, rows, f"model string, term string, {figures}, n_rows bigint")
 
 
 def odds_ratios(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> DataFrame:

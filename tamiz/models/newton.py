@@ -145,7 +145,8 @@ def _summed(matrix: DataFrame, per_partition: Callable[[Blocks], list[np.ndarray
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (np.array([column.to_numpy() for column in batch.columns]).T for batch in batches if batch.num_rows)
         for index, vector in enumerate(per_partition(blocks)):
-            yield pa.record_batch({"vector": np.full(len(vector), index), "cell": np.arange(len(vector)), "part": vector})
+            cells = np.arange(len(vector))
+            yield pa.record_batch({"vector": np.full_like(cells, index), "cell": cells, "part": vector})
 
     parts = matrix.mapInArrow(emit, "vector bigint, cell bigint, part double")
     vectors: dict[int, list[float]] = {}

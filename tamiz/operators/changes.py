@@ -126,7 +126,8 @@ def audit_inserts(
         numbered, lowest = row_numbers(inserted, [order_by], "_serial"), 1
     else:
         numbered = derive(inserted, _serial="monotonically_increasing_id()")
-        lowest = numbered.selectExpr("coalesce(min(_serial), 0)").first()[0]
+        # Serials rise with the partitions, so the first row has the lowest.
+        (lowest,) = numbered.select("_serial").first() or (0,)
     return numbered.select(*named(log_id=f"_serial + {last_id + 1 - lowest}"), *idents(keys), *named(details))
 
 

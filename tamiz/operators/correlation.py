@@ -7,17 +7,27 @@ from pyspark.sql import DataFrame
 
 from tamiz.functions.numbers import finite
 from tamiz.functions.sql import array_of, derive, ident, named
+from tamiz.operators.reshape import evaluate_once
+from tamiz.operators.selection import drop_null_rows
 from tamiz.runtime import small_table
 
 # The variance of a constant column can come out just above zero, so variation is judged by the extremes.
 _PEARSON = "if(x_varies AND y_varies AND x_var * y_var > 0, greatest(-1D, least(1D, cov / sqrt(x_var * y_var))), NULL)"
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Give the full symmetric matrix in long form. ``r`` is null where a side is constant."""
-    half = _moments(df, list(combinations_with_replacement(cols, 2)))
+def correlation_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "pairwise") -> DataFrame:
+    """Give the full symmetric matrix in long form. ``r`` is null where a side is constant.
+
+    ``nulls`` says what a missing value does: ``pairwise`` drops its row from the correlations of its column,
+    ``complete`` drops the row from all, and ``propagate`` makes those of its column null.
+    """
+    if nulls not in ("pairwise", "complete", "propagate"):
+        raise ValueError(f"Unknown treatment of nulls: {nulls}")
+    rows = drop_null_rows(df, cols) if nulls == "complete" else df
+    r = f"if(n = {df.count()}, {_PEARSON}, NULL)" if nulls == "propagate" else _PEARSON
+    half = _moments(rows, list(combinations_with_replacement(cols, 2)))
     cells = "array_distinct(array(named_struct('a', x_name, 'b', y_name), named_struct('a', y_name, 'b', x_name)))"
-    return half.selectExpr(f"inline({cells}) AS (variable_a, variable_b)", "n AS n_pairs", f"{_PEARSON} AS r")
+    return half.selectExpr(f"inline({cells}) AS (variable_a, variable_b)", "n AS n_pairs", f"{r} AS r")
 
 
 def pair_summary(df: DataFrame, cols: Sequence[str], groups: Mapping[str, str]) -> DataFrame:
@@ -41,7 +51,7 @@ def _moments(df: DataFrame, couples: Sequence[tuple[str, str]], groups: Mapping[
     names = list(dict.fromkeys(name for couple in couples for name in couple))
     values = ", ".join(finite(f"double({ident(name)})") for name in names)
     memberships = f"posexplode(array({', '.join(groups.values())})) AS (_group, _member)"
-    members = df.selectExpr("*", f"explode(array(array({values}))) AS _values").selectExpr("_values", memberships)
+    members = evaluate_once(df, f"array({values})", "_values").selectExpr("_values", memberships)
     places = ", ".join(f"struct({index}, {names.index(x)}, {names.index(y)})" for index, (x, y) in enumerate(couples))
     points = (
         members.filter("_member")

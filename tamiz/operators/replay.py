@@ -52,8 +52,8 @@ def replay_statements(
         steps = rows.select(*named(step, statement=ident(statement), key=f"struct({listed(keys)})"))
         return with_reason(refused_statements(steps, steps_per_task).toDF(statement), statement, reason)
 
-    faults = [malformed_statements(inserts, keys, statement), statements_with_stored_key(target, inserts, keys, statement)]
-    faulty = checkpointed(first_reasons(faults, statement))
+    existing = statements_with_stored_key(target, inserts, keys, statement)
+    faulty = checkpointed(first_reasons([malformed_statements(inserts, keys, statement), existing], statement))
     sound = without_statements(inserts, faulty, statement)
     clashing = refused(sound, "existing_key", flagged="FALSE", checks="TRUE", sets="TRUE")
     refused_inserts = checkpointed(faulty.unionByName(clashing))

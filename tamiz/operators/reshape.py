@@ -24,6 +24,11 @@ def finite_values(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = ()) -
     return to_long(doubles, ids, cols).filter(is_finite("value"))
 
 
+def evaluate_once(df: DataFrame, costly: str, out: str) -> DataFrame:
+    """Add a column through a generator. From a projection, Catalyst would copy the expression into every filter."""
+    return df.selectExpr("*", f"explode_outer(array({costly})) AS {ident(out)}")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

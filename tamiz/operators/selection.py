@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
 from tamiz.functions.numbers import finite
-from tamiz.functions.sql import all_filled, any_of, derive, ident, idents, listed, literal, named
+from tamiz.functions.sql import any_of, derive, ident, idents, listed, literal, named
 from tamiz.functions.text import is_informative
 from tamiz.operators.joins import broadcast_if_small, join_by_key
 from tamiz.runtime import checkpointed

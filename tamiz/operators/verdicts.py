@@ -63,12 +63,13 @@ def _sweep(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
         "maybe_lowered": "undecided AND NOT sets",
         "checked": "checks",
     }
-    marked = derive(
-        join_by_key(steps, undecided, ["statement"]), {name: f"if({when}, statement, NULL)" for name, when in events.items()}
-    )
+    turns = {name: f"if({happens}, statement, NULL)" for name, happens in events.items()}
+    marked = derive(join_by_key(steps, undecided, ["statement"]), turns)
     history = running_totals(marked, list(events), ["statement"], ["key"], aggregate="max")
+    last_write = "CASE flagged_at WHEN raised_before THEN TRUE WHEN lowered_before THEN FALSE ELSE flagged END"
     known = derive(history, flagged_at="greatest(flagged_at, raised_before, lowered_before)")
-    known = derive(known, flagged="CASE flagged_at WHEN raised_before THEN TRUE WHEN lowered_before THEN FALSE ELSE flagged END")
+    known = derive(known, flagged=last_write)
+    # A check stays open only while an undecided statement since the last known write could have turned the flag.
     rival = "if(flagged, maybe_lowered_before, maybe_raised_before)"
     in_doubt = f"coalesce({rival} > flagged_at, {rival} IS NOT NULL)"
     judged = known.select(

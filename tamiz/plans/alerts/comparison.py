@@ -70,7 +70,7 @@ def alert_boosted_tuning(spark: SparkSession, data_dir: Candidates) -> DataFrame
 
 
 def alert_model_choice(spark: SparkSession, data_dir: Candidates) -> DataFrame:
-    """Compare the ridge and boosted classifiers on the same held-out cases. A missed case costs most, so recall wins."""
+    """Compare ridge and boosted trees on the same held-out cases, and choose the one that misses fewer."""
     return choose_alert_model(alert_model_table(spark, data_dir), STANDARD_SETTING)
 
 
@@ -78,8 +78,9 @@ def alert_boosted_scores(spark: SparkSession, data_dir: Candidates, output_dir:
     """Train boosted trees on all labelled cases, save them, and score every case with the model as loaded again."""
     output = JobOutput(spark, "alert_boosted_scores", output_dir)
     cases = output.write("features", alert_model_table(spark, data_dir))
-    boosted_classifier(cases, TARGET, FEATURES, STANDARD_SETTING, SEED).save(output.path("model"))
-    scored = BoostedClassifier.load(output.path("model")).score(cases)
+    saved = output.next_version("models")
+    boosted_classifier(cases, TARGET, FEATURES, STANDARD_SETTING, SEED).save(saved)
+    scored = BoostedClassifier.load(saved).score(cases)
     return scored.selectExpr("case_id", TARGET, "probability", "predicted AS alert")
 
 

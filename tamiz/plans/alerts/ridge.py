@@ -18,6 +18,8 @@ from tamiz.sources.paths import Candidates
 from tamiz.streaming.feeds import drain, stream_table
 from tamiz.streaming.sinks import AppendTable
 
+ALERT_COLUMNS = {"case_id": "bigint", "score": "double", "suma_violencia": "int"}
+
 
 def fit_alert_model(cases: DataFrame) -> RidgeClassifier:
     """Fit the ridge classifier to all rows of a model table that have a target."""
@@ -72,7 +74,7 @@ def case_alert_stream(spark: SparkSession, data_dir: Candidates, output_dir: str
     output, rules = JobOutput(spark, "case_alert_stream", output_dir), read_rules(spark, data_dir)
     model = RidgeClassifier.from_table(output.stage("model", lambda: alert_ridge_fit(spark, data_dir)))
     arriving = model_table_from_raw(stream_table(CASE_REGISTER, data_dir, output), rules)
-    alerts = AppendTable(spark, output.path("alerts"), {"case_id": "bigint", "score": "double", "suma_violencia": "int"})
+    alerts = AppendTable(spark, output.path("alerts"), ALERT_COLUMNS)
     scored = score_cases(arriving, model, ["case_id", "suma_violencia"])
     drain(scored, lambda batch, batch_id: alerts.append(batch.filter("alert"), batch_id), output)
     return alerts.read()

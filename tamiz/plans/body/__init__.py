@@ -1,6 +1,9 @@
 """A study of body fat against height and girths."""
 
 from tamiz.plans.body.study import (
+    body_boxplots,
+    body_correlations,
+    body_density_histograms,
     body_fat_study,
     body_histograms,
     body_incomplete_rows,
@@ -12,6 +15,9 @@ from tamiz.plans.body.study import (
 )
 
 __all__ = [
+    "body_boxplots",
+    "body_correlations",
+    "body_density_histograms",
     "body_fat_study",
     "body_histograms",
     "body_incomplete_rows",

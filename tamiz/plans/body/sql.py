@@ -1,6 +1,16 @@
 """The results of the body-measure jobs, stated in DuckDB SQL."""
 
-from tamiz.plans.sql_fragments import NUMERIC_SUMMARY, SILVERMAN, all_finite, density_curves, pearson, quoted, stacked
+from tamiz.plans.sql_fragments import (
+    NUMERIC_SUMMARY,
+    SILVERMAN,
+    all_finite,
+    boxplots,
+    density_curves,
+    density_histograms,
+    pearson,
+    quoted,
+    stacked,
+)
 from tamiz.plans.tables import BODY_MEASURES
 
 _MEASURES = BODY_MEASURES.of_type("double")
@@ -22,6 +32,14 @@ FROM (SELECT variable, CAST(ceil((value - 2.5) / 5) AS BIGINT) AS bin_no FROM lo
 
 DENSITY_CURVES = _WITH_LONG + density_curves("variable", SILVERMAN, 512)
 
+DENSITY_HISTOGRAMS = _WITH_LONG + density_histograms("variable", 20)
+
+BOXPLOTS = _WITH_LONG + boxplots("variable")
+
+CORRELATIONS = f"""{_WITH_LONG}
+SELECT a.variable AS variable_a, b.variable AS variable_b, count(*) AS n_pairs, {pearson("a.value", "b.value")} AS r
+FROM long a JOIN long b USING (row_no) GROUP BY ALL"""
+
 OUTLIER_ROWS = f"""{_WITH_LONG}
 SELECT row_no, variable, value AS valor, q1 - 1.5 * (q3 - q1) AS fence_low, q3 + 1.5 * (q3 - q1) AS fence_high,
        CASE WHEN value < q1 THEN 'low' ELSE 'high' END AS side

@@ -24,6 +24,7 @@ TARGET = "grc"
 MEASURES = BODY_MEASURES.of_type("double")
 PREDICTORS = [name for name in MEASURES if name != TARGET]
 BIN_WIDTH = 5
+DENSITY_BINS = 20
 
 
 def body_fat_study(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
@@ -36,7 +37,7 @@ def body_fat_study(spark: SparkSession, data_dir: Candidates, output_dir: str |
         "summary_of_all_rows": partial(describe_numeric, raw, MEASURES),
         "summary_of_complete_rows": partial(describe_numeric, complete, MEASURES),
         "model": lambda: linear_summary(spark, linear_regression(complete, TARGET, PREDICTORS)),
-        "density_histograms": partial(histogram_density, complete, MEASURES, bins=20),
+        "density_histograms": partial(histogram_density, complete, MEASURES, DENSITY_BINS),
         "histograms": partial(histogram_width, complete, MEASURES, BIN_WIDTH),
         "trends": partial(trend_lines, complete, TARGET, PREDICTORS),
         "correlations": partial(correlation_matrix, complete, MEASURES),
@@ -66,6 +67,21 @@ def body_kernel_density(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     return kernel_density(_complete(spark, data_dir), MEASURES)
 
 
+def body_density_histograms(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Give a density histogram of every measure in 20 bins."""
+    return histogram_density(_complete(spark, data_dir), MEASURES, DENSITY_BINS)
+
+
+def body_boxplots(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Give the boxplot figures of every measure."""
+    return boxplot_stats(_complete(spark, data_dir), MEASURES)
+
+
+def body_correlations(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Give the correlation matrix of all measures over the complete rows."""
+    return correlation_matrix(BODY_MEASURES.read(spark, data_dir), MEASURES, nulls="complete")
+
+
 def body_outlier_rows(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """List the measurements beyond the boxplot fences, so that they can be checked. Nothing is removed."""
     return outlier_rows(_complete(spark, data_dir), MEASURES, "row_no").withColumnRenamed("value", "valor")

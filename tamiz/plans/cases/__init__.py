@@ -5,6 +5,7 @@ from tamiz.plans.cases.encoding import case_features, case_indicator_totals, cas
 from tamiz.plans.cases.profile import (
     case_distinct_values,
     case_evidence_by_cohort,
+    case_expiry_by_month,
     case_expiry_text_values,
     case_flag_total_check,
     case_frequency_tables,
@@ -12,12 +13,14 @@ from tamiz.plans.cases.profile import (
     case_low_information_columns,
     case_register_profile,
     case_top_values,
+    case_violence_totals,
 )
 
 __all__ = [
     "case_csv_handoff",
     "case_distinct_values",
     "case_evidence_by_cohort",
+    "case_expiry_by_month",
     "case_expiry_text_values",
     "case_features",
     "case_flag_total_check",
@@ -28,5 +31,6 @@ __all__ = [
     "case_register_clean",
     "case_register_profile",
     "case_top_values",
+    "case_violence_totals",
     "case_zone_lookup",
 ]

@@ -125,7 +125,8 @@ def clean_cases(raw: DataFrame, rules: CaseRules) -> DataFrame:
 def case_register_clean(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
     """Clean the raw register, report its values and nulls afterwards, and hand it on as CSV."""
     output = JobOutput(spark, "case_register_clean", output_dir)
-    clean = output.write("clean_register", clean_cases(CASE_REGISTER.read(spark, data_dir), read_rules(spark, data_dir)))
+    raw, rules = CASE_REGISTER.read(spark, data_dir), read_rules(spark, data_dir)
+    clean = output.write("clean_register", clean_cases(raw, rules))
 
     def report() -> None:
         levels = LevelCounts(clean.drop("case_id")).store()

@@ -112,9 +112,9 @@ def count_indicators(encoded: DataFrame) -> DataFrame:
     """Count the cases that have each indicator, and those among them with target 1."""
     held = encoded.selectExpr(f"explode({indicator_set(encoded)}) AS indicator_name", "1 AS n_cases", TARGET)
     age_bands = small_table(encoded.sparkSession, [(name, 0, 0) for name in AGE_NAMES], held.schema.toNullable())
-    return held.unionByName(age_bands).groupBy("indicator_name").agg(
-        *named(prefix="substring_index(indicator_name, '_', 1)", n_cases="sum(n_cases)", n_target=f"count_if({TARGET} = 1)")
-    )
+    totals = named(n_cases="sum(n_cases)", n_target=f"count_if({TARGET} = 1)")
+    prefix = named(prefix="substring_index(indicator_name, '_', 1)")
+    return held.unionByName(age_bands).groupBy("indicator_name").agg(*prefix, *totals)
 
 
 def read_encoded_cases(spark: SparkSession, data_dir: Candidates) -> DataFrame:

@@ -4,11 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.functions.sql import any_of, derive, literal
+from tamiz.functions.sql import any_of, derive, literal, named
 from tamiz.functions.text import contains_all, is_informative
-from tamiz.operators.cleaning import flags_to_int, normalize_text
+from tamiz.operators.cleaning import clean_serial_dates, flags_to_int, normalize_text
 from tamiz.operators.consistency import (
     contradiction_report,
+    indicator_totals,
     non_numeric_values,
     positive_counts_by_cohort,
     reconcile_total,
@@ -21,14 +22,16 @@ from tamiz.operators.profiling import (
     low_information_columns,
     top_k_values,
 )
-from tamiz.operators.selection import drop_columns, filter_rows, select_columns
+from tamiz.operators.selection import drop_columns, filter_rows, select_by_type, select_columns
 from tamiz.plans.cases.cleaning import (
+    EARLIEST_EXPIRY,
     EXPIRY,
     LABEL,
     MEASURES,
     NULL_LABEL,
     TEXT_COLUMNS,
     UNTIL_JUNE_WORDS,
+    clean_each_case,
     clean_text,
     read_rules,
 )
@@ -115,6 +118,19 @@ def case_expiry_text_values(spark: SparkSession, data_dir: Candidates) -> DataFr
     return derive(entries, has_rule=contains_all("value_text", UNTIL_JUNE_WORDS))
 
 
+def case_violence_totals(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Count the cases marked with each kind of violence."""
+    flags = flags_to_int(select_by_type(CASE_REGISTER.read(spark, data_dir), "flag"))
+    return indicator_totals(flags, prefix="").toDF("violence", "n_cases")
+
+
+def case_expiry_by_month(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Count the protection measures that run out in each month, by cleaned label, to plan their follow-up."""
+    clean = clean_each_case(CASE_REGISTER.read(spark, data_dir), read_rules(spark, data_dir))
+    dated = clean_serial_dates(clean, EXPIRY, EARLIEST_EXPIRY, as_date=True).filter(f"{EXPIRY} IS NOT NULL")
+    return dated.groupBy(*named(expiry_month=f"trunc({EXPIRY}, 'month')"), LABEL).agg(*named(n_cases="count(*)"))
+
+
 def _check_flag_totals(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     flagged = flags_to_int(raw, VIOLENCE_FLAGS)
     return reconcile_total(flagged, VIOLENCE_FLAGS, "cant_tipos_violencias_por_persona", "case_id", out="flag_sum")

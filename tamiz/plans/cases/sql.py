@@ -5,7 +5,6 @@ from tamiz.plans.tables import CASE_REGISTER, VIOLENCE_FLAGS
 
 _TEXT = CASE_REGISTER.of_type("string")
 _NUMBERS = CASE_REGISTER.of_type("double")
-_CONTENT = [name for name in CASE_REGISTER.columns if name != "case_id"]
 
 
 def _plain(name: str) -> str:
@@ -109,7 +108,8 @@ lists AS (
     SELECT 'profesionales_raw' AS list_name, coalesce(profesionales, 'Nulo (Sin dato)') AS value_text FROM case_register
     UNION ALL SELECT 'profesionales_clean', profesionales FROM clean
     UNION ALL SELECT 'barrio_clean', barrio FROM clean)
-SELECT list_name, CAST(row_number() OVER (PARTITION BY list_name ORDER BY n_rows DESC, value_text) AS INTEGER) AS ordinal,
+SELECT list_name,
+       CAST(row_number() OVER (PARTITION BY list_name ORDER BY n_rows DESC, value_text) AS INTEGER) AS ordinal,
        value_text, n_rows
 FROM (SELECT *, count(*) AS n_rows FROM lists GROUP BY ALL)
 QUALIFY ordinal <= CASE list_name WHEN 'profesionales_raw' THEN 10 ELSE 5 END"""
@@ -132,7 +132,7 @@ WITH cells AS (
 levels AS (
     SELECT variable AS column_name, kind, value, count(*) AS n, min(case_id) AS first_case_id FROM cells GROUP BY ALL),
 columns AS (
-    SELECT column_name, list_position([{quoted(_CONTENT)}], column_name) AS ordinal, kind,
+    SELECT column_name, list_position([{quoted(CASE_REGISTER.content)}], column_name) AS ordinal, kind,
            CAST(sum(n) AS BIGINT) AS n_rows, CAST(coalesce(sum(n) FILTER (value IS NOT NULL), 0) AS BIGINT) AS n_filled,
            n_rows - n_filled AS n_missing, count(value) AS n_distinct,
            coalesce(max(n) FILTER (value IS NOT NULL), 0) AS top_count,
@@ -193,3 +193,12 @@ SELECT value_text, count(*) AS n_rows, value_text LIKE '%hasta%' AND value_text
 FROM (SELECT {normalized("fecha_fin_de_vigencia")} AS value_text FROM case_register)
 WHERE value_text != 'nan' AND NOT {is_decimal("value_text")}
 GROUP BY value_text"""
+
+VIOLENCE_TOTALS = f"""
+SELECT variable AS violence, count(*) FILTER (value) AS n_cases
+FROM ({stacked("case_register", VIOLENCE_FLAGS)}) GROUP BY 1"""
+
+EXPIRIES_BY_MONTH = f"""{_WITH_CLEAN}
+SELECT CAST(date_trunc('month', DATE '1899-12-30' + CAST(floor(fecha_fin_de_vigencia) AS INTEGER)) AS DATE)
+           AS expiry_month, denuncio, count(*) AS n_cases
+FROM clean WHERE fecha_fin_de_vigencia <= 2958465 GROUP BY ALL"""

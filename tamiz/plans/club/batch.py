@@ -12,14 +12,13 @@ from tamiz.plans.club import requests
 from tamiz.plans.club.classes import delete_classes
 from tamiz.plans.club.enrolments import KEYS, append_to_audit_log, replay_enrolments
 from tamiz.plans.club.members import register_members
-from tamiz.plans.tables import CLASS_SESSIONS, CLUB_CLASSES, CLUB_REQUESTS, ENROLMENTS, MEMBERS
+from tamiz.plans.tables import CLASS_SESSIONS, CLUB_CLASSES, CLUB_REQUESTS, CLUB_TABLES, ENROLMENTS, MEMBERS
 from tamiz.runtime import concurrently
 from tamiz.sources.catalog import check_keys, replace_table
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 from tamiz.sources.tables import Table
 
-INPUTS = (CLUB_REQUESTS, MEMBERS, CLUB_CLASSES, CLASS_SESSIONS, ENROLMENTS)
 CHANGING_KINDS = (requests.REGISTER_MEMBER, requests.DELETE_CLASS, requests.INSERT_ENROLMENT, requests.UPDATE_ENROLMENT)
 READING_KINDS = (requests.FIND_MEMBERS, requests.AGE_REPORT)
 REQUEST_COLUMNS = ["request_id", "statement_id", "request_kind"]
@@ -32,8 +31,9 @@ def club_batch_run(spark: SparkSession, data_dir: Candidates, output_dir: str |
     so their stages run side by side. Each starts from the unchanged inputs, which is why a run resumed on the same
     ``output_dir`` can't apply a request twice.
     """
-    log, members, classes, sessions, enrolments = (table.read(spark, data_dir) for table in INPUTS)
-    output = JobOutput(spark, "club_batch_run", output_dir).bind_inputs(INPUTS, data_dir)
+    log, members, enrolments = (table.read(spark, data_dir) for table in (CLUB_REQUESTS, MEMBERS, ENROLMENTS))
+    classes, sessions = CLUB_CLASSES.read(spark, data_dir), CLASS_SESSIONS.read(spark, data_dir)
+    output = JobOutput(spark, "club_batch_run", output_dir).bind_inputs(CLUB_TABLES, data_dir)
     stages = {
         "member_outcomes": partial(_apply_registrations, members, log, output),
         "class_outcomes": partial(_apply_deletions, classes, sessions, log, output),

@@ -95,13 +95,19 @@ def enrolment_insert_audit(spark: SparkSession, data_dir: Candidates, output_dir
 def enrolment_update_guarded(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
     """Merge the update statements, refusing whole any that would undo a stored confirmation.
 
-    The stored table is never touched: the next one is written to the output, beside the refused statements.
+    The stored table is never touched. The next one is written to the output beside the refused statements, counts
+    only once it is complete, and is not written again by a rerun.
     """
-    changes = checkpointed(enrolment_requests(CLUB_REQUESTS.read(spark, data_dir), UPDATE_ENROLMENT))
-    stored = _unwritten(ENROLMENTS.read(spark, data_dir))
-    change = update_guarded(stored, changes, KEYS, STATE, LOCKED, "statement_id", "request_id")
-    output = JobOutput(spark, "enrolment_update_guarded", output_dir)
-    return output.write_all({"enrolments": change.table, "refused_statements": change.outcomes})["enrolments"]
+    output = JobOutput(spark, "enrolment_update_guarded", output_dir).bind_inputs([ENROLMENTS, CLUB_REQUESTS], data_dir)
+
+    def merge() -> None:
+        changes = checkpointed(enrolment_requests(CLUB_REQUESTS.read(spark, data_dir), UPDATE_ENROLMENT))
+        stored = _unwritten(ENROLMENTS.read(spark, data_dir))
+        change = update_guarded(stored, changes, KEYS, STATE, LOCKED, "statement_id", "request_id")
+        output.write_all({"enrolments": change.table, "refused_statements": change.outcomes})
+
+    output.once("merge", merge)
+    return output.read("enrolments")
 
 
 def enrolment_change_replay(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
@@ -144,7 +150,8 @@ def enrolment_violation_stream(spark: SparkSession, data_dir: Candidates, output
 
     arriving = deliveries_of(stream_table(CLUB_REQUESTS, data_dir, output), UPDATE_ENROLMENT)
     updates = derive(arriving, request_day="to_date(requested_at)", dni_socio="dni")
-    drain(select_columns(updates, ["request_id", "request_day", *KEYS, STATE]).dropDuplicates(["request_id"]), count, output)
+    first_deliveries = updates.select("request_id", "request_day", *KEYS, STATE).dropDuplicates(["request_id"])
+    drain(first_deliveries, count, output)
     return days.read()
 
 

@@ -66,11 +66,12 @@ def member_counts_at_call(spark: SparkSession, data_dir: Candidates) -> DataFram
     """
     members, log = MEMBERS.read(spark, data_dir), CLUB_REQUESTS.read(spark, data_dir)
     registered = register_members(members, log).outcomes.filter("outcome = 'inserted'")
+    town = match_key("localidad")
     timeline = union_all(
         [
-            members.groupBy(*named(town=match_key("localidad"))).agg(*named(joined="count(localidad)")),
-            registered.select("request_id", *named(town=match_key("localidad"), joined="bigint(localidad IS NOT NULL)")),
-            derive(requests_of(log, FIND_MEMBERS, ["localidad"]), town=match_key("localidad"), is_search="TRUE"),
+            members.groupBy(*named(town=town)).agg(*named(joined="count(localidad)")),
+            registered.select("request_id", *named(town=town, joined="bigint(localidad IS NOT NULL)")),
+            derive(requests_of(log, FIND_MEMBERS, ["localidad"]), town=town, is_search="TRUE"),
         ]
     )
     counted = running_totals(timeline, ["joined"], ["request_id"], ["town"])
@@ -89,9 +90,10 @@ def member_register_stream(spark: SparkSession, data_dir: Candidates, output_dir
     members.start_from(derive(MEMBERS.read(spark, data_dir), request_id="bigint(NULL)"))
 
     def register(requests: DataFrame, batch_id: int) -> None:
+        complete = all_filled(REQUIRED)
         writes = {
-            "members": lambda: members.merge(requests.filter(all_filled(REQUIRED)), batch_id),
-            "incomplete": lambda: incomplete.append_new(requests.filter(f"NOT {all_filled(REQUIRED)}"), batch_id, "request_id"),
+            "members": lambda: members.merge(requests.filter(complete), batch_id),
+            "incomplete": lambda: incomplete.append_new(requests.filter(f"NOT {complete}"), batch_id, "request_id"),
         }
         concurrently(spark, writes)
 

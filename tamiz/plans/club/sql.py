@@ -29,7 +29,8 @@ AGE_REPORT = """
 SELECT localidad, dni, CAST(year(report_date) - year(fecha_nacimiento) AS INTEGER) AS edad,
        'Socio: ' || nombre || ' ' || apellido || ' (DNI: ' || dni || ') - Edad: ' || edad || ' años.' AS report_line
 FROM members
-JOIN (SELECT localidad, max(requested_at) AS report_date FROM club_requests WHERE request_kind = 'age_report' GROUP BY 1)
+JOIN (SELECT localidad, max(requested_at) AS report_date
+      FROM club_requests WHERE request_kind = 'age_report' GROUP BY 1)
 USING (localidad)"""
 
 MEMBER_COUNTS_AT_CALL = f"""{_WITH_REGISTRATIONS}
@@ -50,7 +51,8 @@ FROM requests WHERE request_kind = 'delete_class'"""
 
 CLASS_INTEGRITY = """
 WITH codes AS (
-    SELECT cod_clase FROM club_classes UNION SELECT cod_clase FROM class_sessions UNION SELECT cod_clase FROM enrolments),
+    SELECT cod_clase FROM club_classes UNION SELECT cod_clase FROM class_sessions
+    UNION SELECT cod_clase FROM enrolments),
 counts AS (
     SELECT cod_clase, cod_clase IN (SELECT cod_clase FROM club_classes) AS class_exists,
            (SELECT count(*) FROM class_sessions s WHERE s.cod_clase = c.cod_clase) AS n_sessions,

@@ -81,9 +81,7 @@ def survey_satisfaction_pivot(spark: SparkSession, data_dir: Candidates) -> Data
     cells = read_labelled_responses(spark, data_dir).selectExpr(
         TARGET, f"inline(array({entries})) AS (row_variable, row_level, heading)"
     )
-    headings = {
-        f"{col}={level}": level.replace(" ", "_") for col in ("travel_class", "type_of_travel") for level in FACTORS[col]
-    }
+    headings = {f"{col}={level}": level.replace(" ", "_") for _, col in tables for level in FACTORS[col]}
     wide = pivot_mean(cells, ["row_variable", "row_level"], "heading", TARGET, list(headings))
     return wide.withColumnsRenamed(headings)
 

@@ -32,7 +32,8 @@ WITH complete AS (SELECT * FROM flight_surveys WHERE COLUMNS(*) IS NOT NULL AND
 once AS (SELECT min(row_no) AS row_no, * EXCLUDE (row_no) FROM complete GROUP BY ALL),
 clean AS MATERIALIZED (
     SELECT * EXCLUDE (passenger_id) REPLACE ({", ".join(f"lower({name}) AS {name}" for name in _TEXT)}),
-           CASE lower(satisfaction) WHEN 'satisfied' THEN 1 WHEN 'neutral or dissatisfied' THEN 0 END AS satisfaction_bin,
+           CASE lower(satisfaction) WHEN 'satisfied' THEN 1 WHEN 'neutral or dissatisfied' THEN 0
+                END AS satisfaction_bin,
            CASE WHEN age <= 35 THEN 'Jovenes' WHEN age <= 65 THEN 'Adultos' ELSE 'Adultos mayores' END AS age_band,
            CASE WHEN flight_distance <= 1500 THEN 'Corto' WHEN flight_distance <= 3000 THEN 'Medio'
                 ELSE 'Largo' END AS distance_band,
@@ -63,7 +64,8 @@ delays AS (
     UNION ALL SELECT 'departure_band', unnest([{quoted(_DELAYS)}]), NULL
     UNION ALL SELECT 'arrival_band', unnest([{quoted(_DELAYS)}]), NULL),
 levels AS (
-    SELECT variable, value AS level_name, count(*) AS n_rows, -count(*) AS place FROM ({stacked("clean", _TEXT)}) GROUP BY ALL
+    SELECT variable, value AS level_name, count(*) AS n_rows, -count(*) AS place
+    FROM ({stacked("clean", _TEXT)}) GROUP BY ALL
     UNION ALL SELECT variable, CAST(value AS VARCHAR), count(*), value FROM ({stacked("clean", RATINGS)}) GROUP BY ALL
     UNION ALL SELECT variable, value, count(row_no), list_position([{quoted(_DELAYS)}], value) FROM delays GROUP BY ALL)
 SELECT variable, level_name,
@@ -79,7 +81,9 @@ _WITH_MEASUREMENTS = f"{_WITH_CLEAN}, long AS ({stacked('labelled', _MEASUREMENT
 
 DENSITY_HISTOGRAMS = _WITH_MEASUREMENTS + density_histograms("variable, target", 30)
 
-DENSITY_CURVES = _WITH_MEASUREMENTS + density_curves("variable, target", "stddev_samp(value) * pow(count(*), -0.2)", 200)
+_SCOTT = "stddev_samp(value) * pow(count(*), -0.2)"
+
+DENSITY_CURVES = _WITH_MEASUREMENTS + density_curves("variable, target", _SCOTT, 200)
 
 _SEGMENTS = ("customer_type", "type_of_travel", "travel_class", "distance_band", "age_band")
 
@@ -96,7 +100,8 @@ GROUP BY ALL"""
 CROSSTABS = f"""{_WITH_CLEAN},
 levels AS (
     SELECT variable, value AS level_name, list(satisfaction) AS answers
-    FROM ({stacked("clean", ["gender", *_SEGMENTS, "departure_band", "arrival_band"], keep="satisfaction")}) GROUP BY ALL),
+    FROM ({stacked("clean", ["gender", *_SEGMENTS, "departure_band", "arrival_band"], keep="satisfaction")})
+    GROUP BY ALL),
 cells AS (SELECT *, unnest((SELECT list(DISTINCT satisfaction) FROM clean)) AS satisfaction FROM levels)
 SELECT variable, level_name, satisfaction, len(list_filter(answers, lambda answer: answer = satisfaction)) AS n_rows,
        100 * n_rows / len(answers) AS pct

@@ -1,6 +1,6 @@
 """Neighbourhood lists into keyed tables, each file whole or not at all."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,12 +61,8 @@ def barrios_json_load(spark: SparkSession, data_dir: Candidates, output_dir: str
     records = checkpointed(city_records(read_delivered(spark, data_dir, "barrios_json")))
     owners = spark.table(table).selectExpr(*KEY, "file_id AS loaded_from")
     taken = join_by_key(records, owners, KEY, "inner").filter("file_id != loaded_from")
-    refused = refused_inserts(None, records, KEY, "file_id", [_problems(records), with_reason(taken, "file_id", "existing_key")])
-    steps = {
-        "load": lambda: append_table(without_statements(records, refused, "file_id"), table, KEY),
-        "report": lambda: output.write("refused_files", refused),
-    }
-    return concurrently(spark, steps)["load"]
+    faults = [_problems(records), with_reason(taken, "file_id", "existing_key")]
+    return _load_sound_files(records, faults, lambda rows: append_table(rows, table, KEY), output)
 
 
 def barrios_csv_reload(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
@@ -74,12 +70,7 @@ def barrios_csv_reload(spark: SparkSession, data_dir: Candidates, output_dir: st
     output = JobOutput(spark, "barrios_csv_reload", output_dir)
     table = output.table("stage", "barrios_provincia", {**PROVINCE_COLUMNS, "file_id": "bigint"})
     records = checkpointed(province_records(read_delivered(spark, data_dir, "barrios_csv")))
-    refused = refused_inserts(None, records, KEY, "file_id", [_problems(records)])
-    steps = {
-        "load": lambda: replace_table(without_statements(records, refused, "file_id"), table, KEY),
-        "report": lambda: output.write("refused_files", refused),
-    }
-    return concurrently(spark, steps)["load"]
+    return _load_sound_files(records, [_problems(records)], lambda rows: replace_table(rows, table, KEY), output)
 
 
 def barrios_upsert_stream(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
@@ -115,11 +106,23 @@ def whole_text_files(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     )
 
 
-def _typed(texts: DataFrame, columns: Columns, max_lengths: Mapping[str, int] = MAX_LENGTHS) -> DataFrame:
+def _load_sound_files(
+    records: DataFrame, faults: list[DataFrame], load: Callable[[DataFrame], DataFrame], output: JobOutput
+) -> DataFrame:
+    refused = refused_inserts(None, records, KEY, "file_id", faults)
+    steps = {
+        "load": lambda: load(without_statements(records, refused, "file_id")),
+        "report": lambda: output.write("refused_files", refused),
+    }
+    return concurrently(output.spark, steps)["load"]
+
+
+def _typed(texts: DataFrame, columns: Columns) -> DataFrame:
     """Parse text columns, and note the first value that doesn't fit its type or length as the row's ``problem``."""
     values = {name: parse_as(name, sql_type) for name, sql_type in columns.items() if sql_type != "string"}
+    limits = {name: limit for name, limit in MAX_LENGTHS.items() if name in columns}
     faults = [(f"{name} IS NOT NULL AND {value} IS NULL", literal(f"bad_{name}")) for name, value in values.items()]
-    faults += [(f"length({name}) > {max_lengths[name]}", literal(f"long_{name}")) for name in columns if name in max_lengths]
+    faults += [(f"length({name}) > {limit}", literal(f"long_{name}")) for name, limit in limits.items()]
     return derive(texts, values, problem=f"coalesce(problem, {first_match(faults)})")
 
 

@@ -10,7 +10,6 @@ from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 from tamiz.sources.workbooks import parse_workbooks
 
-WORKBOOK_COLUMNS = {name: sql_type for name, sql_type in CASE_REGISTER.columns.items() if name != "case_id"}
 SHOPPER_COLUMNS = {name.removesuffix("_usd"): sql_type for name, sql_type in SHOPPERS.columns.items()}
 
 # The one header that doesn't become its column's name by lower case and underscores alone.
@@ -24,7 +23,7 @@ def read_delivered(spark: SparkSession, data_dir: Candidates, *folders: str) ->
 
 def parse_case_workbooks(spark: SparkSession, data_dir: Candidates) -> Parsed:
     """Read the delivered case workbooks with the register's columns."""
-    return parse_workbooks(read_delivered(spark, data_dir, "case_workbooks"), WORKBOOK_COLUMNS)
+    return parse_workbooks(read_delivered(spark, data_dir, "case_workbooks"), CASE_REGISTER.content)
 
 
 def case_workbook_ingest(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:

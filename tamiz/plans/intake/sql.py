@@ -23,7 +23,8 @@ records AS (
 sound AS (
     SELECT * FROM records WHERE file_id NOT IN (
         SELECT file_id FROM records GROUP BY 1
-        HAVING count(DISTINCT id_barrio) < count(*) OR max(length(tipo_objeto)) > 50 OR max(length(nombre_barrio)) > 100))"""
+        HAVING count(DISTINCT id_barrio) < count(*)
+            OR max(length(tipo_objeto)) > 50 OR max(length(nombre_barrio)) > 100))"""
 
 PROVINCE_AFTER_RELOAD = f"""{_WITH_SOUND_LINES}
 SELECT * EXCLUDE (modified_at) FROM sound

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.models.logistic import Step, logistic_regression, stepwise_backward
+from tamiz.models.logistic import LogisticFit, Step, logistic_regression, stepwise_backward
 from tamiz.models.naive_bayes import NaiveBayes, naive_bayes
 from tamiz.models.split import stratified_split
 from tamiz.operators.cleaning import map_values
@@ -47,6 +47,11 @@ def eliminate_terms(usable: DataFrame) -> list[Step]:
     return stepwise_backward(usable, TARGET, {name: [name] for name in MODELS["full"]})
 
 
+def fit_chosen(usable: DataFrame) -> LogisticFit | None:
+    """Fit the chosen logistic model."""
+    return logistic_regression(usable, TARGET, MODELS["chosen"])
+
+
 def fit_bayes(usable: DataFrame) -> NaiveBayes | None:
     """Fit naive Bayes to the six measures and the mother's myopia."""
     return naive_bayes(usable, TARGET, MEASURES, {"ma": list(YES_NO.values())})
@@ -54,5 +59,5 @@ def fit_bayes(usable: DataFrame) -> NaiveBayes | None:
 
 def fit_classifiers(usable: DataFrame) -> dict[str, str]:
     """Fit ``logistic`` and ``naive_bayes``; give the probability expression of each one that could be fitted."""
-    fits = {"logistic": lambda: logistic_regression(usable, TARGET, MODELS["chosen"]), "naive_bayes": lambda: fit_bayes(usable)}
+    fits = {"logistic": lambda: fit_chosen(usable), "naive_bayes": lambda: fit_bayes(usable)}
     return {name: model.probability() for name, model in concurrently(usable.sparkSession, fits).items() if model}

@@ -10,23 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tamiz.functions.sql import derive
 from tamiz.models.diagnostics import hosmer_lemeshow, influence_measures, leverage_and_cooks, variance_inflation
 from tamiz.models.linear import INTERCEPT
-from tamiz.models.logistic import (
-    LogisticFit,
-    compare_deviance,
-    logistic_regression,
-    logistic_regressions,
-    odds_ratios,
-    step_table,
-)
-from tamiz.operators.selection import select_columns
-from tamiz.plans.myopia.exams import MODELS, TARGET, eliminate_terms, read_usable_exams
+from tamiz.models.logistic import LogisticFit, compare_deviance, logistic_regressions, odds_ratios, step_table
+from tamiz.plans.myopia.exams import MODELS, TARGET, eliminate_terms, fit_chosen, read_usable_exams
 from tamiz.runtime import concurrently, small_table
 from tamiz.sources.paths import Candidates
 
 
 def fit_three_models(usable: DataFrame) -> dict[str, LogisticFit]:
     """Give those of the ``full``, ``stepwise`` and ``chosen`` models that can be fitted."""
-    fits = {"steps": lambda: eliminate_terms(usable), "chosen": lambda: logistic_regression(usable, TARGET, MODELS["chosen"])}
+    fits = {"steps": lambda: eliminate_terms(usable), "chosen": lambda: fit_chosen(usable)}
     steps, chosen = concurrently(usable.sparkSession, fits).values()
     selected = {"full": steps[0].fit, "stepwise": steps[-1].fit} if steps else {}
     return {**selected, "chosen": chosen} if chosen else selected
@@ -41,7 +33,7 @@ def calibration(usable: DataFrame, fit: LogisticFit) -> DataFrame:
 def myopia_logistic_fit(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Give the coefficients of the full and the chosen model, with significance tests and odds ratios."""
     table = odds_ratios(spark, logistic_regressions(read_usable_exams(spark, data_dir), TARGET, MODELS))
-    return select_columns(table, ["model", "term", "estimate", "std_error", "z_value", "p_value", "odds_ratio", "n_rows"])
+    return table.select("model", "term", "estimate", "std_error", "z_value", "p_value", "odds_ratio", "n_rows")
 
 
 def myopia_stepwise(spark: SparkSession, data_dir: Candidates) -> DataFrame:
@@ -87,5 +79,5 @@ def myopia_influence(spark: SparkSession, data_dir: Candidates) -> DataFrame:
 def _diagnose_chosen(
     usable: DataFrame, diagnose: Callable[[DataFrame, LogisticFit], DataFrame], columns_without_fit: str
 ) -> DataFrame:
-    fit = logistic_regression(usable, TARGET, MODELS["chosen"])
+    fit = fit_chosen(usable)
     return diagnose(usable, fit) if fit else small_table(usable.sparkSession, [], columns_without_fit)

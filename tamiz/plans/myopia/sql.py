@@ -21,7 +21,8 @@ WITH usable AS (SELECT * FROM eye_exams WHERE {_ANSWERED} AND {all_finite(_MEASU
 long AS ({stacked("usable", _MEASURES, keep="mio")})"""
 
 PAIR_CORRELATIONS = "\nUNION ALL ".join(
-    f"""SELECT '{group}' AS group_name, '{a}' AS variable_a, '{b}' AS variable_b, count(*) AS n_pairs, {pearson(a, b)} AS r
+    f"""SELECT '{group}' AS group_name, '{a}' AS variable_a, '{b}' AS variable_b,
+           count(*) AS n_pairs, {pearson(a, b)} AS r
     FROM eye_exams WHERE '{group}' IN ('all', mio) AND {all_finite([a, b])}"""
     for group in ("all", "Si", "No")
     for a, b in combinations(_MEASURES, 2)
@@ -29,7 +30,8 @@ PAIR_CORRELATIONS = "\nUNION ALL ".join(
 
 SHARES_BY_MOTHER = f"""
 SELECT ma, unnest(['Si', 'No']) AS mio, unnest([myopic, total - myopic]) AS n_rows, 100 * n_rows / total AS pct
-FROM (SELECT ma, count(*) AS total, count(*) FILTER (mio = 'Si') AS myopic FROM eye_exams WHERE {_ANSWERED} GROUP BY 1)"""
+FROM (SELECT ma, count(*) AS total, count(*) FILTER (mio = 'Si') AS myopic
+      FROM eye_exams WHERE {_ANSWERED} GROUP BY 1)"""
 
 BOXPLOTS = _WITH_LONG + boxplots("variable, mio")
 
@@ -54,4 +56,5 @@ log_terms AS (
 SELECT row_no, mio, 1 / (1 + exp(least(against, 700))) AS probability,
        CASE WHEN probability > 0.5 THEN 'Si' ELSE 'No' END AS predicted
 FROM eye_exams
-JOIN (SELECT row_no, sum(CASE class WHEN 'No' THEN term ELSE -term END) AS against FROM log_terms GROUP BY 1) USING (row_no)"""
+JOIN (SELECT row_no, sum(CASE class WHEN 'No' THEN term ELSE -term END) AS against FROM log_terms GROUP BY 1)
+USING (row_no)"""

@@ -4,35 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.operators.profiling import duplicate_count, table_profile
 from tamiz.operators.reshape import stack_labelled
-from tamiz.operators.selection import drop_columns
+from tamiz.operators.selection import select_columns
 from tamiz.operators.sketches import approx_distinct_counts, approx_frequent_values
-from tamiz.plans.tables import BODY_MEASURES, CASE_REGISTER, ENROLMENTS, EYE_EXAMS, FLIGHT_SURVEYS, MEMBERS, SHOPPERS
+from tamiz.plans.tables import CASE_REGISTER, ENROLMENTS, MEMBERS, STUDY_TABLES
 from tamiz.sources.paths import Candidates
 
-STUDY_TABLES = (CASE_REGISTER, FLIGHT_SURVEYS, SHOPPERS, EYE_EXAMS, BODY_MEASURES)
-
-# Columns that only say where a row stood in its sheet.
-POSITION_COLUMNS = ("case_id", "row_no")
-
 # Columns with many levels, of which a few may dominate.
-FRAGMENTED_COLUMNS = ((ENROLMENTS, ["cod_clase"]), (MEMBERS, ["localidad"]), (CASE_REGISTER, ["barrio", "profesionales"]))
+FRAGMENTED_COLUMNS = (
+    (ENROLMENTS, ["cod_clase"]),
+    (MEMBERS, ["localidad"]),
+    (CASE_REGISTER, ["barrio", "profesionales"]),
+)
 
 
 def study_table_profiles(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """List every column of the study tables with its type and number of filled rows."""
-    return stack_labelled({table.name: table_profile(table.read(spark, data_dir)) for table in STUDY_TABLES}, "table_name")
+    profiles = {table.name: table_profile(table.read(spark, data_dir)) for table in STUDY_TABLES}
+    return stack_labelled(profiles, "table_name")
 
 
 def duplicate_and_missing_counts(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Count each study table's repeated rows, missing cells and incomplete rows, exactly."""
-    contents = {table.name: drop_columns(table.read(spark, data_dir), POSITION_COLUMNS) for table in STUDY_TABLES}
+    contents = {table.name: select_columns(table.read(spark, data_dir), list(table.content)) for table in STUDY_TABLES}
     return stack_labelled({name: duplicate_count(content) for name, content in contents.items()}, "table_name")
 
 
 def distinct_counts_approx(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Estimate the distinct values of every column of the large tables, to spot keys and fragmented columns."""
     tables = (CASE_REGISTER, MEMBERS, ENROLMENTS)
-    return stack_labelled({table.name: approx_distinct_counts(table.read(spark, data_dir)) for table in tables}, "table_name")
+    estimates = {table.name: approx_distinct_counts(table.read(spark, data_dir)) for table in tables}
+    return stack_labelled(estimates, "table_name")
 
 
 def frequent_values_approx(spark: SparkSession, data_dir: Candidates) -> DataFrame:

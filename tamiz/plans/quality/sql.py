@@ -1,31 +1,30 @@
 """The results of the exact table checks, stated in DuckDB SQL."""
 
 from tamiz.plans.sql_fragments import not_nan
-from tamiz.plans.tables import BODY_MEASURES, CASE_REGISTER, EYE_EXAMS, FLIGHT_SURVEYS, SHOPPERS
+from tamiz.plans.tables import STUDY_TABLES
 from tamiz.sources.tables import Table
 
-_TABLES = (CASE_REGISTER, FLIGHT_SURVEYS, SHOPPERS, EYE_EXAMS, BODY_MEASURES)
-
 
 def _value(name: str, sql_type: str) -> str:
     return not_nan(name) if sql_type == "double" else name
 
 
 def _repeats_and_gaps(table: Table) -> str:
-    content = {name: _value(name, kind) for name, kind in table.columns.items() if name not in ("case_id", "row_no")}
+    content = {name: _value(name, kind) for name, kind in table.content.items()}
     gaps = " + ".join(f"CAST({value} IS NULL AS INTEGER)" for value in content.values())
     return f"""
 SELECT '{table.name}' AS table_name, count(*) AS n_rows,
-       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {", ".join(content.values())} FROM {table.name})) AS n_duplicates,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {", ".join(content.values())} FROM {table.name}))
+           AS n_duplicates,
        CAST(coalesce(sum({gaps}), 0) AS BIGINT) AS n_missing_cells, count(*) FILTER ({gaps} > 0) AS n_incomplete_rows
 FROM {table.name}"""
 
 
-DUPLICATE_AND_MISSING_COUNTS = "\nUNION ALL ".join(map(_repeats_and_gaps, _TABLES))
+DUPLICATE_AND_MISSING_COUNTS = "\nUNION ALL ".join(map(_repeats_and_gaps, STUDY_TABLES))
 
 TABLE_PROFILES = "\nUNION ALL ".join(
     f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, {ordinal} AS ordinal, '{sql_type}' AS data_type,
        count(*) AS n_rows, count({_value(name, sql_type)}) AS n_filled FROM {table.name}"""
-    for table in _TABLES
+    for table in STUDY_TABLES
     for ordinal, (name, sql_type) in enumerate(table.columns.items(), 1)
 )

@@ -52,10 +52,8 @@ def shopper_prepare(spark: SparkSession, data_dir: Candidates, output_dir: str |
         "null_counts": lambda: stack_labelled({"before": null_counts(raw), "after": null_counts(prepared)}, "filling"),
         "promo_redundancy": partial(columns_equal, raw, ["discount_applied", "promo_code_used"]),
     }
-    concurrently(
-        spark,
-        {"reports": partial(output.write_all, reports), "csv": partial(write_csv, prepared, output.path("shoppers_csv"))},
-    )
+    hand_on = partial(write_csv, prepared, output.path("shoppers_csv"))
+    concurrently(spark, {"reports": partial(output.write_all, reports), "csv": hand_on})
     return prepared
 
 

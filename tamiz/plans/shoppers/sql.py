@@ -28,7 +28,8 @@ SELECT variable AS column_name, CAST(coalesce(sum(n) FILTER (value IS NOT NULL),
 FROM (SELECT *, count(*) AS n FROM ({stacked("shoppers", _TEXT)}) GROUP BY ALL) GROUP BY 1
 UNION ALL BY NAME
 SELECT variable AS column_name, count(value) AS n_values, count(*) - count(value) AS n_missing, {NUMERIC_SUMMARY}
-FROM ({stacked("shoppers", ["age", "purchase_amount_usd", "review_rating"], finite("CAST({} AS DOUBLE)"))}) GROUP BY 1"""
+FROM ({stacked("shoppers", ["age", "purchase_amount_usd", "review_rating"], finite("CAST({} AS DOUBLE)"))})
+GROUP BY 1"""
 
 REDUNDANT_COLUMNS = "\nUNION ALL ".join(
     f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n_rows, count(*) FILTER ({a} = {b}) AS n_equal,

@@ -72,7 +72,8 @@ GROUP BY ALL"""
 def density_histograms(groups: str, bins: int) -> str:
     """Give density histograms of the table ``long`` per ``groups``, on bins shared within a variable."""
     return f""",
-spans AS (SELECT variable, min(value) AS low, max(value) AS high, count(*) AS n_all FROM long GROUP BY 1 HAVING low < high),
+spans AS (
+    SELECT variable, min(value) AS low, max(value) AS high, count(*) AS n_all FROM long GROUP BY 1 HAVING low < high),
 counts AS (
     SELECT {groups}, least(floor({bins} * (value - low) / (high - low)), {bins - 1}) AS bin_no, count(*) AS n
     FROM long JOIN spans USING (variable) GROUP BY ALL),
@@ -82,8 +83,8 @@ SELECT {groups}, CAST(bin_no AS INTEGER) AS bin_no, low + bin_no * ((high - low)
 FROM bins LEFT JOIN counts USING ({groups}, bin_no) JOIN spans USING (variable)"""
 
 
-SILVERMAN = """0.9 * least(stddev_samp(value), nullif(quantile_cont(value, 0.75) - quantile_cont(value, 0.25), 0) / 1.34)
-    * pow(count(*), -0.2)"""
+SILVERMAN = """0.9 * pow(count(*), -0.2)
+    * least(stddev_samp(value), nullif(quantile_cont(value, 0.75) - quantile_cont(value, 0.25), 0) / 1.34)"""
 
 
 def density_curves(groups: str, bandwidth: str, points: int) -> str:

@@ -27,6 +27,7 @@ CASE_REGISTER = Table(
         **_typed("string", "denuncio", "medidas_de_proteccion", "fecha_fin_de_vigencia"),
         **_typed("string", "personas_a_cargo", "red_vincular"),
     },
+    position="case_id",
 )
 
 # The office's spelling fixes, groupings and zone lists.
@@ -64,6 +65,7 @@ FLIGHT_SURVEYS = Table(
         "arrival_delay": "double",
         "satisfaction": "string",
     },
+    position="row_no",
 )
 
 # A shop's export, one row per purchase.
@@ -88,6 +90,7 @@ EYE_EXAMS = Table(
         **_typed("string", "mio", "ma"),
         **_typed("double", "spheq", "al", "acd", "vcd", "sporthr", "tvhr"),
     },
+    position="row_no",
 )
 
 # Body fat in percent (grc), then height and girths from chest to wrist in centimetres.
@@ -97,6 +100,7 @@ BODY_MEASURES = Table(
         "row_no": "bigint",
         **_typed("double", "grc", "altura", "pecho", "abdomen", "cadera", "muslo", "rodilla", "tobillo", "munieca"),
     },
+    position="row_no",
 )
 
 # A club's members, keyed by document number.
@@ -145,3 +149,7 @@ SOURCE_FILES = Table(
         "file_bytes": "binary",
     },
 )
+
+STUDY_TABLES = (CASE_REGISTER, FLIGHT_SURVEYS, SHOPPERS, EYE_EXAMS, BODY_MEASURES)
+CLUB_TABLES = (CLUB_REQUESTS, MEMBERS, CLUB_CLASSES, CLASS_SESSIONS, ENROLMENTS)
+TABLES = {table.name: table for table in (*STUDY_TABLES, CASE_RULES, *CLUB_TABLES, SOURCE_FILES)}

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The studies run more distinct stages than the default of 100 compiled ones that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -9,7 +9,7 @@ from tamiz.functions.sql import derive, first_match, ident, idents
 from tamiz.functions.text import null_if_missing
 from tamiz.runtime import checkpointed
 from tamiz.sources.catalog import replace_table
-from tamiz.sources.paths import Candidates, first_existing
+from tamiz.sources.paths import Candidates, first_existing, replacing
 from tamiz.sources.tables import Columns, ddl
 
 # Quotes are doubled, as other tools expect; Spark's default is a backslash.
@@ -21,7 +21,7 @@ _RECORDS_PER_FILE = 500_000
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headed CSV files, replacing earlier output. Padding and line breaks in values survive."""
-    df.write.mode("overwrite").options(
+    replacing(df, path).options(
         **_DIALECT,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
@@ -60,5 +60,5 @@ def reload_from_csv(spark: SparkSession, candidates: Candidates, table: str, key
 
 def narrowest_type(text: str) -> str:
     """Aggregate text to the type that holds all its values: ``bigint``, ``double`` (also for none) or ``string``."""
-    width = first_match([(f"{text} IS NULL", "NULL"), (f"{parse_whole(text)} IS NOT NULL", "0"), (is_decimal(text), "1")], "2")
-    return f"array('bigint', 'double', 'string')[coalesce(max({width}), 1)]"
+    ranks = [(f"{text} IS NULL", "NULL"), (f"{parse_whole(text)} IS NOT NULL", "0"), (is_decimal(text), "1")]
+    return f"array('bigint', 'double', 'string')[coalesce(max({first_match(ranks, '2')}), 1)]"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tamiz.functions.numbers import parse_as
 from tamiz.functions.sql import derive, first_match, ident, idents, literal, mapped, named
 from tamiz.functions.text import matches, null_if_missing
+from tamiz.operators.reshape import evaluate_once
 from tamiz.runtime import checkpointed
 from tamiz.sources.csv import narrowest_type
 from tamiz.sources.files import with_text
@@ -107,7 +108,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     """Add ``is_utf8``, the non-blank ``records`` and the fields of the first one as ``header``."""
     quoted = f"regexp_extract_all(file_text, {literal(_RECORD)}, 0)"
     records = f"array_remove(if(contains(file_text, '\"'), {quoted}, split(file_text, {literal(_LINE_END)})), '')"
-    split = _evaluate_once(derive(with_text(files), is_utf8="file_text IS NOT NULL"), records, "records")
+    split = evaluate_once(derive(with_text(files), is_utf8="file_text IS NOT NULL"), records, "records")
     return _with_fields(derive(split, record="get(records, 0)"), "header").drop("record")
 
 
@@ -122,9 +123,4 @@ def _with_fields(records: DataFrame, out: str = "fields") -> DataFrame:
     raw_fields = f"regexp_extract_all(concat(',', record), {literal(f',({_FIELD})')}, 1)"
     unquoted = f"""if({matches("field", _QUOTED)}, replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     fields = f"""if(contains(record, '"'), transform({raw_fields}, field -> {unquoted}), split(record, ','))"""
-    return _evaluate_once(records, fields, out)
-
-
-def _evaluate_once(df: DataFrame, costly: str, out: str) -> DataFrame:
-    """Add a column through a generator. Of a projection, Catalyst would copy the expression into every filter."""
-    return df.selectExpr("*", f"explode_outer(array({costly})) AS {out}")
+    return evaluate_once(records, fields, out)

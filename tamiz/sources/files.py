@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tamiz.functions.sql import derive, literal
 from tamiz.sources.paths import Candidates, first_existing
 
-_BYTE_ORDER_MARK = literal("﻿")
+_BYTE_ORDER_MARK = literal("\ufeff")
 
 
 def read_files(spark: SparkSession, candidates: Candidates) -> DataFrame:

@@ -4,7 +4,8 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from tamiz.functions.sql import derive, ident, idents, named
+from tamiz.functions.sql import derive, ident, idents, literal, named
+from tamiz.operators.reshape import evaluate_once
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -21,13 +22,13 @@ def shred_json(df: DataFrame, col: str, array_path: str, fields: Mapping[str, st
     envelope = f"""concat('{{"documents": [', {ident(col)}, '], "complete": true}}')"""
     schema = f"documents array<{_struct_of([array_path], 'array<string>')}>, complete boolean"
     others = idents(name for name in df.columns if name != col)
-    parsed = df.selectExpr(*others, f"explode_outer(array(from_json({envelope}, '{schema}', {_STRICT}))) AS _parsed")
+    parsed = evaluate_once(df, f"from_json({envelope}, {literal(schema)}, {_STRICT})", "_parsed")
     parsed = derive(parsed, is_valid="_parsed.complete IS TRUE AND coalesce(array_size(_parsed.documents), 1) = 1")
     elements = f"if(is_valid, {_path('get(_parsed.documents, 0)', array_path)}, NULL)"
     rows = parsed.selectExpr(*others, "is_valid", f"posexplode_outer({elements}) AS (_position, _element)")
     rows = rows.filter("_position IS NOT NULL OR NOT is_valid")
-    # Text that merely looks like an object, and an array of one object, are not records.
-    record = f"from_json(_element, '{_struct_of(fields.values(), 'string')}', {_STRICT})"
+    record = f"from_json(_element, {literal(_struct_of(fields.values(), 'string'))}, {_STRICT})"
+    # Spark would also read an array of one object as a record.
     rows = derive(rows, _record=f"if(startswith(_element, '{{'), {record}, NULL)")
     return rows.select(*others, "is_valid", *named({name: _path("_record", path) for name, path in fields.items()}))
 

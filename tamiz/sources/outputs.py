@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.runtime import concurrently, fresh_folder
 from tamiz.sources.catalog import create_table
-from tamiz.sources.paths import Candidates, child_names, exists, fingerprint, touch
+from tamiz.sources.paths import Candidates, child_names, exists, fingerprint, replacing, touch
 from tamiz.sources.tables import Columns, Table
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,11 @@ class JobOutput:
         """Give the location of one output."""
         return f"{self.folder}/{name}"
 
+    def next_version(self, name: str) -> str:
+        """Give an unused, numbered location for an output of which earlier versions are kept, such as a model."""
+        taken = [int(version) for version in child_names(self.spark, self.path(name)) if version.isdigit()]
+        return self.path(f"{name}/{max(taken, default=0) + 1}")
+
     def read(self, name: str) -> DataFrame:
         """Read a table that was written earlier."""
         return self.spark.read.parquet(self.path(name))
@@ -40,7 +45,7 @@ class JobOutput:
     def write(self, name: str, report: Report) -> DataFrame:
         """Write a Parquet table, replacing an earlier one, and return it as read back."""
         df = report if isinstance(report, DataFrame) else report()
-        df.write.mode("overwrite").parquet(self.path(name))
+        replacing(df, self.path(name)).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_all(self, reports: Mapping[str, Report]) -> dict[str, DataFrame]:

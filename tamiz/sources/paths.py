@@ -4,11 +4,14 @@ import hashlib
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # One location, or several to try in order.
 Candidates = str | Sequence[str]
 
+# How the names of the files that Spark writes begin.
+_SPARK_OUTPUT = ("part-", ".part-", "_", "._")
+
 
 def as_list(candidates: Candidates) -> list[str]:
     """Give one or several locations as a list."""
@@ -42,6 +45,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
+def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
+    """Give a writer that replaces earlier output in ``folder``. Fails if anything else is there, which stays."""
+    if foreign := [name for name in child_names(df.sparkSession, folder) if not name.startswith(_SPARK_OUTPUT)]:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not earlier output; choose another location")
+    return df.write.mode("overwrite")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     file_system, path = _resolve(spark, folder)

@@ -20,10 +20,16 @@ def ddl(columns: Columns) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """The name of an input table and the columns that jobs expect of it."""
+    """An input table and the columns that jobs expect. ``position`` only says where a row stood in its sheet."""
 
     name: str
     columns: Columns
+    position: str | None = None
+
+    @property
+    def content(self) -> dict[str, str]:
+        """The columns other than the position."""
+        return {name: sql_type for name, sql_type in self.columns.items() if name != self.position}
 
     def of_type(self, *sql_types: str) -> list[str]:
         """Name the columns of the given types, in table order."""

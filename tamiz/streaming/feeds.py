@@ -30,9 +30,9 @@ def stream_table(table: Table, data_dir: Candidates, output: JobOutput) -> DataF
     if is_folder(spark, folder):
         files = len(stored.inputFiles())
     else:
-        files, folder = BACKLOG_BATCHES * partition_count(stored), output.path(f"{table.name}_backlog")
+        files, folder = BACKLOG_BATCHES * max(partition_count(stored), 1), output.path("backlog")
         output.bind_inputs([table], data_dir)
-        output.once("backlog", lambda: stored.repartition(files).write.mode("overwrite").parquet(folder))
+        output.once("backlog", lambda: output.write("backlog", stored.repartition(files)))
     files_per_batch = min(max(math.ceil(files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(ddl(table.columns)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

@@ -12,7 +12,7 @@ from tamiz.functions.sql import derive, ident, idents, named
 from tamiz.operators.reshape import union_all
 from tamiz.operators.selection import dedupe_by_key, select_columns
 from tamiz.runtime import small_table
-from tamiz.sources.paths import child_names, touch
+from tamiz.sources.paths import child_names, replacing, touch
 from tamiz.sources.tables import Columns, ddl
 
 # The id under which a table's content from before the stream is stored.
@@ -38,7 +38,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as read back."""
-        select_columns(rows, list(self.columns)).write.mode("overwrite").parquet(self._path(batch_id))
+        path = self._path(batch_id)
+        replacing(select_columns(rows, list(self.columns)), path).parquet(path)
         touch(self.spark, f"{self.folder}/_finished/{batch_id}")
         return self.read([batch_id])
 

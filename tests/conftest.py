@@ -62,6 +62,6 @@ def odd_data_dir(small_data_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["data_dir", "odd_data_dir"])
+@pytest.fixture(scope="session", params=["odd_data_dir", pytest.param("data_dir", marks=pytest.mark.larger)])
 def any_data_dir(request):
     return request.getfixturevalue(request.param)

@@ -6,7 +6,20 @@ from tamiz.plans import tables
 from tests.support import INF, NAN, read_records, write_table
 
 ODD_VALUES = {
-    "string": [None, "", " ", "\xa0x ", "NA", "nan", "Nulo (Sin dato)", "ÑANDÚ / É", "a'b\\c", 'q"r,\r\ns', "😀", "${x}"],
+    "string": [
+        None,
+        "",
+        " ",
+        "\xa0x\u2003",
+        "NA",
+        "nan",
+        "Nulo (Sin dato)",
+        "ÑANDÚ / É",
+        "a'b\\c",
+        'q"r,\r\ns',
+        "😀",
+        "${x}",
+    ],
     "double": [None, NAN, INF, -INF, -0.0, 0.0],
     "bigint": [None],
     "boolean": [None],

@@ -59,7 +59,12 @@ def labelled(data_dir):
 
 
 def test_a_blank_label_needs_both_a_measure_and_a_date_to_become_yes(spark, register):
-    evidence = [(None, "Exclusión", "45474"), (None, "Exclusión", "45473"), (" ", "NO ", "45809"), ("NO", "Exclusión", "45809")]
+    evidence = [
+        (None, "Exclusión", "45474"),
+        (None, "Exclusión", "45473"),
+        (" ", "NO ", "45809"),
+        ("NO", "Exclusión", "45809"),
+    ]
     evidence += [("Sin Dato", "sin datos", "Hasta  Junio"), ("SI ", None, None)]
     folder = register(*(dict(zip((cleaning.LABEL, cleaning.MEASURES, cleaning.EXPIRY), case)) for case in evidence))
     clean = cleaning.case_register_clean(spark, folder).orderBy("case_id")
@@ -70,7 +75,9 @@ def test_cleaning_leaves_a_csv_and_its_reports(spark, odd_data_dir, tmp_path):
     clean = cleaning.case_register_clean(spark, [str(tmp_path / "absent"), odd_data_dir], str(tmp_path))
     handed_on = read_csv_folder(tmp_path / "clean_register_csv")
     assert list(handed_on.columns) == clean.columns
-    assert_rows(clean.select("case_id", "motivo_de_consulta"), zip(handed_on.case_id.tolist(), handed_on.motivo_de_consulta))
+    assert_rows(
+        clean.select("case_id", "motivo_de_consulta"), zip(handed_on.case_id.tolist(), handed_on.motivo_de_consulta)
+    )
     assert set(pd.read_parquet(tmp_path / "value_counts").groupby("column_name").n_rows.sum()) == {len(handed_on)}
     nulls = pd.read_parquet(tmp_path / "null_counts")
     assert set(nulls.column_name[nulls.n_missing > 0]) == {cleaning.EXPIRY, "cant_tipos_violencias_por_persona"}
@@ -81,7 +88,9 @@ def test_the_wide_table_has_a_column_per_indicator_and_no_leak(spark, odd_data_d
     wide, totals = read_csv_folder(tmp_path / "features_csv"), pd.read_parquet(tmp_path / "indicator_totals")
     indicators = wide.drop(columns=["case_id", *encoding.NUMERIC_FEATURES, TARGET])
     assert {"NE_OTROS", "NE_otros__2"} <= set(wide.columns) and not set(encoding.LEAKING_COLUMNS) & set(wide.columns)
-    assert {name.removesuffix("__2"): n for name, n in indicators.sum().items()} == dict(zip(totals.indicator_name, totals.n_cases))
+    assert {
+        name.removesuffix("__2"): n for name, n in indicators.sum().items()
+    } == dict(zip(totals.indicator_name, totals.n_cases))
     assert pd.read_parquet(tmp_path / "target_counts").n_cases.sum() == len(wide)
 
 
@@ -97,7 +106,9 @@ def test_the_ridge_jobs_match_the_closed_form(spark, any_data_dir):
     scores = ridge_scores(table, coefficients).to_dict()
     terms = [(term, value, len(table.dropna())) for term, value in zip(["intercept", *FEATURES], coefficients.tolist())]
     assert_rows(ridge.alert_ridge_fit(spark, any_data_dir), terms)
-    assert_rows(ridge.case_alert_run(spark, any_data_dir).drop(TARGET), [(case, s, s > 0) for case, s in scores.items()])
+    assert_rows(
+        ridge.case_alert_run(spark, any_data_dir).drop(TARGET), [(case, s, s > 0) for case, s in scores.items()]
+    )
     alerts = [(case, s, int(table.suma_violencia[case])) for case, s in scores.items() if s > 0]
     assert_rows(ridge.case_alert_stream(spark, any_data_dir), alerts)
 

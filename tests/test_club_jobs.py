@@ -20,7 +20,9 @@ def expected_summary(folder):
     groups = defaultdict(set)
     for request in read_records(folder, CLUB_REQUESTS):
         kind = request["request_kind"]
-        outcome = outcomes.get(request["request_id"], "read_only" if kind in ("find_members", "age_report") else "ignored")
+        outcome = outcomes.get(
+            request["request_id"], "read_only" if kind in ("find_members", "age_report") else "ignored"
+        )
         groups[kind, outcome].add((request["request_id"], request["statement_id"]))
     return [(*group, len(ids), len({statement for _, statement in ids})) for group, ids in groups.items()]
 
@@ -29,11 +31,15 @@ def test_the_replay_equals_running_the_log_one_by_one(spark, any_data_dir, tmp_p
     table, outcomes, _ = replayed(any_data_dir)
     assert_rows(enrolments.enrolment_change_replay(spark, any_data_dir, str(tmp_path)), table)
     requests = [request for request in read_records(any_data_dir, CLUB_REQUESTS) if request["request_id"] in outcomes]
-    verdicts = {(request["statement_id"], request["request_kind"], outcomes[request["request_id"]]) for request in requests}
+    verdicts = {
+        (request["statement_id"], request["request_kind"], outcomes[request["request_id"]]) for request in requests
+    }
     assert_rows(spark.read.parquet(str(tmp_path / "verdicts")).drop("reason"), verdicts)
 
 
-def test_a_batch_stopped_after_its_audit_resumes_without_applying_anything_twice(spark, any_data_dir, tmp_path, monkeypatch):
+def test_a_batch_stopped_after_its_audit_resumes_without_applying_anything_twice(
+    spark, any_data_dir, tmp_path, monkeypatch
+):
     def audit_then_stop(*arguments):
         enrolments.append_to_audit_log(*arguments)
         raise InterruptedError
@@ -55,7 +61,11 @@ def test_a_batch_stopped_after_its_audit_resumes_without_applying_anything_twice
 
 def test_a_log_without_changes_leaves_the_tables_as_they_are(spark, small_data_dir, tmp_path):
     kinds = ["Delete_Class", "age_report", "age_report"]
-    write_table(tmp_path, CLUB_REQUESTS, [{"request_id": i, "statement_id": 1, "request_kind": k} for i, k in enumerate(kinds)] * 2)
+    write_table(
+        tmp_path,
+        CLUB_REQUESTS,
+        [{"request_id": i, "statement_id": 1, "request_kind": k} for i, k in enumerate(kinds)] * 2,
+    )
     summary = batch.club_batch_run(spark, [str(tmp_path), small_data_dir], str(tmp_path / "out"))
     assert_rows(summary, [("Delete_Class", "ignored", 1, 1), ("age_report", "read_only", 2, 1)])
     assert len(pd.read_parquet(tmp_path / "out/club/enrolments")) == len(read_records(small_data_dir, ENROLMENTS))

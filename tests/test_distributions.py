@@ -14,7 +14,9 @@ def test_fixed_width_bins_are_closed_on_the_right(spark):
 @pytest.mark.parametrize("common_norm", [True, False])
 def test_density_histograms_match_numpy(spark, common_norm):
     samples = {"a": [0.0, 1.0, 2.0, 8.0], None: [4.0, 4.0]}
-    df = frame(spark, "g string, x double, flat double", *[(g, x, 1.0) for g, values in samples.items() for x in values])
+    df = frame(
+        spark, "g string, x double, flat double", *[(g, x, 1.0) for g, values in samples.items() for x in values]
+    )
     expected = []
     for group, values in samples.items():
         counts = np.histogram(values, 4, (0, 8))[0].tolist()

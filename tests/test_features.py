@@ -18,7 +18,9 @@ def test_the_first_true_condition_labels_a_row(spark):
     assert column(labelled, "y") == ["low", "mid", "other"]
 
 
-@given(st.lists(st.tuples(st.sampled_from(["equals"] * 4 + ["contains", "any", "keep", "odd"]), words, words), min_size=4))
+@given(
+    st.lists(st.tuples(st.sampled_from(["equals"] * 4 + ["contains", "any", "keep", "odd"]), words, words), min_size=4)
+)
 def test_the_lowest_fitting_rule_wins(spark, drawn):
     rules = [Rule(-index, *rule) for index, rule in enumerate(drawn)]
     values = ["", "a", "b", "'", "ab", "ba", "aa", "b'"]
@@ -30,7 +32,9 @@ def test_the_lowest_fitting_rule_wins(spark, drawn):
                 return value, rule.outcome + value * (rule.test == "keep"), rule.rule_id
         return value, None, None
 
-    assert_rows(classify_by_lookup(frame(spark, "t string", *values), "t", rules, "name", "rule"), map(expected, values))
+    assert_rows(
+        classify_by_lookup(frame(spark, "t string", *values), "t", rules, "name", "rule"), map(expected, values)
+    )
 
 
 def test_replacements_take_the_lowest_rule():

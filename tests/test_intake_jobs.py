@@ -47,7 +47,9 @@ def test_every_files_schema_is_inferred(spark, data_dir):
             values = [record[ordinal] for record in records if record[ordinal] not in brute_force.MISSING]
             kind = "double" if all(map(brute_force.is_decimal, values)) else "string"
             kind = "bigint" if values and all(map(brute_force.is_whole, values)) else kind
-            expected.append((file_id, ordinal, name or f"Unnamed: {ordinal}", kind, len(records), len(records) - len(values)))
+            expected.append(
+                (file_id, ordinal, name or f"Unnamed: {ordinal}", kind, len(records), len(records) - len(values))
+            )
     assert_rows(exports.csv_schema_inference(spark, data_dir), expected)
 
 
@@ -72,8 +74,12 @@ def test_each_refused_json_file_gets_its_reason(spark, tmp_path):
         "bad_comuna": [{"id": 5, "comuna": 2**31}],
         "long_nombre_barrio": [{"id": 6, "nombre": "x" * 101}],
     }
-    contents = [json.dumps({"features": [{"properties": p} for p in features]}).encode() for features in documents.values()]
-    files = [{"file_id": i, "folder": "barrios_json", "file_bytes": content} for i, content in enumerate([*contents, b"{"])]
+    contents = [
+        json.dumps({"features": [{"properties": p} for p in features]}).encode() for features in documents.values()
+    ]
+    files = [
+        {"file_id": i, "folder": "barrios_json", "file_bytes": content} for i, content in enumerate([*contents, b"{"])
+    ]
     write_table(tmp_path, SOURCE_FILES, files)
     assert_rows(barrios.barrios_json_load(spark, str(tmp_path), str(tmp_path / "out")), [(1, "😀" * 100, None, 0)])
     assert_rows(spark.read.parquet(str(tmp_path / "out/refused_files")), list(enumerate([*documents, "not_json"]))[1:])
@@ -81,5 +87,9 @@ def test_each_refused_json_file_gets_its_reason(spark, tmp_path):
 
 def test_a_reload_leaves_nothing_of_the_earlier_content(spark, small_data_dir, tmp_path):
     barrios.barrios_csv_reload(spark, small_data_dir, str(tmp_path / "out"))
-    write_table(tmp_path, SOURCE_FILES, [{"file_id": 9, "folder": "barrios_csv", "file_bytes": 'h\r\n-1,,"Ñ", sur\r\n'.encode()}])
+    write_table(
+        tmp_path,
+        SOURCE_FILES,
+        [{"file_id": 9, "folder": "barrios_csv", "file_bytes": 'h\r\n-1,,"Ñ", sur\r\n'.encode()}],
+    )
     assert_rows(barrios.barrios_csv_reload(spark, str(tmp_path), str(tmp_path / "out")), [(-1, None, '"Ñ", sur', 9)])

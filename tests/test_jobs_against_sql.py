@@ -39,6 +39,8 @@ SQL_OF = {
     profile.case_evidence_by_cohort: case_sql.EVIDENCE_BY_COHORT,
     profile.case_label_contradictions: case_sql.LABEL_CONTRADICTIONS,
     profile.case_expiry_text_values: case_sql.EXPIRY_TEXT_VALUES,
+    profile.case_violence_totals: case_sql.VIOLENCE_TOTALS,
+    profile.case_expiry_by_month: case_sql.EXPIRIES_BY_MONTH,
     training_data.alert_model_table: alert_sql.MODEL_TABLE,
     flight_cleaning.survey_clean: flight_sql.CLEAN_RESPONSES,
     flight_cleaning.survey_cleaning_funnel: flight_sql.CLEANING_FUNNEL,
@@ -61,6 +63,9 @@ SQL_OF = {
     body.body_long_table: body_sql.LONG_TABLE,
     body.body_histograms: body_sql.HISTOGRAMS,
     body.body_kernel_density: body_sql.DENSITY_CURVES,
+    body.body_density_histograms: body_sql.DENSITY_HISTOGRAMS,
+    body.body_boxplots: body_sql.BOXPLOTS,
+    body.body_correlations: body_sql.CORRELATIONS,
     body.body_outlier_rows: body_sql.OUTLIER_ROWS,
     body.body_trend_lines: body_sql.TREND_LINES,
     myopia.myopia_pair_correlations: myopia_sql.PAIR_CORRELATIONS,
@@ -91,6 +96,7 @@ every_job = pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
 
 
 @every_job
+@pytest.mark.larger
 def test_on_the_sample_tables(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), SQL_OF[job], data_dir)
 

@@ -72,7 +72,9 @@ def test_least_squares_needs_a_unique_solution(rows):
 
 def test_ridge_matches_its_closed_form_and_survives_saving(spark, rows, sample):
     model = linear.ridge_classifier(rows.selectExpr("*", "0.1D AS flat"), "y", [*FEATURES, "flat"])
-    assert list(model.coefficients.values()) == pytest.approx([*brute_force.ridge(sample[FEATURES], sample.y), 0], abs=0, rel=1e-9)
+    assert list(model.coefficients.values()) == pytest.approx(
+        [*brute_force.ridge(sample[FEATURES], sample.y), 0], abs=0, rel=1e-9
+    )
     assert linear.RidgeClassifier.from_table(model.to_table(spark).repartition(3)).score() == model.score()
 
 
@@ -88,7 +90,9 @@ def test_logistic_regression_agrees_with_mllib(spark, rows):
 
 @pytest.mark.parametrize("order", ["y", "a"])
 def test_sorted_partitions_and_large_offsets_do_not_change_a_logistic_fit(rows, sample, order):
-    awkward = rows.selectExpr("y", "a", "1e8 + b AS b", "noise * 1e-9 AS noise").repartitionByRange(8, order).checkpoint()
+    awkward = rows.selectExpr(
+        "y", "a", "1e8 + b AS b", "noise * 1e-9 AS noise"
+    ).repartitionByRange(8, order).checkpoint()
     fit = logistic.logistic_regression(awkward, "y", FEATURES)
     assert fit.coefficients[1:] == pytest.approx(brute_force.logistic(sample[FEATURES], sample.y)[0][1:] * [1, 1, 1e9])
 
@@ -102,7 +106,13 @@ def test_a_mistyped_extreme_does_not_stop_a_logistic_fit(rows, sample):
 
 def test_models_without_a_unique_finite_fit_are_left_out(rows):
     odd = rows.selectExpr("*", "0.1D AS flat", "a - 3 * b AS mix", "int(y = 1 AND id < 40) AS telltale").coalesce(1)
-    models = {"fine": ["a"], "flat": ["flat"], "mix": ["a", "b", "mix"], "apart": ["amount"], "partly": ["a", "telltale"]}
+    models = {
+        "fine": ["a"],
+        "flat": ["flat"],
+        "mix": ["a", "b", "mix"],
+        "apart": ["amount"],
+        "partly": ["a", "telltale"],
+    }
     assert list(logistic.logistic_regressions(odd, "y", models)) == ["fine"]
     assert logistic.logistic_regression(odd.filter("y = 1"), "y", ["a"]) is None
     assert logistic.logistic_regression(odd.filter("id < 0"), "y", ["a"]) is None
@@ -116,7 +126,13 @@ def test_a_factor_leaves_a_model_whole(rows):
 
 def test_naive_bayes_skips_what_it_cannot_use(spark):
     schema = "y int, x double, z double, flat double, f string"
-    learned = [(0, 0.0, 0.0, 1.0, "p"), (0, 2.0, 9.0, 2.0, "q"), (0, 1.0, 4.0, 3.0, "q"), (1, 1.0, 1.0, 5.0, "p"), (1, 5.0, 2.0, 5.0, "p")]
+    learned = [
+        (0, 0.0, 0.0, 1.0, "p"),
+        (0, 2.0, 9.0, 2.0, "q"),
+        (0, 1.0, 4.0, 3.0, "q"),
+        (1, 1.0, 1.0, 5.0, "p"),
+        (1, 5.0, 2.0, 5.0, "p"),
+    ]
     model = naive_bayes(frame(spark, schema, *learned), "y", ["x", "z", "flat"], {"f": ["p", "q"]})
     new = frame(spark, schema, (0, NAN, INF, 5.0, "odd"), (0, None, None, None, "q"), (0, 1e308, -1e308, None, None))
     prior, unseen, extreme = column(new.selectExpr(f"{model.probability()} AS p"), "p")
@@ -126,7 +142,9 @@ def test_naive_bayes_skips_what_it_cannot_use(spark):
 
 
 def test_metrics_of_a_known_confusion_matrix(spark):
-    counted = frame(spark, f"y int, alarm boolean, {COUNT} int", (1, True, 13), (0, True, 8), (1, False, 6), (0, False, 20))
+    counted = frame(
+        spark, f"y int, alarm boolean, {COUNT} int", (1, True, 13), (0, True, 8), (1, False, 6), (0, False, 20)
+    )
     found = evaluation.with_significance(evaluation.classification_metrics(counted, "y", "alarm")).first()
     by_chance = (21 * 19 + 26 * 28) / 47**2
     beats_guess = sum(math.comb(47, k) * (28 / 47) ** k * (19 / 47) ** (47 - k) for k in range(33, 48))
@@ -138,14 +156,21 @@ def test_metrics_of_a_known_confusion_matrix(spark):
 def test_a_zero_denominator_gives_null(spark):
     metrics = evaluation.classification_metrics(frame(spark, "y int, alarm boolean", (0, False)), "y", "alarm")
     found = evaluation.with_significance(metrics).first()
-    assert (found.sensitivity, found.kappa, found.f1, found.mcnemar_p, found.accuracy_high) == (None, None, None, None, 1)
+    assert (
+        found.sensitivity, found.kappa, found.f1, found.mcnemar_p, found.accuracy_high
+    ) == (None, None, None, None, 1)
 
 
 def test_the_roc_curve_and_its_area_count_ties_half(rows, sample, as_if_large):
     scored, scores = rows.selectExpr("y", "rint(a * 3) AS s"), np.rint(sample.a * 3)
-    area = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", numBins=0).evaluate(scored.selectExpr("y", "s + 0 AS s"))
+    area = BinaryClassificationEvaluator(
+        rawPredictionCol="s", labelCol="y", numBins=0
+    ).evaluate(scored.selectExpr("y", "s + 0 AS s"))
     assert_rows(evaluation.auc(scored, "y", "s"), [(int(sample.y.sum()), int((1 - sample.y).sum()), area)])
-    points = [(float(t), float((scores[sample.y == 1] >= t).mean()), float((scores[sample.y == 0] < t).mean()), area) for t in set(scores)]
+    points = [
+        (float(t), float((scores[sample.y == 1] >= t).mean()), float((scores[sample.y == 0] < t).mean()), area)
+        for t in set(scores)
+    ]
     assert_rows(evaluation.roc_curve(scored, "y", "s", []), points)
 
 
@@ -164,13 +189,17 @@ def interaction(spark):
 
 def test_a_cut_model_equals_a_shorter_fit_and_survives_saving(interaction, tmp_path):
     def fit(n_trees):
-        return boosting.boosted_classifier(interaction, "y", ["p", "q", "other"], boosting.BoostingParams(0.1, n_trees, 10), 1)
+        return boosting.boosted_classifier(
+            interaction, "y", ["p", "q", "other"], boosting.BoostingParams(0.1, n_trees, 10), 1
+        )
 
     long = fit(6)
     assert all((tree.numNodes + 1) // 2 <= 10 for tree in long.trees.trees)
     assert_rows(long.first_trees(3).score(interaction), fit(3).score(interaction).collect())
     long.save(str(tmp_path / "model"))
-    assert_rows(boosting.BoostedClassifier.load(str(tmp_path / "model")).score(interaction), long.score(interaction).collect())
+    assert_rows(
+        boosting.BoostedClassifier.load(str(tmp_path / "model")).score(interaction), long.score(interaction).collect()
+    )
 
 
 def test_tuning_finds_the_setting_that_can_learn_the_signal(interaction):

@@ -11,7 +11,9 @@ ROWS = [(4, "b", 0.0), (1, "b", -0.0), (2, "a", NAN), (3, "a", None), (5, None,
 
 def test_profiles_count_nan_as_missing(spark):
     df = frame(spark, SCHEMA, *ROWS)
-    assert_rows(profiling.table_profile(df), [("id", 1, "int", 6, 6), ("t", 2, "string", 6, 5), ("x", 3, "double", 6, 4)])
+    assert_rows(
+        profiling.table_profile(df), [("id", 1, "int", 6, 6), ("t", 2, "string", 6, 5), ("x", 3, "double", 6, 4)]
+    )
     assert_rows(profiling.null_counts(df), [("id", 0), ("t", 1), ("x", 2)])
     assert_rows(profiling.duplicate_count(df.drop("id")), [(6, 2, 3, 3)])
 
@@ -80,7 +82,15 @@ def test_indicator_totals_follow_the_prefix(spark):
 
 
 def test_segments_fill_absent_cells_and_skip_null_keys(spark):
-    df = frame(spark, "r string, c string, y int", ("a", "x", 1), ("a", "x", 0), ("a", "z", 1), ("b", "x", None), (None, "x", 1))
+    df = frame(
+        spark,
+        "r string, c string, y int",
+        ("a", "x", 1),
+        ("a", "x", 0),
+        ("a", "z", 1),
+        ("b", "x", None),
+        (None, "x", 1),
+    )
     cells = [("a", "x", 2, 200 / 3), ("a", "z", 1, 100 / 3), ("b", "x", 1, 100.0), ("b", "z", 0, 0.0)]
     assert_rows(segments.crosstab_percent(df, ["r"], "c"), cells)
     assert_rows(segments.group_rate(df, ["r", "c"], "y"), [("a", "x", 2, 1, 0.5), ("a", "z", 1, 1, 1.0)])
@@ -96,6 +106,16 @@ def test_correlations_match_pandas_with_gaps_and_large_offsets(spark):
     assert_rows(correlation_matrix(df, list("abc")), expected, rel=1e-7)
 
 
+def test_a_missing_value_can_drop_its_row_everywhere_or_void_its_column(spark):
+    df = frame(spark, "a int, b int", (1, 2), (2, 1), (3, None))
+
+    def first_line(nulls):
+        return correlation_matrix(df, ["a", "b"], nulls).filter("variable_a = 'a'").drop("variable_a")
+
+    assert_rows(first_line("complete"), [("a", 2, 1.0), ("b", 2, -1.0)])
+    assert_rows(first_line("propagate"), [("a", 3, 1.0), ("b", 2, None)])
+
+
 def test_a_side_that_is_constant_among_the_shared_rows_has_no_correlation(spark):
     df = frame(spark, "x double, y double", (9.0, None), *[(0.1, float(y)) for y in range(50)]).repartition(7)
     groups = {"all": "TRUE", "none": "y < 0"}
@@ -112,7 +132,7 @@ def test_distinct_estimates_count_empty_text_and_stay_within_five_percent(spark)
 
 
 def test_frequent_values_are_found_among_many_rare_ones(spark):
-    values = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 3 = 0 THEN 'ñ😀' WHEN id % 203 = 1 THEN 'rare' ELSE string(id) END"
+    values = "if(id % 100 = 0, '', if(id % 3 = 0, 'ñ😀', if(id % 203 = 1, 'rare', string(id))))"
     found = sketches.approx_frequent_values(spark.range(300_000).selectExpr(f"{values} AS t"), ["t"]).collect()
     counts = {row.value_text: row.approx_count for row in found}
     assert counts.keys() == {"", "ñ😀"}

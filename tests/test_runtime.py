@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tamiz import cli, runtime
+from tamiz import runtime
+from tamiz.session import suit_wide_tables
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -29,10 +30,9 @@ def test_concurrent_actions_keep_the_callers_job_properties(spark):
     context.setLocalProperty("owner", None)
 
 
-def test_the_command_line_lists_and_runs_jobs(spark, small_data_dir, tmp_path, capsys):
-    cli.main(["list"])
-    assert "body_trend_lines" in capsys.readouterr().out
-    cli.main(["run", "member_search", "--input", str(tmp_path), small_data_dir, "--output", str(tmp_path)])
-    cli.main(["run", "body_trend_lines", "--input", small_data_dir])
-    assert {"result", "members_found"} <= {path.name for path in tmp_path.iterdir()}
-    assert "abdomen" in capsys.readouterr().out
+def test_a_method_limit_is_set_only_where_the_session_has_none(spark):
+    setting, fresh, decided = "spark.sql.codegen.hugeMethodLimit", spark.newSession(), spark.newSession()
+    decided.conf.set(setting, "65535")
+    for session in (fresh, decided):
+        suit_wide_tables(session)
+    assert (fresh.conf.get(setting), decided.conf.get(setting)) == ("8000", "65535")

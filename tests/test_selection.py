@@ -47,7 +47,9 @@ def test_dedupe_keeps_the_first_and_lets_nulls_match(spark):
 
 def test_a_search_without_matches_counts_zero_and_null_matches_nothing(spark):
     people = frame(spark, "town string, id int", ("a", 1), ("a", 2), ("A", 3), (None, 4))
-    found, counts = selection.search_with_count(people, "town", frame(spark, "town string", "a", "a", "z", None), ["id"])
+    found, counts = selection.search_with_count(
+        people, "town", frame(spark, "town string", "a", "a", "z", None), ["id"]
+    )
     assert_rows(found, [("a", 1, 2), ("a", 2, 2)])
     assert_rows(counts, [("a", 2), ("z", 0)])
 

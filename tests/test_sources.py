@@ -38,15 +38,42 @@ def test_a_table_comes_from_the_first_folder_that_has_it(spark, tmp_path):
 
 
 def test_csv_keeps_every_value_and_replaces_earlier_output(spark, tmp_path):
-    texts = ["a\r\nb", "a\nb", "a\rb", " ", "\tx ", "\\", 'a\\"b', '""', "#x", "😀ñ", "a,b", "\n", "﻿z", "Na", "t", None]
+    texts = [
+        "a\r\nb",
+        "a\nb",
+        "a\rb",
+        " ",
+        "\tx ",
+        "\\",
+        'a\\"b',
+        '""',
+        "#x",
+        "😀ñ",
+        "a,b",
+        "\n",
+        "\ufeffz",
+        "Na",
+        "t",
+        None,
+    ]
     columns = {"t": "string", "x": "double", "b": "boolean"}
     rows = [(text, x, b) for text in texts for x, b in ((0.1 + 0.2, True), (-INF, None))]
     write_csv(spark.range(3), str(tmp_path))
-    write_csv(frame(spark, "t string, x double, b boolean", *rows, ("N/A", 1e-300, False)).repartition(4), str(tmp_path))
+    write_csv(
+        frame(spark, "t string, x double, b boolean", *rows, ("N/A", 1e-300, False)).repartition(4), str(tmp_path)
+    )
     back = read_csv(spark, [str(tmp_path / "absent"), str(tmp_path)], columns)
     assert_rows(back, [*rows, (None, 1e-300, False)], rel=0, abs_tol=0)
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for location in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_csv(spark.range(3), str(location))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",Review Rating,t,gaps\r\n0,4.5,x,NA\r\n1,NA,7,\r\n")
     df = read_csv(spark, str(tmp_path), multiline=False)
@@ -55,13 +82,13 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
 
 
 def test_files_are_read_whole(spark, tmp_path):
-    (tmp_path / "a.txt").write_bytes("﻿ñ\r\nb\n".encode())
+    (tmp_path / "a.txt").write_bytes("\ufeffñ\r\nb\n".encode())
     (tmp_path / "b.txt").write_bytes("ñ".encode("latin-1"))
     assert_rows(read_whole_text(spark, str(tmp_path)).select("file_text"), [("ñ\r\nb\n",), (None,)])
 
 
 @given(
-    st.lists(st.tuples(*[st.text('a ,"\n\r\\ñ😀 ', min_size=1, max_size=6)] * 3), min_size=10, max_size=30),
+    st.lists(st.tuples(*[st.text('a ,"\n\r\\ñ😀\u2028', min_size=1, max_size=6)] * 3), min_size=10, max_size=30),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
     st.sampled_from(["\n", "\r\n"]),
 )
@@ -72,7 +99,7 @@ def test_whatever_pythons_csv_writes_is_read_back(spark, rows, quoting, line_end
 
 
 def test_bad_records_leave_their_neighbours_alone(spark):
-    content = '﻿\nn,t\n1,ok\n2\n\n3,a,b\n4.0,x\n5,"open\n6,"NA"\n"",5" disk\n+8,'
+    content = '\ufeff\nn,t\n1,ok\n2\n\n3,a,b\n4.0,x\n5,"open\n6,"NA"\n"",5" disk\n+8,'
     rows, rejects = parse_csv(files(spark, content, b"n,t\n1,\xf1", "", "n,t\n"), {"n": "bigint", "t": "string"})
     assert_rows(rows, [(1, 1, "ok"), (1, 5, '"open'), (1, 6, None), (1, None, '5" disk'), (1, 8, None)])
     bad = [(1, 2, "field_count", "2"), (1, 3, "field_count", "3,a,b"), (1, 4, "bad_n", "4.0,x")]
@@ -99,13 +126,19 @@ def test_schemas_are_inferred_per_file(spark):
 
 def test_plain_lines_keep_quotes_and_further_commas(spark):
     lines = split_plain_lines(files(spark, 'head\r\n1,"a, b" \r\n\r\n,\n2', b"\xf1", "head"), ["id", "name"])
-    assert_rows(lines, [(1, "1", '"a, b" ', None), (1, None, None, None), (1, "2", None, "field_count"), (2, None, None, "not_utf8")])
+    assert_rows(
+        lines,
+        [(1, "1", '"a, b" ', None), (1, None, None, None), (1, "2", None, "field_count"), (2, None, None, "not_utf8")],
+    )
 
 
 @pytest.mark.parametrize(
     ("document", "expected"),
     [
-        ('{"d": {"items": [{"p": {"id": 1}}, {"p": {"id": "2"}}, {"p": {"id": 2.0}}]}}', [(True, "1"), (True, "2"), (True, "2.0")]),
+        (
+            '{"d": {"items": [{"p": {"id": 1}}, {"p": {"id": "2"}}, {"p": {"id": 2.0}}]}}',
+            [(True, "1"), (True, "2"), (True, "2.0")],
+        ),
         ('{"d": {"items": [{}, null, 5, {"p": 3}, [{"p": {"id": 1}}], {"p": {"ID": 1}}]}}\n', [(True, None)] * 6),
         ('{"d": {"items": {"p": 1}}}', []),
         ('{"other": 1}', []),
@@ -138,7 +171,9 @@ def test_workbooks_are_typed_by_column_and_damaged_ones_set_aside(spark, tmp_pat
     (tmp_path / "good.xlsx").write_bytes(content)
     (tmp_path / "cut.xlsx").write_bytes(content[:300])
     (tmp_path / "torn.xlsx").write_bytes(workbook(f'<row r="1">{header}</row><row r="2">{header}</row><row', shared))
-    rows, rejects = read_workbooks(spark, str(tmp_path), {"t": "string", "x": "double", "flag": "boolean", "absent": "bigint"})
+    rows, rejects = read_workbooks(
+        spark, str(tmp_path), {"t": "string", "x": "double", "flag": "boolean", "absent": "bigint"}
+    )
     expected = [(2, "two runs\r", 150.0, True), (5, "45474", None, False), (6, "false", None, False)]
     expected += [(7, " padded ", None, None), (8, None, None, None)]
     assert_rows(rows.drop("file_id"), [(*row, None) for row in expected])

@@ -31,11 +31,19 @@ def run_with_a_stop(job, spark, data_dir, output_dir, monkeypatch):
 
 @pytest.mark.parametrize(
     "job",
-    [case_alert_stream, enrolment_violation_stream, member_register_stream, satisfaction_rates_stream, barrios_upsert_stream],
+    [
+        case_alert_stream,
+        enrolment_violation_stream,
+        member_register_stream,
+        satisfaction_rates_stream,
+        barrios_upsert_stream,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_a_stop_loses_and_doubles_nothing(spark, small_data_dir, tmp_path, monkeypatch, job):
-    assert_rows(run_with_a_stop(job, spark, small_data_dir, str(tmp_path), monkeypatch), job(spark, small_data_dir).collect())
+    assert_rows(
+        run_with_a_stop(job, spark, small_data_dir, str(tmp_path), monkeypatch), job(spark, small_data_dir).collect()
+    )
 
 
 def test_every_enrolment_is_audited_once_across_a_stop(spark, data_dir, tmp_path, monkeypatch):
@@ -55,10 +63,21 @@ def test_files_added_later_get_higher_audit_ids(spark, tmp_path):
 
 def test_the_lowest_request_wins_even_if_it_comes_late(spark, tmp_path):
     def request(request_id, dni, email="made-up"):
-        return {"request_id": request_id, "request_kind": "register_member", "dni": dni, "nombre": "", "apellido": "", "email": email}
+        return {
+            "request_id": request_id,
+            "request_kind": "register_member",
+            "dni": dni,
+            "nombre": "",
+            "apellido": "",
+            "email": email,
+        }
 
     write_table(tmp_path, MEMBERS, [request(None, 1)])
-    deliveries = [[request(9, 2), request(1, 2, None)], [request(5, 2), request(2, 1), request(1, 2, None)], [request(9, 2)]]
+    deliveries = [
+        [request(9, 2), request(1, 2, None)],
+        [request(5, 2), request(2, 1), request(1, 2, None)],
+        [request(9, 2)],
+    ]
     for part, requests in enumerate(deliveries):
         write_table(tmp_path, CLUB_REQUESTS, requests, part)
         table = member_register_stream(spark, str(tmp_path), str(tmp_path / "out"))
@@ -68,7 +87,12 @@ def test_the_lowest_request_wins_even_if_it_comes_late(spark, tmp_path):
 
 def test_an_old_file_that_comes_late_adds_but_never_overwrites(spark, tmp_path):
     for file_id, (day, lines) in enumerate([(20, b"h\n1,,new"), (10, b"h\n1,t,old\n2,t,old")]):
-        file = {"file_id": file_id, "folder": "barrios_csv", "modified_at": datetime.datetime(2025, 1, day), "file_bytes": lines}
+        file = {
+            "file_id": file_id,
+            "folder": "barrios_csv",
+            "modified_at": datetime.datetime(2025, 1, day),
+            "file_bytes": lines,
+        }
         write_table(tmp_path, SOURCE_FILES, [file], file_id)
         table = barrios_upsert_stream(spark, str(tmp_path), str(tmp_path / "out"))
     assert_rows(table.drop("modified_at"), [(1, None, "new", 0), (2, "t", "old", 1)])

@@ -57,7 +57,9 @@ def test_coefficients_and_variance_inflation(spark, any_data_dir, exams):
         beta, covariance, _, _ = brute_force.logistic(exams[features], exams.y)
         errors = np.sqrt(np.diag(covariance))
         p = np.array([math.erfc(abs(z) / math.sqrt(2)) for z in beta / errors])
-        figures = rows_of(["intercept", *features], beta, errors, beta / errors, p * (p >= 1e-9), np.exp(beta), len(exams))
+        figures = rows_of(
+            ["intercept", *features], beta, errors, beta / errors, p * (p >= 1e-9), np.exp(beta), len(exams)
+        )
         coefficients += [(model, *row) for row in figures]
         factors = np.diag(np.linalg.inv(covariance[1:, 1:])) * errors[1:] ** 2
         inflation += [(model, *row) for row in rows_of(features, factors, factors >= 5)]
@@ -79,7 +81,9 @@ def test_backward_elimination_and_the_deviance_table(spark, any_data_dir, exams)
         if aic(best[1]) >= aic(left):
             break
         path.append(best)
-    steps = [(i, gone, ",".join(terms), deviance(terms), aic(terms), terms == left) for i, (gone, terms) in enumerate(path)]
+    steps = [
+        (i, gone, ",".join(terms), deviance(terms), aic(terms), terms == left) for i, (gone, terms) in enumerate(path)
+    ]
     assert_rows(regression.myopia_stepwise(spark, any_data_dir), steps)
 
     table, previous = [], None
@@ -97,9 +101,13 @@ def test_backward_elimination_and_the_deviance_table(spark, any_data_dir, exams)
 def test_calibration_by_decile(spark, any_data_dir, exams):
     p = probabilities(exams, exams)["logistic"]
     cuts = np.sort(p)[[(len(p) - 1) * k // 10 for k in range(1, 10)]]
-    deciles = exams.assign(p=p).groupby(1 + (cuts < p[:, None]).sum(axis=1)).agg(n=("y", "size"), o=("y", "sum"), e=("p", "sum"))
+    deciles = exams.assign(p=p).groupby(1 + (cuts < p[:, None]).sum(axis=1)).agg(
+        n=("y", "size"), o=("y", "sum"), e=("p", "sum")
+    )
     statistic = ((deciles.o - deciles.e) ** 2 * (1 / deciles.e + 1 / (deciles.n - deciles.e))).sum()
-    expected = rows_of(deciles.index, deciles.n, deciles.o.astype(int), deciles.e, statistic, 8, chi_square_upper(statistic, 8))
+    expected = rows_of(
+        deciles.index, deciles.n, deciles.o.astype(int), deciles.e, statistic, 8, chi_square_upper(statistic, 8)
+    )
     assert_rows(regression.myopia_hosmer_lemeshow(spark, any_data_dir), expected, rel=1e-7, abs_tol=1e-9)
 
 
@@ -108,14 +116,20 @@ def test_leverage_and_influence(spark, any_data_dir, exams):
     x, y, n, w = brute_force.with_intercept(exams[CHOSEN]), exams.y.to_numpy(), len(exams), p * (1 - p)
     h = w * ((x @ covariance) * x).sum(axis=1)
     cooks = (y - p) ** 2 / w * h / (5 * (1 - h) ** 2)
-    assert_rows(regression.myopia_leverage_cooks(spark, any_data_dir), rows_of(exams.row_no, p, h, cooks, h > 10 / n, cooks > 1), rel=1e-7)
+    assert_rows(
+        regression.myopia_leverage_cooks(spark, any_data_dir),
+        rows_of(exams.row_no, p, h, cooks, h > 10 / n, cooks > 1),
+        rel=1e-7,
+    )
 
     d = np.sign(y - p) * np.sqrt(-2 * np.where(y == 1, np.log(p), np.log1p(-p)))
     s = np.sqrt((deviance - d**2 / (1 - h)) / (n - 6))
     student = np.sign(d) * np.sqrt(d**2 + h * (y - p) ** 2 / (w * (1 - h)))
     dffits, ratio = d * np.sqrt(h) / (s * (1 - h)), (s**2 * (n - 5) / deviance) ** 5 / (1 - h)
     dfbetas = (x @ covariance) * (np.sqrt(w) * d / ((1 - h) * s))[:, None] / np.sqrt(np.diag(covariance))
-    flagged = (abs(dfbetas) > 1).any(axis=1) | (abs(dffits) > 3 * np.sqrt(5 / (n - 5))) | (abs(1 - ratio) > 15 / (n - 5))
+    flagged = (abs(dfbetas) > 1).any(axis=1) | (
+        abs(dffits) > 3 * np.sqrt(5 / (n - 5))
+    ) | (abs(1 - ratio) > 15 / (n - 5))
     flagged |= (h > 15 / n) | (cooks > f_quantile(0.5, 5, n - 5))
     expected = rows_of(exams.row_no, student, dffits, ratio, *dfbetas.T, flagged)
     assert_rows(regression.myopia_influence(spark, any_data_dir), expected, rel=1e-7, abs_tol=1e-9)
@@ -129,7 +143,9 @@ def test_confusion_report_and_roc_curves(spark, any_data_dir, exams):
         for threshold, row_no in exams.groupby(p).row_no.min().items():
             shares = float((p[exams.y == 1] >= threshold).mean()), float((p[exams.y == 0] < threshold).mean())
             points.append((model, row_no, threshold, *shares, area))
-    assert_rows(classifiers.myopia_confusion_report(spark, any_data_dir).select("model", "tp", "fp", "fn", "tn"), matrices)
+    assert_rows(
+        classifiers.myopia_confusion_report(spark, any_data_dir).select("model", "tp", "fp", "fn", "tn"), matrices
+    )
     assert_rows(classifiers.myopia_roc_curves(spark, any_data_dir), points, rel=1e-7)
 
 
@@ -144,12 +160,21 @@ def test_held_out_scores_come_from_the_training_rows_alone(spark, any_data_dir,
 
     comparison = study.myopia_model_study(spark, any_data_dir, str(tmp_path))
     expected = [
-        (model, len(train), len(test), int(test.y.sum()), *brute_force.confusion(test.y, p >= 0.5), brute_force.auc(test.y, p))
+        (
+            model,
+            len(train),
+            len(test),
+            int(test.y.sum()),
+            *brute_force.confusion(test.y, p >= 0.5),
+            brute_force.auc(test.y, p),
+        )
         for model, p in probabilities(train, test).items()
     ]
     assert_rows(comparison.drop("sensitivity", "specificity", "accuracy", "kappa"), expected)
     assert set(pd.read_parquet(tmp_path / "coefficients").n_rows) == {len(train)}
-    assert all(len(pd.read_parquet(tmp_path / name)) for name in ("calibration", "influential_rows", "roc_curves", "deviances"))
+    assert all(
+        len(pd.read_parquet(tmp_path / name)) for name in ("calibration", "influential_rows", "roc_curves", "deviances")
+    )
 
 
 @pytest.mark.parametrize(
@@ -196,7 +221,9 @@ def test_the_body_fat_model(spark, any_data_dir, tmp_path):
     errors = np.sqrt(noise * np.diag(np.linalg.inv(x.T @ x)))
     overall = (n, 1 - residual / total, 1 - noise / complete.grc.var(), noise**0.5, (total - residual) / 8 / noise)
     expected = rows_of(["intercept", *body.PREDICTORS], beta, errors, beta / errors, *overall)
-    assert_rows(body.body_fat_study(spark, any_data_dir, str(tmp_path)).drop("p_value", "f_p_value"), expected, rel=1e-7)
+    assert_rows(
+        body.body_fat_study(spark, any_data_dir, str(tmp_path)).drop("p_value", "f_p_value"), expected, rel=1e-7
+    )
     assert len(pd.read_parquet(tmp_path / "incomplete_rows")) == len(patients) - n
 
 
@@ -207,7 +234,9 @@ def test_sketched_quartiles_keep_their_rank_error(spark, any_data_dir):
     for row in rows:
         values = patients[row.variable].dropna()
         assert (row.n_values, row.min_value, row.max_value) == (len(values), values.min(), values.max())
-        assert all(is_near_quantile(q, values, p, 0.001) for q, p in zip((row.q1, row.median, row.q3), (0.25, 0.5, 0.75)))
+        assert all(
+            is_near_quantile(q, values, p, 0.001) for q, p in zip((row.q1, row.median, row.q3), (0.25, 0.5, 0.75))
+        )
 
 
 def test_sketched_fills_and_age_groups_keep_their_rank_error(spark, any_data_dir):
@@ -219,7 +248,10 @@ def test_sketched_fills_and_age_groups_keep_their_rank_error(spark, any_data_dir
         (fill,), known = rows.review_rating.unique(), raw.review_rating[raw.category == category].dropna()
         assert is_near_quantile(fill, known, 0.5, 0.01) if len(known) else math.isnan(fill)
     oldest = filled.groupby("age_group").age.max()
-    assert all(is_near_quantile(oldest[g], raw.age.dropna(), p, 0.01) for g, p in zip(preparation.AGE_GROUPS, (0.25, 0.5, 0.75)))
+    assert all(
+        is_near_quantile(oldest[g], raw.age.dropna(), p, 0.01)
+        for g, p in zip(preparation.AGE_GROUPS, (0.25, 0.5, 0.75))
+    )
 
 
 def test_distinct_estimates_are_within_five_percent(spark, any_data_dir):
@@ -240,7 +272,9 @@ def test_all_dominant_values_and_no_rare_ones_are_reported(spark, any_data_dir):
         counts = read(any_data_dir, table)[name].value_counts()
         n = counts.sum()
         assert set(counts.index[counts >= 0.01 * n]) <= set(rows.value_text) <= set(counts.index[counts >= 0.005 * n])
-        assert (abs(counts[rows.value_text].to_numpy() - rows.approx_count) <= 0.005 * n).all() and set(rows.n_filled) == {n}
+        assert (
+            abs(counts[rows.value_text].to_numpy() - rows.approx_count) <= 0.005 * n
+        ).all() and set(rows.n_filled) == {n}
 
 
 def test_prepared_shoppers_are_handed_on_with_their_reports(spark, small_data_dir, tmp_path):
