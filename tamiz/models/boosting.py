@@ -98,7 +98,6 @@ def boosted_classifier(
         maxIter=params.n_trees,
         stepSize=params.learning_rate,
         maxDepth=params.max_depth,
-        checkpointInterval=25,
         seed=seed,
     )
     learner.setProbabilityCol("_probabilities").setRawPredictionCol("_margins")

@@ -25,6 +25,11 @@ STANDARD_SETTING = BoostingParams(learning_rate=0.1, n_trees=100, max_leaves=10)
 
 _TRAIN, _TEST = "split_name = 'train'", "split_name = 'test'"
 
+_SELECTION_SCHEMA = (
+    "ordinal int, feature string, correlation double, variance_explained double, best_family string,"
+    " auc_all_features double, auc_chosen_features double"
+)
+
 
 def train_alert_model(cases: DataFrame, grid: list[BoostingParams]) -> DataFrame:
     """Tune boosted trees for recall on the training cases, and judge the best setting once on the test cases."""
@@ -89,10 +94,12 @@ def alert_feature_selection(spark: SparkSession, data_dir: Candidates, output_di
 
     Both use the training cases only. Returns the features in order of choice. Each row also names the family with
     the best held-out AUC, and gives that AUC with all features and with the chosen ones. The full comparison is
-    written as ``families``.
+    written as ``families``. Without cases of both classes there is nothing to choose, and no rows.
     """
     output = JobOutput(spark, "alert_feature_selection", output_dir)
     split = split_labelled(read_encoded_cases(spark, data_dir))
+    if len(levels_of(split, TARGET)) < 2:
+        return small_table(spark, [], _SELECTION_SCHEMA)
     names, vectors = _all_features(balanced_weights(split, TARGET, among=_TRAIN))
     learners = learner_families(TARGET, "class_weight", SEED)
     with cached(vectors.filter(_TRAIN)) as train, cached(vectors.filter(_TEST)) as test:
@@ -106,11 +113,7 @@ def alert_feature_selection(spark: SparkSession, data_dir: Candidates, output_di
         (ordinal, names[pick.position], pick.correlation, pick.gain, best.model, best.auc, refit.auc)
         for ordinal, pick in enumerate(picks, 1)
     ]
-    schema = (
-        "ordinal int, feature string, correlation double, variance_explained double, best_family string,"
-        " auc_all_features double, auc_chosen_features double"
-    )
-    return output.write("chosen_features", small_table(spark, rows, schema))
+    return output.write("chosen_features", small_table(spark, rows, _SELECTION_SCHEMA)).orderBy("ordinal")
 
 
 def _merged_split(cases: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tamiz.sources.catalog import append_table
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 from tamiz.streaming.audit import audit_stream
-from tamiz.streaming.feeds import drain, stream_table
+from tamiz.streaming.feeds import drain, first_sightings, stream_table
 from tamiz.streaming.sinks import AppendTable, TotalsTable
 
 KEYS = ("dni_socio", "cod_clase", "nro_sesion")
@@ -136,7 +136,7 @@ def enrolment_audit_stream(spark: SparkSession, data_dir: Candidates, output_dir
 def enrolment_violation_stream(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
     """Count, per day, the arriving updates and the attempts among them to undo a confirmation.
 
-    A request may be delivered again at any time and still counts once, so the stream remembers every request id.
+    A request may be delivered again at any time and still counts once, so the stream remembers every request.
     """
     output = JobOutput(spark, "enrolment_violation_stream", output_dir)
     enrolments = ENROLMENTS.read(spark, data_dir)
@@ -150,8 +150,7 @@ def enrolment_violation_stream(spark: SparkSession, data_dir: Candidates, output
 
     arriving = deliveries_of(stream_table(CLUB_REQUESTS, data_dir, output), UPDATE_ENROLMENT)
     updates = derive(arriving, request_day="to_date(requested_at)", dni_socio="dni")
-    first_deliveries = updates.select("request_id", "request_day", *KEYS, STATE).dropDuplicates(["request_id"])
-    drain(first_deliveries, count, output)
+    drain(first_sightings(updates.select("request_id", "request_day", *KEYS, STATE)), count, output)
     return days.read()
 
 

@@ -13,7 +13,7 @@ from tamiz.operators.correlation import correlation_matrix, trend_lines
 from tamiz.operators.features import bin_thresholds, design_matrix
 from tamiz.operators.reshape import finite_values, one_row_each, to_long
 from tamiz.operators.segments import crosstab_percent, group_rate, pivot_mean
-from tamiz.operators.selection import dedupe_rows, filter_rows, head, select_columns
+from tamiz.operators.selection import filter_rows, head, select_columns
 from tamiz.plans.flights.cleaning import (
     BAND_COLUMNS,
     CONTENT_COLUMNS,
@@ -31,7 +31,7 @@ from tamiz.plans.tables import FLIGHT_SURVEYS, RATINGS
 from tamiz.runtime import checkpointed, written
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
-from tamiz.streaming.feeds import drain, stream_table
+from tamiz.streaming.feeds import drain, first_sightings, stream_table
 from tamiz.streaming.sinks import TotalsTable
 
 TRAITS = ("gender", "customer_type", "type_of_travel", "travel_class")
@@ -117,7 +117,8 @@ def satisfaction_rates_stream(spark: SparkSession, data_dir: Candidates, output_
         spark, output.path("rates"), keys, ["n_rows", "n_satisfied"], {"satisfied_rate": "n_satisfied / n_rows"}
     )
     arriving = select_columns(complete_adults(stream_table(FLIGHT_SURVEYS, data_dir, output)), CONTENT_COLUMNS)
-    new = bin_thresholds(describe_responses(dedupe_rows(arriving)), "online_boarding", RATING_BANDS, "boarding_band")
+    new = describe_responses(first_sightings(arriving))
+    new = bin_thresholds(new, "online_boarding", RATING_BANDS, "boarding_band")
     counted = new.select(*keys, *named(n_rows="1L", n_satisfied=f"bigint({TARGET})")).filter("n_satisfied IS NOT NULL")
     drain(counted, rates.add, output)
     return rates.read()

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tamiz.functions.sql import derive, idents, named
 from tamiz.runtime import partition_count
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates, is_folder
@@ -37,14 +38,24 @@ def stream_table(table: Table, data_dir: Candidates, output: JobOutput) -> DataF
     return spark.readStream.schema(ddl(table.columns)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Pass on each distinct row once, in the batch that first brings it. Every row seen is remembered.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate merges them before the shuffle. The
+    current time is fixed per batch, also when a batch is repeated, so it tells new rows from known ones.
+    """
+    seen = derive(stream, _batch_time="current_timestamp()").groupBy(*idents(stream.columns))
+    return seen.agg(*named(_is_new="min(_batch_time) = max(_batch_time)")).filter("_is_new").drop("_is_new")
+
+
 def drain(stream: DataFrame, handle_batch: Callable[[DataFrame, int], object], output: JobOutput) -> None:
     """Hand everything that has arrived to ``handle_batch``, batch by batch, saving progress in the job's output.
 
     After a stop, the unfinished batch comes again with the same id and rows, so the handler has to be repeatable.
     """
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", output.path("_stream"))
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(availableNow=True)
     with _state_on_disk(stream.sparkSession):
-        query = writer.trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", output.path("_stream")).start()
     try:
         query.awaitTermination()
     finally:

@@ -85,6 +85,21 @@ def test_the_lowest_request_wins_even_if_it_comes_late(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/incomplete_requests")).count() == 1
 
 
+def test_a_request_counts_once_however_often_and_late_it_comes(spark, tmp_path):
+    key = {"dni": 1, "dni_socio": 1, "cod_clase": "c", "nro_sesion": 1}
+
+    def update(request_id, day, state):
+        asked = {"request_kind": "update_enrolment", "requested_at": datetime.datetime(2025, 1, day, 23, 59)}
+        return {**key, **asked, "request_id": request_id, "estado": state}
+
+    write_table(tmp_path, ENROLMENTS, [{**key, "estado": "Confirmada"}])
+    deliveries = [[update(1, 9, "Cancelada")] * 500, [update(1, 9, "Cancelada"), update(2, 1, None)]]
+    for part, requests in enumerate(deliveries):
+        write_table(tmp_path, CLUB_REQUESTS, requests, part)
+        days = enrolment_violation_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_rows(days, [(datetime.date(2025, 1, 9), 1, 1), (datetime.date(2025, 1, 1), 1, 0)])
+
+
 def test_an_old_file_that_comes_late_adds_but_never_overwrites(spark, tmp_path):
     for file_id, (day, lines) in enumerate([(20, b"h\n1,,new"), (10, b"h\n1,t,old\n2,t,old")]):
         file = {
