@@ -10,9 +10,9 @@ from functools import partial
 from statistics import fmean
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -41,14 +41,14 @@ class BoostingParams(NamedTuple):
 
 @dataclass(frozen=True)
 class BoostedClassifier:
-    """Fitted trees together with the columns they read."""
+    """Fitted trees together with the steps that turn columns into their input."""
 
-    assembler: VectorAssembler
+    vectorizer: PipelineModel
     trees: GBTClassificationModel
 
     def score(self, df: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add ``probability``, that of label 1, and ``predicted``, true from the threshold up."""
-        scored = self.trees.transform(self.assembler.transform(df))
+        scored = self.trees.transform(self.vectorizer.transform(df))
         scored = scored.select(*idents(df.columns), vector_to_array("_probabilities")[1].alias("probability"))
         return derive(scored, predicted=f"probability >= {threshold}D")
 
@@ -57,11 +57,11 @@ class BoostedClassifier:
         whole = self.trees._java_obj
         parts = (whole.uid(), whole.trees()[:n_trees], whole.treeWeights()[:n_trees])
         shorter = self.trees._new_java_obj("org.apache.spark.ml.classification.GBTClassificationModel", *parts)
-        return BoostedClassifier(self.assembler, self.trees._copyValues(GBTClassificationModel(shorter)))
+        return BoostedClassifier(self.vectorizer, self.trees._copyValues(GBTClassificationModel(shorter)))
 
     def save(self, path: str) -> None:
         """Write the model in MLlib's format, to a location that doesn't exist yet."""
-        PipelineModel([self.assembler, self.trees]).save(path)
+        PipelineModel([self.vectorizer, self.trees]).save(path)
 
     @classmethod
     def load(cls, path: str) -> "BoostedClassifier":
@@ -89,7 +89,11 @@ def boosted_classifier(
     # A fixed layout fixes the order of the sums, and with it the winner among equally good splits.
     laid_out = merged.repartition(math.ceil(size / _ROWS_PER_TASK), *idents(cols)).sortWithinPartitions(*idents(cols))
     weighted = derive(balanced_weights(laid_out, label, "_weight"), _weight=f"_weight * {COUNT}")
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    # MLlib finds the thresholds of numbers from a sample, in which one heavy merged row can hide a feature's zeros.
+    # Features that are marked as categories need no thresholds.
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_numbers")
+    indexer = VectorIndexer(inputCol="_numbers", outputCol="_features", handleInvalid="keep")
+    vectorizer = Pipeline(stages=[assembler, indexer]).fit(merged)
     learner = GBTClassifier(
         featuresCol="_features",
         labelCol=label,
@@ -101,7 +105,7 @@ def boosted_classifier(
         seed=seed,
     )
     learner.setProbabilityCol("_probabilities").setRawPredictionCol("_margins")
-    return BoostedClassifier(assembler, learner.fit(checkpointed(assembler.transform(weighted))))
+    return BoostedClassifier(vectorizer, learner.fit(checkpointed(vectorizer.transform(weighted))))
 
 
 def grid_search_cv(

@@ -1,10 +1,13 @@
 """Plain, row-by-row versions of what the library does on Spark."""
 
 import csv
+import html
 import io
 import json
 import math
 import re
+import zipfile
+from decimal import Decimal
 from itertools import groupby
 
 import numpy as np
@@ -123,3 +126,34 @@ def city_rows(content):
             return None
         rows.append((int(key), name, None if comuna is None else int(comuna)))
     return rows if len({row[0] for row in rows}) == len(rows) else None
+
+
+def first_sheet(content):
+    """Give a workbook's first sheet as {row number: {column letters: value}}, numbers as Decimal; by text search."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    except zipfile.BadZipFile:
+        return {}
+
+    def text(xml):
+        return html.unescape(re.sub(r"<[^>]*>", "", xml))
+
+    link = re.search(r'<sheet [^>]*r:id="(\w+)"', parts["xl/workbook.xml"])[1]
+    target = re.search(rf'Id="{link}"[^>]*Target="([^"]*)"', parts["xl/_rels/workbook.xml.rels"])[1]
+    shared = [text(item) for item in re.findall(r"<si>(.*?)</si>", parts["xl/sharedStrings.xml"], re.S)]
+    readers = {"s": lambda v: shared[int(v)], "inlineStr": str, "b": lambda v: v == "1", "": Decimal}
+    rows = {}
+    cells = re.findall(r'<c r="([A-Z]+)(\d+)"(?: t="(\w+)")?>(.*?)</c>', parts[f"xl/{target}"], re.S)
+    for letters, number, kind, xml in cells:
+        if (value := readers[kind](text(xml))) != "":
+            rows.setdefault(int(number), {})[letters] = value
+    return rows
+
+
+def typed_cell(value, sql_type):
+    if sql_type == "double":
+        return float(value) if isinstance(value, Decimal) else None
+    if sql_type == "boolean":
+        return {"true": True, "false": False, 1: True, 0: False}.get(value.lower() if isinstance(value, str) else value)
+    return None if value is None else str(value).lower() if isinstance(value, bool) else str(value)

@@ -5,7 +5,7 @@ import json
 import pandas as pd
 
 from tamiz.plans.intake import barrios, exports
-from tamiz.plans.tables import FLIGHT_SURVEYS, SOURCE_FILES
+from tamiz.plans.tables import CASE_REGISTER, FLIGHT_SURVEYS, SOURCE_FILES
 from tests import brute_force
 from tests.support import assert_rows, read_records, write_table
 
@@ -15,6 +15,19 @@ def delivered(folder, *names):
     return [(file["file_id"], file["file_bytes"]) for file in files if file["folder"] in names]
 
 
+def test_workbooks_bind_by_their_first_row(spark, data_dir, tmp_path):
+    expected, unreadable = [], set()
+    for file_id, content in delivered(data_dir, "case_workbooks"):
+        rows = brute_force.first_sheet(content)
+        unreadable |= set() if rows else {file_id}
+        letters = {name: place for place, name in reversed(rows.pop(1, {}).items())}
+        for number, cells in rows.items():
+            values = [cells.get(letters.get(name)) for name in CASE_REGISTER.content]
+            expected.append((file_id, number, *map(brute_force.typed_cell, values, CASE_REGISTER.content.values())))
+    assert_rows(exports.case_workbook_ingest(spark, data_dir, str(tmp_path)), expected)
+    assert set(pd.read_parquet(tmp_path / "rejects").file_id) == unreadable
+
+
 def test_passenger_files_bind_by_position(spark, data_dir, tmp_path):
     good, bad = [], 0
     for file_id, content in delivered(data_dir, "survey_csv"):

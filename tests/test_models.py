@@ -202,6 +202,15 @@ def test_a_cut_model_equals_a_shorter_fit_and_survives_saving(interaction, tmp_p
     )
 
 
+def test_heavy_merged_rows_do_not_hide_a_feature_from_the_trees(spark):
+    """MLlib samples rows to find the thresholds of numbers, and infers the zeros from the weight that is missing."""
+    merged = spark.range(22_000).selectExpr("id AS other", "int(id % 2) AS p", "int(id % 2) AS y")
+    merged = merged.selectExpr("*", f"if(other = 1, 10000000L, 1L) AS {COUNT}")
+    for seed in range(4):
+        model = boosting.boosted_classifier(merged, "y", ["p", "other"], boosting.BoostingParams(0.1, 1, 2), seed)
+        assert model.score(merged).filter("int(predicted) != y").count() == 0
+
+
 def test_tuning_finds_the_setting_that_can_learn_the_signal(interaction):
     grid = [boosting.BoostingParams(0.1, n_trees, leaves) for n_trees in (2, 3) for leaves in (2, 4)]
     search = boosting.grid_search_cv(interaction, "y", ["p", "q", "other"], grid, folds=2, seed=1)
