@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tamiz.functions.numbers import finite
-from tamiz.functions.sql import array_of, derive, ident, named
+from tamiz.functions.sql import derive, ident, named
 from tamiz.operators.reshape import evaluate_once
 from tamiz.operators.selection import drop_null_rows
 from tamiz.runtime import small_table
@@ -59,11 +60,9 @@ def _moments(df: DataFrame, couples: Sequence[tuple[str, str]], groups: Mapping[
         .selectExpr("_group", "couple", "_values[x_at] AS x", "_values[y_at] AS y")
         .filter("x IS NOT NULL AND y IS NOT NULL")
     )
-    blanks = [(group, couple, None, None) for group in range(len(groups)) for couple in range(len(couples))]
-    seeds = small_table(df.sparkSession, blanks, "_group int, couple int, x double, y double")
-    sums = points.unionByName(seeds).groupBy("_group", "couple").agg(
+    moments = points.groupBy("_group", "couple").agg(
         *named(
-            n="count(x)",
+            n="count(*)",
             x_mean="avg(x)",
             y_mean="avg(y)",
             x_var="var_pop(x)",
@@ -73,9 +72,7 @@ def _moments(df: DataFrame, couples: Sequence[tuple[str, str]], groups: Mapping[
             y_varies="min(y) < max(y)",
         )
     )
-    return derive(
-        sums,
-        group_name=f"{array_of(groups)}[_group]",
-        x_name=f"{array_of(x for x, _ in couples)}[couple]",
-        y_name=f"{array_of(y for _, y in couples)}[couple]",
-    )
+    cells = [(g, c, group, *couple) for g, group in enumerate(groups) for c, couple in enumerate(couples)]
+    schema = "_group int, couple int, group_name string, x_name string, y_name string"
+    one_per_cell = F.broadcast(moments)
+    return small_table(df.sparkSession, cells, schema).join(one_per_cell, ["_group", "couple"], "left").fillna(0, ["n"])

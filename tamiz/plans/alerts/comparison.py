@@ -32,11 +32,11 @@ _SELECTION_SCHEMA = (
 
 
 def train_alert_model(cases: DataFrame, grid: list[BoostingParams]) -> DataFrame:
-    """Tune boosted trees for recall on the training cases, and judge the best setting once on the test cases."""
+    """Tune boosted trees for recall on the training cases, and evaluate the best setting once on the test cases."""
     split = _merged_split(cases)
     sizes = _split_sizes(split)
     search = grid_search_cv(split.filter(_TRAIN), TARGET, FEATURES, grid, FOLDS, SEED)
-    test = _judge(search.model.score(split.filter(_TEST)))
+    test = _test_figures(search.model.score(split.filter(_TEST)))
     rows = [
         (number, *params, sizes.n_train, sizes.n_test, recall, params == search.best)
         + (tuple(test) if params == search.best else (None,) * len(test))
@@ -56,8 +56,8 @@ def choose_alert_model(cases: DataFrame, setting: BoostingParams) -> DataFrame:
     ridge = fit_alert_model(merged.filter(_TRAIN))
     boosted = boosted_classifier(merged.filter(_TRAIN), TARGET, FEATURES, setting, SEED)
     tests = {
-        "ridge": _judge(derive(merged.filter(_TEST), predicted=f"{ridge.score()} > 0")),
-        "boosted": _judge(boosted.score(merged.filter(_TEST))),
+        "ridge": _test_figures(derive(merged.filter(_TEST), predicted=f"{ridge.score()} > 0")),
+        "boosted": _test_figures(boosted.score(merged.filter(_TEST))),
     }
     chosen = max(tests, key=lambda name: (tests[name].sensitivity or 0.0, tests[name].f1 or 0.0))
     sizes = _split_sizes(merged)
@@ -125,7 +125,7 @@ def _split_sizes(merged: DataFrame) -> Row:
     return merged.select(*named({name: f"sum(if({part}, {COUNT}, 0))" for name, part in sizes.items()})).first()
 
 
-def _judge(scored: DataFrame) -> Row:
+def _test_figures(scored: DataFrame) -> Row:
     metrics = classification_metrics(scored, TARGET, "predicted")
     return metrics.select("tp", "fp", "fn", "tn", "sensitivity", "f1").first()
 

@@ -24,7 +24,7 @@ GROUPS = {"all": "TRUE", "Si": "mio = 'Si'", "No": "mio = 'No'"}
 
 
 def myopia_model_study(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
-    """Describe the exams, fit and diagnose the models on 70% of them, and judge two classifiers on the rest.
+    """Describe the exams, fit and diagnose the models on 70% of them, and test two classifiers on the rest.
 
     Writes every table of the study and returns the comparison, one row per classifier.
     """

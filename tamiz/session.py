@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The studies run more distinct stages than the default of 100 compiled ones that Spark keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to its session, and a class loader per session makes every stream compile its stages again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -1,7 +1,7 @@
 """Delivered files as rows: a ``file_id`` and the ``file_bytes``.
 
 The readers for delimited text, JSON and workbooks all start from this shape, whether the files lie in a folder or
-have been gathered into a table. That lets them judge each file on its own and say which one was at fault.
+have been gathered into a table. That lets them check each file on its own and say which one was at fault.
 """
 
 from pyspark.sql import DataFrame, SparkSession

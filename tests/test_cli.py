@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tamiz import cli
@@ -11,6 +13,12 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "body_trend_lines                Fit the straight trend" in capsys.readouterr().out
 
 
+def test_the_catalogue_gives_every_jobs_purpose():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    for name, job in cli.find_jobs().items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in catalogue
+
+
 def test_a_result_is_written_beside_the_jobs_tables_or_else_shown(spark, small_data_dir, tmp_path, capsys):
     cli.main(["run", "member_search", "--input", str(tmp_path), small_data_dir, "--output", str(tmp_path)])
     assert {"result", "members_found"} <= {path.name for path in tmp_path.iterdir()}
