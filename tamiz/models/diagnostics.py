@@ -15,6 +15,7 @@ from tamiz.functions.sql import any_of, derive, ident, idents, literal, named
 from tamiz.functions.tails import chi_square_upper, f_quantile, reported
 from tamiz.models.logistic import LogisticFit
 from tamiz.operators.ordering import running_totals
+from tamiz.operators.reshape import evaluate_once
 from tamiz.runtime import small_table
 
 
@@ -97,6 +98,11 @@ def influence_measures(df: DataFrame, fit: LogisticFit, key: str) -> DataFrame:
     return rows.select(*idents([key, *measures]), *named(is_influential=f"coalesce({any_of(alarms)}, FALSE)"))
 
 
+def influential_rows(df: DataFrame, fit: LogisticFit, key: str) -> DataFrame:
+    """Give the ``influence_measures`` of the flagged rows only."""
+    return evaluate_once(influence_measures(df, fit, key), "is_influential", "_keep").filter("_keep").drop("_keep")
+
+
 def _with_residuals(df: DataFrame, fit: LogisticFit) -> DataFrame:
     """Add what both reports need. ``_pull_<i>`` is the row multiplied by line i of the covariance matrix."""
     pulls = {f"_pull_{index}": linear_combination(line, fit.regressors) for index, line in enumerate(fit.covariance)}

@@ -36,6 +36,7 @@ from tamiz.plans.cases.cleaning import (
     read_rules,
 )
 from tamiz.plans.tables import CASE_REGISTER, VIOLENCE_FLAGS
+from tamiz.runtime import checkpointed
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 
@@ -127,8 +128,9 @@ def case_violence_totals(spark: SparkSession, data_dir: Candidates) -> DataFrame
 def case_expiry_by_month(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Count the protection measures that run out in each month, by cleaned label, to plan their follow-up."""
     clean = clean_each_case(CASE_REGISTER.read(spark, data_dir), read_rules(spark, data_dir))
-    dated = clean_serial_dates(clean, EXPIRY, EARLIEST_EXPIRY, as_date=True).filter(f"{EXPIRY} IS NOT NULL")
-    return dated.groupBy(*named(expiry_month=f"trunc({EXPIRY}, 'month')"), LABEL).agg(*named(n_cases="count(*)"))
+    days = checkpointed(clean.groupBy(EXPIRY, LABEL).agg(*named(n_cases="count(*)")))
+    dated = clean_serial_dates(days, EXPIRY, EARLIEST_EXPIRY, as_date=True).filter(f"{EXPIRY} IS NOT NULL")
+    return dated.groupBy(*named(expiry_month=f"trunc({EXPIRY}, 'month')"), LABEL).agg(*named(n_cases="sum(n_cases)"))
 
 
 def _check_flag_totals(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

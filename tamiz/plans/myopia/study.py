@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.functions.sql import named
-from tamiz.models.diagnostics import influence_measures, variance_inflation
+from tamiz.models.diagnostics import influential_rows, variance_inflation
 from tamiz.models.evaluation import compare_models, roc_curve, score
 from tamiz.models.logistic import compare_deviance, odds_ratios
 from tamiz.operators.correlation import pair_summary
@@ -95,7 +95,7 @@ def _model_reports(split: DataFrame) -> dict[str, Report]:
     }
     if chosen:
         reports["calibration"] = partial(calibration, train, chosen)
-        reports["influential_rows"] = lambda: influence_measures(train, chosen, "row_no").filter("is_influential")
+        reports["influential_rows"] = partial(influential_rows, train, chosen, "row_no")
     return reports
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.functions.sql import all_filled, all_of, ident, idents, literal, named
 from tamiz.operators.selection import select_columns
-from tamiz.sources.paths import make_folder
+from tamiz.sources.paths import make_folder, qualified
 from tamiz.sources.tables import Columns, ddl
 
 
@@ -16,6 +16,7 @@ class KeyViolation(ValueError):
 
 def create_table(spark: SparkSession, schema: str, name: str, columns: Columns, folder: str) -> str:
     """Create a schema at ``folder`` and a Parquet table in it, unless they exist. Returns the table's full name."""
+    folder = qualified(spark, folder)
     table, location = f"{ident(schema)}.{ident(name)}", f"{folder}/{name}"
     make_folder(spark, location)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {ident(schema)} LOCATION {literal(folder)}")

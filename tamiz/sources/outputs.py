@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.runtime import concurrently, fresh_folder
 from tamiz.sources.catalog import create_table
-from tamiz.sources.paths import Candidates, child_names, exists, fingerprint, replacing, touch
+from tamiz.sources.paths import Candidates, child_names, exists, fingerprint, qualified, replacing, touch
 from tamiz.sources.tables import Columns, Table
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ class JobOutput:
 
     def __init__(self, spark: SparkSession, job: str, output_dir: str | None = None) -> None:
         self.spark = spark
-        self.folder = str(output_dir).rstrip("/") if output_dir else fresh_folder(spark, job)
+        self.folder = qualified(spark, str(output_dir or fresh_folder(spark, job)))
         log.info("%s writes to %s", job, self.folder)
 
     def path(self, name: str) -> str:

@@ -18,6 +18,12 @@ def as_list(candidates: Candidates) -> list[str]:
     return [str(one) for one in candidates] if isinstance(candidates, list | tuple) else [str(candidates)]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """Give a location in full, with its file system. The catalog would read a relative one as inside the warehouse."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder is there."""
     file_system, path = _resolve(spark, location)

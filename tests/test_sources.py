@@ -2,6 +2,7 @@
 
 import csv
 import io
+import os
 
 import pytest
 from hypothesis import given
@@ -194,6 +195,13 @@ def test_an_append_can_be_repeated_but_not_contradicted(spark, tmp_path):
     assert spark.table(table).count() == 2
 
 
+def test_a_table_lands_in_its_folder_even_if_that_is_relative_or_oddly_named(spark, tmp_path):
+    folder = tmp_path / "año 2025"
+    table = JobOutput(spark, "test", os.path.relpath(folder)).table("stage", "people", PEOPLE.columns)
+    catalog.append_table(frame(spark, "id bigint, name string", (1, "a")), table)
+    assert_rows(spark.read.parquet(str(folder / "stage" / "people")), [(1, "a")])
+
+
 def test_a_failed_reload_leaves_the_table_as_it_was(spark, tmp_path):
     table = JobOutput(spark, "test", str(tmp_path / "out")).table("stage", "people", PEOPLE.columns)
 
