@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tamiz.sources.paths import resolve
+
 K = TypeVar("K")
 T = TypeVar("T")
 
+# Computes a table once and returns it as read back.
+Store = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -55,6 +60,27 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give a function that stores intermediate tables as Parquet in the shared folder, for the length of a block.
+
+    Unlike checkpoints, such tables are compressed, can be read by column, and keep size estimates from compounding in
+    loops. They lie in a new folder that goes when the block ends, so checkpoint whatever has to outlive it.
+    """
+    folder = fresh_folder(spark, "scratch")
+
+    def store(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield store
+    finally:
+        file_system, own_folder = resolve(spark, folder)
+        file_system.delete(own_folder, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for a series of passes. Its lineage stays, so lost blocks are computed again."""

@@ -20,19 +20,19 @@ def as_list(candidates: Candidates) -> list[str]:
 
 def qualified(spark: SparkSession, location: str) -> str:
     """Give a location in full, with its file system. The catalog would read a relative one as inside the warehouse."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder is there."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Tell whether an existing location is a folder."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.getFileStatus(path).isDirectory()
 
 
@@ -47,7 +47,7 @@ def first_existing(spark: SparkSession, candidates: Candidates) -> str:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """List the names in a folder; none if it is absent."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
@@ -60,13 +60,13 @@ def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     file_system.mkdirs(path)
 
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     file_system.create(path, True).close()
 
 
@@ -74,13 +74,14 @@ def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
     """Digest the names, sizes and change times of files or folders, to notice when inputs have been replaced."""
     digest = hashlib.sha256()
     for location in locations:
-        file_system, path = _resolve(spark, location)
+        file_system, path = resolve(spark, location)
         status, content = file_system.getFileStatus(path), file_system.getContentSummary(path)
         facts = (status.getPath().toString(), status.getModificationTime(), content.getLength(), content.getFileCount())
         digest.update(repr(facts).encode())
     return digest.hexdigest()[:16]
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """Give Hadoop's file system and path objects for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
