@@ -1,0 +1,48 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tamiz.operators.joins import join_by_key
+from tamiz.runtime import checkpointed, scratch_tables
+
+# Up to this many counted edges, their nodes' smallest neighbours are broadcast: two longs for each edge at most.
+BROADCAST_EDGES = 500_000
+
+
+def connected_components(links: DataFrame, broadcast_edges: int = BROADCAST_EDGES) -> DataFrame:
+    """Give ``node`` and ``component``, the smallest id it can reach, for every node that reaches a smaller one.
+
+    ``links`` has two columns of integer ids. Their direction doesn't matter; repeats, loops and links with a null end
+    are ignored. Each step takes a minimum per node and joins it back, so no neighbourhood is ever gathered and a node
+    may have any degree. Every pass is stored in the shared folder, and their number is polylogarithmic in the nodes.
+    """
+    ends = links.toDF("a", "b").filter("a != b")
+    with scratch_tables(links.sparkSession) as store:
+        edges = store(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+        n_edges = n_moved = edges.count()
+        while n_moved:
+            few = n_edges <= broadcast_edges
+            moved = _small_star(_large_star(edges, few), few)
+            edges = store(moved.groupBy("high", "low").agg(F.max("moved").alias("moved")))
+            n_edges, n_moved = edges.selectExpr("count(*)", "count_if(moved)").first()
+        return checkpointed(edges.selectExpr("high AS node", "low AS component"))
+
+
+def _smallest_neighbours(edges: DataFrame, node: str, few: bool) -> DataFrame:
+    smallest = edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
+    return F.broadcast(smallest) if few else smallest
+
+
+def _large_star(edges: DataFrame, few: bool) -> DataFrame:
+    """Attach every node's larger neighbours to the smallest of its neighbours and itself."""
+    joined = join_by_key(edges, _smallest_neighbours(edges, "low", few), ["low"])
+    return joined.selectExpr("high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved")
+
+
+def _small_star(edges: DataFrame, few: bool) -> DataFrame:
+    """Attach every node and its smaller neighbours to the smallest of them."""
+    joined = join_by_key(edges, _smallest_neighbours(edges, "high", few), ["high"])
+    return joined.selectExpr(
+        "if(low = smallest, high, low) AS high", "smallest AS low", "moved OR low != smallest AS moved"
+    )
