@@ -87,6 +87,11 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def logistic(margins: np.ndarray) -> np.ndarray:
+    """Turn log-odds into probabilities without overflow."""
+    return np.exp(-np.logaddexp(0, -margins))
+
+
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> list[slice]:
     """Cut texts into runs of about ``run_bytes``. A longer text stays whole."""
     run_numbers = bounds_of(pc.binary_length(texts).to_numpy() + 1)[:-1] // run_bytes

@@ -3,18 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.llm.corpus import BENCHMARK, read_documents
+from tamiz.llm.corpus import BENCHMARK, HELD_OUT, read_documents, training_labels
+from tamiz.llm.cross_entropy import cross_entropy_difference
 from tamiz.llm.decontamination import flag_contaminated
 from tamiz.llm.frequent_lines import strip_frequent_lines
+from tamiz.llm.license_scan import scan_licenses
 from tamiz.llm.near_duplicates import near_duplicates
 from tamiz.llm.packing import pack_documents
+from tamiz.llm.quality_classifier import score_quality
+from tamiz.llm.secret_samples import labelled_samples
+from tamiz.llm.secret_scan import KNOWN_FORMS, fit_secret_model, scan_secrets
 from tamiz.llm.text_statistics import text_statistics
+from tamiz.llm.token_counts import count_tokens, line_sections
 from tamiz.llm.tokenizing import tokenizer_file
+from tamiz.llm.toxicity import fit_toxicity, score_toxicity
 from tamiz.sources.paths import Candidates
 
+COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
+def toxicity_scores(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Score every document for toxicity, with dictionaries learned from the labels that are not held out."""
+    docs = read_documents(spark, data_dir)
+    model = fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
+    return _predictions(score_toxicity(docs, model), threshold=0.5)
+
+
 def duplicate_groups(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Group the documents that share 85% of their three-word shingles, and keep the first of each group."""
     return near_duplicates(read_documents(spark, data_dir), shingle_words=3, threshold=0.85)
@@ -42,13 +57,56 @@ def benchmark_contamination(spark: SparkSession, data_dir: Candidates) -> DataFr
     return flag_contaminated(read_documents(spark, data_dir), BENCHMARK.read(spark, data_dir))
 
 
+def target_likeness(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Score every document by how much more it reads like those labelled as good than like the whole corpus."""
+    return cross_entropy_difference(read_documents(spark, data_dir), _trusted_ids(spark, data_dir))
+
+
+def line_token_counts(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Count the tokens of every document, and how many of them each of its lines accounts for."""
+    return count_tokens(read_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER), line_sections())
+
+
+def secret_findings(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """List where every document holds credentials of a known form or other random strings, without showing them."""
+    docs = read_documents(spark, data_dir)
+    found = scan_secrets(docs, fit_secret_model(labelled_samples(docs)))
+    listed = "concat_ws(',', transform({}, span -> concat_ws(':', span.kind, span.start, span.end)))"
+    known = listed.format("filter(spans, span -> span.kind != 'random')")
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KNOWN_FORMS),
+        f"sha2({known}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Name the licences that every document states, and the most restrictive kind among them."""
+    return scan_licenses(read_documents(spark, data_dir))
+
+
 def packed_pieces(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and list where each piece lies, with a checksum of its ids."""
     docs = read_documents(spark, data_dir)
     return piece_manifest(pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), output_dir=output_dir))
 
 
+def quality_scores(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Score every document for quality, learning from the good ones that are not held out and from no bad ones."""
+    return _predictions(score_quality(read_documents(spark, data_dir), _trusted_ids(spark, data_dir)), threshold=0.3)
+
+
 def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
     """Describe packed pieces by their place and the CRC-32 of their ids, followed by the columns ``more``."""
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", *more)
+
+
+def _trusted_ids(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    return training_labels(spark, data_dir, "quality").filter("label = 1").select("doc_id")
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", predicted)
