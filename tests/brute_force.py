@@ -83,6 +83,14 @@ def replay(enrolments, requests):
     return [(*key, *values) for key, values in table.items()], outcomes, inserted
 
 
+def smallest_reachable(links):
+    smallest = {node: node for link in links for node in link}
+    while any(smallest[a] != smallest[b] for a, b in links):
+        for a, b in links:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    return smallest
+
+
 def csv_records(content):
     try:
         return [record for record in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")) if record]
