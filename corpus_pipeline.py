@@ -31,7 +31,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80% of its five-word shingles, and one row of a repeated id.
+    """Keep the smallest id of each group that shares 80% of its five-word shingles, and a repeated row once.
 
     Documents without words or without an id are nobody's duplicates.
     """

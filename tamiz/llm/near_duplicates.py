@@ -8,7 +8,7 @@ A bucket can hold a large share of the corpus, so pairs are never listed. The wo
    A text moves once for this, and close copies end up with their anchor's label however many they are.
 3. Buckets that still hold several labels are cut into tiles, in which the documents outside the largest label are
    screened against all others by small sketches. Those that pass meet in further cells, so no link is given up.
-4. The confirmed links are joined into components.
+4. The confirmed links are joined into components by alternating large-star and small-star steps.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.llm.batches import RUN_BYTES, small_batches
-from tamiz.llm.components import connected_components
 from tamiz.llm.corpus import texts
 from tamiz.llm.minhash import MinHash, Screen, shingle_sets
+from tamiz.operators.components import connected_components
 from tamiz.operators.joins import broadcast_if_small, join_by_key
 from tamiz.runtime import Store, checkpointed, scratch_tables, ship_with_tasks
 
@@ -90,7 +90,7 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options: Any) -> DataFrame:
     """Keep the document with the smallest id of each group of ``near_duplicates``, with all its columns.
 
-    Of rows that repeat a kept id, one with the smallest text stays. Rows without an id all stay.
+    Of rows that repeat a kept id, one for each distinct text stays. Rows without an id all stay.
     """
     verdicts = near_duplicates(docs, **options).filter("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
     affected = checkpointed(verdicts.filter("NOT kept OR count > 1"))
@@ -102,8 +102,7 @@ def drop_near_duplicates(docs: DataFrame, **options: Any) -> DataFrame:
     single, repeated = by_id(affected, "left_anti"), affected.filter("kept")
     if repeated.isEmpty():
         return single
-    first = F.min_by(F.struct("*"), F.struct("text")).alias("row")
-    return single.union(by_id(repeated, "left_semi").groupBy("doc_id").agg(first).select("row.*"))
+    return single.union(by_id(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:

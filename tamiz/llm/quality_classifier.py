@@ -74,14 +74,18 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, **options: Any) -> Da
 def fit_quality(rows: DataFrame, prior: float | None = None, ridge: float = 1e-4) -> QualityModel:
     """Minimise the non-negative risk over all stored ``rows``, which have ``features`` and the flag ``trusted``.
 
-    Unless a ``prior`` is given, a first fit that assumes one half serves to rank the documents and so to estimate it.
+    Unless a ``prior`` is given, it is estimated on half of the rows, as ranked by a first fit to the other half.
+    With too few trusted rows for that, it is taken as 0.5.
     """
     rows, weights = rows.filter("features IS NOT NULL").select("features", "trusted"), np.zeros(_N_WEIGHTS)
-    if rows.filter("trusted").isEmpty():
+    ranks = F.xxhash64("features") > 0
+    trusted_by_half = rows.filter("trusted").select(F.count_if(ranks), F.count_if(~ranks)).first()
+    if not any(trusted_by_half):
         return QualityModel(weights, 0.5)
-    if prior is None:
-        weights = _minimise(rows, weights, 0.5, ridge)
-        prior = estimate_prior(rows.select("trusted", QualityModel(weights, 0.5).score().alias("score")))
+    if prior is None and all(trusted_by_half):
+        weights = _minimise(rows.filter(ranks), weights, 0.5, ridge)
+        prior = estimate_prior(rows.filter(~ranks).withColumn("score", QualityModel(weights, 0.5).score()))
+    prior = prior or 0.5
     return QualityModel(_minimise(rows, weights, prior, ridge), prior)
 
 
@@ -121,7 +125,7 @@ def _minimise(rows: DataFrame, weights: np.ndarray, prior: float, ridge: float)
     current, length = risks(rows, weights, prior, ridge), 1.0
     while True:
         value = max(risk.value for risk in current)
-        promised, step = max((_newton_step(*current, mix) for mix in np.linspace(0, 1, 201)), key=lambda one: one[0])
+        promised, step = _newton_step(*current)
         if length * (value - promised) < _TOLERANCE:
             return weights
         tried = risks(rows, weights + length * step, prior, ridge)
@@ -131,14 +135,19 @@ def _minimise(rows: DataFrame, weights: np.ndarray, prior: float, ridge: float)
             length /= 2
 
 
-def _newton_step(clipped: Risk, unbiased: Risk, mix: float) -> tuple[float, np.ndarray]:
-    """Give the least value of a mixture of both risks' quadratic models, and the step there.
+def _newton_step(clipped: Risk, unbiased: Risk) -> tuple[float, np.ndarray]:
+    """Give the least value of the larger of both risks' quadratic models, and the step there.
 
-    The mixture whose least value is highest leads to the minimum of the larger risk.
+    That step minimises some mixture of the two, which is found by bisection: towards the risk that ends up larger.
     """
-    value, gradient, curvature = ((1 - mix) * one + mix * other for one, other in zip(clipped, unbiased))
-    step = -np.linalg.solve(curvature, gradient)
-    return value + gradient @ step / 2, step
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        mix = (low + high) / 2
+        _, gradient, curvature = ((1 - mix) * one + mix * other for one, other in zip(clipped, unbiased))
+        step = -np.linalg.solve(curvature, gradient)
+        ends = [risk.value + (risk.gradient + risk.curvature @ step / 2) @ step for risk in (clipped, unbiased)]
+        low, high = (low, mix) if ends[0] > ends[1] else (mix, high)
+    return max(ends), step
 
 
 def _sum_losses(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:

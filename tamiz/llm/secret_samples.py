@@ -13,6 +13,7 @@ from tamiz.runtime import small_table
 KEY_ALPHABETS = (
     string.digits + "abcdef",
     string.digits + "ABCDEF",
+    string.ascii_uppercase + "234567",
     string.digits + string.ascii_lowercase,
     string.digits + string.ascii_uppercase,
     string.digits + string.ascii_letters,
@@ -44,11 +45,12 @@ def labelled_samples(docs: DataFrame, n_samples: int = 10_000, max_documents: in
     """Give ``value`` and ``is_random`` for up to ``n_samples`` strings of each of three kinds.
 
     Random strings are drawn from the usual alphabets of keys. Identifiers are composed of common words in the usual
-    styles. Plain words come from ``max_documents`` of ``docs`` at most, so that the long words of the corpus's own
-    languages pass as ordinary.
+    styles, beside placeholders of one repeated letter. Plain words come from ``max_documents`` of ``docs`` at most, so
+    that the long words of the corpus's own languages pass as ordinary.
     """
     rng = random.Random(seed)
     made = [(_identifier(rng), False) for _ in range(n_samples)]
+    made += [(letter * length, False) for letter in string.ascii_letters for length in (8, 16, 32)]
     made += [("".join(rng.choices(rng.choice(KEY_ALPHABETS), k=rng.randint(16, 64))), True) for _ in range(n_samples)]
 
     sample = texts(docs).join(F.broadcast(sample_ids(docs.select("doc_id"), max_documents)), "doc_id", "left_semi")

@@ -53,8 +53,8 @@ class SecretModel:
 
     log_ratios: np.ndarray
     min_length: int = 16
-    min_log_ratio: float = 12.0
-    min_log_ratio_per_character: float = 0.5
+    min_log_ratio: float = 8.0
+    min_log_ratio_per_character: float = 0.25
 
     def log_likelihood_ratio(self, value: str) -> float:
         """Tell, in nats, how much likelier a string over ``ALPHABET`` is as a random one than as an identifier."""

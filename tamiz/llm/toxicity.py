@@ -89,15 +89,19 @@ class ToxicityModel:
 
     ``log_odds`` tells how strongly each saving speaks for a toxic window; where it turns positive is the threshold for
     windows. ``weights`` turn the evidence of a text into a probability, which puts the threshold for texts at 0.5.
+    Longer texts need more evidence, but only within ``lengths``, the range that calibration has seen.
     """
 
     dictionaries: Dictionaries
     log_odds: np.ndarray
     weights: np.ndarray
+    lengths: tuple[float, float]
 
     def probabilities(self, run: pa.Array) -> np.ndarray:
         """Give the probability that each text is toxic."""
-        return logistic(_evidence(self.dictionaries, self.log_odds, run) @ self.weights)
+        evidence = _evidence(self.dictionaries, self.log_odds, run)
+        evidence[:, 2] = evidence[:, 2].clip(*self.lengths)
+        return logistic(evidence @ self.weights)
 
     def score(self, spark: SparkSession) -> Column:
         """Make the probability that the column ``text`` is toxic."""
@@ -128,7 +132,8 @@ def fit_toxicity(
     measured = text_function(lambda run: pa.array(list(_evidence(shared.value, log_odds, run))), "array<double>")
     rows = sorted(sample.filter("calibrates").select("label", measured).collect())
     toxic, evidence = np.array([row[0] for row in rows], int), np.array([row[1] for row in rows]).reshape(-1, 3)
-    return ToxicityModel(dictionaries, log_odds, _calibrate(evidence, toxic, class_sizes))
+    lengths = min(evidence[:, 2], default=0), max(evidence[:, 2], default=0)
+    return ToxicityModel(dictionaries, log_odds, _calibrate(evidence, toxic, class_sizes), lengths)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
