@@ -14,7 +14,7 @@ from tamiz.functions.tails import chi_square_upper, normal_two_sided, reported
 from tamiz.models.linear import INTERCEPT
 from tamiz.models.newton import maximize_likelihoods
 from tamiz.operators.selection import drop_null_rows
-from tamiz.runtime import small_table
+from tamiz.runtime import checkpointed, small_table
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,13 @@ class LogisticFit:
         """Give the expression for a row's probability of label 1."""
         return sigmoid(self.log_odds())
 
+    def restricted(self, features: Sequence[str]) -> np.ndarray:
+        """Estimate, without a refit, the coefficients of a model with only some of the features."""
+        kept = [0, *(self.features.index(name) + 1 for name in features)]
+        gone = [place for place in range(len(self.terms)) if place not in kept]
+        pull = np.linalg.solve(self.covariance[np.ix_(gone, gone)], self.coefficients[gone])
+        return self.coefficients[kept] - self.covariance[np.ix_(kept, gone)] @ pull
+
 
 class Step(NamedTuple):
     """One stage of backward elimination: the term just dropped, the terms left, and their fit."""
@@ -71,14 +78,18 @@ class Step(NamedTuple):
     fit: LogisticFit
 
 
-def logistic_regressions(df: DataFrame, label: str, models: Mapping[str, Sequence[str]]) -> dict[str, LogisticFit]:
+def logistic_regressions(
+    df: DataFrame, label: str, models: Mapping[str, Sequence[str]], parent: LogisticFit | None = None
+) -> dict[str, LogisticFit]:
     """Fit several feature lists in shared passes, on the rows that are complete for all of them.
 
     A model without a unique finite fit is left out. ``df`` is read once per pass, so store it first if it is costly.
+    A ``parent`` fit that has all the features gives the starting points, which saves about half the passes.
     """
     cols = list(dict.fromkeys([label, *(name for features in models.values() for name in features)]))
     matrix = drop_null_rows(df, cols).selectExpr(*(f"double({c}) AS x{index}" for index, c in enumerate(idents(cols))))
-    optima = maximize_likelihoods(matrix, [[cols.index(name) for name in features] for features in models.values()])
+    positions = [[cols.index(name) for name in features] for features in models.values()]
+    optima = maximize_likelihoods(matrix, positions, parent and list(map(parent.restricted, models.values())))
     return {
         name: LogisticFit(label, tuple(features), *optimum)
         for (name, features), optimum in zip(models.items(), optima)
@@ -101,16 +112,19 @@ def stepwise_backward(df: DataFrame, label: str, terms: Mapping[str, Sequence[st
     def columns(names: Sequence[str]) -> list[str]:
         return [column for name in names for column in terms[name]]
 
-    full = logistic_regression(df, label, columns(list(terms)))
+    rows = checkpointed(drop_null_rows(df.select(*idents([label, *columns(list(terms))]))))
+    full = logistic_regression(rows, label, columns(list(terms)))
     if full is None:
         return []
-    rows = drop_null_rows(df, [label, *full.features])
     steps = [Step(None, tuple(terms), full)]
     while left := steps[-1].terms:
         remainders = {dropped: tuple(name for name in left if name != dropped) for dropped in left}
-        fits = logistic_regressions(rows, label, {dropped: columns(rest) for dropped, rest in remainders.items()})
-        best = min(fits, key=lambda dropped: fits[dropped].aic, default=None)
-        if best is None or fits[best].aic >= steps[-1].fit.aic:
+        candidates = {dropped: columns(rest) for dropped, rest in remainders.items()}
+        fits = logistic_regressions(rows, label, candidates, parent=steps[-1].fit)
+        if lost := sorted(candidates.keys() - fits.keys()):
+            raise ArithmeticError(f"No fit was found without {lost[0]}, although the model with it has one")
+        best = min(fits, key=lambda dropped: fits[dropped].aic)
+        if fits[best].aic >= steps[-1].fit.aic:
             break
         steps.append(Step(best, remainders[best], fits[best]))
     return steps

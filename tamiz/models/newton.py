@@ -1,14 +1,12 @@
 """Maximum likelihood for several logistic models at once, by Newton steps on sums that Spark aggregates.
 
 MLlib fits one model per series of passes, and reports neither the covariance matrix nor a likelihood without a
-finite maximum. Here one pass serves every model that is still moving. A pilot fit on the first rows of each
-partition supplies the starting point, so the exact passes over all rows usually number one to four.
+finite maximum. Here one pass serves every model that is still moving, and every pass covers all rows.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,11 +17,13 @@ from tamiz.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_PASSES = 60
-_PILOT_BATCHES = 5
 _STEP_TOLERANCE = 1e-9
+_DEVIANCE_NOISE = 1e-10
 _SINGULAR = 1e-12
 
+# A plain step moves a row by about one unit of log-odds, and floating point ends at some 750 of them.
+_HOPELESS_PASSES = 2_000
+
 # What one row adds to the deviance at probability 0.5. A total below it means that the classes are separable.
 _EVEN_ODDS_DEVIANCE = 2 * math.log(2)
 
@@ -40,17 +40,20 @@ class Optimum(NamedTuple):
     n_positive: int
 
 
-def maximize_likelihoods(matrix: DataFrame, models: Sequence[Sequence[int]]) -> list[Optimum | None]:
+def maximize_likelihoods(
+    matrix: DataFrame, models: Sequence[Sequence[int]], starts: Sequence[np.ndarray] | None = None
+) -> list[Optimum | None]:
     """Fit each model, or give ``None`` for one without a unique finite fit.
 
-    ``matrix`` holds finite doubles, the 0/1 label first. A model is a list of positions of its other columns.
+    ``matrix`` holds finite doubles, the 0/1 label first. A model is a list of positions of its other columns, and
+    ``starts`` may give coefficients near each optimum. A search that neither arrives nor shows that there is no
+    optimum raises ``ArithmeticError``.
     """
-    models = [[0, *columns] for columns in models]
-    pilots = _summed(matrix, partial(_pilot_sums, models=models))
-    if not pilots:
+    medians = matrix.selectExpr(*(f"percentile_approx({name}, 0.5, 100)" for name in matrix.columns)).first()
+    if medians[0] is None:
         return [None] * len(models)
-    centre, *starts = (sums[1:] / max(sums[0], 1) for sums in pilots)
-    searches = [_Search(columns, centre, start) for columns, start in zip(models, starts)]
+    starts = starts or [np.zeros(len(columns) + 1) for columns in models]
+    searches = [_Search([0, *columns], np.array(medians), start) for columns, start in zip(models, starts)]
     while moving := [search for search in searches if search.is_moving]:
         for search, sums in zip(moving, _summed(matrix, partial(_likelihood_sums, searches=moving))):
             search.advance(sums)
@@ -58,7 +61,11 @@ def maximize_likelihoods(matrix: DataFrame, models: Sequence[Sequence[int]]) ->
 
 
 class _Search:
-    """The Newton search of one model. It works on centred columns, which keeps its matrices well conditioned."""
+    """The Newton search of one model. It works on centred columns, which keeps its matrices well conditioned.
+
+    Where steps go on but the deviance has stopped falling, some rows are on their way to certainty: a mistyped extreme
+    that still outweighs all others, or a group that a feature separates. Steps then double until that is decided.
+    """
 
     def __init__(self, columns: Sequence[int], centre: np.ndarray, start: np.ndarray) -> None:
         self.columns = columns
@@ -66,13 +73,10 @@ class _Search:
         self.trial = np.r_[start[0] + start @ self.centre, start[1:]]
         self.best, self.best_mean_deviance = np.zeros(len(columns)), _EVEN_ODDS_DEVIANCE
         self.units: np.ndarray | None = None
-        self.passes_left = MAX_PASSES
+        self.passes, self.stretch, self.may_stretch = 0, 1, True
+        self.is_moving = True
         self.optimum: Optimum | None = None
 
-    @property
-    def is_moving(self) -> bool:
-        return self.optimum is None and self.passes_left > 0
-
     def sums(self, block: np.ndarray) -> np.ndarray:
         """Give a block's rows, positives, deviance, gradient and information matrix at the trial point."""
         x = block[:, self.columns] - self.centre
@@ -87,19 +91,30 @@ class _Search:
         """Take the sums over all rows at the trial point; move it, accept it, or give up."""
         size = len(self.columns)
         (n_rows, n_positive, deviance), gradient = sums[:3], sums[3 : 3 + size]
-        self.passes_left -= 1
-        if not deviance / n_rows <= self.best_mean_deviance * (1 + 1e-10):
-            self.trial = (self.trial + self.best) / 2
+        self.passes += 1
+        if self.passes > _HOPELESS_PASSES:
+            raise ArithmeticError(f"A logistic fit has not converged after {_HOPELESS_PASSES:,} passes")
+        fall = 1 - deviance / n_rows / self.best_mean_deviance
+        if not fall >= -_DEVIANCE_NOISE:
+            self.trial = self.best + (self.trial - self.best) / max(self.stretch, 2)
+            self.may_stretch, self.stretch = self.may_stretch and self.stretch == 1, 1
             return
+        if not np.isfinite(sums).all():
+            raise ArithmeticError("A feature holds values whose squares overflow; correct or rescale them")
         covariance = _invert(sums[3 + size :].reshape(size, size))
         if covariance is None or n_positive in (0, n_rows) or deviance < _EVEN_ODDS_DEVIANCE:
-            self.passes_left = 0
+            self.is_moving = False
             return
         if self.units is None:
             self.units = np.sqrt(n_rows * np.diag(covariance))
         step = covariance @ gradient
         self.best, self.best_mean_deviance, self.trial = self.trial, deviance / n_rows, self.trial + step
-        if (np.abs(step) <= _STEP_TOLERANCE * (np.abs(self.trial) + self.units)).all():
+        relative_step = (np.abs(step) / (np.abs(self.trial) + self.units)).max()
+        is_drifting = self.may_stretch and fall < _DEVIANCE_NOISE and relative_step > 1 / _HOPELESS_PASSES
+        self.stretch = 2 * self.stretch if is_drifting else 1
+        self.trial = self.best + self.stretch * step
+        if relative_step <= _STEP_TOLERANCE:
+            self.is_moving = False
             uncentre = np.eye(size)
             uncentre[0] -= self.centre
             self.optimum = Optimum(
@@ -114,23 +129,6 @@ def _invert(information: np.ndarray) -> np.ndarray | None:
     return np.linalg.inv(information / scale) / scale
 
 
-def _pilot_sums(blocks: Blocks, models: Sequence[Sequence[int]]) -> list[np.ndarray]:
-    """Give ``[weight, weight * values...]`` for the column medians and each model's fit on a partition's first rows."""
-    first_blocks = list(islice(blocks, _PILOT_BATCHES))
-    if not first_blocks:
-        return []
-    block = np.concatenate(first_blocks)
-    centre = np.median(block, axis=0)
-    weighted = [len(block) * np.r_[1, centre]]
-    for columns in models:
-        search = _Search(columns, centre, np.zeros(len(columns)))
-        while search.is_moving:
-            search.advance(search.sums(block))
-        found = search.optimum
-        weighted.append(len(block) * np.r_[1, found.coefficients] if found else np.zeros(len(columns) + 1))
-    return weighted
-
-
 def _likelihood_sums(blocks: Blocks, searches: Sequence[_Search]) -> list[np.ndarray]:
     totals: list[np.ndarray] = []
     for block in blocks:
