@@ -20,7 +20,9 @@ ID_BYTES = 4
 # A worker remembers the ids of so many words, none longer than so many characters: some 150 MB.
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 800_000, 32
 
-_TEXTS_PER_CALL = 256
+# New words are encoded so many at a time, as one text with this rare word between them.
+_WORDS_PER_CALL, _DIVIDER = 64, "~"
+
 _PROBE = " Two  words,\tthen\n\nthey're 42\r\ncafés.\x0b(End)\x0c "
 
 
@@ -67,15 +69,22 @@ class Encoder:
         return self._encode_each([_PROBE])[0] == b"".join(self._encode_each(_PROBE.split()))
 
     def _encode_each(self, texts: list[str]) -> list[bytes]:
-        groups = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
-        return [packed_ids(encoding.ids) for group in encoded for encoding in group]
+        return [packed_ids(one.ids) for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Encode words in one call, which costs half as much, or one by one if the divider's ids occur among theirs."""
+        joined, divider = self._encode_each([f" {_DIVIDER} ".join(words), _DIVIDER])
+        parts = joined.split(divider) if divider else []
+        is_clean = len(parts) == len(words) and not any(len(part) % ID_BYTES for part in parts)
+        return parts if is_clean else self._encode_each(words)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         encoded = list(map(self._known.get, words))
         unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(unknown, self._encode_each([words[place] for place in unknown])):
-            encoded[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = ids
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[start : start + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._encode_together([words[place] for place in places])):
+                encoded[place] = ids
+                if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
+                    self._known[words[place]] = ids
         return encoded
