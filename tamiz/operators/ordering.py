@@ -19,11 +19,17 @@ _MERGE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
 
 
 def running_totals(
-    df: DataFrame, cols: Sequence[str], order_by: Sequence[str], by: Sequence[str] = (), aggregate: str = "sum"
+    df: DataFrame,
+    cols: Sequence[str],
+    order_by: Sequence[str],
+    by: Sequence[str] = (),
+    aggregate: str = "sum",
+    many_groups: bool = False,
 ) -> DataFrame:
     """Add ``<col>_before``, the sum or max over the group's earlier rows, and ``<col>_total``, over all its rows.
 
-    ``order_by`` is ascending with nulls first, and must tell the rows of a group apart.
+    ``order_by`` is ascending with nulls first, and must tell the rows of a group apart. Say ``many_groups`` where their
+    number grows with the table: one more pass then keeps all but two groups per range out of the second shuffle.
     """
     merge = _MERGE[aggregate]
     groups = list(by) or ["_whole"]
@@ -48,9 +54,10 @@ def running_totals(
 
     result = derive(ranged, within)
     if partition_count(ranged) > 1:
-        pieces = ranged.groupBy(*idents(piece)).agg(*named({c: f"{aggregate}({ident(c)})" for c in cols}))
+        # Only the first and last group of a range can reach into another, which bounds the broadcast below.
+        at_ends = _end_groups(ranged, groups) if many_groups else ranged
+        pieces = at_ends.groupBy(*idents(piece)).agg(*named({c: f"{aggregate}({ident(c)})" for c in cols}))
         pieces = derive(pieces, across, _pieces=f"count(*) OVER (PARTITION BY {listed(groups)})")
-        # Only the first and last group of a range can reach into another, which bounds this broadcast.
         shared = F.broadcast(pieces.filter("_pieces > 1").select(*idents([*piece, *across])))
         result = derive(join_by_key(result, shared, piece, nulls_match=True), merged).drop(*across)
     return result.drop("_range", "_whole")
@@ -69,3 +76,9 @@ def first_rows(df: DataFrame, n: int, order_by: Sequence[str], by: Sequence[str]
     """
     rank = f"row_number() OVER (PARTITION BY {listed(by)} ORDER BY {', '.join(order_by)})"
     return derive(df, {out: rank}).filter(f"{ident(out)} <= {n}")
+
+
+def _end_groups(ranged: DataFrame, groups: Sequence[str]) -> DataFrame:
+    group = f"struct({listed(groups)})"
+    one_per_range = ranged.groupBy("_range").agg(*named(_first=f"min({group})", _last=f"max({group})"))
+    return ranged.join(F.broadcast(one_per_range), "_range").filter(f"{group} <=> _first OR {group} <=> _last")

@@ -17,7 +17,7 @@ from tamiz.operators.changes import (
 from tamiz.operators.joins import join_by_key
 from tamiz.operators.reshape import union_all
 from tamiz.operators.selection import select_columns
-from tamiz.operators.verdicts import STEPS_PER_TASK, refused_statements
+from tamiz.operators.verdicts import refused_statements
 from tamiz.runtime import checkpointed
 
 
@@ -38,7 +38,6 @@ def replay_statements(
     state: str,
     locked: str,
     statement: str,
-    steps_per_task: int = STEPS_PER_TASK,
 ) -> Replay:
     """Give the result of running the statements one by one, each whole or not at all, inserts first on ties.
 
@@ -50,7 +49,7 @@ def replay_statements(
 
     def refused(rows: DataFrame, reason: str, **step: str) -> DataFrame:
         steps = rows.select(*named(step, statement=ident(statement), key=f"struct({listed(keys)})"))
-        return with_reason(refused_statements(steps, steps_per_task).toDF(statement), statement, reason)
+        return with_reason(refused_statements(steps).toDF(statement), statement, reason)
 
     existing = statements_with_stored_key(target, inserts, keys, statement)
     faulty = checkpointed(first_reasons([malformed_statements(inserts, keys, statement), existing], statement))

@@ -7,8 +7,9 @@ Every key has one flag, such as "exists" or "locked". A statement has one step p
 * ``flagged``: the flag's value before the first statement.
 
 One by one this is a serial job, but most verdicts don't hang on undecided ones. A sweep settles all of those at
-once with running aggregates per key, and leaves only the steps that are still entangled. Sweeps repeat while they
-pay. A remainder that fits one task, or the front of a long chain, is then played through in order.
+once with running aggregates per key, which suits hot keys, and leaves only the steps that are still entangled. Sweeps
+repeat while they halve what is left. The remaining statements fall into groups that share no key, and the groups are
+played through side by side, each in order.
 """
 
 from collections.abc import Iterator
@@ -19,34 +20,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tamiz.functions.sql import derive, named
+from tamiz.operators.components import connected_components
 from tamiz.operators.joins import join_by_key
 from tamiz.operators.ordering import running_totals
 from tamiz.operators.reshape import union_all
-from tamiz.runtime import checkpointed, ship_with_tasks, written
+from tamiz.runtime import checkpointed, scratch_tables, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The most steps that one task ever plays through in order.
-STEPS_PER_TASK = 500_000
 
-
-def refused_statements(steps: DataFrame, steps_per_task: int = STEPS_PER_TASK) -> DataFrame:
+def refused_statements(steps: DataFrame) -> DataFrame:
     """Give exactly the statements that fail when all run in order of the integer column ``statement``.
 
     ``steps`` has one row per statement and key: ``statement``, ``key``, ``flagged``, ``checks`` and ``sets``.
     """
     steps = steps.selectExpr("bigint(statement)", "key", "flagged", "checks", "sets", "bigint(NULL) AS flagged_at")
-    refused, size_before = [], None
-    while True:
-        failed, steps = _sweep(steps)
-        refused.append(failed)
-        size = steps.count()
-        if size <= steps_per_task:
-            return union_all([*refused, _play_in_order(steps)] if size else refused)
-        if size_before is not None and size_before - size < steps_per_task:
-            failed, steps = _settle_front(steps, steps_per_task)
+    refused, sizes = [], []
+    with scratch_tables(steps.sparkSession) as store:
+        while len(sizes) < 2 or 2 * sizes[-1] <= sizes[-2]:
+            failed, steps = _sweep(store(steps) if sizes else steps)
             refused.append(failed)
-        steps, size_before = written(steps), size
+            sizes.append(steps.count())
+            if not sizes[-1]:
+                return union_all(refused)
+        return union_all([*refused, checkpointed(_play_by_group(store(steps)))])
 
 
 def _sweep(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,7 +62,7 @@ def _sweep(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
     }
     turns = {name: f"if({happens}, statement, NULL)" for name, happens in events.items()}
     marked = derive(join_by_key(steps, undecided, ["statement"]), turns)
-    history = running_totals(marked, list(events), ["statement"], ["key"], aggregate="max")
+    history = running_totals(marked, list(events), ["statement"], ["key"], aggregate="max", many_groups=True)
     last_write = "CASE flagged_at WHEN raised_before THEN TRUE WHEN lowered_before THEN FALSE ELSE flagged END"
     known = derive(history, flagged_at="greatest(flagged_at, raised_before, lowered_before)")
     known = derive(known, flagged=last_write)
@@ -88,21 +85,22 @@ def _sweep(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
     return failed, join_by_key(judged.drop("fails"), failed, ["statement"], "left_anti")
 
 
-def _settle_front(steps: DataFrame, steps_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """Decide as many of the earliest statements as fit one task; return the failed ones and all remaining steps."""
-    sizes = running_totals(steps.groupBy("statement").agg(*named(n="count(*)")), ["n"], ["statement"])
-    last = sizes.filter(f"n_before + n <= {steps_per_task}").selectExpr("max(statement)").first()[0]
-    in_front = "FALSE" if last is None else f"statement <= {last}"
-    failed = checkpointed(_play_in_order(steps.filter(in_front)))
-    return failed, derive(join_by_key(steps, failed, ["statement"], "left_anti"), checks=f"checks AND NOT ({in_front})")
+def _play_by_group(steps: DataFrame) -> DataFrame:
+    """Decide the statements in order, within each group of statements that are connected by shared keys."""
+    openers = steps.groupBy("key").agg(*named(opener="min(statement)"))
+    groups = connected_components(join_by_key(steps, openers, ["key"]).select("statement", "opener"))
+    labelled = join_by_key(steps, groups.toDF("statement", "group"), ["statement"])
+    labelled = derive(labelled, group="coalesce(`group`, statement)", key="to_json(struct(key))")
+    return labelled.repartition("group").sortWithinPartitions("group", "statement").mapInArrow(_play, "statement bigint")
 
 
-def _play_in_order(few_steps: DataFrame) -> DataFrame:
-    ordered = derive(few_steps, key="to_json(struct(key))").repartition(1).sortWithinPartitions("statement")
-    return ordered.mapInArrow(_play, "statement bigint")
+def _play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    steps = (step for batch in batches for step in batch.to_pylist())
+    failed = [statement for _, group in groupby(steps, itemgetter("group")) for statement in _failures(group)]
+    yield pa.record_batch({"statement": pa.array(failed, pa.int64())})
 
 
-def _play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _failures(ordered_steps: Iterator[dict]) -> Iterator[int]:
     last_writes: dict[str, tuple[int, bool]] = {}
 
     def is_flagged(step: dict) -> bool:
@@ -110,11 +108,9 @@ def _play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_newer = written_at is not None and (step["flagged_at"] is None or written_at > step["flagged_at"])
         return value if is_newer else step["flagged"]
 
-    failed = []
-    for statement, group in groupby((step for batch in batches for step in batch.to_pylist()), itemgetter("statement")):
+    for statement, group in groupby(ordered_steps, itemgetter("statement")):
         steps = list(group)
         if any(step["checks"] and is_flagged(step) for step in steps):
-            failed.append(statement)
+            yield statement
         else:
             last_writes.update((step["key"], (statement, step["sets"])) for step in steps if step["sets"] is not None)
-    yield pa.record_batch({"statement": pa.array(failed, pa.int64())})
