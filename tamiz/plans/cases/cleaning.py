@@ -64,6 +64,7 @@ EARLIEST_EXPIRY = 45474
 # Labels that were left blank, and cleaned measures that say there is none.
 BLANK_LABELS = ("", " ", "nan", "sin dato", "sin datos")
 NO_MEASURE = ("no", "desconocida")
+MEASURE_IN_FORCE = f"{EXPIRY} IS NOT NULL AND NOT {is_in(MEASURES, NO_MEASURE)}"
 
 # Rules are kept by hand and compiled into the plan; a table beyond this size is a mistake.
 MAX_RULES = 20_000
@@ -103,7 +104,6 @@ def clean_each_case(raw: DataFrame, rules: CaseRules) -> DataFrame:
 
     A court grants protection only after a complaint, so a blank label becomes ``si`` where a measure is in force.
     """
-    measure_in_force = f"{EXPIRY} IS NOT NULL AND NOT {is_in(MEASURES, NO_MEASURE)}"
     return (
         normalize_text(raw, [LABEL], strip=False)
         .transform(clean_text, [name for name in TEXT_COLUMNS if name != LABEL], rules)
@@ -113,7 +113,7 @@ def clean_each_case(raw: DataFrame, rules: CaseRules) -> DataFrame:
         .transform(override_on_keywords, EXPIRY, UNTIL_JUNE_WORDS, str(UNTIL_JUNE))
         .transform(coerce_numeric, [EXPIRY, "cant_tipos_violencias_por_persona"], strip=False)
         .transform(clean_serial_dates, EXPIRY, EARLIEST_EXPIRY)
-        .transform(impute_label_by_rule, LABEL, measure_in_force, yes="si", no="no")
+        .transform(impute_label_by_rule, LABEL, MEASURE_IN_FORCE, yes="si", no="no")
     )
 
 

@@ -27,6 +27,7 @@ from tamiz.plans.cases.cleaning import (
     EARLIEST_EXPIRY,
     EXPIRY,
     LABEL,
+    MEASURE_IN_FORCE,
     MEASURES,
     NULL_LABEL,
     TEXT_COLUMNS,
@@ -128,7 +129,7 @@ def case_violence_totals(spark: SparkSession, data_dir: Candidates) -> DataFrame
 def case_expiry_by_month(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Count the protection measures that run out in each month, by cleaned label, to plan their follow-up."""
     clean = clean_each_case(CASE_REGISTER.read(spark, data_dir), read_rules(spark, data_dir))
-    days = checkpointed(clean.groupBy(EXPIRY, LABEL).agg(*named(n_cases="count(*)")))
+    days = checkpointed(clean.filter(MEASURE_IN_FORCE).groupBy(EXPIRY, LABEL).agg(*named(n_cases="count(*)")))
     dated = clean_serial_dates(days, EXPIRY, EARLIEST_EXPIRY, as_date=True).filter(f"{EXPIRY} IS NOT NULL")
     return dated.groupBy(*named(expiry_month=f"trunc({EXPIRY}, 'month')"), LABEL).agg(*named(n_cases="sum(n_cases)"))
 

@@ -201,4 +201,4 @@ FROM ({stacked("case_register", VIOLENCE_FLAGS)}) GROUP BY 1"""
 EXPIRIES_BY_MONTH = f"""{_WITH_CLEAN}
 SELECT CAST(date_trunc('month', DATE '1899-12-30' + CAST(floor(fecha_fin_de_vigencia) AS INTEGER)) AS DATE)
            AS expiry_month, denuncio, count(*) AS n_cases
-FROM clean WHERE fecha_fin_de_vigencia <= 2958465 GROUP BY ALL"""
+FROM clean WHERE fecha_fin_de_vigencia <= 2958465 AND medidas_de_proteccion NOT IN ('no', 'desconocida') GROUP BY ALL"""
