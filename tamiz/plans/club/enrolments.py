@@ -19,7 +19,7 @@ from tamiz.plans.tables import CLUB_REQUESTS, ENROLMENTS
 from tamiz.runtime import checkpointed, concurrently
 from tamiz.sources.catalog import append_table
 from tamiz.sources.outputs import JobOutput
-from tamiz.sources.paths import Candidates
+from tamiz.sources.paths import Candidates, fingerprint
 from tamiz.streaming.audit import audit_stream
 from tamiz.streaming.feeds import drain, first_sightings, stream_table
 from tamiz.streaming.sinks import AppendTable, TotalsTable
@@ -74,6 +74,21 @@ def append_to_audit_log(inserted: DataFrame, output: JobOutput) -> DataFrame:
     return append_table(output.stage("audit_rows", number), log, ["log_id"])
 
 
+def confirmed_keys(data_dir: Candidates, output: JobOutput) -> DataFrame:
+    """Store the keys of the confirmed enrolments in buckets, once for each state of the enrolments table."""
+    spark = output.spark
+    keys = ENROLMENTS.read(spark, data_dir).filter(f"{STATE} = {literal(LOCKED)}").select(*KEYS)
+    return output.bucketed(f"confirmed_{fingerprint(spark, [ENROLMENTS.locate(spark, data_dir)])}", keys, KEYS)
+
+
+def count_violations(updates: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """Give ``n_updates`` and ``n_violations`` per day and enrolment. A hot enrolment reaches the join once a day."""
+    totals = named(n_updates="count(*)", n_violations=f"count_if({STATE} != {literal(LOCKED)})")
+    counted = checkpointed(updates.groupBy("request_day", *KEYS).agg(*totals))
+    violations = counted.filter("n_violations > 0").join(confirmed, list(KEYS), "left_semi")
+    return union_all([counted.drop("n_violations"), violations.drop("n_updates")])
+
+
 def enrolment_insert_audit(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
     """Insert new enrolments, each statement whole or not at all.
 
@@ -139,14 +154,11 @@ def enrolment_violation_stream(spark: SparkSession, data_dir: Candidates, output
     A request may be delivered again at any time and still counts once, so the stream remembers every request.
     """
     output = JobOutput(spark, "enrolment_violation_stream", output_dir)
-    enrolments = ENROLMENTS.read(spark, data_dir)
+    confirmed = confirmed_keys(data_dir, output)
     days = TotalsTable(spark, output.path("daily_counts"), {"request_day": "date"}, ["n_updates", "n_violations"])
 
     def count(updates: DataFrame, batch_id: int) -> None:
-        # Counting equal updates first keeps a hot enrolment from reaching the join more than once a day and state.
-        counted = checkpointed(updates.groupBy("request_day", *KEYS, STATE).agg(*named(n_updates="count(*)")))
-        violations = transition_violations(enrolments, counted, KEYS, STATE, LOCKED)
-        days.add(union_all([counted, violations.withColumnRenamed("n_updates", "n_violations")]), batch_id)
+        days.add(count_violations(updates, confirmed), batch_id)
 
     arriving = deliveries_of(stream_table(CLUB_REQUESTS, data_dir, output), UPDATE_ENROLMENT)
     updates = derive(arriving, request_day="to_date(requested_at)", dni_socio="dni")

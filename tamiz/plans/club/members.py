@@ -99,4 +99,4 @@ def member_register_stream(spark: SparkSession, data_dir: Candidates, output_dir
 
     arriving = deliveries_of(stream_table(CLUB_REQUESTS, data_dir, output), REGISTER_MEMBER)
     drain(select_columns(arriving, list(columns)), register, output)
-    return members.compact()
+    return members.read()

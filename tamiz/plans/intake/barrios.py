@@ -86,7 +86,7 @@ def barrios_upsert_stream(spark: SparkSession, data_dir: Candidates, output_dir:
         barrios.merge(without_statements(records, faulty_files.append(faults, batch_id), "file_id"), batch_id)
 
     drain(stream_table(SOURCE_FILES, data_dir, output).filter("folder = 'barrios_csv'"), upsert, output)
-    return barrios.compact()
+    return barrios.read()
 
 
 def whole_text_files(spark: SparkSession, data_dir: Candidates) -> DataFrame:

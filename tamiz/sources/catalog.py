@@ -14,13 +14,14 @@ class KeyViolation(ValueError):
     """A key is null, repeated or already taken by a different row."""
 
 
-def create_table(spark: SparkSession, schema: str, name: str, columns: Columns, folder: str) -> str:
+def create_table(spark: SparkSession, schema: str, name: str, columns: Columns, folder: str, layout: str = "") -> str:
     """Create a schema at ``folder`` and a Parquet table in it, unless they exist. Returns the table's full name."""
     folder = qualified(spark, folder)
     table, location = f"{ident(schema)}.{ident(name)}", f"{folder}/{name}"
     make_folder(spark, location)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {ident(schema)} LOCATION {literal(folder)}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(columns)}) USING parquet LOCATION {literal(location)}")
+    storage = f"USING parquet {layout} LOCATION {literal(location)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(columns)}) {storage}")
     spark.catalog.refreshTable(table)
     return table
 

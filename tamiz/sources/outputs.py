@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.runtime import concurrently, fresh_folder
+from tamiz.functions.sql import idents, listed
+from tamiz.runtime import concurrently, fresh_folder, partition_count
 from tamiz.sources.catalog import create_table
 from tamiz.sources.paths import Candidates, child_names, exists, fingerprint, qualified, replacing, touch
 from tamiz.sources.tables import Columns, Table
@@ -52,13 +53,21 @@ class JobOutput:
         """Write independent tables side by side."""
         return concurrently(self.spark, {name: partial(self.write, name, report) for name, report in reports.items()})
 
-    def table(self, schema: str, name: str, columns: Columns) -> str:
+    def table(self, schema: str, name: str, columns: Columns, layout: str = "") -> str:
         """Create a catalog table in this folder unless it exists, and return its full name.
 
         The schema's name ends in a digest of the folder, so runs in different folders don't share tables.
         """
         own_schema = f"{schema}_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
-        return create_table(self.spark, own_schema, name, columns, self.path(schema))
+        return create_table(self.spark, own_schema, name, columns, self.path(schema), layout)
+
+    def bucketed(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Store rows ``once`` in sorted buckets by ``keys``, so that joins on those move only the other side."""
+        n_buckets = partition_count(rows) or 1
+        name, by = f"{name}_in_{n_buckets}", f"BY ({listed(keys)})"
+        table = self.table("lookup", name, dict(rows.dtypes), f"CLUSTERED {by} SORTED {by} INTO {n_buckets} BUCKETS")
+        self.once(name, lambda: rows.repartition(n_buckets, *idents(keys)).write.insertInto(table, overwrite=True))
+        return self.spark.table(table)
 
     def bind_inputs(self, tables: Sequence[Table], data_dir: Candidates) -> "JobOutput":
         """Tie the folder to the inputs as they are now, so that stages finished on other data are never reused."""

@@ -1,6 +1,5 @@
 """File lookups through Hadoop, so that they work wherever Spark can read."""
 
-import hashlib
 from collections.abc import Sequence
 from typing import Any
 
@@ -58,6 +57,15 @@ def replacing(df: DataFrame, folder: str) -> DataFrameWriter:
     return df.write.mode("overwrite")
 
 
+def write_lines(lines: DataFrame, folder: str, extension: str) -> None:
+    """Write one text column verbatim, replacing earlier output, and give the new files their ``extension``."""
+    replacing(lines, folder).text(folder)
+    for name in child_names(lines.sparkSession, folder):
+        if name.startswith("part-") and name.endswith(".txt"):
+            file_system, part = resolve(lines.sparkSession, f"{folder}/{name}")
+            file_system.rename(part, resolve(lines.sparkSession, f"{folder}/{name.removesuffix('txt')}{extension}")[1])
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     file_system, path = resolve(spark, folder)
@@ -71,14 +79,20 @@ def touch(spark: SparkSession, location: str) -> None:
 
 
 def fingerprint(spark: SparkSession, locations: Sequence[str]) -> str:
-    """Digest the names, sizes and change times of files or folders, to notice when inputs have been replaced."""
-    digest = hashlib.sha256()
-    for location in locations:
-        file_system, path = resolve(spark, location)
-        status, content = file_system.getFileStatus(path), file_system.getContentSummary(path)
-        facts = (status.getPath().toString(), status.getModificationTime(), content.getLength(), content.getFileCount())
-        digest.update(repr(facts).encode())
-    return digest.hexdigest()[:16]
+    """Digest the names, sizes and change times of the data files in some locations, to notice when any is replaced.
+
+    The times of folders play no part: they change when a folder is touched, and object stores don't keep them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
+def empty_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Give a folder's visible files of no length, which Spark's readers pass over, with their times in epoch ms."""
+    file_system, path = resolve(spark, folder)
+    empty = (entry for entry in file_system.listStatus(path) if not entry.getLen() and entry.isFile())
+    times = {entry.getPath().getName(): entry.getModificationTime() for entry in empty}
+    return {name: time for name, time in times.items() if not name.startswith((".", "_"))}
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:

@@ -7,15 +7,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.functions.sql import derive, idents, named
-from tamiz.runtime import partition_count
 from tamiz.sources.outputs import JobOutput
-from tamiz.sources.paths import Candidates, is_folder
+from tamiz.sources.paths import Candidates, child_names, is_folder, replacing, touch
 from tamiz.sources.tables import Table, ddl
 
 # A backlog is taken in about this many batches, so that progress is saved along the way.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
+# A row's file name, in a form that is safe as the name of a folder.
+_FILE_KEY = "hex(_metadata.file_name)"
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -23,19 +25,33 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def stream_table(table: Table, data_dir: Candidates, output: JobOutput) -> DataFrame:
     """Read a table as a file stream with its declared schema.
 
-    A folder of files is followed where it lies, so a later run picks up the files added since. A single file can't
-    be cut into batches; it is dealt out, once and unchanged, into several files in the job's output.
+    A folder of files is followed where it lies, so a later run picks up the files added since. A batch takes whole
+    files, so if the first run finds just one, alone or in a folder, its rows are cut once, unchanged and in order, into
+    several files in the job's output.
     """
     spark = output.spark
-    stored, folder = table.read(spark, data_dir), table.locate(spark, data_dir)
-    if is_folder(spark, folder):
-        files = len(stored.inputFiles())
-    else:
-        files, folder = BACKLOG_BATCHES * max(partition_count(stored), 1), output.path("backlog")
+    stored, location = table.read(spark, data_dir), table.locate(spark, data_dir)
+    in_folder, files = is_folder(spark, location), stored.inputFiles()
+
+    def follow(folder: str, backlog_files: int) -> DataFrame:
+        per_batch = min(max(math.ceil(backlog_files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
+        return spark.readStream.schema(ddl(table.columns)).option("maxFilesPerTrigger", per_batch).parquet(folder)
+
+    def cut_only_file() -> None:
+        if len(files) == 1:
+            key = files[0].rpartition("/")[2].encode().hex().upper()
+            parts, rows_per_part = output.path(f"backlog/{key}"), math.ceil(stored.count() / BACKLOG_BATCHES)
+            replacing(stored, parts).option("maxRecordsPerFile", rows_per_part).parquet(parts)
+            touch(spark, output.path(f"backlog/_cut/{key}"))
+
+    if not in_folder:
         output.bind_inputs([table], data_dir)
-        output.once("backlog", lambda: output.write("backlog", stored.repartition(files)))
-    files_per_batch = min(max(math.ceil(files / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(ddl(table.columns)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    output.once("backlog", cut_only_file)
+    key = next(iter(child_names(spark, output.path("backlog/_cut"))), None)
+    if key is None:
+        return follow(location, len(files))
+    backlog = follow(output.path(f"backlog/{key}"), len(output.read(f"backlog/{key}").inputFiles()))
+    return backlog.union(follow(location, len(files)).filter(f"{_FILE_KEY} != '{key}'")) if in_folder else backlog
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

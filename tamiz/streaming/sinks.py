@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.functions.sql import derive, ident, idents, named
+from tamiz.operators.joins import broadcast_if_small, join_by_key
 from tamiz.operators.reshape import union_all
 from tamiz.operators.selection import dedupe_by_key, select_columns
-from tamiz.runtime import small_table
+from tamiz.runtime import checkpointed, small_table
 from tamiz.sources.paths import child_names, replacing, touch
 from tamiz.sources.tables import Columns, ddl
 
@@ -44,9 +45,12 @@ class AppendTable:
         return self.read([batch_id])
 
     def append_new(self, rows: DataFrame, batch_id: int, key: str) -> DataFrame:
-        """Store the distinct rows whose ``key`` no earlier batch has."""
-        known = self.read(self.batches(before=batch_id)).selectExpr(ident(key))
-        return self.append(rows.distinct().join(known, key, "left_anti"), batch_id)
+        """Store the distinct rows whose ``key`` no earlier batch has. The earlier keys are scanned, but not moved."""
+        rows, earlier = checkpointed(rows.distinct()), self.batches(before=batch_id)
+        if earlier:
+            known = self.read(earlier).select(ident(key)).join(broadcast_if_small(rows.select(ident(key))), key, "semi")
+            rows = rows.join(known, key, "left_anti")
+        return self.append(rows, batch_id)
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/batch={batch_id}"
@@ -85,9 +89,14 @@ class UpsertTable:
             self.compact()
 
     def read(self) -> DataFrame:
-        """Give the table as it stands."""
+        """Give the table as it stands. Of its latest version, only the rows with changed keys are shuffled."""
         version, pending = self._versions.read(self._versions.batches()[-1:]), self._pending()
-        return self._winners(version.unionByName(self._changes.read(pending))) if pending else version
+        if not pending:
+            return version
+        changes = self._changes.read(pending)
+        changed = broadcast_if_small(select_columns(changes, list(self._key)))
+        contested, untouched = (join_by_key(version, changed, self._key, how, True) for how in ("semi", "anti"))
+        return untouched.unionByName(self._winners(contested.unionByName(changes)))
 
     def compact(self) -> DataFrame:
         """Write the table as it stands into one plain folder, unless the latest version is just that, and return it."""

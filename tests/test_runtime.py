@@ -1,9 +1,11 @@
+import os
 from types import SimpleNamespace
 
 import pytest
 
 from tamiz import runtime
 from tamiz.session import suit_wide_tables
+from tamiz.sources.paths import exists, fingerprint
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -36,3 +38,22 @@ def test_a_method_limit_is_set_only_where_the_session_has_none(spark):
     for session in (fresh, decided):
         suit_wide_tables(session)
     assert (fresh.conf.get(setting), decided.conf.get(setting)) == ("8000", "65535")
+
+
+def test_scratch_tables_go_when_their_block_ends_and_others_stay(spark):
+    with runtime.scratch_tables(spark) as outer:
+        kept = outer(spark.range(3))
+        with pytest.raises(InterruptedError), runtime.scratch_tables(spark) as inner:
+            file = inner(spark.range(3)).inputFiles()[0]
+            raise InterruptedError
+        assert not exists(spark, file) and kept.count() == 3
+
+
+def test_a_fingerprint_follows_the_data_files_and_not_their_folder(spark, tmp_path):
+    (tmp_path / "part-0").write_text("rows")
+    before = fingerprint(spark, [str(tmp_path)])
+    (tmp_path / "_SUCCESS").touch()
+    os.utime(tmp_path, (1, 1))
+    assert fingerprint(spark, [str(tmp_path)]) == before
+    os.utime(tmp_path / "part-0", (1, 1))
+    assert fingerprint(spark, [str(tmp_path)]) != before

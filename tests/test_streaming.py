@@ -1,16 +1,25 @@
 import datetime
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tamiz.plans.alerts.ridge import case_alert_stream
-from tamiz.plans.club.enrolments import KEYS, enrolment_audit_stream, enrolment_violation_stream
+from tamiz.plans.club.enrolments import (
+    KEYS,
+    confirmed_keys,
+    count_violations,
+    enrolment_audit_stream,
+    enrolment_violation_stream,
+)
 from tamiz.plans.club.members import member_register_stream
 from tamiz.plans.flights.satisfaction import satisfaction_rates_stream
 from tamiz.plans.intake.barrios import barrios_upsert_stream
 from tamiz.plans.tables import CLUB_REQUESTS, ENROLMENTS, MEMBERS, SOURCE_FILES
+from tamiz.sources.outputs import JobOutput
+from tamiz.streaming.feeds import drain, stream_table
 from tamiz.streaming.sinks import AppendTable, UpsertTable
-from tests.support import assert_rows, frame, read_records, write_table
+from tests.support import assert_rows, column, configured, final_plan, frame, read_records, write_table
 
 
 def run_with_a_stop(job, spark, data_dir, output_dir, monkeypatch):
@@ -120,3 +129,46 @@ def test_an_upsert_table_reads_the_same_before_and_after_compacting(spark, tmp_p
         table.merge(frame(spark, "k int, v int", *rows), batch_id)
     assert_rows(table.read(), [(1, 5), (2, 4)])
     assert_rows(table.compact(), [(1, 5), (2, 4)])
+
+
+def test_a_folder_of_one_file_is_taken_in_several_batches_and_still_followed(spark, tmp_path):
+    output, batches = JobOutput(spark, "test", str(tmp_path / "out")), []
+    for part, members in enumerate([range(6), [6]]):
+        write_table(tmp_path, MEMBERS, [{"dni": dni} for dni in members], f"{part} of 2")
+        drain(stream_table(MEMBERS, str(tmp_path), output), lambda rows, _: batches.append(column(rows, "dni")), output)
+    assert batches == [[0, 1], [2, 3], [4, 5], [6]]
+
+
+def test_faulty_files_are_listed_with_their_reason(spark, tmp_path):
+    # The second and third file are corrupted on purpose.
+    contents = [b"h\n1,t,fine", b"h\n2,t,caf\xe9", b"h\n3,t,once\n3,t,twice"]
+    files = [{"file_id": n, "folder": "barrios_csv", "file_bytes": content} for n, content in enumerate(contents)]
+    write_table(tmp_path, SOURCE_FILES, files)
+    assert column(barrios_upsert_stream(spark, str(tmp_path), str(tmp_path / "out")), "id_barrio") == [1]
+    faulty = spark.read.parquet(str(tmp_path / "out/faulty_files")).select("file_id", "reason")
+    assert_rows(faulty, [(1, "not_utf8"), (2, "repeated_key")])
+
+
+def first_join_or_exchange_above(plan, scanned):
+    """For each scan of a location, tell whether its rows first meet a join or an exchange."""
+    ancestors = {}
+    for line in plan.split("== Initial Plan ==")[0].splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        ancestors = {level: node for level, node in ancestors.items() if level < depth} | {depth: line}
+        if "FileScan" in line and scanned in line:
+            yield re.findall("Join|Exchange", " ".join(ancestors.values()))[-1]
+
+
+def test_a_batch_of_updates_meets_the_confirmed_keys_where_they_lie(spark, small_data_dir, tmp_path, as_if_large):
+    confirmed = confirmed_keys(small_data_dir, JobOutput(spark, "test", str(tmp_path)))
+    plan = final_plan(count_violations(confirmed.selectExpr("*", "1 AS request_day", "'other' AS estado"), confirmed))
+    assert list(first_join_or_exchange_above(plan, "confirmed_")) == ["Join"]
+
+
+def test_only_the_changed_keys_of_an_upsert_table_are_shuffled(spark, tmp_path, as_if_large):
+    table = UpsertTable(spark, str(tmp_path), {"k": "int", "v": "int"}, ["k"], ["v"])
+    table.start_from(frame(spark, "k int, v int", (1, 5), (2, 5), (None, 5)))
+    table.merge(frame(spark, "k int, v int", (2, 4), (3, 4), (None, 6)), 0)
+    assert_rows(table.read(), [(1, 5), (2, 4), (3, 4), (None, 5)])
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert list(first_join_or_exchange_above(final_plan(table.read()), "versions")) == ["Join", "Join"]
