@@ -13,7 +13,7 @@ from tamiz.operators.quantiles import column_quantiles
 from tamiz.operators.selection import drop_null_rows
 from tamiz.runtime import collect_bounded
 
-# Levels become columns or fill the cells of a table; beyond this number the column needs grouping first.
+# Spark can't plan a table with more columns than about this. ``write_indicator_csv`` has no such limit.
 MAX_LEVELS = 10_000
 
 
@@ -45,20 +45,24 @@ def levels_of(df: DataFrame, col: str) -> list[Any]:
     return sorted(row[0] for row in collect_bounded(distinct, MAX_LEVELS, f"levels in column {col}"))
 
 
+def unused_names(wanted: Iterable[str], existing: Iterable[str]) -> list[str]:
+    """Suffix names such as ``__2`` where they are taken. Like Spark and many other readers, this ignores letter case."""
+    taken, names = {name.lower() for name in existing}, []
+    for name in wanted:
+        candidates = chain([name], (f"{name}__{copy}" for copy in count(2)))
+        names.append(next(candidate for candidate in candidates if candidate.lower() not in taken))
+        taken.add(names[-1].lower())
+    return names
+
+
 def one_hot(df: DataFrame, col: str, prefix: str, levels: Sequence[Any] | None = None) -> DataFrame:
     """Replace a column with one 0/1 column per level, named ``prefix`` plus the level. Null gives all zeros.
 
-    Pass the training ``levels`` to give new data the same columns. Spark ignores letter case in column names, so a
-    name that is already taken in that sense gets a suffix such as ``__2``.
+    Pass the training ``levels`` to give new data the same columns. Names that are taken follow ``unused_names``.
     """
-    taken = {name.lower() for name in df.columns}
-    indicators = {}
-    for level in levels_of(df, col) if levels is None else levels:
-        candidates = chain([f"{prefix}{level}"], (f"{prefix}{level}__{copy}" for copy in count(2)))
-        name = next(candidate for candidate in candidates if candidate.lower() not in taken)
-        taken.add(name.lower())
-        indicators[name] = f"int({ident(col)} <=> {literal(level)})"
-    return derive(df, indicators).drop(col)
+    levels = levels_of(df, col) if levels is None else levels
+    names = unused_names((f"{prefix}{level}" for level in levels), df.columns)
+    return derive(df, {name: f"int({ident(col)} <=> {literal(level)})" for name, level in zip(names, levels)}).drop(col)
 
 
 def row_sum(df: DataFrame, cols: Iterable[str], out: str) -> DataFrame:

@@ -5,37 +5,40 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tamiz.functions.sql import all_filled, array_of, derive, ident, idents, listed, literal, named
+from tamiz.functions.sql import all_filled, derive, ident, idents, literal, named
 from tamiz.operators.features import levels_of
+from tamiz.operators.joins import join_by_key
+from tamiz.operators.ordering import row_numbers
 from tamiz.runtime import checkpointed
 
 
-def crosstab_counts(df: DataFrame, rows: Sequence[str], col: str) -> DataFrame:
+def crosstab_counts(df: DataFrame, rows: Sequence[str], col: str, weight: str = "1L") -> DataFrame:
     """Count each combination of ``rows`` against every level of ``col``, with 0 in the absent cells."""
-    keys = [*rows, col]
-    cells = checkpointed(df.filter(all_filled(keys)).groupBy(*idents(keys)).agg(*named(n_rows="count(*)")))
-    levels = f"CAST({array_of(levels_of(cells, col))} AS array<{dict(cells.dtypes)[col]}>)"
-    # A line holds at most one entry per level, and their number has just been checked.
-    lines = cells.groupBy(*idents(rows)).agg(
-        *named(_line=f"map_from_entries(collect_list(struct({ident(col)}, n_rows)))")
-    )
-    dense = lines.selectExpr("*", f"explode({levels}) AS {ident(col)}")
-    return derive(dense, n_rows=f"coalesce(try_element_at(_line, {ident(col)}), 0)").drop("_line")
+    return crosstab_percent(df, rows, col, weight).drop("pct")
 
 
-def crosstab_percent(df: DataFrame, rows: Sequence[str], col: str) -> DataFrame:
-    """Give ``crosstab_counts`` with each cell's percentage of its line."""
-    line_total = f"sum(n_rows) OVER (PARTITION BY {listed(rows)})"
-    return derive(crosstab_counts(df, rows, col), pct=f"100D * n_rows / {line_total}")
+def crosstab_percent(df: DataFrame, rows: Sequence[str], col: str, weight: str = "1L") -> DataFrame:
+    """Give ``crosstab_counts`` with each cell's percentage of its line. A row counts as often as ``weight`` says.
+
+    The levels are numbered in Spark and every line gets one cell per number, so there may be any number of them.
+    """
+    keys = [*rows, col]
+    cells = checkpointed(df.filter(all_filled(keys)).groupBy(*idents(keys)).agg(*named(n_rows=f"sum({weight})")))
+    levels = row_numbers(cells.select(ident(col)).distinct(), [col], "_level")
+    lines = cells.groupBy(*idents(rows)).agg(*named(_total="sum(n_rows)"))
+    grid = lines.selectExpr("*", f"explode(sequence(1L, {levels.count()}L)) AS _level")
+    dense = join_by_key(grid, levels, ["_level"], "inner").join(cells, keys, "left")
+    counted = derive(dense, n_rows="coalesce(n_rows, 0)")
+    return counted.selectExpr(*idents(keys), "n_rows", "100D * n_rows / _total AS pct")
 
 
-def group_rate(df: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
+def group_rate(df: DataFrame, keys: Sequence[str], target: str, weight: str = "1L") -> DataFrame:
     """Give, per segment, the rows with a 0/1 target, the positive ones and their ``rate``. Works on streams too."""
-    value = ident(target)
+    n_rows, n_positive = f"sum({weight})", f"sum({weight} * {ident(target)})"
     return (
         df.filter(all_filled([*keys, target]))
         .groupBy(*idents(keys))
-        .agg(*named(n_rows="count(*)", n_positive=f"sum({value})", rate=f"sum({value}) / count(*)"))
+        .agg(*named(n_rows=n_rows, n_positive=n_positive, rate=f"{n_positive} / {n_rows}"))
     )
 
 

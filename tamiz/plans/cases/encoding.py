@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tamiz.functions.binning import Bands
 from tamiz.functions.sql import derive, listed, named
 from tamiz.operators.cleaning import map_values
-from tamiz.operators.features import MAX_LEVELS, bin_fixed, bin_thresholds, binarize, one_hot, row_sum
-from tamiz.operators.profiling import LevelCounts
+from tamiz.operators.features import bin_fixed, bin_thresholds, binarize, row_sum
 from tamiz.operators.rules import classify_by_lookup, rule_outcome
 from tamiz.operators.selection import select_columns
 from tamiz.plans.cases.cleaning import (
@@ -24,8 +23,8 @@ from tamiz.plans.cases.cleaning import (
     read_rules,
 )
 from tamiz.plans.tables import CASE_REGISTER, VIOLENCE_FLAGS
-from tamiz.runtime import collect_bounded, concurrently, small_table
-from tamiz.sources.csv import write_csv
+from tamiz.runtime import small_table
+from tamiz.sources.csv import write_indicator_csv
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 
@@ -94,18 +93,12 @@ def indicator_set(encoded: DataFrame) -> str:
     return f"array_except(array({listed(indicator_columns(encoded))}), array(string(NULL)))"
 
 
-def wide_features(encoded: DataFrame) -> DataFrame:
-    """Spread the indicator names into one 0/1 column each. The age bands always get theirs."""
-    levels = {name: set() for name in indicator_columns(encoded)} | {f"{INDICATOR_OF}edad": set(AGE_NAMES)}
-    present = LevelCounts(encoded, list(levels)).counts.filter("value_text IS NOT NULL")
-    for row in collect_bounded(present, MAX_LEVELS, "indicators; group the rare levels with feature rules"):
-        levels[row.column_name].add(row.value_text)
-    wide = encoded
-    for name, found in levels.items():
-        wide = one_hot(wide, name, "", sorted(found))
-    if leaks := [name for name in LEAKING_COLUMNS if name in wide.columns]:
+def write_wide_features(encoded: DataFrame, indicators: Sequence[str], path: str) -> None:
+    """Write encoded cases as CSV with one 0/1 column for each of the ``indicators``."""
+    narrow = derive(encoded, indicators=indicator_set(encoded)).drop(*indicator_columns(encoded))
+    if leaks := sorted({*narrow.columns, *indicators}.intersection(LEAKING_COLUMNS)):
         raise ValueError(f"The feature table would leak its label through: {', '.join(leaks)}")
-    return wide
+    write_indicator_csv(narrow, "indicators", indicators, path)
 
 
 def count_indicators(encoded: DataFrame) -> DataFrame:
@@ -134,13 +127,8 @@ def case_features(spark: SparkSession, data_dir: Candidates, output_dir: str | N
         "indicator_totals": partial(count_indicators, encoded),
         "target_counts": encoded.groupBy(TARGET).agg(*named(n_cases="count(*)")),
     }
-    concurrently(
-        spark,
-        {
-            "csv": lambda: write_csv(wide_features(encoded), output.path("features_csv")),
-            "reports": partial(output.write_all, reports),
-        },
-    )
+    header = sorted(output.write_all(reports)["indicator_totals"].select("indicator_name").toArrow()[0].to_pylist())
+    write_wide_features(encoded, header, output.path("features_csv"))
     indicators = f"array_join(sort_array({indicator_set(encoded)}), '|') AS indicators"
     return encoded.selectExpr("case_id", indicators, *NUMERIC_FEATURES, TARGET)
 

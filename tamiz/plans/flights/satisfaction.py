@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tamiz.functions.sql import derive, named
 from tamiz.models.evaluation import auc
 from tamiz.models.logistic import logistic_regressions, odds_ratios
+from tamiz.models.patterns import COUNT, merge_equal_rows, row_weight
 from tamiz.operators.correlation import correlation_matrix, trend_lines
 from tamiz.operators.features import bin_thresholds, design_matrix
 from tamiz.operators.reshape import finite_values, one_row_each, to_long
@@ -28,7 +29,7 @@ from tamiz.plans.flights.cleaning import (
     survey_clean,
 )
 from tamiz.plans.tables import FLIGHT_SURVEYS, RATINGS
-from tamiz.runtime import checkpointed, written
+from tamiz.runtime import checkpointed, scratch_tables
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 from tamiz.streaming.feeds import drain, first_sightings, stream_table
@@ -51,20 +52,24 @@ FACTORS = {
 def satisfaction_drivers(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
     """Go from raw responses to written tables of what satisfaction depends on. All reports share one dedupe.
 
+    Those that only count responses also share one small table of counts by traits, bands and label.
     Returns the share of satisfied passengers by segment and by their rating of each leading service.
     """
     raw = FLIGHT_SURVEYS.read(spark, data_dir)
-    copies = written(count_copies(raw))
-    clean = describe_responses(filter_rows(copies, IS_ADULT))
-    reports = {
-        "cleaning_funnel": partial(cleaning_funnel, raw, copies),
-        "satisfaction_by_trait": partial(_crosstabs, clean),
-        "ratings_by_correlation": partial(_rank_ratings, clean),
-        "segment_rates": partial(_segment_rates, clean),
-    }
-    for keys in combinations(("age_band", "type_of_travel", "travel_class"), 2):
-        reports["mean_by_" + "_and_".join(keys)] = partial(group_rate, clean, keys, TARGET)
-    tables = JobOutput(spark, "satisfaction_drivers", output_dir).write_all(reports)
+    with scratch_tables(spark) as store:
+        copies = store(count_copies(raw))
+        clean = describe_responses(filter_rows(copies, IS_ADULT))
+        banded = derive(clean, {service: RATING_BANDS.label(service) for service in LEADING_SERVICES})
+        counts = merge_equal_rows(banded, [*TRAITS, *BAND_COLUMNS, *LEADING_SERVICES, "satisfaction", TARGET])
+        reports = {
+            "cleaning_funnel": partial(cleaning_funnel, raw, copies),
+            "satisfaction_by_trait": partial(_crosstabs, counts),
+            "ratings_by_correlation": partial(_rank_ratings, clean),
+            "segment_rates": partial(_segment_rates, counts),
+        }
+        for keys in combinations(("age_band", "type_of_travel", "travel_class"), 2):
+            reports["mean_by_" + "_and_".join(keys)] = partial(group_rate, counts, keys, TARGET, COUNT)
+        tables = JobOutput(spark, "satisfaction_drivers", output_dir).write_all(reports)
     one_per_rating = tables["ratings_by_correlation"].selectExpr("service", "r AS service_r")
     return tables["segment_rates"].join(F.broadcast(one_per_rating), "service")
 
@@ -124,9 +129,10 @@ def satisfaction_rates_stream(spark: SparkSession, data_dir: Candidates, output_
     return rates.read()
 
 
-def _crosstabs(clean: DataFrame) -> DataFrame:
-    levels = to_long(clean, ["satisfaction"], [*TRAITS, *BAND_COLUMNS], values_to="level_name")
-    return crosstab_percent(levels, ["variable", "level_name"], "satisfaction")
+def _crosstabs(responses: DataFrame) -> DataFrame:
+    weighted = derive(responses, weight=row_weight(responses))
+    levels = to_long(weighted, ["satisfaction", "weight"], [*TRAITS, *BAND_COLUMNS], values_to="level_name")
+    return crosstab_percent(levels, ["variable", "level_name"], "satisfaction", "weight")
 
 
 def _rank_ratings(clean: DataFrame) -> DataFrame:
@@ -138,9 +144,8 @@ def _by_falling(one_per_rating: DataFrame, figure: str) -> DataFrame:
     return head(keyed, len(RATINGS), ["_key", "service"]).drop("_key")
 
 
-def _segment_rates(clean: DataFrame) -> DataFrame:
-    banded = derive(clean, {service: RATING_BANDS.label(service) for service in LEADING_SERVICES})
-    by_service = to_long(banded, [TARGET, *SEGMENTS], LEADING_SERVICES, "service", "rating_band")
-    by_segment = to_long(by_service, [TARGET, "service", "rating_band"], SEGMENTS, "segment", "level_name")
-    rates = group_rate(by_segment, ["service", "segment", "level_name", "rating_band"], TARGET)
+def _segment_rates(counts: DataFrame) -> DataFrame:
+    by_service = to_long(counts, [TARGET, COUNT, *SEGMENTS], LEADING_SERVICES, "service", "rating_band")
+    by_segment = to_long(by_service, [TARGET, COUNT, "service", "rating_band"], SEGMENTS, "segment", "level_name")
+    rates = group_rate(by_segment, ["service", "segment", "level_name", "rating_band"], TARGET, COUNT)
     return rates.drop("n_positive").withColumnRenamed("rate", "satisfied_rate")

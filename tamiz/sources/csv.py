@@ -1,15 +1,20 @@
 """Headed UTF-8 CSV on disk, through Spark's own reader and writer."""
 
+import csv
+import io
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tamiz.functions.numbers import is_decimal, parse_whole
 from tamiz.functions.sql import derive, first_match, ident, idents
 from tamiz.functions.text import null_if_missing
-from tamiz.runtime import checkpointed
+from tamiz.operators.features import unused_names
+from tamiz.runtime import checkpointed, small_table
 from tamiz.sources.catalog import replace_table
-from tamiz.sources.paths import Candidates, first_existing, replacing
+from tamiz.sources.paths import Candidates, first_existing, replacing, write_lines
 from tamiz.sources.tables import Columns, ddl
 
 # Quotes are doubled, as other tools expect; Spark's default is a backslash.
@@ -30,17 +35,53 @@ def write_csv(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
+def write_indicator_csv(df: DataFrame, names_col: str, indicators: Sequence[str], path: str) -> None:
+    """Write a table of numbers as headed CSV, with the set in ``names_col`` as one 0/1 column per indicator.
+
+    A line is built from the positions of its few ones, so the plan is the same for any number of indicators. Their
+    names make up the header of every file, and are needed in one piece only for that.
+    """
+    numbers, header = [name for name in df.columns if name != names_col], io.StringIO()
+    csv.writer(header).writerow([*numbers, *unused_names(indicators, numbers)])
+    heading = header.getvalue().removesuffix("\r\n")
+
+    known = F.from_json(F.lit(json.dumps(list(indicators))), "array<string>")
+    ones = F.sort_array(F.array_remove(F.transform(names_col, lambda name: F.array_position(known, name)), 0))
+    runs = "transform(_ones, (one, i) -> repeat(',0', int(one - coalesce(get(_ones, i - 1), 0) - 1)) || ',1')"
+    flags = f"concat_ws('', {runs}) || repeat(',0', int({len(indicators)} - coalesce(array_max(_ones), 0)))"
+    fields = ", ".join(f"coalesce(string({name}), '')" for name in idents(numbers))
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    line = F.concat_ws("\n", F.when(opens_file, heading), F.expr(f"concat_ws(',', {fields}) || {flags}"))
+    only_header = small_table(df.sparkSession, [(heading,)], "line string")
+    write_lines(only_header if df.isEmpty() else df.withColumn("_ones", ones).select(line), path, "csv")
+
+
+def has_broken_lines(spark: SparkSession, candidates: Candidates) -> bool:
+    """Tell, in one parallel scan, whether a quoted value holds a line break: some line then has an unpaired quote."""
+    lines = spark.read.text(first_existing(spark, candidates))
+    return not lines.filter("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+
+
+def read_header(spark: SparkSession, candidates: Candidates) -> list[str]:
+    """Give the names in the header of one of the files."""
+    return spark.read.options(**_DIALECT, multiLine=True).csv(first_existing(spark, candidates)).columns
+
+
 def read_csv(
-    spark: SparkSession, candidates: Candidates, columns: Columns | None = None, multiline: bool = True
+    spark: SparkSession,
+    candidates: Candidates,
+    columns: Columns | None = None,
+    multiline: bool = True,
+    check_header: bool = False,
 ) -> DataFrame:
     """Read the first candidate file or folder that exists. The usual spellings of a missing value give null.
 
     ``columns`` bind by position, and a value that doesn't fit its type fails the read. Without them, names come
     from the header and types from one more pass over all values. If no value holds a line break,
-    ``multiline=False`` lets Spark split large files.
+    ``multiline=False`` lets Spark split large files. ``check_header`` fails on a file that names other columns.
     """
     location = first_existing(spark, candidates)
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=not check_header)
     if columns is None:
         texts = reader.csv(location)
         texts = texts.toDF(*(f"Unnamed: {i}" if name == f"_c{i}" else name for i, name in enumerate(texts.columns)))
