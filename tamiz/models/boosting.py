@@ -70,22 +70,51 @@ class BoostedClassifier:
 
 
 class GridSearch(NamedTuple):
-    """The mean recall of each setting, the best setting, and its model refitted on all training rows."""
+    """The mean recall of each setting, the best setting, and its model refitted on all training rows, if any."""
 
     recalls: dict[BoostingParams, float | None]
     best: BoostingParams
-    model: BoostedClassifier
+    model: BoostedClassifier | None
+
+
+class _TrainingSet(NamedTuple):
+    """Merged, weighted and vectorised rows, stored once for any number of fits."""
+
+    vectorizer: PipelineModel
+    rows: DataFrame
+    label: str
+
+    def fit(self, params: BoostingParams, seed: int) -> BoostedClassifier:
+        learner = GBTClassifier(
+            featuresCol="_features",
+            labelCol=self.label,
+            weightCol="_weight",
+            predictionCol="_class",
+            maxIter=params.n_trees,
+            stepSize=params.learning_rate,
+            maxDepth=params.max_depth,
+            seed=seed,
+        )
+        learner.setProbabilityCol("_probabilities").setRawPredictionCol("_margins")
+        return BoostedClassifier(self.vectorizer, learner.fit(self.rows))
 
 
 def boosted_classifier(
     df: DataFrame, label: str, features: Sequence[str], params: BoostingParams, seed: int
 ) -> BoostedClassifier:
     """Fit boosted trees to the rows with a 0/1 label, both classes weighted to equal totals."""
+    training = _training_set(df, label, features)
+    if training is None:
+        raise ValueError(f"No row has a value for {label}")
+    return training.fit(params, seed)
+
+
+def _training_set(df: DataFrame, label: str, features: Sequence[str]) -> _TrainingSet | None:
     cols = [label, *features]
     merged = merge_equal_rows(df.filter(f"{ident(label)} IS NOT NULL"), cols)
     size = merged.count()
     if not size:
-        raise ValueError(f"No row has a value for {label}")
+        return None
     # A fixed layout fixes the order of the sums, and with it the winner among equally good splits.
     laid_out = merged.repartition(math.ceil(size / _ROWS_PER_TASK), *idents(cols)).sortWithinPartitions(*idents(cols))
     weighted = derive(balanced_weights(laid_out, label, "_weight"), _weight=f"_weight * {COUNT}")
@@ -94,18 +123,7 @@ def boosted_classifier(
     assembler = VectorAssembler(inputCols=list(features), outputCol="_numbers")
     indexer = VectorIndexer(inputCol="_numbers", outputCol="_features", handleInvalid="keep")
     vectorizer = Pipeline(stages=[assembler, indexer]).fit(merged)
-    learner = GBTClassifier(
-        featuresCol="_features",
-        labelCol=label,
-        weightCol="_weight",
-        predictionCol="_class",
-        maxIter=params.n_trees,
-        stepSize=params.learning_rate,
-        maxDepth=params.max_depth,
-        seed=seed,
-    )
-    learner.setProbabilityCol("_probabilities").setRawPredictionCol("_margins")
-    return BoostedClassifier(vectorizer, learner.fit(checkpointed(vectorizer.transform(weighted))))
+    return _TrainingSet(vectorizer, checkpointed(vectorizer.transform(weighted)), label)
 
 
 def grid_search_cv(
@@ -113,20 +131,26 @@ def grid_search_cv(
 ) -> GridSearch:
     """Pick the setting with the highest mean recall over the folds, ties to the earlier, and refit it.
 
-    ``train`` has a column ``fold`` from 1 to ``folds``. Settings that differ only in their number of trees share
-    one fit per fold, and the fits run side by side.
+    ``train`` has a column ``fold`` from 1 to ``folds``. Each fold is prepared once for all settings, those that differ
+    only in their number of trees share one fit per fold, and the fits run side by side.
     """
     merged = merge_equal_rows(train, [label, *features, "fold"])
     families: dict[BoostingParams, list[BoostingParams]] = {}
     for params in grid:
         families.setdefault(params._replace(n_trees=0), []).append(params)
 
+    def held_out(fold: int) -> DataFrame:
+        return merged.filter(f"fold = {fold} AND {ident(label)} = 1")
+
+    def prepare(fold: int) -> _TrainingSet | None:
+        return None if held_out(fold).isEmpty() else _training_set(merged.filter(f"fold != {fold}"), label, features)
+
+    preparations = {fold: partial(prepare, fold) for fold in range(1, folds + 1)}
+    prepared = concurrently(train.sparkSession, {**preparations, "all": partial(_training_set, merged, label, features)})
+
     def fold_recalls(family: Sequence[BoostingParams], fold: int) -> dict[BoostingParams, float]:
-        held_out, rest = merged.filter(f"fold = {fold} AND {ident(label)} = 1"), merged.filter(f"fold != {fold}")
-        if held_out.isEmpty() or rest.isEmpty():
-            return {}
-        longest = boosted_classifier(rest, label, features, max(family), seed)
-        scored = {params: longest.first_trees(params.n_trees).score(held_out) for params in family}
+        longest = prepared[fold].fit(max(family), seed)
+        scored = {params: longest.first_trees(params.n_trees).score(held_out(fold)) for params in family}
         return {
             params: classification_metrics(rows, label, "predicted").first().sensitivity
             for params, rows in scored.items()
@@ -135,10 +159,11 @@ def grid_search_cv(
     trials = {
         (shared, fold): partial(fold_recalls, family, fold)
         for shared, family in families.items()
-        for fold in range(1, folds + 1)
+        for fold in preparations
+        if prepared[fold]
     }
     results = concurrently(train.sparkSession, trials, threads=10).values()
     by_setting = {params: [result[params] for result in results if params in result] for params in grid}
     recalls = {params: fmean(values) if values else None for params, values in by_setting.items()}
     best = max(grid, key=lambda params: recalls[params] or 0.0)
-    return GridSearch(recalls, best, boosted_classifier(merged, label, features, best, seed))
+    return GridSearch(recalls, best, prepared["all"] and prepared["all"].fit(best, seed))

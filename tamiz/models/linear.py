@@ -125,8 +125,8 @@ def linear_summary(spark: SparkSession, fit: LinearFit | None) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class RidgeClassifier:
-    """A linear score whose sign gives the class. ``coefficients`` is empty if there was nothing to learn from."""
+class LinearModel:
+    """A linear score that can be saved and loaded. ``coefficients`` is empty if there was nothing to learn from."""
 
     coefficients: dict[str, float]
     n_rows: int
@@ -144,17 +144,22 @@ class RidgeClassifier:
         return small_table(spark, rows, "term string, coefficient double, n_rows bigint")
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "RidgeClassifier":
+    def from_fit(cls, fit: LinearFit | None) -> "LinearModel":
+        """Keep what it takes to apply a least-squares fit."""
+        return cls(dict(zip([INTERCEPT, *fit.features], fit.coefficients.tolist())), fit.n_rows) if fit else cls({}, 0)
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "LinearModel":
         """Load a model from what ``to_table`` gave."""
         rows = collect_bounded(table, MAX_TERMS, "model terms")
         return cls({row.term: row.coefficient for row in rows}, rows[0].n_rows if rows else 0)
 
 
-def ridge_classifier(df: DataFrame, label: str, features: Sequence[str], alpha: float = 1.0) -> RidgeClassifier:
+def ridge_classifier(df: DataFrame, label: str, features: Sequence[str], alpha: float = 1.0) -> LinearModel:
     """Fit least squares to a 0/1 label read as -1/+1, penalising the unscaled slopes by ``alpha``."""
     n_rows, means, products = scatter(derive(df, {label: f"2 * {ident(label)} - 1"}), [*features, label])
     if not n_rows:
-        return RidgeClassifier({}, 0)
+        return LinearModel({}, 0)
     slopes = np.linalg.solve(products[:-1, :-1] + alpha * np.eye(len(features)), products[:-1, -1])
     intercept = float(means[-1] - slopes @ means[:-1])
-    return RidgeClassifier({INTERCEPT: intercept, **dict(zip(features, slopes.tolist()))}, n_rows)
+    return LinearModel({INTERCEPT: intercept, **dict(zip(features, slopes.tolist()))}, n_rows)

@@ -4,20 +4,19 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.functions.sql import derive, ident
+from tamiz.functions.sql import derive, ident, is_in, literal, named
 from tamiz.models.evaluation import compare_models
+from tamiz.operators.joins import join_by_key
 from tamiz.operators.reshape import stack_labelled
-from tamiz.runtime import checkpointed, concurrently
+from tamiz.runtime import checkpointed, concurrently, scratch_tables
 
 # A feature with less than this share of its variance left is already explained by the chosen ones.
 _EXPLAINED = 1e-9
@@ -26,7 +25,7 @@ _EXPLAINED = 1e-9
 class Pick(NamedTuple):
     """A chosen feature, its own correlation with the label, and the share of label variance that it adds."""
 
-    position: int
+    feature: str
     correlation: float
     gain: float
 
@@ -35,7 +34,7 @@ def learner_families(label: str, weight: str, seed: int) -> dict[str, Estimator]
     """Give one modestly sized learner of each family. They read the non-negative vector column ``features``."""
     columns = {"labelCol": label, "weightCol": weight}
     return {
-        "ridge": LinearRegression(solver="normal", regParam=1e-3, standardization=False, **columns),
+        "ridge": LinearRegression(solver="l-bfgs", regParam=1e-3, maxIter=30, tol=1e-4, **columns),
         "logistic": LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4, **columns),
         "naive_bayes": NaiveBayes(**columns),
         "decision_tree": DecisionTreeClassifier(maxDepth=6, seed=seed, **columns),
@@ -55,21 +54,68 @@ def compare_families(learners: Mapping[str, Estimator], train: DataFrame, test:
     return compare_models(checkpointed(derive(stack_labelled(scored, "model"), predicted="probability >= 0.5D")), label)
 
 
-def forward_selection(train: DataFrame, label: str, k: int) -> Sequence[Pick]:
-    """Choose up to ``k`` entries of the vector ``features``, each time the one that explains most of what is left.
+def indicator_vectors(
+    df: DataFrame, numbers: Sequence[str], names_col: str, among: str, min_share: float = 0.002, shared_slots: int = 16
+) -> DataFrame:
+    """Add the sparse vector ``features``, of the ``numbers`` and all the indicators that ``names_col`` lists.
 
-    Unlike a ranking by single correlations, this passes over features that repeat an earlier choice. Spark computes
-    the correlation matrix once; every step works on that.
+    An indicator that at least ``min_share`` of the rows where ``among`` holds have gets an entry of its own; there can
+    be only ``1 / min_share`` of those for each indicator of a row. The others are hashed into ``shared_slots`` entries.
     """
-    joint = VectorAssembler(inputCols=["features", label], outputCol="_joint").transform(train)
-    correlations = np.nan_to_num(Correlation.corr(joint, "_joint").first()[0].toArray())
-    left, picks = correlations.copy(), []
-    for _ in range(k):
-        variances = np.diag(left)[:-1]
-        gains = np.where(variances > _EXPLAINED, left[:-1, -1] ** 2 / np.maximum(variances, _EXPLAINED), 0.0)
-        best = int(np.argmax(gains.round(12)))
-        if gains[best] <= 0:
-            break
-        picks.append(Pick(best, float(correlations[best, -1]), float(gains[best])))
-        left = left - np.outer(left[best], left[best]) / left[best, best]
+    rows = df.filter(among)
+    counts = rows.selectExpr(f"explode({ident(names_col)}) AS name").groupBy("name").count()
+    common = sorted(row.name for row in counts.filter(F.col("count") >= min_share * rows.count()).collect())
+    slot = f"if({is_in('name', common)}, '=' || name, string(pmod(xxhash64(name), {shared_slots})))"
+    slots = [*(f"={name}" for name in common), *map(str, range(shared_slots))]
+    counter = CountVectorizerModel.from_vocabulary(slots, inputCol="_slots", outputCol="_indicators")
+    counted = counter.transform(derive(df, _slots=f"transform({ident(names_col)}, name -> {slot})"))
+    assembler = VectorAssembler(inputCols=[*numbers, "_indicators"], outputCol="features")
+    return assembler.transform(counted).drop("_slots", "_indicators")
+
+
+def forward_selection(train: DataFrame, label: str, values_col: str, k: int) -> Sequence[Pick]:
+    """Choose up to ``k`` features, each time the one that explains most of what is left, ties to the first name.
+
+    ``values_col`` maps the names of a row's features to their values; absent ones are 0. Unlike a ranking by single
+    correlations, this passes over features that repeat an earlier choice. A step needs only each feature's covariance
+    with the latest choice, which is one sparse aggregate, so there may be any number of features.
+    """
+    n_rows, label_variance = train.selectExpr("count(*)", f"var_pop({ident(label)})").first()
+    if not label_variance:
+        return []
+
+    def mean_products(factor: str, out: str, **more: str) -> DataFrame:
+        entries = train.selectExpr(f"double({factor}) AS factor", f"explode({ident(values_col)}) AS (feature, value)")
+        return entries.groupBy("feature").agg(*named({out: f"coalesce(sum(value * factor), 0) / {n_rows}"}, **more))
+
+    label_mean = literal(train.selectExpr(f"avg({ident(label)})").first()[0])
+    moments = {"mean": f"sum(value) / {n_rows}", "square": f"sum(value * value) / {n_rows}"}
+    left = mean_products(ident(label), "product", **moments).selectExpr(
+        "feature",
+        "mean",
+        "square - mean * mean AS variance",
+        f"product - mean * {label_mean} AS covariance",
+        "variance AS variance_left",
+        "covariance AS covariance_left",
+    )
+    picks: list[Pick] = []
+    with scratch_tables(train.sparkSession) as store:
+        while len(picks) < k:
+            left = store(left.filter(f"variance_left > {_EXPLAINED} * (variance + {_EXPLAINED} * mean * mean)"))
+            gains = derive(left, gain=f"covariance_left * covariance_left / variance_left / {literal(label_variance)}")
+            best = gains.filter("gain > 0").orderBy(F.round("gain", 12).desc(), "feature").first()
+            if best is None:
+                break
+            # Each feature's loading on the part of the choice that the earlier choices don't explain.
+            explained = "".join(f" - loading_{i} * {literal(best[f'loading_{i}'])}" for i in range(len(picks)))
+            loading, spread = f"loading_{len(picks)}", best.variance_left**0.5
+            products = mean_products(f"{ident(values_col)}[{literal(best.feature)}]", "product")
+            covariance = f"product - mean * {literal(best.mean)}{explained}"
+            left = derive(join_by_key(left, products, ["feature"]), {loading: f"({covariance}) / {literal(spread)}"})
+            left = derive(
+                left.drop("product"),
+                variance_left=f"variance_left - {loading} * {loading}",
+                covariance_left=f"covariance_left - {loading} * {literal(best.covariance_left / spread)}",
+            )
+            picks.append(Pick(best.feature, best.covariance / (best.variance * label_variance) ** 0.5, best.gain))
     return picks

@@ -1,21 +1,25 @@
 """Choosing the warning model: boosted trees against ridge, and which features to give them."""
 
+from collections.abc import Sequence
+from functools import partial
 from itertools import product
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from tamiz.functions.sql import derive, named
+from tamiz.functions.sql import array_of, derive, literal, named
 from tamiz.models.boosting import BoostedClassifier, BoostingParams, boosted_classifier, grid_search_cv
 from tamiz.models.evaluation import classification_metrics
 from tamiz.models.patterns import COUNT, merge_equal_rows
-from tamiz.models.screening import compare_families, forward_selection, learner_families
+from tamiz.models.screening import compare_families, forward_selection, indicator_vectors, learner_families
 from tamiz.models.split import balanced_weights
 from tamiz.operators.features import levels_of
 from tamiz.plans.alerts.ridge import fit_alert_model
 from tamiz.plans.alerts.training_data import FEATURES, FOLDS, SEED, alert_model_table, split_labelled
 from tamiz.plans.cases.encoding import NUMERIC_FEATURES, TARGET, indicator_set, read_encoded_cases
-from tamiz.runtime import cached, small_table
+from tamiz.plans.tables import CASE_REGISTER, CASE_RULES
+from tamiz.runtime import checkpointed, concurrently, small_table
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 
@@ -25,18 +29,27 @@ STANDARD_SETTING = BoostingParams(learning_rate=0.1, n_trees=100, max_leaves=10)
 
 _TRAIN, _TEST = "split_name = 'train'", "split_name = 'test'"
 
+_TUNED_SCHEMA = (
+    f"case_id bigint, {TARGET} int, split_name string, learning_rate double, n_trees int, max_leaves int,"
+    " probability double, alert boolean"
+)
 _SELECTION_SCHEMA = (
     "ordinal int, feature string, correlation double, variance_explained double, best_family string,"
     " auc_all_features double, auc_chosen_features double"
 )
 
 
-def train_alert_model(cases: DataFrame, grid: list[BoostingParams]) -> DataFrame:
-    """Tune boosted trees for recall on the training cases, and evaluate the best setting once on the test cases."""
+def train_alert_model(cases: DataFrame, grid: Sequence[BoostingParams], model_path: str | None = None) -> DataFrame:
+    """Tune boosted trees for recall on the training cases, and evaluate the best setting once on the test cases.
+
+    The best model is saved to ``model_path``, if that is given and there were cases to learn from.
+    """
     split = _merged_split(cases)
     sizes = _split_sizes(split)
     search = grid_search_cv(split.filter(_TRAIN), TARGET, FEATURES, grid, FOLDS, SEED)
-    test = _test_figures(search.model.score(split.filter(_TEST)))
+    if search.model and model_path:
+        search.model.save(model_path)
+    test = _test_figures(_boosted_scores(search.model, split.filter(_TEST)))
     rows = [
         (number, *params, sizes.n_train, sizes.n_test, recall, params == search.best)
         + (tuple(test) if params == search.best else (None,) * len(test))
@@ -53,15 +66,14 @@ def train_alert_model(cases: DataFrame, grid: list[BoostingParams]) -> DataFrame
 def choose_alert_model(cases: DataFrame, setting: BoostingParams) -> DataFrame:
     """Fit ridge and boosted trees on one split, and choose by held-out recall, then F1, then for the simpler ridge."""
     merged = _merged_split(cases)
-    ridge = fit_alert_model(merged.filter(_TRAIN))
-    boosted = boosted_classifier(merged.filter(_TRAIN), TARGET, FEATURES, setting, SEED)
+    sizes, train, test = _split_sizes(merged), merged.filter(_TRAIN), merged.filter(_TEST)
+    boosted = boosted_classifier(train, TARGET, FEATURES, setting, SEED) if sizes.n_train else None
     tests = {
-        "ridge": _test_figures(derive(merged.filter(_TEST), predicted=f"{ridge.score()} > 0")),
-        "boosted": _test_figures(boosted.score(merged.filter(_TEST))),
+        "ridge": _test_figures(derive(test, predicted=f"{fit_alert_model(train).score()} > 0")),
+        "boosted": _test_figures(_boosted_scores(boosted, test)),
     }
     chosen = max(tests, key=lambda name: (tests[name].sensitivity or 0.0, tests[name].f1 or 0.0))
-    sizes = _split_sizes(merged)
-    rows = [(name, *sizes, test.tp + test.fn, *test, name == chosen) for name, test in tests.items()]
+    rows = [(name, *sizes, found.tp + found.fn, *found, name == chosen) for name, found in tests.items()]
     schema = (
         "model string, n_train bigint, n_test bigint, n_test_positive bigint, tp bigint, fp bigint, fn bigint,"
         " tn bigint, recall double, f1 double, chosen boolean"
@@ -69,9 +81,31 @@ def choose_alert_model(cases: DataFrame, setting: BoostingParams) -> DataFrame:
     return small_table(cases.sparkSession, rows, schema)
 
 
-def alert_boosted_tuning(spark: SparkSession, data_dir: Candidates) -> DataFrame:
-    """Cross-validate eight settings of class-balanced boosted trees; the best one's row has its test figures."""
-    return train_alert_model(alert_model_table(spark, data_dir), GRID)
+def alert_boosted_tuning(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
+    """Cross-validate eight settings of class-balanced boosted trees; the best one's row has its test figures.
+
+    The best model is saved in the output, where ``alert_tuned_scores`` can take it up.
+    """
+    output, cases = _tuning_run(spark, data_dir, output_dir)
+    return _tuned(cases, output).drop("model_path")
+
+
+def alert_tuned_scores(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
+    """Tune boosted trees, keep the winning model with its setting, and score every case with it as loaded again.
+
+    Writes the kept setting with its test recall and F1. A model that an earlier run tuned in the same ``output_dir`` is
+    used as it is. If a class has too few training cases for five folds, there are no rows.
+    """
+    output, cases = _tuning_run(spark, data_dir, output_dir)
+    split = split_labelled(cases)
+    if min(split.filter(_TRAIN).selectExpr(f"count_if({TARGET} = 0)", f"count_if({TARGET} = 1)").first()) < FOLDS:
+        return small_table(spark, [], _TUNED_SCHEMA)
+    figures = [*BoostingParams._fields, "test_recall", "test_f1", "model_path"]
+    kept = output.write("kept_setting", _tuned(cases, output).filter("is_best").select(*figures)).first()
+    everyone = split.unionByName(cases.filter(f"{TARGET} IS NULL"), allowMissingColumns=True)
+    setting = named({name: literal(kept[name]) for name in BoostingParams._fields})
+    scored = BoostedClassifier.load(kept.model_path).score(everyone)
+    return scored.select("case_id", TARGET, "split_name", *setting, "probability", *named(alert="predicted"))
 
 
 def alert_model_choice(spark: SparkSession, data_dir: Candidates) -> DataFrame:
@@ -92,37 +126,62 @@ def alert_boosted_scores(spark: SparkSession, data_dir: Candidates, output_dir:
 def alert_feature_selection(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
     """Compare five families of classifiers on all encoded features, and pick the 15 features that predict best.
 
-    Both use the training cases only. Returns the features in order of choice. Each row also names the family with
-    the best held-out AUC, and gives that AUC with all features and with the chosen ones. The full comparison is
-    written as ``families``. Without cases of both classes there is nothing to choose, and no rows.
+    Both choices use the training cases only: the families learn from four folds and are judged on the fifth, which is
+    written as ``families``. Returns the features in order of choice. Each row also names the best family, and gives
+    its AUC on the test cases with all features and with the chosen ones. Unless those four folds hold both classes,
+    there is nothing to choose and no rows.
     """
     output = JobOutput(spark, "alert_feature_selection", output_dir)
     split = split_labelled(read_encoded_cases(spark, data_dir))
-    if len(levels_of(split, TARGET)) < 2:
+    if len(levels_of(split.filter("fold > 1"), TARGET)) < 2:
         return small_table(spark, [], _SELECTION_SCHEMA)
-    names, vectors = _all_features(balanced_weights(split, TARGET, among=_TRAIN))
+    cases = checkpointed(_all_features(balanced_weights(split, TARGET, among=_TRAIN)))
     learners = learner_families(TARGET, "class_weight", SEED)
-    with cached(vectors.filter(_TRAIN)) as train, cached(vectors.filter(_TEST)) as test:
-        picks = forward_selection(train, TARGET, len(FEATURES))
-        families = output.write("families", compare_families(learners, train, test, TARGET))
-        best = max(sorted(families.collect()), key=lambda row: row.auc or 0.0)
-        slicer = VectorSlicer(inputCol="all", outputCol="features", indices=sorted(pick.position for pick in picks))
-        narrow = [slicer.transform(rows.withColumnRenamed("features", "all")) for rows in (train, test)]
-        refit = compare_families({best.model: learners[best.model]}, *narrow, TARGET).first()
-    rows = [
-        (ordinal, names[pick.position], pick.correlation, pick.gain, best.model, best.auc, refit.auc)
-        for ordinal, pick in enumerate(picks, 1)
-    ]
+    choices = {
+        "features": partial(forward_selection, cases.filter(_TRAIN), TARGET, "values", len(FEATURES)),
+        "families": partial(compare_families, learners, cases.filter("fold > 1"), cases.filter("fold = 1"), TARGET),
+    }
+    picks, families = concurrently(spark, choices).values()
+    family = max(sorted(output.write("families", families).collect()), key=lambda row: row.auc or 0.0).model
+    if not picks:
+        return small_table(spark, [], _SELECTION_SCHEMA)
+
+    def test_auc(vectors: DataFrame) -> float | None:
+        train, test = vectors.filter(_TRAIN), vectors.filter(_TEST)
+        return compare_families({family: learners[family]}, train, test, TARGET).agg(F.max("auc")).first()[0]
+
+    chosen = array_to_vector(F.array(*(F.coalesce(F.col("values")[pick.feature], F.lit(0.0)) for pick in picks)))
+    refits = {"all": partial(test_auc, cases), "chosen": partial(test_auc, cases.withColumn("features", chosen))}
+    areas = concurrently(spark, refits).values()
+    rows = [(ordinal, *pick, family, *areas) for ordinal, pick in enumerate(picks, 1)]
     return output.write("chosen_features", small_table(spark, rows, _SELECTION_SCHEMA)).orderBy("ordinal")
 
 
+def _tuning_run(spark: SparkSession, data_dir: Candidates, output_dir: str | None) -> tuple[JobOutput, DataFrame]:
+    output = JobOutput(spark, "alert_tuning", output_dir).bind_inputs([CASE_REGISTER, CASE_RULES], data_dir)
+    return output, output.stage("features", partial(alert_model_table, spark, data_dir))
+
+
+def _tuned(cases: DataFrame, output: JobOutput) -> DataFrame:
+    def tune() -> DataFrame:
+        path = output.next_version("models")
+        return derive(train_alert_model(cases, GRID, path), model_path=f"if(is_best, {literal(path)}, NULL)")
+
+    return output.stage("settings", tune)
+
+
+def _boosted_scores(model: BoostedClassifier | None, cases: DataFrame) -> DataFrame:
+    return model.score(cases) if model else derive(cases, predicted="FALSE")
+
+
 def _merged_split(cases: DataFrame) -> DataFrame:
     return merge_equal_rows(split_labelled(cases), [*FEATURES, TARGET, "split_name", "fold"])
 
 
 def _split_sizes(merged: DataFrame) -> Row:
     sizes = {"n_train": _TRAIN, "n_test": _TEST}
-    return merged.select(*named({name: f"sum(if({part}, {COUNT}, 0))" for name, part in sizes.items()})).first()
+    totals = [f"coalesce(sum(if({part}, {COUNT}, 0)), 0) AS {name}" for name, part in sizes.items()]
+    return merged.selectExpr(*totals).first()
 
 
 def _test_figures(scored: DataFrame) -> Row:
@@ -130,11 +189,11 @@ def _test_figures(scored: DataFrame) -> Row:
     return metrics.select("tp", "fp", "fn", "tn", "sensitivity", "f1").first()
 
 
-def _all_features(split: DataFrame) -> tuple[list[str], DataFrame]:
-    """Put the numeric features and every indicator seen in training into one sparse vector; name its entries."""
-    cases = derive(split, {name: f"coalesce({name}, 0)" for name in NUMERIC_FEATURES}, names=indicator_set(split))
-    indicators = levels_of(cases.filter(_TRAIN).selectExpr("explode(names) AS name"), "name")
-    one_hot = CountVectorizerModel.from_vocabulary(indicators, inputCol="names", outputCol="indicators")
-    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "indicators"], outputCol="features")
-    vectors = assembler.transform(one_hot.transform(cases)).select("features", TARGET, "class_weight", "split_name")
-    return [*NUMERIC_FEATURES, *indicators], vectors
+def _all_features(split: DataFrame) -> DataFrame:
+    """Give the numeric features and the indicators twice: by name in the map ``values``, and as the vector ``features``."""
+    numbers = {name: f"double(coalesce({name}, 0))" for name in NUMERIC_FEATURES}
+    cases = derive(split, numbers, names=f"array_except({indicator_set(split)}, {array_of(NUMERIC_FEATURES)})")
+    amounts = f"concat(array({', '.join(NUMERIC_FEATURES)}), array_repeat(1D, size(names)))"
+    values = f"map_from_arrays(concat({array_of(NUMERIC_FEATURES)}, names), {amounts}) AS `values`"
+    vectors = indicator_vectors(cases, NUMERIC_FEATURES, "names", among=_TRAIN)
+    return vectors.selectExpr(values, "features", TARGET, "class_weight", "split_name", "fold")

@@ -4,15 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.functions.sql import derive, idents
-from tamiz.models.linear import RidgeClassifier, ridge_classifier
+from tamiz.functions.sql import derive, idents, literal, named
+from tamiz.models.evaluation import METRICS, confusion_matrix
+from tamiz.models.linear import LinearModel, ridge_classifier
 from tamiz.models.patterns import merge_equal_rows
 from tamiz.plans.alerts.training_data import FEATURES, alert_model_table, model_table, model_table_from_raw
 from tamiz.plans.cases.cleaning import clean_cases, read_rules
-from tamiz.plans.cases.encoding import TARGET, encode_cases
+from tamiz.plans.cases.encoding import TARGET, encode_cases, indicator_set, read_encoded_cases
 from tamiz.plans.intake.exports import parse_case_workbooks
 from tamiz.plans.tables import CASE_REGISTER, CASE_RULES
-from tamiz.runtime import concurrently
+from tamiz.runtime import checkpointed, concurrently
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 from tamiz.streaming.feeds import drain, stream_table
@@ -21,12 +22,12 @@ from tamiz.streaming.sinks import AppendTable
 ALERT_COLUMNS = {"case_id": "bigint", "score": "double", "suma_violencia": "int"}
 
 
-def fit_alert_model(cases: DataFrame) -> RidgeClassifier:
+def fit_alert_model(cases: DataFrame) -> LinearModel:
     """Fit the ridge classifier to all rows of a model table that have a target."""
     return ridge_classifier(merge_equal_rows(cases, [*FEATURES, TARGET]), TARGET, FEATURES, alpha=1.0)
 
 
-def score_cases(cases: DataFrame, model: RidgeClassifier, kept: Sequence[str]) -> DataFrame:
+def score_cases(cases: DataFrame, model: LinearModel, kept: Sequence[str]) -> DataFrame:
     """Give the ``kept`` columns of a model table with each case's ``score``, and ``alert`` where it is above 0."""
     return derive(cases, score=model.score()).selectExpr(*idents(kept), "score", "coalesce(score > 0, FALSE) AS alert")
 
@@ -45,10 +46,26 @@ def case_alert_run(spark: SparkSession, data_dir: Candidates, output_dir: str |
     output = JobOutput(spark, "case_alert_run", output_dir).bind_inputs([CASE_REGISTER, CASE_RULES], data_dir)
     clean = output.stage("clean_register", lambda: clean_cases(raw, rules))
     features = output.stage("features", lambda: model_table(encode_cases(clean, rules), rules))
-    model = RidgeClassifier.from_table(output.stage("model", lambda: fit_alert_model(features).to_table(spark)))
+    model = LinearModel.from_table(output.stage("model", lambda: fit_alert_model(features).to_table(spark)))
     return output.stage("scored_cases", lambda: score_cases(features, model, ["case_id", TARGET]))
 
 
+def alert_bias_audit(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Show, for every group of people that an indicator marks, how many cases the alerts miss or raise in vain.
+
+    All labelled cases count, under each of their indicators. The rates over all of them stand beside each group's.
+    """
+    encoded = read_encoded_cases(spark, data_dir).filter(f"{TARGET} IS NOT NULL")
+    grouped = derive(encoded, indicators=indicator_set(encoded))
+    cases = checkpointed(model_table(grouped, read_rules(spark, data_dir), ["indicators"]))
+    scored = score_cases(cases, fit_alert_model(cases), ["indicators", TARGET])
+    rates = {"recall": METRICS["sensitivity"], "false_alarm_rate": "try_divide(fp, fp + tn)"}
+    overall = derive(confusion_matrix(scored, TARGET, "alert"), rates).first()
+    memberships = scored.selectExpr("explode(indicators) AS indicator_name", TARGET, "alert")
+    groups = derive(confusion_matrix(memberships, TARGET, "alert", ["indicator_name"]), rates, f1=METRICS["f1"])
+    return groups.select("*", *named({f"overall_{name}": f"double({literal(overall[name])})" for name in rates}))
+
+
 def workbook_case_alerts(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
     """Score the cases in newly delivered workbooks with the cleaning, encoding and model of the register."""
     rules, ids = read_rules(spark, data_dir), ["file_id", "sheet_row"]
@@ -72,7 +89,7 @@ def case_alert_stream(spark: SparkSession, data_dir: Candidates, output_dir: str
     The model is fitted and saved by the first run in an ``output_dir``; later runs load it and take only new files.
     """
     output, rules = JobOutput(spark, "case_alert_stream", output_dir), read_rules(spark, data_dir)
-    model = RidgeClassifier.from_table(output.stage("model", lambda: alert_ridge_fit(spark, data_dir)))
+    model = LinearModel.from_table(output.stage("model", lambda: alert_ridge_fit(spark, data_dir)))
     arriving = model_table_from_raw(stream_table(CASE_REGISTER, data_dir, output), rules)
     alerts = AppendTable(spark, output.path("alerts"), ALERT_COLUMNS)
     scored = score_cases(arriving, model, ["case_id", "suma_violencia"])

@@ -9,7 +9,7 @@ from tamiz.models.split import balanced_weights, stratified_split
 from tamiz.plans.cases.cleaning import CaseRules, clean_each_case, read_rules
 from tamiz.plans.cases.encoding import INDICATOR_OF, NUMERIC_FEATURES, TARGET, encode_cases, ruled_columns
 from tamiz.plans.tables import CASE_REGISTER
-from tamiz.runtime import spread, written
+from tamiz.runtime import checkpointed, spread
 from tamiz.sources.paths import Candidates
 
 # The model inputs: numeric features, and indicators by their exact name. Their columns are named in lower case.
@@ -57,7 +57,7 @@ def model_table_from_raw(raw: DataFrame, rules: CaseRules, ids: Sequence[str] =
 
 def split_labelled(cases: DataFrame) -> DataFrame:
     """Keep the cases with a target, and mark each as ``test`` or as ``train`` with its ``fold``."""
-    labelled = written(cases).filter(f"{TARGET} IS NOT NULL")
+    labelled = checkpointed(cases.filter(f"{TARGET} IS NOT NULL"))
     return stratified_split(labelled, TARGET, "case_id", TRAIN_FRACTION, SEED, FOLDS)
 
 

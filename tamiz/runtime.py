@@ -53,13 +53,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def written(df: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table. In loops, this also keeps size estimates from compounding."""
-    path = fresh_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores intermediate tables as Parquet in the shared folder, for the length of a block.

@@ -1,17 +1,24 @@
 """Cleaning, encoding and warning jobs. The cases built in here are made up for the tests."""
 
+import datetime
+import io
 import math
+import zipfile
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from tamiz.models import boosting
 from tamiz.models.boosting import BoostingParams
 from tamiz.plans.alerts import comparison, ridge, training_data
 from tamiz.plans.alerts.sql import MODEL_TABLE
 from tamiz.plans.cases import cleaning, encoding, profile
+from tamiz.plans.cases.sql import FEATURES as CASE_FEATURES
 from tamiz.plans.intake.exports import case_workbook_ingest
-from tamiz.plans.tables import CASE_REGISTER, CASE_RULES
+from tamiz.plans.tables import CASE_REGISTER, CASE_RULES, SOURCE_FILES, VIOLENCE_FLAGS
 from tests import brute_force
 from tests.support import assert_rows, column, read_records, run_sql, write_table
 
@@ -129,11 +136,14 @@ def test_without_labels_there_is_no_model_and_no_alert(spark, register):
     assert_rows(ridge.case_alert_run(spark, folder), [(0, None, None, False)])
 
 
-def test_workbook_cases_score_like_register_cases_with_the_same_values(spark, data_dir, register):
+def test_workbook_cases_score_like_register_cases_with_the_same_values(spark, data_dir, register, tmp_path):
     delivered = [row.asDict() for row in case_workbook_ingest(spark, data_dir).collect()]
     scores = ridge_scores(model_table(register(*delivered)), ridge_coefficients(model_table(data_dir))).tolist()
     expected = [(case["file_id"], case["sheet_row"], score, score > 0) for case, score in zip(delivered, scores)]
-    assert_rows(ridge.workbook_case_alerts(spark, data_dir), expected)
+    assert_rows(ridge.workbook_case_alerts(spark, data_dir, str(tmp_path / "out")), expected)
+    books = [file for file in read_records(data_dir, SOURCE_FILES) if file["folder"] == "case_workbooks"]
+    cut = {file["file_id"] for file in books if not zipfile.is_zipfile(io.BytesIO(file["file_bytes"]))}
+    assert set(pd.read_parquet(tmp_path / "out/unreadable_files").file_id) == cut
 
 
 def test_the_split_is_exact_and_its_weights_balance_the_classes(spark, any_data_dir):
@@ -179,5 +189,78 @@ def test_fifteen_chosen_features_keep_the_held_out_accuracy_of_all(spark, data_d
     chosen = comparison.alert_feature_selection(spark, data_dir, str(tmp_path)).toPandas()
     families = pd.read_parquet(tmp_path / "families")
     assert sorted(chosen.ordinal) == list(range(1, 16)) and chosen.feature.is_unique and len(families) == 5
-    assert chosen.auc_all_features[0] == families.auc.max() > 0.7
-    assert chosen.auc_chosen_features[0] > families.auc.max() - 0.02
+    assert chosen.best_family[0] == families.model[families.auc.idxmax()] and chosen.auc_all_features[0] > 0.7
+    assert chosen.auc_chosen_features[0] > chosen.auc_all_features[0] - 0.02
+    first_fold = training_data.alert_split_and_weights(spark, data_dir).filter("fold = 1").count()
+    assert set(families.tp + families.fp + families.fn + families.tn) == {first_fold}
+
+
+def test_more_than_ten_thousand_indicators_are_written_and_screened(spark, register, tmp_path):
+    cases = [{"red_vincular": f"r{n}", "fisica": n % 2 == 0, "denuncio": ["no", "si"][n % 2]} for n in range(12_600)]
+    folder = register(*cases)
+    assert encoding.case_features(spark, folder, str(tmp_path / "out")).count() == len(cases)
+    seen = 0
+    for part in (tmp_path / "out/features_csv").glob("part-*"):
+        with part.open() as lines:
+            header = next(lines, "").rstrip("\n").split(",")
+            from_end = {name: 2 * (place - len(header)) for place, name in enumerate(header)}
+            for line in lines:
+                assert line.count(",") == len(header) - 1 and line[from_end[f"RV_r{line.partition(',')[0]}"]] == "1"
+                seen += 1
+    assert seen == len(cases)
+    best = comparison.alert_feature_selection(spark, folder).first()
+    assert (best.feature, best.auc_chosen_features) == ("fisica", 1.0) and best.variance_explained == pytest.approx(1)
+
+
+def test_eight_settings_are_tuned_in_order_and_the_kept_model_scores_every_case(spark, register, tmp_path, monkeypatch):
+    fit, fitted = boosting._TrainingSet.fit, []
+
+    def fit_one_tree(training, params, seed):
+        fitted.append(params)
+        return fit(training, params._replace(n_trees=1), seed)
+
+    monkeypatch.setattr(boosting._TrainingSet, "fit", fit_one_tree)
+    folder = register(*[{"fisica": True, "denuncio": "no"}, {"denuncio": "si"}] * 10, {"fisica": True, "denuncio": "?"})
+    settings = sorted(comparison.alert_boosted_tuning(spark, folder, str(tmp_path / "out")).collect())
+    grid = list(product((0.05, 0.1), (50, 100), (10, 20)))
+    assert [row[:8] for row in settings] == [(n, *setting, 16, 4, 1.0, n == 1) for n, setting in enumerate(grid, 1)]
+    assert [row[8:] for row in settings] == [(2, 0, 0, 2, 1.0, 1.0)] + [(None,) * 6] * 7
+
+    scored = comparison.alert_tuned_scores(spark, folder, str(tmp_path / "out")).collect()
+    assert Counter(fitted) == {grid[0]: 1} | {setting: 5 for setting in grid if setting[1] == 100}
+    assert {row[3:6] for row in scored} == {grid[0]}
+    parts = {(1, "train", True): 8, (1, "test", True): 2, (0, "train", False): 8, (0, "test", False): 2}
+    assert Counter((row[TARGET], row.split_name, row.alert) for row in scored) == {**parts, (None, None, True): 1}
+    assert pd.read_parquet(tmp_path / "out/kept_setting").values[0, :5].tolist() == [*grid[0], 1.0, 1.0]
+
+
+def test_a_register_without_labels_gives_zero_counts_and_no_tuned_scores(spark, register):
+    folder, nothing = register({"denuncio": "?"}), (0,) * 7 + (None, None)
+    assert_rows(comparison.alert_model_choice(spark, folder), [("ridge", *nothing, True), ("boosted", *nothing, False)])
+    assert comparison.alert_tuned_scores(spark, folder).collect() == []
+
+
+def test_the_audit_counts_each_labelled_case_under_all_its_indicators(spark, data_dir, labelled):
+    names = pd.Series({case_id: joined.split("|") for case_id, joined, *_ in run_sql(CASE_FEATURES, data_dir)[1]})
+
+    def figures(cases):
+        tp, fp, fn, tn = brute_force.confusion(cases[TARGET], cases.score > 0)
+        ratios = [(tp, tp + fn), (fp, fp + tn), (2 * tp, 2 * tp + fp + fn)]
+        return tp, fp, fn, tn, *(part / whole if whole else None for part, whole in ratios)
+
+    groups = labelled.assign(name=names).explode("name").groupby("name")
+    expected = [(name, *figures(cases), *figures(labelled)[4:6]) for name, cases in groups]
+    assert_rows(ridge.alert_bias_audit(spark, data_dir), expected)
+
+
+def test_only_measures_in_force_run_out(spark, register):
+    cases = [("perimetral", "45474"), ("perimetral", "45504"), ("exclusión", "hasta junio"), ("perimetral", None)]
+    cases += [("NO", "45474"), (None, "45474"), ("perimetral", "45473")]
+    folder = register(*({cleaning.MEASURES: measure, cleaning.EXPIRY: day} for measure, day in cases))
+    expected = [(datetime.date(2024, 7, 1), "si", 2), (datetime.date(2025, 6, 1), "si", 1)]
+    assert_rows(profile.case_expiry_by_month(spark, folder), expected)
+
+
+def test_each_kind_of_violence_is_totalled(spark, register):
+    totals = profile.case_violence_totals(spark, register({"fisica": True, "sexual": False}, {"fisica": True}, {}))
+    assert_rows(totals, [(flag, 2 * (flag == "fisica")) for flag in VIOLENCE_FLAGS])

@@ -8,7 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 
-from tamiz.models import boosting, evaluation, linear, logistic
+from tamiz.models import boosting, evaluation, linear, logistic, newton
 from tamiz.models.naive_bayes import naive_bayes
 from tamiz.models.patterns import COUNT
 from tamiz.models.screening import forward_selection
@@ -75,7 +75,7 @@ def test_ridge_matches_its_closed_form_and_survives_saving(spark, rows, sample):
     assert list(model.coefficients.values()) == pytest.approx(
         [*brute_force.ridge(sample[FEATURES], sample.y), 0], abs=0, rel=1e-9
     )
-    assert linear.RidgeClassifier.from_table(model.to_table(spark).repartition(3)).score() == model.score()
+    assert linear.LinearModel.from_table(model.to_table(spark).repartition(3)).score() == model.score()
 
 
 def test_logistic_regression_agrees_with_mllib(spark, rows):
@@ -104,6 +104,22 @@ def test_a_mistyped_extreme_does_not_stop_a_logistic_fit(rows, sample):
     assert fit.coefficients == pytest.approx(brute_force.logistic(others[["a"]], others.y)[0])
 
 
+@pytest.mark.parametrize("extreme", [1e11, 1e30])
+def test_an_extreme_gives_the_same_fit_among_the_other_rows_and_in_a_part_of_its_own(spark, rows, sample, extreme):
+    apart = rows.select("y", "a", "b").coalesce(1).union(frame(spark, "y int, a double, b double", (0, -extreme, 0.5)))
+    for layout in (apart, apart.coalesce(1)):
+        fit = logistic.logistic_regression(layout, "y", ["a", "b"])
+        assert fit.coefficients == pytest.approx(brute_force.logistic(sample[["a", "b"]], sample.y)[0])
+
+
+def test_a_fit_that_can_not_be_reached_is_an_error_and_not_a_missing_model(rows, monkeypatch):
+    with pytest.raises(ArithmeticError, match="overflow"):
+        logistic.logistic_regression(rows.selectExpr("y", "if(id = 0, 1e200, a) AS a"), "y", ["a"])
+    monkeypatch.setattr(newton, "_HOPELESS_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        logistic.logistic_regression(rows, "y", FEATURES)
+
+
 def test_models_without_a_unique_finite_fit_are_left_out(rows):
     odd = rows.selectExpr("*", "0.1D AS flat", "a - 3 * b AS mix", "int(y = 1 AND id < 40) AS telltale").coalesce(1)
     models = {
@@ -218,6 +234,10 @@ def test_tuning_finds_the_setting_that_can_learn_the_signal(interaction):
     assert search.model.trees.getNumTrees == 2
 
 
-def test_forward_selection_passes_over_copies_and_constants(rows):
-    candidates = vectors(rows.selectExpr("*", "a AS copy", "1 AS flat"), ["flat", "noise", "a", "copy", "b"])
-    assert [pick.position for pick in forward_selection(candidates, "y", 5)] == [2, 4, 1]
+def test_forward_selection_passes_over_copies_and_constants(rows, sample):
+    candidates = rows.selectExpr("y", "map('flat', 1D, 'noise', noise, 'a', a, 'copy', a, 'b', b) AS known").coalesce(1)
+    picks = forward_selection(candidates, "y", "known", 5)
+    assert [pick.feature for pick in picks] == ["a", "b", "noise"]
+    assert [pick.correlation for pick in picks] == pytest.approx(list(sample[FEATURES].corrwith(sample.y)))
+    unexplained = np.linalg.lstsq(brute_force.with_intercept(sample[FEATURES]), sample.y)[1][0]
+    assert sum(pick.gain for pick in picks) == pytest.approx(1 - unexplained / len(sample) / sample.y.var(ddof=0))
