@@ -67,18 +67,23 @@ def histogram_density(
 
 
 def kernel_density(
-    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), rule: str = "silverman", points: int = 512
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str] = (),
+    rule: str = "silverman",
+    points: int = 512,
+    each_alone: bool = False,
 ) -> DataFrame:
     """Evaluate a Gaussian density estimate at ``points`` equal steps over each variable's range.
 
-    Groups share the grid and have their own bandwidth; their curves add up to one density. Equal values are
-    counted first, and each distinct value feeds only the grid points within its reach. A group with fewer than two
-    distinct values gives no rows.
+    Groups share the grid and have their own bandwidth. Their curves add up to one density; with ``each_alone``, every
+    curve is a density of its own and comes with its ``n_values``. Equal values are counted first, and each distinct
+    value feeds only the grid points within its reach. A group with fewer than two distinct values gives no rows.
     """
     groups = ["variable", *by]
     ranked = ranked_values(finite_values(df, cols, by), groups)
     bandwidths = derive(summarize_ranked(ranked, groups), bandwidth=BANDWIDTH_RULES[rule]).filter("bandwidth > 0")
-    curves = bandwidths.select(*idents(groups), "bandwidth").join(_spans(ranked), "variable")
+    curves = bandwidths.select(*idents(groups), "n_values", "bandwidth").join(_spans(ranked), "variable")
     curves = derive(curves, step=f"(high - low) / {points - 1}")
     kernels = lookup(ranked.select(*idents(groups), "value", "n"), curves, groups, "inner", nulls_match=True)
 
@@ -86,17 +91,15 @@ def kernel_density(
     last = f"int(least(ceil((value - low + {_KERNEL_REACH} * bandwidth) / step), {points - 1}))"
     reached = kernels.selectExpr("*", f"explode(sequence({first}, {last})) AS point_no")
     reached = derive(reached, z="(low + point_no * step - value) / bandwidth")
-    keys = idents([*groups, "low", "high", "step", "bandwidth", "n_all"])
+    keys = idents([*groups, "low", "high", "step", "bandwidth", "n_values", "n_all"])
     sums = reached.groupBy(*keys, "point_no").agg(*named(height="sum(n * exp(-0.5D * z * z))"))
 
-    density = f"height / (n_all * bandwidth * {literal(math.sqrt(2 * math.pi))})"
+    density = f"height / ({'n_values' if each_alone else 'n_all'} * bandwidth * {literal(math.sqrt(2 * math.pi))})"
     return _dense(sums, keys, "point_no", "height", points).select(
         *idents([*groups, "point_no"]),
-        *named(
-            x=f"if(point_no = {points - 1}, high, low + point_no * step)",
-            bandwidth="bandwidth",
-            density=f"if({density} < {literal(SMALLEST_DENSITY)}, 0D, {density})",
-        ),
+        *named(x=f"if(point_no = {points - 1}, high, low + point_no * step)"),
+        *(["n_values"] if each_alone else []),
+        *named(bandwidth="bandwidth", density=f"if({density} < {literal(SMALLEST_DENSITY)}, 0D, {density})"),
     )
 
 

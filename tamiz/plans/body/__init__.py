@@ -4,6 +4,7 @@ from tamiz.plans.body.study import (
     body_boxplots,
     body_correlations,
     body_density_histograms,
+    body_fat_estimates,
     body_fat_study,
     body_histograms,
     body_incomplete_rows,
@@ -18,6 +19,7 @@ __all__ = [
     "body_boxplots",
     "body_correlations",
     "body_density_histograms",
+    "body_fat_estimates",
     "body_fat_study",
     "body_histograms",
     "body_incomplete_rows",

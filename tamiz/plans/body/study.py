@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.models.linear import linear_regression, linear_summary
+from tamiz.functions.sql import all_filled, named
+from tamiz.models.linear import LinearModel, linear_regression, linear_summary
 from tamiz.operators.correlation import correlation_matrix, trend_lines
 from tamiz.operators.distributions import (
     boxplot_stats,
@@ -15,7 +16,7 @@ from tamiz.operators.distributions import (
 )
 from tamiz.operators.profiling import describe_numeric
 from tamiz.operators.reshape import to_long
-from tamiz.operators.selection import drop_columns, drop_null_rows, rows_with_null, select_columns
+from tamiz.operators.selection import drop_columns, drop_null_rows, non_finite_to_null, rows_with_null, select_columns
 from tamiz.plans.tables import BODY_MEASURES
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
@@ -46,6 +47,20 @@ def body_fat_study(spark: SparkSession, data_dir: Candidates, output_dir: str |
     return JobOutput(spark, "body_fat_study", output_dir).write_all(reports)["model"]
 
 
+def body_fat_estimates(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
+    """Save the linear model of body fat and estimate it for every patient with all other measures, measured or not.
+
+    The estimates come from the model as loaded again. Writes the extremes and quartiles of the residuals.
+    """
+    output = JobOutput(spark, "body_fat_estimates", output_dir)
+    patients = non_finite_to_null(BODY_MEASURES.read(spark, data_dir))
+    fitted = LinearModel.from_fit(linear_regression(patients, TARGET, PREDICTORS))
+    model = LinearModel.from_table(output.write("model", fitted.to_table(spark)))
+    estimates = patients.select("row_no", TARGET, *named(grc_estimate=model.score(), in_fit=all_filled(MEASURES)))
+    output.write("residuals", describe_numeric(estimates.selectExpr(f"{TARGET} - grc_estimate AS residual")))
+    return estimates
+
+
 def body_incomplete_rows(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Locate the patients with missing measurements and say which are missing."""
     return rows_with_null(BODY_MEASURES.read(spark, data_dir), MEASURES, "row_no")

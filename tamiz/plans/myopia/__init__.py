@@ -3,6 +3,7 @@
 from tamiz.plans.myopia.classifiers import (
     myopia_auc_approx,
     myopia_confusion_report,
+    myopia_holdout_report,
     myopia_holdout_scores,
     myopia_naive_bayes,
     myopia_roc_curves,
@@ -19,6 +20,7 @@ from tamiz.plans.myopia.regression import (
 from tamiz.plans.myopia.study import (
     myopia_boxplots,
     myopia_by_mother,
+    myopia_class_density,
     myopia_density_histograms,
     myopia_kernel_density,
     myopia_model_study,
@@ -29,9 +31,11 @@ __all__ = [
     "myopia_auc_approx",
     "myopia_boxplots",
     "myopia_by_mother",
+    "myopia_class_density",
     "myopia_confusion_report",
     "myopia_density_histograms",
     "myopia_deviance_table",
+    "myopia_holdout_report",
     "myopia_holdout_scores",
     "myopia_hosmer_lemeshow",
     "myopia_influence",

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.functions.sql import derive
+from tamiz.functions.sql import derive, named
 from tamiz.models.evaluation import METRICS, approx_auc, classification_metrics, roc_curve, score, with_significance
-from tamiz.operators.reshape import finite_values, one_row_each
+from tamiz.operators.reshape import finite_values, one_row_each, to_long
 from tamiz.operators.selection import select_columns
 from tamiz.plans.myopia.exams import (
     MEASURES,
@@ -21,6 +21,9 @@ from tamiz.runtime import small_table
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 
+_LEADING_FIGURES = ("tp", "fp", "fn", "tn", "accuracy", "accuracy_low", "accuracy_high")
+_REPORT_FIGURES = (*_LEADING_FIGURES, *(name for name in METRICS if name not in _LEADING_FIGURES), "mcnemar_p")
+
 
 def myopia_naive_bayes(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
     """Fit naive Bayes to the usable exams, write what it learned, and score every exam, incomplete ones included."""
@@ -50,8 +53,19 @@ def myopia_holdout_scores(spark: SparkSession, data_dir: Candidates) -> DataFram
 def myopia_confusion_report(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Give the confusion matrix and all classification metrics of both classifiers, on the rows they learned from."""
     report = with_significance(classification_metrics(_fitted_scores(spark, data_dir), TARGET, "predicted", ["model"]))
-    leading = ["model", "tp", "fp", "fn", "tn", "accuracy", "accuracy_low", "accuracy_high"]
-    return select_columns(report, [*leading, *(name for name in METRICS if name not in leading), "mcnemar_p"])
+    return select_columns(report, ["model", *_REPORT_FIGURES])
+
+
+def myopia_holdout_report(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Give both classifiers' full confusion report on held-out exams, and test them against guessing the larger class."""
+    scored = myopia_holdout_scores(spark, data_dir)
+    verdicts = {TARGET: "int(mio = 'Si')", "logistic": "pred_logistic = 'Si'", "naive_bayes": "pred_bayes = 'Si'"}
+    test = scored.filter("split_name = 'test'").select(*named(verdicts))
+    judged = to_long(test, [TARGET], ["logistic", "naive_bayes"], "model", "predicted").dropna()
+    report = with_significance(classification_metrics(judged, TARGET, "predicted", ["model"]))
+    n_train = scored.filter("split_name = 'train'").count()
+    sizes = named(n_train=f"{n_train}L", n_test="tp + fp + fn + tn", n_test_positive="tp + fn")
+    return report.select("model", *sizes, *_REPORT_FIGURES, "accuracy_p")
 
 
 def myopia_roc_curves(spark: SparkSession, data_dir: Candidates) -> DataFrame:

@@ -39,6 +39,19 @@ DENSITY_HISTOGRAMS = _WITH_LONG + density_histograms("variable", 30)
 
 DENSITY_CURVES = _WITH_LONG + density_curves("variable", SILVERMAN, 512)
 
+CLASS_DENSITY_CURVES = f"""
+WITH long AS (FROM ({stacked("eye_exams", _MEASURES, keep="mio")}) WHERE mio IN ('Si', 'No') AND isfinite(value)),
+spans AS (SELECT variable, min(value) AS low, max(value) AS high FROM long GROUP BY 1),
+classes AS (
+    SELECT variable, mio, count(*) AS n_values, {SILVERMAN} AS bandwidth
+    FROM long GROUP BY ALL HAVING min(value) < max(value)),
+grid AS (SELECT *, CAST(unnest(range(512)) AS INTEGER) AS point_no FROM classes JOIN spans USING (variable)),
+heights AS (
+    SELECT variable, mio, point_no, x, n_values, bandwidth,
+           avg(exp(-0.5 * pow((x - value) / bandwidth, 2)) / (bandwidth * sqrt(2 * pi()))) AS density
+    FROM (SELECT *, low + point_no * ((high - low) / 511) AS x FROM grid) JOIN long USING (variable, mio) GROUP BY ALL)
+SELECT * REPLACE (CASE WHEN density < 1e-12 THEN 0 ELSE density END AS density) FROM heights"""
+
 NAIVE_BAYES_SCORES = f"""{_WITH_LONG},
 classes AS (
     SELECT mio AS class, count(*) / (SELECT count(*) FROM usable) AS prior, avg(CAST(ma = 'Si' AS INTEGER)) AS share

@@ -16,7 +16,7 @@ from tamiz.operators.selection import drop_columns
 from tamiz.plans.myopia.exams import MEASURES, TARGET, fit_bayes, read_usable_exams, split_exams, usable_exams
 from tamiz.plans.myopia.regression import calibration, fit_three_models
 from tamiz.plans.tables import EYE_EXAMS
-from tamiz.runtime import concurrently
+from tamiz.runtime import checkpointed, concurrently
 from tamiz.sources.outputs import JobOutput, Report
 from tamiz.sources.paths import Candidates
 
@@ -32,7 +32,7 @@ def myopia_model_study(spark: SparkSession, data_dir: Candidates, output_dir: st
     raw = EYE_EXAMS.read(spark, data_dir)
     parts = {
         "description": lambda: output.write_all(_description(raw)),
-        "models": lambda: output.write_all(_model_reports(split_exams(usable_exams(raw)))),
+        "models": lambda: output.write_all(_model_reports(checkpointed(split_exams(usable_exams(raw))))),
     }
     return concurrently(spark, parts)["models"]["comparison"]
 
@@ -62,6 +62,12 @@ def myopia_kernel_density(spark: SparkSession, data_dir: Candidates) -> DataFram
     return kernel_density(read_usable_exams(spark, data_dir), MEASURES)
 
 
+def myopia_class_density(spark: SparkSession, data_dir: Candidates) -> DataFrame:
+    """Give a smooth density curve of each measure for myopic and for other children, to show which separate them."""
+    answered = EYE_EXAMS.read(spark, data_dir).filter("mio IN ('Si', 'No')")
+    return kernel_density(answered, MEASURES, ["mio"], each_alone=True)
+
+
 def _by_mother(raw: DataFrame) -> DataFrame:
     return crosstab_percent(raw.filter("mio IN ('Si', 'No') AND ma IN ('Si', 'No')"), ["ma"], "mio")
 

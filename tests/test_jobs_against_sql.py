@@ -73,6 +73,7 @@ SQL_OF = {
     myopia.myopia_boxplots: myopia_sql.BOXPLOTS,
     myopia.myopia_density_histograms: myopia_sql.DENSITY_HISTOGRAMS,
     myopia.myopia_kernel_density: myopia_sql.DENSITY_CURVES,
+    myopia.myopia_class_density: myopia_sql.CLASS_DENSITY_CURVES,
     classifiers.myopia_naive_bayes: myopia_sql.NAIVE_BAYES_SCORES,
     checks.duplicate_and_missing_counts: quality_sql.DUPLICATE_AND_MISSING_COUNTS,
     checks.study_table_profiles: quality_sql.TABLE_PROFILES,

@@ -15,7 +15,7 @@ from tamiz.plans.myopia import classifiers, regression, study
 from tamiz.plans.myopia.exams import MEASURES, MODELS
 from tamiz.plans.quality import checks
 from tamiz.plans.shoppers import preparation
-from tamiz.plans.tables import EYE_EXAMS, RATINGS
+from tamiz.plans.tables import BODY_MEASURES, EYE_EXAMS, RATINGS
 from tests import brute_force
 from tests.support import assert_rows, read_records, run_sql, write_table
 
@@ -283,3 +283,39 @@ def test_prepared_shoppers_are_handed_on_with_their_reports(spark, small_data_di
     nulls = pd.read_parquet(tmp_path / "null_counts").set_index(["column_name", "filling"]).n_missing["review_rating"]
     assert nulls["after"] < nulls["before"] == read(small_data_dir, "shoppers").review_rating.isna().sum()
     assert len(pd.read_parquet(tmp_path / "promo_redundancy")) == 1
+
+
+def test_the_held_out_report_counts_the_test_rows_and_tests_them_against_guessing(spark, any_data_dir):
+    scored = classifiers.myopia_holdout_scores(spark, any_data_dir).toPandas()
+    report = {row.model: row for row in classifiers.myopia_holdout_report(spark, any_data_dir).collect()}
+    test = scored[scored.split_name == "test"]
+    n, guess = len(test), test.mio.value_counts(normalize=True).max()
+    for model, predicted in (("logistic", test.pred_logistic), ("naive_bayes", test.pred_bayes)):
+        tp, fp, fn, tn = brute_force.confusion((test.mio == "Si").astype(int), predicted == "Si")
+        assert report[model][1:8] == (len(scored) - n, n, tp + fn, tp, fp, fn, tn)
+        logs = (math.log(math.comb(n, k)) + k * math.log(guess) + (n - k) * math.log1p(-guess) for k in range(n + 1))
+        assert report[model].accuracy_p == pytest.approx(sum(map(math.exp, list(logs)[tp + tn :])), abs=1e-9)
+
+
+def test_estimated_areas_are_within_their_stated_error(spark, any_data_dir):
+    raw = pd.DataFrame(read_records(any_data_dir, EYE_EXAMS))
+    expected = []
+    for measure in MEASURES:
+        rows = raw[raw.mio.isin(["Si", "No"]) & np.isfinite(raw[measure])]
+        myopic = (rows.mio == "Si").astype(int)
+        expected.append((measure, int(myopic.sum()), int((1 - myopic).sum()), float(brute_force.auc(myopic, rows[measure]))))
+    assert_rows(classifiers.myopia_auc_approx(spark, any_data_dir), expected, abs_tol=0.002)
+
+
+def test_body_fat_is_estimated_wherever_the_other_measures_are_known(spark, any_data_dir, tmp_path):
+    patients = pd.DataFrame(read_records(any_data_dir, BODY_MEASURES)).replace([np.inf, -np.inf], np.nan)
+    patients = patients.set_index("row_no").sort_index()
+    complete = patients.dropna()
+    weights = np.linalg.lstsq(brute_force.with_intercept(complete[body.PREDICTORS]), complete.grc)[0]
+    estimates = brute_force.with_intercept(patients[body.PREDICTORS]) @ weights
+
+    found = body.body_fat_estimates(spark, any_data_dir, str(tmp_path)).toPandas().set_index("row_no").sort_index()
+    assert list(found.grc_estimate) == pytest.approx(list(estimates), nan_ok=True)
+    assert found.grc.equals(patients.grc) and list(found.index[found.in_fit]) == list(complete.index)
+    reported = pd.read_parquet(tmp_path / "residuals")[["min_value", "q1", "median", "q3", "max_value"]]
+    assert list(reported.values[0]) == pytest.approx(list((patients.grc - estimates).quantile([0, 0.25, 0.5, 0.75, 1])))
