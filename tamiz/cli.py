@@ -1,4 +1,4 @@
-"""The command line: list the jobs, import a table from CSV or workbooks, or run a job."""
+"""The command line: list the jobs, import a table from CSV, workbooks or folders of files, or run a job."""
 
 import argparse
 import inspect
@@ -10,7 +10,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from tamiz import plans
-from tamiz.plans.tables import TABLES
+from tamiz.plans.intake.folders import source_folder_intake
+from tamiz.plans.tables import SOURCE_FILES, TABLES
 from tamiz.session import build_session
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.sheets import table_from_csv, table_from_workbooks
@@ -31,9 +32,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="say what each job does").set_defaults(command=_list_jobs)
 
-    load = commands.add_parser("import", help="store CSV files or workbooks as an input table")
+    load = commands.add_parser("import", help="store CSV files, workbooks or folders of files as an input table")
     load.add_argument("table", choices=TABLES)
-    load.add_argument("--format", choices=READERS, required=True)
+    load.add_argument("--format", choices=[*READERS, "folders"], required=True)
     load.add_argument("--input", nargs="+", required=True, help="files or folders; the first that exists is read")
     load.add_argument("--output", required=True, help="the data folder in which to store the table")
     load.set_defaults(command=_import_table)
@@ -57,6 +58,11 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _import_table(arguments: argparse.Namespace) -> None:
     spark, table = build_session(), TABLES[arguments.table]
+    if (table is SOURCE_FILES) != (arguments.format == "folders"):
+        raise SystemExit(f"The format 'folders' and the table {SOURCE_FILES.name} go only with each other")
+    if table is SOURCE_FILES:
+        source_folder_intake(spark, arguments.input, arguments.output)
+        return
     rows = READERS[arguments.format](spark, table, arguments.input)
     JobOutput(spark, "import", arguments.output).write(f"{table.name}.parquet", rows)
 

@@ -2,6 +2,7 @@
 
 from tamiz.plans.intake.barrios import barrios_csv_reload, barrios_json_load, barrios_upsert_stream, whole_text_files
 from tamiz.plans.intake.exports import case_workbook_ingest, csv_schema_inference, shopper_csv_ingest, survey_csv_ingest
+from tamiz.plans.intake.folders import source_folder_intake
 
 __all__ = [
     "barrios_csv_reload",
@@ -10,6 +11,7 @@ __all__ = [
     "case_workbook_ingest",
     "csv_schema_inference",
     "shopper_csv_ingest",
+    "source_folder_intake",
     "survey_csv_ingest",
     "whole_text_files",
 ]

@@ -2,6 +2,7 @@
 
 from tamiz.plans.shoppers.preparation import (
     shopper_describe,
+    shopper_export_run,
     shopper_fill_approx,
     shopper_prepare,
     shopper_redundant_columns,
@@ -9,6 +10,7 @@ from tamiz.plans.shoppers.preparation import (
 
 __all__ = [
     "shopper_describe",
+    "shopper_export_run",
     "shopper_fill_approx",
     "shopper_prepare",
     "shopper_redundant_columns",

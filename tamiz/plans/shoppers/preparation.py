@@ -4,16 +4,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.functions.sql import derive
+from tamiz.functions.sql import derive, literal
 from tamiz.operators.cleaning import impute_group_median, map_values
 from tamiz.operators.consistency import columns_equal
-from tamiz.operators.features import bin_quantile
+from tamiz.operators.features import bin_quantile, levels_of, unused_names
 from tamiz.operators.profiling import describe_categorical, describe_numeric, null_counts
 from tamiz.operators.reshape import stack_labelled, union_all
 from tamiz.operators.selection import drop_columns, missing_tests, select_columns, snake_case_columns
+from tamiz.plans.intake.exports import SHOPPER_COLUMNS, SHOPPER_HEADER_NAMES
 from tamiz.plans.tables import SHOPPERS
 from tamiz.runtime import concurrently
 from tamiz.sources.csv import write_csv
+from tamiz.sources.delimited import parse_csv
+from tamiz.sources.files import read_files
 from tamiz.sources.outputs import JobOutput
 from tamiz.sources.paths import Candidates
 
@@ -45,18 +48,34 @@ def prepare_shoppers(raw: DataFrame, exact: bool = True) -> DataFrame:
 
 def shopper_prepare(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
     """Prepare the export and write it as CSV, with reports on its nulls and on the dropped column."""
-    output = JobOutput(spark, "shopper_prepare", output_dir)
     raw = SHOPPERS.read(spark, data_dir)
     prepared = prepare_shoppers(raw)
-    reports = {
-        "null_counts": lambda: stack_labelled({"before": null_counts(raw), "after": null_counts(prepared)}, "filling"),
-        "promo_redundancy": partial(columns_equal, raw, ["discount_applied", "promo_code_used"]),
-    }
-    hand_on = partial(write_csv, prepared, output.path("shoppers_csv"))
-    concurrently(spark, {"reports": partial(output.write_all, reports), "csv": hand_on})
+    _hand_on(raw, prepared, JobOutput(spark, "shopper_prepare", output_dir))
     return prepared
 
 
+def shopper_export_run(spark: SparkSession, exports_dir: Candidates, output_dir: str | None = None) -> DataFrame:
+    """Go from a folder of raw CSV exports to the clean CSV, binding columns by header name and keeping further ones.
+
+    Bad records are written aside. Returns the prepared records with their file, and with their further fields as
+    ``name=value``, sorted and joined by ``|``; in the CSV, each of those has a column of its own.
+    """
+    output = JobOutput(spark, "shopper_export_run", output_dir)
+    files = derive(read_files(spark, exports_dir), file_id="substring_index(file_id, '/', -1)")
+    parsed = parse_csv(files, SHOPPER_COLUMNS, SHOPPER_HEADER_NAMES, others="_others")
+    raw, rejects = (part.withColumnRenamed("file_id", "file_name") for part in parsed)
+    output.write("bad_records", rejects)
+
+    prepared, names = prepare_shoppers(raw), levels_of(raw.selectExpr("explode(map_keys(_others)) AS name"), "name")
+    headings = unused_names(names, prepared.columns)
+    further = {heading: f"_others[{literal(name)}]" for heading, name in zip(headings, names)}
+    _hand_on(*(derive(table, further).drop("_others") for table in (raw, prepared)), output)
+
+    filled = "array_sort(map_entries(map_filter(_others, (name, value) -> value IS NOT NULL)))"
+    joined = f"nullif(concat_ws('|', transform({filled}, field -> field.key || '=' || field.value)), '')"
+    return derive(prepared, other_fields=joined).drop("_others")
+
+
 def shopper_fill_approx(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Fill ratings and assign age groups from sketched quantiles, which need no sort however varied the values are."""
     raw = SHOPPERS.read(spark, data_dir)
@@ -74,3 +93,12 @@ def shopper_describe(spark: SparkSession, data_dir: Candidates) -> DataFrame:
 def shopper_redundant_columns(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Test each two text columns for holding the same values, before one is dropped."""
     return columns_equal(SHOPPERS.read(spark, data_dir), sorted(SHOPPERS.of_type("string")))
+
+
+def _hand_on(raw: DataFrame, prepared: DataFrame, output: JobOutput) -> None:
+    reports = {
+        "null_counts": lambda: stack_labelled({"before": null_counts(raw), "after": null_counts(prepared)}, "filling"),
+        "promo_redundancy": partial(columns_equal, raw, ["discount_applied", "promo_code_used"]),
+    }
+    write = partial(write_csv, prepared, output.path("shoppers_csv"))
+    concurrently(output.spark, {"reports": partial(output.write_all, reports), "csv": write})

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tamiz.functions.numbers import parse_as
-from tamiz.functions.sql import derive, first_match, ident, idents, literal, mapped, named
+from tamiz.functions.sql import derive, first_match, ident, idents, is_in, literal, mapped, named
 from tamiz.functions.text import matches, null_if_missing
 from tamiz.operators.reshape import evaluate_once
 from tamiz.runtime import checkpointed
@@ -33,11 +33,14 @@ class Parsed(NamedTuple):
     rejects: DataFrame
 
 
-def parse_csv(files: DataFrame, columns: Columns, header_names: Mapping[str, str] | None = None) -> Parsed:
+def parse_csv(
+    files: DataFrame, columns: Columns, header_names: Mapping[str, str] | None = None, others: str | None = None
+) -> Parsed:
     """Type the records of quoted CSV files, setting aside those with a wrong field count or an unfit value.
 
     Fields bind to ``columns`` by position. With ``header_names`` they bind by each file's header instead: names are
     lower-cased, spaces become underscores, and ``header_names`` then renames the exceptions. Absent columns are null.
+    The further columns of such a header are ignored, or kept as text in a map named ``others``.
     """
     headed = _with_header(files)
     if header_names is None:
@@ -49,7 +52,15 @@ def parse_csv(files: DataFrame, columns: Columns, header_names: Mapping[str, str
         headed = derive(headed, _width="size(header)", _places=f"array({places})")
 
     texts = {f"_text_{index}": f"get(fields, _places[{index}] - 1)" for index in range(len(columns))}
-    records = derive(_explode_records(headed, "_width", "_places"), texts)
+    kept = [*columns, others] if others else list(columns)
+    if others:
+        is_further = f"name != '' AND NOT {is_in('name', columns)} AND array_position(header, name) = place + 1"
+        further = f"array_compact(transform(header, (name, place) -> if({is_further}, (name AS a, place AS b), NULL)))"
+        entries = f"transform(_further, one -> (one.a, {null_if_missing('get(fields, one.b)')}))"
+        headed, more = derive(headed, _further=further), {others: f"map_from_entries({entries})"}
+        records = derive(_explode_records(headed, "_width", "_places", "_further"), texts | more)
+    else:
+        records = derive(_explode_records(headed, "_width", "_places"), texts)
     records = derive(records, {text: null_if_missing(text) for text in texts})
     records = derive(records, {name: parse_as(text, columns[name]) for text, name in zip(texts, columns)})
     faults = [("NOT is_utf8", "not_utf8"), ("size(fields) != _width", "field_count")]
@@ -60,11 +71,11 @@ def parse_csv(files: DataFrame, columns: Columns, header_names: Mapping[str, str
     ]
     records = derive(records, reason=first_match((fault, literal(reason)) for fault, reason in faults))
     records = records.filter("record IS NOT NULL OR NOT is_utf8").select(
-        "file_id", *idents(columns), "record_no", "reason", *named(record="if(reason IS NULL, NULL, record)")
+        "file_id", *idents(kept), "record_no", "reason", *named(record="if(reason IS NULL, NULL, record)")
     )
     judged = checkpointed(records)
     return Parsed(
-        judged.filter("reason IS NULL").select("file_id", *idents(columns)),
+        judged.filter("reason IS NULL").select("file_id", *idents(kept)),
         judged.filter("reason IS NOT NULL").select("file_id", "record_no", "reason", "record"),
     )
 

@@ -1,18 +1,35 @@
 """Turning the CSV files or workbooks that people keep into an input table."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.operators.ordering import row_numbers
 from tamiz.operators.selection import select_columns
-from tamiz.sources.csv import read_csv
+from tamiz.sources.csv import has_broken_lines, read_csv, read_header
 from tamiz.sources.paths import Candidates
 from tamiz.sources.tables import Table
 from tamiz.sources.workbooks import read_workbooks
 
 
 def table_from_csv(spark: SparkSession, table: Table, candidates: Candidates) -> DataFrame:
-    """Read headed CSV whose fields are the table's columns in order, whatever the header calls them."""
-    return read_csv(spark, candidates, table.columns)
+    """Read CSV files that share one header. Unless a value holds a line break, large files are split among tasks.
+
+    If the header names all the table's columns, letter case and punctuation aside, they bind by name and further ones
+    are ignored. Otherwise the fields must be the columns in order, and a known name in another's place is an error.
+    """
+    header = read_header(spark, candidates)
+    names = [re.sub(r"\W+", "_", heading.lower()).strip("_") for heading in header]
+    missing = [name for name in table.columns if name not in names]
+    if missing:
+        in_order = all(name == column or name not in table.columns for name, column in zip(names, table.columns))
+        if len(names) != len(table.columns) or not in_order:
+            raise ValueError(f"The header lacks {', '.join(missing)}, and doesn't follow the order of {table.name}")
+        names = list(table.columns)
+    headings = {name: header[names.index(name)] for name in table.columns}
+    types = dict.fromkeys(header, "string") | {heading: table.columns[name] for name, heading in headings.items()}
+    rows = read_csv(spark, candidates, types, has_broken_lines(spark, candidates), check_header=not missing)
+    return select_columns(rows, list(headings.values())).toDF(*headings)
 
 
 def table_from_workbooks(spark: SparkSession, table: Table, candidates: Candidates) -> DataFrame:

@@ -3,8 +3,9 @@ from pathlib import Path
 import pytest
 
 from tamiz import cli
-from tamiz.plans.tables import BODY_MEASURES, CLASS_SESSIONS
-from tests.support import assert_rows
+from tamiz.plans.tables import BODY_MEASURES, CLASS_SESSIONS, CLUB_CLASSES, SOURCE_FILES
+from tamiz.sources.sheets import table_from_csv
+from tests.support import assert_rows, configured
 from tests.workbook_builder import text_cell, workbook
 
 
@@ -33,6 +34,31 @@ def test_csv_is_imported_by_position(spark, tmp_path):
     assert_rows(CLASS_SESSIONS.read(spark, str(tmp_path)), [("YOGA01", 2)])
 
 
+def test_csv_is_imported_by_header_name_and_a_misplaced_name_is_refused(spark, tmp_path):
+    source = tmp_path / "classes.csv"
+    source.write_text('Descripcion,Room,COD CLASE\n"two\nlines",7,YOGA01\n')
+    assert_rows(table_from_csv(spark, CLUB_CLASSES, str(source)), [("YOGA01", "two\nlines")])
+    source.write_text("Descripcion,Code\nYoga,YOGA01\n")
+    with pytest.raises(ValueError, match="cod_clase"):
+        table_from_csv(spark, CLUB_CLASSES, str(source))
+
+
+def test_a_large_csv_file_without_line_breaks_in_values_is_split(spark, tmp_path):
+    source = tmp_path / "sessions.csv"
+    source.write_text(",nro_sesion\n" + "".join(f'"a ""b""",{number}\n' for number in range(500)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        rows = table_from_csv(spark, CLASS_SESSIONS, str(source))
+        assert rows.rdd.getNumPartitions() > 2
+        assert_rows(rows, [('a "b"', number) for number in range(500)])
+
+
+def test_folders_are_gathered_into_the_table_of_files(spark, tmp_path):
+    (tmp_path / "drop/barrios_csv").mkdir(parents=True)
+    (tmp_path / "drop/barrios_csv/a.csv").write_bytes(b"id")
+    cli.main(["import", "source_files", "--format", "folders", "--input", f"{tmp_path}/drop", "--output", str(tmp_path)])
+    assert_rows(SOURCE_FILES.read(spark, str(tmp_path)).drop("modified_at"), [(1, "barrios_csv", "a.csv", b"id")])
+
+
 def test_workbooks_are_imported_in_order_unless_one_is_unreadable(spark, tmp_path):
     folder = tmp_path / "books"
     folder.mkdir()

@@ -1,10 +1,15 @@
 """File loads against Python's own parsers. The faulty files built in here are made up for the tests."""
 
+import datetime
+import hashlib
 import json
+import os
 
 import pandas as pd
+import pytest
 
-from tamiz.plans.intake import barrios, exports
+from tamiz.plans.intake import barrios, exports, folders
+from tamiz.plans.shoppers.preparation import shopper_export_run
 from tamiz.plans.tables import CASE_REGISTER, FLIGHT_SURVEYS, SOURCE_FILES
 from tests import brute_force
 from tests.support import assert_rows, read_records, write_table
@@ -106,3 +111,43 @@ def test_a_reload_leaves_nothing_of_the_earlier_content(spark, small_data_dir, t
         [{"file_id": 9, "folder": "barrios_csv", "file_bytes": 'h\r\n-1,,"Ñ", sur\r\n'.encode()}],
     )
     assert_rows(barrios.barrios_csv_reload(spark, str(tmp_path), str(tmp_path / "out")), [(-1, None, '"Ñ", sur', 9)])
+
+
+def test_dropped_files_are_gathered_once_and_keep_their_ids(spark, tmp_path):
+    deliveries = [
+        [("b", "z.csv", 10, b"same"), ("a", "é x.csv", 20, b"same"), ("b", "Y.csv", 20, b""), ("b", "y.csv", 20, b"\xff")],
+        [],
+        [("a", "late.csv", 5, b"old")],
+    ]
+    expected = []
+    for delivery in deliveries:
+        for folder, name, second, content in delivery:
+            path = tmp_path / "drop" / folder / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(content)
+            os.utime(path, (second, second))
+            moment, digest = datetime.datetime(1970, 1, 1, second=second), hashlib.sha256(content).hexdigest()
+            expected.append((len(expected) + 1, folder, name, moment, len(content), digest))
+        assert_rows(folders.source_folder_intake(spark, str(tmp_path / "drop"), str(tmp_path / "out")), expected)
+    assert SOURCE_FILES.read(spark, str(tmp_path / "out")).count() == len(expected)
+    with pytest.raises(FileNotFoundError, match="absent"):
+        folders.source_folder_intake(spark, str(tmp_path / "absent"))
+
+
+def test_exports_are_prepared_together_and_keep_their_further_columns(spark, tmp_path):
+    exports_dir = tmp_path / "exports"
+    exports_dir.mkdir()
+    (exports_dir / "1.csv").write_text("Age,Category,Review Rating,Size 2,Size,size,\n20,A,2,x,L,no,no\nold,A,5,x,L,,\n")
+    (exports_dir / "2.csv").write_text('Age Group,REVIEW RATING,category,AGE\n"a,b",4,A,40\nNA,,A,60\n')
+    prepared = shopper_export_run(spark, str(exports_dir), str(tmp_path / "out"))
+    assert_rows(
+        prepared.select("file_name", "age", "review_rating", "age_group", "other_fields"),
+        [
+            ("1.csv", 20, 2.0, "Young Adult", "size=L|size_2=x"),
+            ("2.csv", 40, 4.0, "Adult", "age_group=a,b"),
+            ("2.csv", 60, 3.0, "Senior", None),
+        ],
+    )
+    assert pd.read_parquet(tmp_path / "out/bad_records")[["file_name", "reason"]].values.tolist() == [["1.csv", "bad_age"]]
+    written = pd.concat(map(pd.read_csv, (tmp_path / "out/shoppers_csv").glob("*.csv"))).set_index("age")
+    assert (written["size"][20], written.size_2[20], written.age_group__2[40]) == ("L", "x", "a,b")
