@@ -39,12 +39,27 @@ class Risk(NamedTuple):
     curvature: np.ndarray
 
 
+class Prior(NamedTuple):
+    """An estimated ``share`` of good documents, with its margin of error."""
+
+    share: float
+    margin: float = 0.0
+
+    @property
+    def cautious(self) -> float:
+        """The share to train with. One too high lets junk pass as good; one too low only lowers the good scores."""
+        return max(self.share - self.margin, self.share / 2)
+
+
+_UNDECIDED = Prior(0.5)
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """Logistic ``weights``, the intercept first, and the share of good documents that they were fitted for."""
+    """Logistic ``weights``, the intercept first, and the prior that they were fitted for."""
 
     weights: np.ndarray
-    prior: float
+    prior: Prior
 
     def score(self) -> Column:
         """Make the probability that a row of ``measured`` is good; 0 for a text without words."""
@@ -71,7 +86,7 @@ def score_quality(docs: DataFrame, trusted_ids: DataFrame, **options: Any) -> Da
     return rows.select("doc_id", fit_quality(rows, **options).score().alias("score"))
 
 
-def fit_quality(rows: DataFrame, prior: float | None = None, ridge: float = 1e-4) -> QualityModel:
+def fit_quality(rows: DataFrame, prior: Prior | None = None, ridge: float = 3e-5) -> QualityModel:
     """Minimise the non-negative risk over all stored ``rows``, which have ``features`` and the flag ``trusted``.
 
     Unless a ``prior`` is given, it is estimated on half of the rows, as ranked by a first fit to the other half.
@@ -81,15 +96,15 @@ def fit_quality(rows: DataFrame, prior: float | None = None, ridge: float = 1e-4
     ranks = F.xxhash64("features") > 0
     trusted_by_half = rows.filter("trusted").select(F.count_if(ranks), F.count_if(~ranks)).first()
     if not any(trusted_by_half):
-        return QualityModel(weights, 0.5)
+        return QualityModel(weights, _UNDECIDED)
     if prior is None and all(trusted_by_half):
-        weights = _minimise(rows.filter(ranks), weights, 0.5, ridge)
-        prior = estimate_prior(rows.filter(~ranks).withColumn("score", QualityModel(weights, 0.5).score()))
-    prior = prior or 0.5
-    return QualityModel(_minimise(rows, weights, prior, ridge), prior)
+        weights = _minimise(rows.filter(ranks), weights, _UNDECIDED.share, ridge)
+        prior = estimate_prior(rows.filter(~ranks).withColumn("score", QualityModel(weights, _UNDECIDED).score()))
+    prior = prior or _UNDECIDED
+    return QualityModel(_minimise(rows, weights, prior.cautious, ridge), prior)
 
 
-def estimate_prior(scored: DataFrame, confidence: float = 0.9) -> float:
+def estimate_prior(scored: DataFrame, confidence: float = 0.9) -> Prior:
     """Estimate the share of good documents from ``score`` and ``trusted``, by the best bin (Garg et al., 2021).
 
     Above a score that no bad document reaches, the share of all documents is the prior times the share of the trusted
@@ -100,7 +115,7 @@ def estimate_prior(scored: DataFrame, confidence: float = 0.9) -> float:
     of_all, of_trusted = (above[above[:, 1] > 0] / above[-1]).T
     margin = sum(math.sqrt(math.log(4 / (1 - confidence)) / (2 * n)) for n in above[-1])
     best = np.argmin((of_all + margin) / of_trusted)
-    return min(float(of_all[best] / of_trusted[best]), 1.0)
+    return Prior(min(float(of_all[best] / of_trusted[best]), 1.0), float(margin / of_trusted[best]))
 
 
 def risks(rows: DataFrame, weights: np.ndarray, prior: float, ridge: float) -> tuple[Risk, Risk]:

@@ -47,8 +47,8 @@ class Span(NamedTuple):
 class SecretModel:
     """The log-ratio of the random model's transition probabilities to the ordinary model's, and where to draw the line.
 
-    A candidate is a whole run of at least ``min_length`` characters of ``ALPHABET`` that holds a letter. It is random if
-    its log-likelihood ratio reaches ``min_log_ratio`` in all and ``min_log_ratio_per_character`` on average.
+    A candidate is a whole run of at least ``min_length`` characters of ``ALPHABET`` that holds a letter. It is random
+    if its log-likelihood ratio reaches ``min_log_ratio`` in all and ``min_log_ratio_per_character`` on average.
     """
 
     log_ratios: np.ndarray
@@ -85,9 +85,9 @@ class SecretModel:
 def fit_secret_model(samples: DataFrame, order: int = 2, backoff: float = 0.4, **thresholds: float) -> SecretModel:
     """Train both character models from ``value`` and ``is_random``, such as ``labelled_samples`` gives.
 
-    Each character depends on the ``order`` (1 or 2) before it, with the weight ``backoff`` given to the next lower order.
-    Spark counts the transitions, so there may be any number of samples. Repeated samples count once; those with a null
-    or with characters outside ``ALPHABET`` are ignored. Without samples the models are equal and find nothing.
+    Each character depends on the ``order`` (1 or 2) before it, with the weight ``backoff`` given to the next lower
+    order. Spark counts the transitions, so there may be any number of samples. Repeated samples count once; those with
+    a null or with characters outside ``ALPHABET`` are ignored. Without samples the models are equal and find nothing.
     """
     if order not in (1, 2):
         raise ValueError("The order must be 1 or 2")

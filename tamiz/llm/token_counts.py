@@ -32,7 +32,9 @@ RULES = ("largest_overlap", "first", "last")
 _LONGEST_GAP = 500_000
 _LONG_GAP = re.compile(rf"(?<!\s)\s{{{_LONGEST_GAP},}}")
 
-_COUNTS = "doc_id long, section long, name string, start long, end long, n_tokens long, n_crossing long, doc_tokens long"
+_COUNTS = (
+    "doc_id long, section long, name string, start long, end long, n_tokens long, n_crossing long, doc_tokens long"
+)
 
 
 class SpanEncoder:
@@ -100,7 +102,7 @@ def count_tokens(docs: DataFrame, ranks_path: str, sections: Column, rule: str =
 def allocate(
     token_starts: np.ndarray, token_ends: np.ndarray, bounds: np.ndarray, rule: str
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Join token spans to the consecutive sections with these ``bounds``; give each token's section, and which cross."""
+    """Join token spans to consecutive sections with these ``bounds``; give each token's section, and which cross."""
     chosen = np.searchsorted(bounds, token_starts, "right") - 1
     crossing = np.flatnonzero(token_ends > bounds[chosen + 1])
     n_touched = np.searchsorted(bounds, token_ends[crossing]) - chosen[crossing]

@@ -28,7 +28,7 @@ _FRAME_END = b" " + b"\n" * 24
 
 _SETTINGS = {
     "strategy": zstandard.STRATEGY_GREEDY,
-    "min_match": 5,
+    "min_match": 6,
     "window_log": 18,
     "hash_log": 17,
     "chain_log": 17,
@@ -70,7 +70,7 @@ class Dictionaries:
     def _frame_saving(self) -> Callable[[bytes], int]:
         # Toxic text is mostly ordinary words, so its dictionary is backed by the other. Such words then cost the same
         # on both sides, and a single insult stands out in its window.
-        ordinary, toxic = (_compressor(front + self.ordinary) for front in (bytes(len(self.toxic)), self.toxic))
+        ordinary, toxic = (_compressor(self.ordinary + nearest) for nearest in (bytes(len(self.toxic)), self.toxic))
 
         @lru_cache(_REMEMBERED_WORDS)
         def saving(word: bytes) -> int:
@@ -196,7 +196,7 @@ def _train(excerpts: DataFrame, size: int) -> bytes:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(**_SETTINGS)
-    dictionary = zstandard.ZstdCompressionDict(bytes(8) + content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(bytes(8) + content + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
@@ -220,7 +220,10 @@ def _evidence(dictionaries: Dictionaries, log_odds: np.ndarray, run: pa.Array) -
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, class_sizes: np.ndarray, ridge: float = 0.02) -> np.ndarray:
-    """Fit a logistic curve by damped Newton steps. Few examples leave it near the share of toxic documents."""
+    """Fit a logistic curve by damped Newton steps. Few examples leave it near the share of toxic documents.
+
+    Length alone must never speak against a text, so it is left out if a small sample suggests that.
+    """
     share = (class_sizes[1] + 0.5) / (class_sizes.sum() + 2)
     importance = (np.array([1 - share, share]) * len(toxic))[toxic] / np.bincount(toxic, minlength=2)[toxic]
     weights = neutral = np.array([math.log(share / (1 - share)), 0, 0])
@@ -230,4 +233,4 @@ def _calibrate(evidence: np.ndarray, toxic: np.ndarray, class_sizes: np.ndarray,
         curvature = (evidence.T * (importance * fitted * (1 - fitted))) @ evidence + ridge * np.eye(3)
         step = np.linalg.solve(curvature, gradient)
         weights = weights - step / max(1, np.abs(step).max())
-    return weights
+    return _calibrate(evidence * [1, 1, 0], toxic, class_sizes, ridge) if weights[2] > 0 else weights

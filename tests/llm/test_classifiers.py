@@ -50,9 +50,11 @@ def test_without_labels_nothing_is_toxic(spark):
 
 
 def test_junk_is_told_from_prose_without_a_single_bad_example(spark):
-    junk = [lambda text: text.upper().replace(" ", "!! "), lambda text: text.replace(" ", " | "), lambda text: text[:9] * 50]
+    def junk(text, kind):
+        return [text.upper().replace(" ", "!! "), text.replace(" ", " | "), text[:9] * 50][kind]
+
     rows = [(i, prose(i, 20 + i % 200)) for i in range(100, 700)]
-    rows += [(i, junk[i % 3](prose(i, 20 + i % 200))) for i in range(700, 900)]
+    rows += [(i, junk(prose(i, 20 + i % 200), i % 3)) for i in range(700, 900)]
     trusted = frame(spark, "doc_id long", 1, None, 100, *range(100, 700, 2))
     scored = score_quality(odd_documents(spark, rows), trusted).collect()
     scores = by_id(scored)
@@ -70,17 +72,19 @@ def test_the_prior_is_recovered_and_the_clipped_risk_is_at_its_minimum(spark):
     good = np.arange(4000) < 2800
     trusted = good & (rng.random(4000) < 0.4)
     features = rng.normal(size=(4000, len(FEATURES))) + 5 * np.outer(good, np.eye(len(FEATURES))[0])
-    rows = frame(spark, "features array<double>, trusted boolean", *zip(features.tolist(), trusted.tolist())).coalesce(2)
+    records = zip(features.tolist(), trusted.tolist())
+    rows = frame(spark, "features array<double>, trusted boolean", *records).coalesce(2)
     model = fit_quality(rows, ridge=1e-3)
+    prior = model.prior.cautious
 
     def risk(weights):
         margins = weights[0] + features @ weights[1:]
         as_good, as_bad = np.logaddexp(0, -margins), np.logaddexp(0, margins)
-        on_bad = max(as_bad.mean() - model.prior * as_bad[trusted].mean(), 0)
-        return model.prior * as_good[trusted].mean() + on_bad + 5e-4 * weights @ weights
+        on_bad = max(as_bad.mean() - prior * as_bad[trusted].mean(), 0)
+        return prior * as_good[trusted].mean() + on_bad + 5e-4 * weights @ weights
 
-    assert model.prior == pytest.approx(0.7, abs=0.03)
-    assert max(one.value for one in risks(rows, model.weights, model.prior, 1e-3)) == pytest.approx(risk(model.weights))
+    assert model.prior.share == pytest.approx(0.7, abs=0.03)
+    assert max(one.value for one in risks(rows, model.weights, prior, 1e-3)) == pytest.approx(risk(model.weights))
     nearby = model.weights + rng.normal(scale=0.03, size=(200, len(model.weights)))
     assert risk(model.weights) <= min(map(risk, nearby)) + 1e-4
 

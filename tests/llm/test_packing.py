@@ -48,7 +48,8 @@ def test_a_plan_gives_every_piece_one_slot_of_its_own(counts, max_slack):
     taken, ranks = [], defaultdict(list)
     for slots in plan_slots(counts, 40, max_slack):
         for slot in range(slots.n_slots):
-            start = slots.first_position + slot // slots.per_window * slots.stride + slot % slots.per_window * slots.length
+            window, place = divmod(slot, slots.per_window)
+            start = slots.first_position + window * slots.stride + place * slots.length
             assert max_slack < 40 or start % 40 + slots.length <= 40
             taken += range(start, start + slots.length)
             ranks[slots.length].append(slots.first_rank + slot)
@@ -62,7 +63,8 @@ def test_the_plan_fills_windows_where_taking_the_longest_fit_would_not():
 
 @pytest.mark.parametrize("name", [jobs.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_encoding_word_by_word_changes_no_id(name):
-    texts = [text or "" for _, text in ODD_ROWS] + ["It's 42,5°C!!  <|ENDOFTEXT|>'s ~ a~ ́x\x1c\x85y", "¦ ¦", "Ba, ba."]
+    texts = [text or "" for _, text in ODD_ROWS]
+    texts += ["It's 42,5°C!!  <|ENDOFTEXT|>'s ~ a~ ́x\x1c\x85y", "¦ ¦", "Ba, ba."]
     encoder, expected = Encoder(tokenizer_file(name)), list(map(packed_ids, encoded_whole(texts, name)))
     assert encoder.encode(pa.array(texts)) == expected
     assert encoder.encode(pa.array(texts)[4:]) == expected[4:]

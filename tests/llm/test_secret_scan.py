@@ -76,11 +76,8 @@ def test_odd_rows_are_scanned_whole_and_masked(spark, model):
 
 
 def test_the_job_digests_the_known_forms_and_lists_all_spans(spark, data_dir, tmp_path):
-    forms = [
-        ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-        ("access", "AKIA[A-Z0-9]+", 0, 16),
-        ("hex", "[0-9a-f]+", 0, 32),
-    ]
+    assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    forms = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     docs = [*read_records(data_dir, DOCUMENTS), {"doc_id": -1, "text": f"{ACCESS} {TOKEN}"}, {"doc_id": -2}]
     expected = []
     for doc in docs:

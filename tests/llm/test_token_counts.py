@@ -36,7 +36,7 @@ def by_hand():
         spans, tokens, crossing = tokenizer.encode(text, add_special_tokens=False).offsets, Counter(), Counter()
         for start, end in spans:
             touched = section_at[start:end]
-            chosen = {"first": touched[0], "last": touched[-1], "largest_overlap": max(touched, key=touched.count)}[rule]
+            chosen = {"first": touched[0], "last": touched[-1]}.get(rule, max(touched, key=touched.count))
             tokens[chosen] += 1
             crossing[chosen] += touched[0] != touched[-1]
         return [
