@@ -146,7 +146,8 @@ def grid_search_cv(
         return None if held_out(fold).isEmpty() else _training_set(merged.filter(f"fold != {fold}"), label, features)
 
     preparations = {fold: partial(prepare, fold) for fold in range(1, folds + 1)}
-    prepared = concurrently(train.sparkSession, {**preparations, "all": partial(_training_set, merged, label, features)})
+    for_refit = partial(_training_set, merged, label, features)
+    prepared = concurrently(train.sparkSession, {**preparations, "all": for_refit})
 
     def fold_recalls(family: Sequence[BoostingParams], fold: int) -> dict[BoostingParams, float]:
         longest = prepared[fold].fit(max(family), seed)

@@ -46,7 +46,7 @@ def levels_of(df: DataFrame, col: str) -> list[Any]:
 
 
 def unused_names(wanted: Iterable[str], existing: Iterable[str]) -> list[str]:
-    """Suffix names such as ``__2`` where they are taken. Like Spark and many other readers, this ignores letter case."""
+    """Add a suffix such as ``__2`` to names that are taken. Like Spark and many readers, this ignores letter case."""
     taken, names = {name.lower() for name in existing}, []
     for name in wanted:
         candidates = chain([name], (f"{name}__{copy}" for copy in count(2)))

@@ -91,7 +91,8 @@ def _play_by_group(steps: DataFrame) -> DataFrame:
     groups = connected_components(join_by_key(steps, openers, ["key"]).select("statement", "opener"))
     labelled = join_by_key(steps, groups.toDF("statement", "group"), ["statement"])
     labelled = derive(labelled, group="coalesce(`group`, statement)", key="to_json(struct(key))")
-    return labelled.repartition("group").sortWithinPartitions("group", "statement").mapInArrow(_play, "statement bigint")
+    ordered = labelled.repartition("group").sortWithinPartitions("group", "statement")
+    return ordered.mapInArrow(_play, "statement bigint")
 
 
 def _play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

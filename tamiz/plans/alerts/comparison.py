@@ -190,7 +190,7 @@ def _test_figures(scored: DataFrame) -> Row:
 
 
 def _all_features(split: DataFrame) -> DataFrame:
-    """Give the numeric features and the indicators twice: by name in the map ``values``, and as the vector ``features``."""
+    """Give the numbers and the indicators twice: by name in the map ``values``, and as the vector ``features``."""
     numbers = {name: f"double(coalesce({name}, 0))" for name in NUMERIC_FEATURES}
     cases = derive(split, numbers, names=f"array_except({indicator_set(split)}, {array_of(NUMERIC_FEATURES)})")
     amounts = f"concat(array({', '.join(NUMERIC_FEATURES)}), array_repeat(1D, size(names)))"

@@ -57,7 +57,7 @@ def myopia_confusion_report(spark: SparkSession, data_dir: Candidates) -> DataFr
 
 
 def myopia_holdout_report(spark: SparkSession, data_dir: Candidates) -> DataFrame:
-    """Give both classifiers' full confusion report on held-out exams, and test them against guessing the larger class."""
+    """Give both classifiers' full confusion report on held-out exams, with a test against naming the larger class."""
     scored = myopia_holdout_scores(spark, data_dir)
     verdicts = {TARGET: "int(mio = 'Si')", "logistic": "pred_logistic = 'Si'", "naive_bayes": "pred_bayes = 'Si'"}
     test = scored.filter("split_name = 'test'").select(*named(verdicts))

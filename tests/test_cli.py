@@ -55,7 +55,8 @@ def test_a_large_csv_file_without_line_breaks_in_values_is_split(spark, tmp_path
 def test_folders_are_gathered_into_the_table_of_files(spark, tmp_path):
     (tmp_path / "drop/barrios_csv").mkdir(parents=True)
     (tmp_path / "drop/barrios_csv/a.csv").write_bytes(b"id")
-    cli.main(["import", "source_files", "--format", "folders", "--input", f"{tmp_path}/drop", "--output", str(tmp_path)])
+    places = ["--input", str(tmp_path / "drop"), "--output", str(tmp_path)]
+    cli.main(["import", "source_files", "--format", "folders", *places])
     assert_rows(SOURCE_FILES.read(spark, str(tmp_path)).drop("modified_at"), [(1, "barrios_csv", "a.csv", b"id")])
 
 

@@ -114,13 +114,9 @@ def test_a_reload_leaves_nothing_of_the_earlier_content(spark, small_data_dir, t
 
 
 def test_dropped_files_are_gathered_once_and_keep_their_ids(spark, tmp_path):
-    deliveries = [
-        [("b", "z.csv", 10, b"same"), ("a", "é x.csv", 20, b"same"), ("b", "Y.csv", 20, b""), ("b", "y.csv", 20, b"\xff")],
-        [],
-        [("a", "late.csv", 5, b"old")],
-    ]
+    first = [("b", "z.csv", 10, b"x"), ("a", "é x.csv", 20, b"x"), ("b", "Y.csv", 20, b""), ("b", "y.csv", 20, b"\xff")]
     expected = []
-    for delivery in deliveries:
+    for delivery in (first, [], [("a", "late.csv", 5, b"old")]):
         for folder, name, second, content in delivery:
             path = tmp_path / "drop" / folder / name
             path.parent.mkdir(parents=True, exist_ok=True)
@@ -137,7 +133,8 @@ def test_dropped_files_are_gathered_once_and_keep_their_ids(spark, tmp_path):
 def test_exports_are_prepared_together_and_keep_their_further_columns(spark, tmp_path):
     exports_dir = tmp_path / "exports"
     exports_dir.mkdir()
-    (exports_dir / "1.csv").write_text("Age,Category,Review Rating,Size 2,Size,size,\n20,A,2,x,L,no,no\nold,A,5,x,L,,\n")
+    header = "Age,Category,Review Rating,Size 2,Size,size,"
+    (exports_dir / "1.csv").write_text(f"{header}\n20,A,2,x,L,no,no\nold,A,5,x,L,,\n")
     (exports_dir / "2.csv").write_text('Age Group,REVIEW RATING,category,AGE\n"a,b",4,A,40\nNA,,A,60\n')
     prepared = shopper_export_run(spark, str(exports_dir), str(tmp_path / "out"))
     assert_rows(
@@ -148,6 +145,7 @@ def test_exports_are_prepared_together_and_keep_their_further_columns(spark, tmp
             ("2.csv", 60, 3.0, "Senior", None),
         ],
     )
-    assert pd.read_parquet(tmp_path / "out/bad_records")[["file_name", "reason"]].values.tolist() == [["1.csv", "bad_age"]]
+    bad_records = pd.read_parquet(tmp_path / "out/bad_records")
+    assert bad_records[["file_name", "reason"]].values.tolist() == [["1.csv", "bad_age"]]
     written = pd.concat(map(pd.read_csv, (tmp_path / "out/shoppers_csv").glob("*.csv"))).set_index("age")
     assert (written["size"][20], written.size_2[20], written.age_group__2[40]) == ("L", "x", "a,b")

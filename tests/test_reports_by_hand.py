@@ -124,12 +124,13 @@ def test_the_club_jobs_write_their_next_tables_and_refusals(spark, tmp_path):
     asked += [("insert_enrolment", "busy", 1, None), ("insert_enrolment", None, 2, None)]
     asked += [("insert_enrolment", "busy", 2, None), ("update_enrolment", "busy", 1, "Cancelada")]
     names, key = ("request_kind", "cod_clase", "dni", "estado"), {"cod_clase": "busy", "nro_sesion": 1}
+    log = [{**key, **dict(zip(names, one)), "request_id": n, "statement_id": n} for n, one in enumerate(asked)]
     folder = store(
         tmp_path,
         club_classes=[{"cod_clase": code} for code in ("busy", "idle", "other")],
         class_sessions=[key],
         enrolments=[{**key, "dni_socio": 1, "estado": "Confirmada"}],
-        club_requests=[{**key, **dict(zip(names, one)), "request_id": n, "statement_id": n} for n, one in enumerate(asked)],
+        club_requests=log,
     )
     club.class_delete(spark, folder, str(tmp_path / "out"))
     assert sorted(written(tmp_path, "club_classes").cod_clase) == ["busy", "other"]

@@ -303,7 +303,8 @@ def test_estimated_areas_are_within_their_stated_error(spark, any_data_dir):
     for measure in MEASURES:
         rows = raw[raw.mio.isin(["Si", "No"]) & np.isfinite(raw[measure])]
         myopic = (rows.mio == "Si").astype(int)
-        expected.append((measure, int(myopic.sum()), int((1 - myopic).sum()), float(brute_force.auc(myopic, rows[measure]))))
+        area = float(brute_force.auc(myopic, rows[measure]))
+        expected.append((measure, int(myopic.sum()), int((1 - myopic).sum()), area))
     assert_rows(classifiers.myopia_auc_approx(spark, any_data_dir), expected, abs_tol=0.002)
 
 
