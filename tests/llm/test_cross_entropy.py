@@ -4,7 +4,7 @@ from statistics import fmean
 
 import pytest
 
-from tamiz.llm import jobs
+from tamiz.llm import cross_entropy, jobs
 from tamiz.llm.corpus import DOCUMENTS
 from tamiz.llm.cross_entropy import cross_entropy_difference
 from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose, words_of
@@ -43,7 +43,8 @@ def scored_by_hand(rows, target_ids, order=2, max_words=65_000):
 
 
 @pytest.mark.parametrize(("order", "max_words"), [(2, 40), (4, 65_000)])
-def test_losses_from_many_shards_equal_counting_by_hand(spark, order, max_words):
+def test_losses_from_many_blocks_and_shards_equal_counting_by_hand(spark, monkeypatch, order, max_words):
+    monkeypatch.setattr(cross_entropy, "_BLOCK_BYTES", 5_000)
     target_ids = [1, 7, 7, 999, *range(10, 40)]
     docs, target = odd_documents(spark, ROWS), frame(spark, "doc_id long", *target_ids, None)
     found = cross_entropy_difference(docs, target, order, max_words, shard_tokens=9_000).collect()

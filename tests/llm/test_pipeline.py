@@ -75,3 +75,14 @@ def test_the_jobs_outside_the_pipeline_give_no_rows_for_empty_tables(spark, tmp_
     write_table(tmp_path, DOCUMENTS, [])
     write_table(tmp_path, LABELS, [])
     assert job(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.duplicate_groups, jobs.target_likeness, jobs.line_token_counts, jobs.packed_pieces, jobs.quality_scores],
+    ids=lambda job: job.__name__,
+)
+def test_the_array_steps_take_a_batch_without_a_single_word(spark, tmp_path, job):
+    write_table(tmp_path, DOCUMENTS, [{"doc_id": 1}, {"doc_id": 2, "text": ""}])
+    write_table(tmp_path, LABELS, [{"doc_id": doc_id, "quality": 1} for doc_id in (1, 2)])
+    assert sorted(row.doc_id for row in job(spark, str(tmp_path)).collect()) == [1, 2]
