@@ -1,17 +1,17 @@
 """Toxicity by compression distance: a window is suspect if a dictionary of toxic text helps to compress it."""
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.llm.batches import PerWorker, logistic, text_function
+from tamiz.llm.batches import PerWorker, Words, logistic, split_words, text_function, utf8_bytes
 from tamiz.llm.corpus import sample_ids, texts
 from tamiz.operators.joins import join_by_key
 from tamiz.runtime import checkpointed, ship_with_tasks
@@ -35,7 +35,9 @@ _SETTINGS = {
     "search_log": 2,
 }
 _ORDINARY_BYTES, _TOXIC_BYTES = 64 << 10, 32 << 10
-_REMEMBERED_WORDS = 600_000
+
+# A worker remembers the savings of recent words in a table of this many slots: 24 MB.
+_REMEMBERED_WORDS = 1 << 21
 
 # Each dictionary is trained on so many excerpts at most, none longer than so many characters.
 _EXCERPTS, _EXCERPT_CHARS = 20_000, 200
@@ -60,24 +62,35 @@ class Dictionaries:
     toxic: bytes
     window_words: int
 
-    def savings(self, text: str) -> np.ndarray:
-        """Give by how many bytes each window is shorter with the toxic dictionary than with the ordinary one alone."""
-        words = text.lower().encode().translate(_SEPARATORS_TO_SPACE).split()
-        frames = np.fromiter(map(self._frame_saving, words), np.int64, len(words))
-        return np.add.reduceat(frames, np.arange(0, len(words), self.window_words)).clip(0, _LARGEST_SAVING)
+    def savings(self, run: pa.Array) -> list[np.ndarray]:
+        """Give, for each text, by how many bytes each window is shorter with the toxic dictionary than without."""
+        data, bounds = utf8_bytes(pc.utf8_lower(run))
+        plain = pa.py_buffer(data.tobytes().translate(_SEPARATORS_TO_SPACE))
+        words = split_words(pa.LargeStringArray.from_buffers(len(run), pa.py_buffer(bounds), plain))
+        by_text = np.split(self._frame_savings(words)[words.index], words.bounds[1:-1])
+        windows = (np.add.reduceat(frames, np.arange(0, len(frames), self.window_words)) for frames in by_text)
+        return [saved.clip(0, _LARGEST_SAVING) for saved in windows]
+
+    def _frame_savings(self, words: Words) -> np.ndarray:
+        hashes = words.hashes()
+        slots = hashes % _REMEMBERED_WORDS
+        entries = self._remembered[slots]
+        new = np.flatnonzero(entries["hash"] != hashes)
+        frames = [b" " + word + _FRAME_END for word in words.distinct.take(new).cast(pa.large_binary()).to_pylist()]
+        ordinary, toxic = (np.fromiter(map(len, map(one.compress, frames)), np.int32) for one in self._compressors)
+        entries["hash"][new], entries["saving"][new] = hashes[new], ordinary - toxic
+        self._remembered[slots[new]] = entries[new]
+        return entries["saving"]
+
+    @cached_property
+    def _remembered(self) -> np.ndarray:
+        return np.zeros(_REMEMBERED_WORDS, [("hash", np.uint64), ("saving", np.int32)])
 
     @cached_property
-    def _frame_saving(self) -> Callable[[bytes], int]:
+    def _compressors(self) -> list[zstandard.ZstdCompressor]:
         # Toxic text is mostly ordinary words, so its dictionary is backed by the other. Such words then cost the same
         # on both sides, and a single insult stands out in its window.
-        ordinary, toxic = (_compressor(self.ordinary + nearest) for nearest in (bytes(len(self.toxic)), self.toxic))
-
-        @lru_cache(_REMEMBERED_WORDS)
-        def saving(word: bytes) -> int:
-            frame = b" " + word + _FRAME_END
-            return len(ordinary.compress(frame)) - len(toxic.compress(frame))
-
-        return saving
+        return [_compressor(self.ordinary + nearest) for nearest in (bytes(len(self.toxic)), self.toxic)]
 
     def __reduce__(self) -> tuple:
         return Dictionaries, (self.ordinary, self.toxic, self.window_words)
@@ -202,7 +215,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _window_log_odds(sample: DataFrame, dictionaries: PerWorker) -> np.ndarray:
-    savings = text_function(lambda run: pa.array(map(dictionaries.value.savings, run.to_pylist())), "array<long>")
+    savings = text_function(lambda run: pa.array(dictionaries.value.savings(run)), "array<long>")
     counts = np.full((2, _LARGEST_SAVING + 1), 0.5)
     for label, saving, n in sample.select("label", F.explode(savings)).groupBy("label", "col").count().collect():
         counts[label, saving] += n
@@ -213,8 +226,8 @@ def _window_log_odds(sample: DataFrame, dictionaries: PerWorker) -> np.ndarray:
 def _evidence(dictionaries: Dictionaries, log_odds: np.ndarray, run: pa.Array) -> np.ndarray:
     """Give 1, the summed log-odds of the most toxic stretch of windows, and the number of windows, on a log scale."""
     rows = np.ones((len(run), 3))
-    for row, text in zip(rows, run.to_pylist()):
-        so_far = np.concatenate([[0], np.cumsum(log_odds[dictionaries.savings(text)])])
+    for row, savings in zip(rows, dictionaries.savings(run)):
+        so_far = np.concatenate([[0], np.cumsum(log_odds[savings])])
         row[1:] = math.log1p((so_far - np.minimum.accumulate(so_far)).max()), math.log(len(so_far))
     return rows
 
