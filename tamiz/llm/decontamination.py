@@ -170,12 +170,11 @@ def _item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataF
     text = F.col("text")
     places = F.transform(_slot_values(text), lambda value, place: F.struct(place.alias("place"), value.alias("value")))
     parsed = F.inline(F.array(F.struct(template(tokens(text)).alias("canonical"), places.alias("places"))))
-    items = forms.select("item_id", F.xxhash64(text).alias("form"), parsed).selectExpr(
-        "*",
-        "size(canonical) AS n_tokens",
-        f"least(size(canonical), {window}) AS width",
-        f"explode(sequence(0, greatest(size(canonical) - {window}, 0))) AS start",
+    content = "xxhash64(slice(canonical, start + 1, width)) AS hash, slice(places, start + 1, width) AS slots"
+    windows = (
+        forms.select("item_id", F.xxhash64(text).alias("form"), parsed)
+        .selectExpr("*", "size(canonical) AS n_tokens", f"least(size(canonical), {window}) AS width")
+        .selectExpr("*", f"inline(transform(sequence(0, n_tokens - width), start -> (start AS start, {content})))")
+        .drop("canonical", "places")
     )
-    content = ["xxhash64(slice(canonical, start + 1, width)) AS hash", "slice(places, start + 1, width) AS slots"]
-    windows = items.selectExpr("item_id", "form", "n_tokens", "width", "start", *content)
     return windows.filter(f"size(filter(slots, slot -> slot.value IS NULL)) >= {max(min_literals, 1)}")

@@ -13,6 +13,7 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Mara", "Tobin", 3, 7, "miles", "miles", "Tobin", "Mara")
 SHORT = "Why is the sky green?"
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "1 2 3 4 5 6 7 8 9 10 11 12 13 14"), (4, None), (5, "")]
+ITEMS += [(6, prose("long item", 30_000))]
 
 
 def test_questions_are_found_with_other_parameters_if_their_slots_agree(spark):
@@ -24,6 +25,7 @@ def test_questions_are_found_with_other_parameters_if_their_slots_agree(spark):
         (f"{ORIGINAL} {changed} {SHORT.lower()}", [1, 2], 1.0, True),
         (f"{prose(3, LONG_WORDS)} {SHORT}", [2], 1.0, False),
         (" ".join(ORIGINAL.split()[:14]), [1], 14 / 27, False),
+        (" ".join(ITEMS[-1][1].split()[-30:]), [6], 0.001, False),
         (" ".join(ORIGINAL.split()[:10]), [], 0.0, False),
         (QUESTION.format("Ilse", "Quon", 2, 9, "km", "hours", "Petra", "Yusuf"), [], 0.0, False),
         (" ".join(map(str, range(50, 80))), [], 0.0, False),
