@@ -97,6 +97,20 @@ def quality_scores(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     return _predictions(score_quality(read_documents(spark, data_dir), _trusted_ids(spark, data_dir)), threshold=0.3)
 
 
+JOBS = (
+    toxicity_scores,
+    duplicate_groups,
+    quality_rules,
+    benchmark_contamination,
+    target_likeness,
+    line_token_counts,
+    secret_findings,
+    license_findings,
+    packed_pieces,
+    quality_scores,
+)
+
+
 def piece_manifest(pieces: DataFrame, *more: str) -> DataFrame:
     """Describe packed pieces by their place and the CRC-32 of their ids, followed by the columns ``more``."""
     checksum = F.crc32("ids").alias("ids_crc32")
