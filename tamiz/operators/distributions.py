@@ -105,9 +105,14 @@ def kernel_density(
 
 def boxplot_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
     """Give exact quartiles, the furthest values within ``k`` interquartile ranges, and the count beyond them."""
+    return boxplots_of_values(finite_values(df, cols, by), by, k)
+
+
+def boxplots_of_values(values: DataFrame, by: Sequence[str] = (), k: float = 1.5, weight: str = "1L") -> DataFrame:
+    """Give ``boxplot_stats`` from a long table of ``variable`` and ``value`` whose rows count ``weight`` times."""
     groups = ["variable", *by]
     figures = idents([*groups, "n_values", "q1", "median", "q3"])
-    ranked = ranked_values(finite_values(df, cols, by), groups)
+    ranked = ranked_values(values, groups, weight)
     boxes = _with_fences(summarize_ranked(ranked, groups).select(*figures), k)
     placed = lookup(ranked.select(*idents(groups), "value", "n"), boxes, groups, "inner", nulls_match=True)
     return placed.groupBy(*figures).agg(

@@ -18,9 +18,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 SKETCH_ACCURACY = 4000
 
 
-def ranked_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def ranked_values(values: DataFrame, by: Sequence[str], weight: str = "1L") -> DataFrame:
     """Count each distinct ``value`` of a group as ``n``, with ``n_before``, ``n_total`` and the group's ``mean``."""
-    counts = values.groupBy(*idents(by), "value").agg(*named(n="count(*)", mass="count(*) * value"))
+    counts = values.groupBy(*idents(by), "value").agg(*named(n=f"sum({weight})", mass=f"sum({weight}) * value"))
     ranked = running_totals(counts, ["n", "mass"], ["value"], by)
     return derive(ranked, mean="mass_total / n_total").drop("mass", "mass_before", "mass_total")
 

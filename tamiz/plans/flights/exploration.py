@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.operators.distributions import boxplot_stats, histogram_density, kernel_density
+from tamiz.operators.distributions import boxplots_of_values, histogram_density, kernel_density
 from tamiz.operators.profiling import BY_FREQUENCY, BY_VALUE, describe_numeric, ordered_counts
+from tamiz.operators.reshape import finite_values
 from tamiz.operators.selection import head, select_by_type
 from tamiz.plans.flights.cleaning import DELAY_BANDS, TARGET, TEXT_COLUMNS, read_labelled_responses, survey_clean
 from tamiz.plans.tables import FLIGHT_SURVEYS, RATINGS
@@ -36,9 +37,10 @@ def survey_level_counts(spark: SparkSession, data_dir: Candidates) -> DataFrame:
 
 def survey_boxplots(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Give the boxplot figures of every numeric column, for all responses and for each known satisfaction."""
-    groups = f"if({TARGET} IS NULL, array('all'), array('all', satisfaction))"
-    grouped = survey_clean(spark, data_dir).selectExpr("*", f"explode({groups}) AS group_name")
-    return boxplot_stats(grouped, NUMERIC_COLUMNS, ["group_name"])
+    labelled = survey_clean(spark, data_dir).selectExpr("*", f"if({TARGET} IS NULL, NULL, satisfaction) AS known")
+    counts = finite_values(labelled, NUMERIC_COLUMNS, ["known"]).groupBy("known", "variable", "value").count()
+    grouped = counts.selectExpr("*", "explode(array_compact(array('all', known))) AS group_name")
+    return boxplots_of_values(grouped, ["group_name"], weight="count")
 
 
 def survey_density_histograms(spark: SparkSession, data_dir: Candidates) -> DataFrame:
