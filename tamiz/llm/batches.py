@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.llm.corpus import WHOLE_TEXT
+from tamiz.llm.corpus import WHOLE_TEXT, suit_long_texts
 from tamiz.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -44,10 +44,6 @@ class Words(NamedTuple):
     index: np.ndarray
     bounds: np.ndarray
 
-    def spellings(self) -> list[str]:
-        """List the distinct words."""
-        return self.distinct.to_numpy(zero_copy_only=False).tolist()
-
     def hashes(self) -> np.ndarray:
         """Give a 64-bit hash of each distinct word."""
         encoded = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -110,4 +106,5 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[run]) for run in runs(texts) or [slice(0)]])
 
+    suit_long_texts(SparkSession.active())
     return F.arrow_udf(apply, result_type)(F.expr(WHOLE_TEXT))

@@ -24,6 +24,17 @@ HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 # Tells documents apart even where ids are null or repeated.
 DOCUMENT_KEY = ["doc_id", "text_key"]
 
+_BATCH_SIZE_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def suit_long_texts(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has its own limit. No result changes.
+
+    A batch is held several times over on both sides, outside the heap, and Spark's default size is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_BYTES)
+
 
 def read_documents(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Read the documents. A table with fewer splits than there are cores is dealt out, since text work is costly."""
@@ -38,6 +49,7 @@ def training_labels(spark: SparkSession, data_dir: Candidates, column: str) -> D
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
     """Reduce documents to ``doc_id``, a ``text`` that is never null and ``more``, so that no other name can clash."""
+    suit_long_texts(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint"), F.expr(WHOLE_TEXT).alias("text"), *more)
 
 

@@ -6,10 +6,11 @@ from itertools import pairwise
 from pathlib import Path
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tamiz.llm.batches import split_words, utf8_bytes
+from tamiz.llm.batches import Words, bounds_of, ranges, split_words
 from tamiz.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -17,8 +18,8 @@ ship_with_tasks(__name__)
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
-# A worker remembers the ids of so many words, none longer than so many characters: some 150 MB.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 800_000, 32
+# A worker remembers recent words by their 64-bit hash, in a table of so many slots for so many ids each: 43 MB.
+_SLOTS, _IDS_PER_SLOT = 1 << 20, 8
 
 # New words are encoded so many at a time, as one text with this rare word between them.
 _WORDS_PER_CALL, _DIVIDER = 64, "~"
@@ -45,16 +46,20 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Give the packed ids of each text."""
         if not self._drops_white_space:
             return self._encode_each(texts.to_pylist())
         words = split_words(texts)
-        ids, offsets = utf8_bytes(pa.array(self._encode_words(words.spellings()), pa.large_binary()).take(words.index))
+        pool, starts, sizes = self._encode_words(words)
+        ids, offsets = pool[ranges(starts[words.index], sizes[words.index])], bounds_of(sizes[words.index])
         return [ids[start:end].tobytes() for start, end in pairwise(offsets[words.bounds].tolist())]
 
+    @cached_property
+    def _remembered(self) -> np.ndarray:
+        return np.zeros(_SLOTS, [("hash", np.uint64), ("size", np.uint8), ("ids", "<u4", _IDS_PER_SLOT)])
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task on every core.
@@ -78,13 +83,22 @@ class Encoder:
         is_clean = len(parts) == len(words) and not any(len(part) % ID_BYTES for part in parts)
         return parts if is_clean else self._encode_each(words)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_together([words[place] for place in places])):
-                encoded[place] = ids
-                if len(self._known) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = ids
-        return encoded
+    def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give a pool of ids, and the start and number of each distinct word's ids in it."""
+        hashes = words.hashes()
+        entries = self._remembered[hashes % _SLOTS]
+        new = np.flatnonzero(entries["hash"] != hashes)
+        spelled = words.distinct.take(new).to_numpy(zero_copy_only=False).tolist()
+        groups = (spelled[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        fresh = [ids for group in groups for ids in self._encode_together(group)]
+
+        pool = np.frombuffer(b"".join([entries["ids"].tobytes(), *fresh]), "<u4")
+        starts, sizes = _IDS_PER_SLOT * np.arange(len(entries)), entries["size"].astype(np.int64)
+        sizes[new] = [len(ids) // ID_BYTES for ids in fresh]
+        starts[new] = entries["ids"].size + bounds_of(sizes[new])[:-1]
+
+        short = new[sizes[new] <= _IDS_PER_SLOT]
+        entries["hash"][short], entries["size"][short] = hashes[short], sizes[short]
+        entries["ids"][short] = pool.take(starts[short, None] + np.arange(_IDS_PER_SLOT), mode="clip")
+        self._remembered[hashes[short] % _SLOTS] = entries[short]
+        return pool, starts, sizes
