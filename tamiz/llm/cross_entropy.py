@@ -1,8 +1,9 @@
-"""Data selection by cross-entropy difference (Moore and Lewis, 2010), with exact n-gram counts of the whole corpus.
+"""Data selection by cross-entropy difference (Moore and Lewis, 2010), with the n-gram counts of the whole corpus.
 
-The counts grow with the corpus, so they are never collected or broadcast. Documents are encoded in blocks. A block
+The vocabulary and the counts grow with the corpus, so neither is capped or collected. Documents are encoded in blocks,
+each with a word list of its own, and a join tells every block which of its words the vocabulary lacks. A block then
 sends each of its distinct n-grams, with its own counts, to the shard that owns it; the shard adds up all blocks and
-answers each with the totals. A frequent n-gram thus travels once per block, and no text is shuffled.
+answers each with the totals. A frequent word or n-gram thus travels once per block.
 """
 
 import math
@@ -12,24 +13,28 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.llm.batches import owners, small_batches, split_words
 from tamiz.llm.corpus import texts
-from tamiz.operators.joins import lookup
+from tamiz.operators.joins import broadcast_if_small, join_by_key, lookup
 from tamiz.runtime import checkpointed, scratch_tables, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Token ids. 0 stands for no token, so that n-grams of all orders have different keys.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+# Words and n-grams are known by 64-bit hashes. No word holds a space, so these two tokens are no words.
+_BOUNDARY, _UNKNOWN = map(xxhash.xxh3_64_intdigest, (b" boundary", b" unknown"))
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCK_BYTES = 4 << 20
-_SCRAMBLER = 0x9E3779B97F4A7C15
 
-_BLOCKS = "block long, n_tokens long, doc_ids array<long>, in_target array<boolean>, tokens binary"
+# ``tokens`` are places in the block's ``words``, counted from 1; a 0 ends each document.
+_BLOCKS = """block long, n_tokens long, doc_ids array<long>, in_target array<boolean>, tokens binary,
+    words array<long>, target_counts array<long>"""
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 
 
@@ -37,18 +42,17 @@ def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
     order: int = 2,
-    max_words: int = 65_000,
     min_count: int = 2,
     backoff: float = 0.4,
     shard_tokens: int = 1_000_000,
 ) -> DataFrame:
     """Score documents by how much better a model of the target documents predicts them than a model of all documents.
 
-    ``target_ids`` lists the ``doc_id`` of the target documents. Both models use one vocabulary: the words, split at
-    ASCII white space, that the target holds ``min_count`` times or more, with that count raised until ``max_words`` at
-    most remain. Every other word is one unknown token, and a boundary token ends each document and is the context of
-    its first word. Both are of the same ``order`` and give the weight ``backoff`` to the next lower order, down to the
-    uniform distribution. A document's own counts are left out when it is scored, so being in the target is no help.
+    ``target_ids`` lists the ``doc_id`` of the target documents. Both models use one vocabulary: all words, split at
+    ASCII white space, that the target holds ``min_count`` times or more, however many those are. Every other word is
+    one unknown token, and a boundary token ends each document and is the context of its first word. Both are of the
+    same ``order`` and give the weight ``backoff`` to the next lower order, down to the uniform distribution. A
+    document's own counts are left out when it is scored, so being in the target is no help.
 
     Gives ``doc_id``, ``in_target``, ``n_tokens``, ``target_loss`` and ``background_loss`` in bits per token, and
     ``score``, their difference: the lower, the more like the target. ``shard_tokens`` sizes the units of work.
@@ -57,88 +61,84 @@ def cross_entropy_difference(
     also where it repeats another; rows without an id are not in the target. Without target documents all words are
     unknown. Other columns are ignored, and an empty table gives no rows.
     """
+    if order < 1:
+        raise ValueError("The order must be 1 or more")
     marked = lookup(texts(docs), target_ids.selectExpr("doc_id", "true AS in_target").distinct(), ["doc_id"])
-    rows = marked.fillna({"in_target": False})
-    models = _Models(_vocabulary(rows.filter("in_target"), max_words, min_count), order, backoff)
     with scratch_tables(docs.sparkSession) as store:
-        blocks = store(rows.mapInArrow(models.encode, _BLOCKS))
-        n_shards = math.ceil((blocks.agg(F.sum("n_tokens")).first()[0] or 1) / shard_tokens)
+        encoded = store(marked.fillna({"in_target": False}).mapInArrow(_encode, _BLOCKS))
+        vocabulary = store(_vocabulary(encoded, min_count))
+        blocks = lookup(encoded.drop("target_counts"), _unknown_places(encoded, vocabulary), ["block"])
+
+        models = _Models(vocabulary.count(), order, backoff)
+        n_shards = math.ceil((encoded.agg(F.sum("n_tokens")).first()[0] or 1) / shard_tokens)
         requests = blocks.mapInArrow(
             lambda batches: models.request(batches, n_shards), "shard long, block long, keys binary, counts binary"
         )
-        answers = requests.groupBy("shard").applyInArrow(
-            lambda table: models.answer(table), "shard long, block long, width long, totals binary"
-        )
+        answers = requests.groupBy("shard").applyInArrow(_answer, "shard long, block long, totals binary")
         answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
         losses = checkpointed(answered.applyInArrow(lambda block, totals: models.score(block, totals), _SCORES))
     return losses.withColumn("score", F.expr("target_loss - background_loss"))
 
 
-def _vocabulary(target: DataFrame, max_words: int, min_count: int) -> np.ndarray:
-    """Give the sorted hashes of the vocabulary's words."""
-    counts = target.select("text").mapInArrow(_count_words, "word long, n long")
-    counts = checkpointed(counts.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count))
-    room = max_words
-    for n, n_words in counts.groupBy("n").count().orderBy(F.desc("n")).limit(max_words + 1).collect():
-        room -= n_words
-        if room < 0:
-            counts = counts.filter(F.col("n") > n)
-            break
-    return np.sort(np.array([row.word for row in counts.select("word").collect()], np.int64))
-
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def one_row(values: pa.Array | np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays([0, len(values)], values)
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, _BLOCK_BYTES):
+    for number, batch in enumerate(small_batches(batches, _BLOCK_BYTES)):
         words = split_words(batch["text"])
-        yield pa.record_batch({"word": words.hashes().view(np.int64), "n": np.bincount(words.index)})
+        tokens = np.insert(words.index.astype(np.uint32) + 1, words.bounds[1:], 0)
+        in_target = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False), np.diff(words.bounds))
+        yield pa.record_batch(
+            {
+                "block": [TaskContext.get().partitionId() << 32 | number],
+                "n_tokens": [len(tokens)],
+                "doc_ids": one_row(batch["doc_id"]),
+                "in_target": one_row(batch["in_target"]),
+                "tokens": [_squeeze(tokens)],
+                "words": one_row(words.hashes().view(np.int64)),
+                "target_counts": one_row(np.bincount(words.index[in_target], minlength=len(words.distinct))),
+            }
+        )
+
+
+def _vocabulary(blocks: DataFrame, min_count: int) -> DataFrame:
+    counts = blocks.selectExpr("inline(arrays_zip(words, target_counts)) AS (word, n)").filter("n > 0")
+    return counts.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("word")
+
+
+def _unknown_places(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    unknown = join_by_key(words, broadcast_if_small(vocabulary), ["word"], "left_anti")
+    return unknown.groupBy("block").agg(F.collect_list("place").alias("unknown"))
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    """Add up the counts that the blocks sent to one shard, and give each block the totals in the order of its keys."""
+    asked = [np.frombuffer(keys, np.uint64) for keys in requests["keys"].to_pylist()]
+    _, index = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = _count_pairs(requests["counts"])
+    totals = np.column_stack([np.bincount(index, column) for column in counts.T]).astype(np.int64)[index]
+    parts = np.split(totals, np.cumsum([len(keys) for keys in asked])[:-1])
+    return pa.table({"shard": requests["shard"], "block": requests["block"], "totals": list(map(_squeeze, parts))})
 
 
 @dataclass(frozen=True)
 class _Models:
-    """What the two models share, and the four steps that tasks carry out. Counts come as (target, background)."""
+    """What the two models share, and the work on one block. Counts come as pairs of (target, background)."""
 
-    vocabulary: np.ndarray
+    n_words: int
     order: int
     backoff: float
 
-    def __post_init__(self) -> None:
-        if not 1 <= self.order <= math.log(1 << 64, self.base):
-            raise ValueError(f"N-grams of order {self.order} over this vocabulary don't fit into 64 bits")
-
-    @property
-    def base(self) -> int:
-        return _FIRST_WORD + len(self.vocabulary)
-
-    @property
-    def key_type(self) -> np.dtype:
-        return np.dtype(np.uint32 if self.base**self.order <= 1 << 32 else np.uint64)
-
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(small_batches(batches, _BLOCK_BYTES)):
-            words = split_words(batch["text"])
-            hashes = words.hashes().view(np.int64)
-            places = np.searchsorted(self.vocabulary, hashes)
-            ids = np.where(np.append(self.vocabulary, 0)[places] == hashes, _FIRST_WORD + places, _UNKNOWN)
-            tokens = np.insert(ids.astype(np.min_scalar_type(self.base))[words.index], words.bounds[1:], _BOUNDARY)
-            yield pa.record_batch(
-                {
-                    "block": [TaskContext.get().partitionId() << 32 | number],
-                    "n_tokens": [len(tokens)],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                    "in_target": pa.ListArray.from_arrays([0, len(batch)], batch["in_target"]),
-                    "tokens": [tokens.tobytes()],
-                }
-            )
-
     def request(self, batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
             grams, document, _ = self._grams(block)
             keys, background = np.unique(grams, return_counts=True)
             target_keys, target = np.unique(grams[:, np.array(block["in_target"])[document]], return_counts=True)
-            counts = np.zeros((len(keys), 2), np.uint32)
+            counts = np.zeros((len(keys), 2), np.int64)
             counts[np.searchsorted(keys, target_keys), 0], counts[:, 1] = target, background
 
-            shards = (keys * (n_shards / 256.0**self.key_type.itemsize)).astype(np.int64)
+            shards = (keys * (n_shards / 2.0**64)).astype(np.int64)
             starts = np.flatnonzero(np.diff(shards, prepend=-1))
             parts = [slice(start, end) for start, end in pairwise([*starts, len(keys)])]
             yield pa.record_batch(
@@ -146,28 +146,17 @@ class _Models:
                     "shard": shards[starts],
                     "block": np.full(len(parts), block["block"]),
                     "keys": [keys[part].tobytes() for part in parts],
-                    "counts": [counts[part].tobytes() for part in parts],
+                    "counts": [_squeeze(counts[part]) for part in parts],
                 }
             )
 
-    def answer(self, requests: pa.Table) -> pa.Table:
-        asked = requests["keys"].to_pylist()
-        _, index = np.unique(np.frombuffer(b"".join(asked), self.key_type), return_inverse=True)
-        counts = np.frombuffer(b"".join(requests["counts"].to_pylist()), np.uint32).reshape(-1, 2)
-        totals = np.column_stack([np.bincount(index, column) for column in counts.T])
-        totals = totals.astype(np.min_scalar_type(int(totals.max())))[index]
-        parts = np.split(totals, np.cumsum([len(keys) // self.key_type.itemsize for keys in asked])[:-1])
-        columns = {"width": np.full(len(parts), totals.itemsize), "totals": [part.tobytes() for part in parts]}
-        return pa.table({"shard": requests["shard"], "block": requests["block"], **columns})
-
     def score(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
         (block,) = blocks.to_pylist()
-        parts = [np.frombuffer(row["totals"], f"u{row['width']}") for row in answers.sort_by("shard").to_pylist()]
-        totals = np.concatenate(parts).astype(float).reshape(-1, 2).T
+        totals = _count_pairs(answers.sort_by("shard")["totals"]).astype(float).T
         grams, document, previous = self._grams(block)
         counted_in = np.stack([np.array(block["in_target"])[document], np.ones(len(document), bool)])
 
-        probability, context = np.full((2, len(document)), 1 / (self.base - 1)), None
+        probability, context = np.full((2, len(document)), 1 / (self.n_words + 2)), None
         for index in np.unique(grams, return_inverse=True)[1].reshape(grams.shape):
             _, in_document, own = np.unique(document << 32 | index, return_inverse=True, return_counts=True)
             elsewhere = totals[:, index] - counted_in * own[in_document]
@@ -184,15 +173,30 @@ class _Models:
     def _grams(self, block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Give, for each token, the keys of the n-grams of order 0 and up that end in it, its document and predecessor.
 
-        A document is read as a ring, so that every n-gram is also the context of exactly one longer one. Keys are
-        scrambled one to one, which spreads them evenly over the shards' ranges.
+        A document is read as a ring, so that every n-gram is also the context of exactly one longer one.
         """
-        tokens = np.frombuffer(block["tokens"], np.min_scalar_type(self.base))
-        bounds = np.concatenate([[0], np.flatnonzero(tokens == _BOUNDARY) + 1])
+        words = np.array(block["words"], np.int64).view(np.uint64)
+        words[block["unknown"] or []] = _UNKNOWN
+        places = _expand(block["tokens"], np.uint32)
+        tokens = np.insert(words, 0, np.uint64(_BOUNDARY))[places]
+        bounds = np.concatenate([[0], np.flatnonzero(places == 0) + 1])
         previous = np.arange(len(tokens)) - 1
         previous[bounds[:-1]] = bounds[1:] - 1
-        grams = np.zeros((self.order + 1, len(tokens)), self.key_type)
+        grams = np.zeros((self.order + 1, len(tokens)), np.uint64)
         for shorter, longer in pairwise(grams):
-            longer[:] = shorter[previous] * self.base + tokens
-        grams *= self.key_type.type(_SCRAMBLER >> 64 - 8 * self.key_type.itemsize)
+            longer[:] = shorter[previous] * _MULTIPLIER + tokens
         return grams, owners(bounds), previous
+
+
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compress small numbers of a wide type. Laid out by significance, their high bytes are long runs of zeros."""
+    return zstandard.compress(numbers.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+
+
+def _expand(squeezed: bytes, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(squeezed), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.frombuffer(planes.T.tobytes(), dtype)
+
+
+def _count_pairs(parts: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_expand(part, np.int64) for part in parts.to_pylist()]).reshape(-1, 2)

@@ -7,16 +7,16 @@ import pytest
 from tamiz.llm import cross_entropy, jobs
 from tamiz.llm.corpus import DOCUMENTS
 from tamiz.llm.cross_entropy import cross_entropy_difference
+from tamiz.operators import joins
 from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose, words_of
 from tests.support import assert_rows, frame, read_records
 
 ROWS = [(doc_id, prose(doc_id, 150) if doc_id < 50 else prose(doc_id, 150).upper()) for doc_id in range(10, 70)]
 
 
-def scored_by_hand(rows, target_ids, order=2, max_words=65_000):
+def scored_by_hand(rows, target_ids, order=2, min_count=2):
     in_target = Counter(word for doc_id, text in rows if doc_id in target_ids for word in words_of(text))
-    too_rare = max([1, *sorted(in_target.values(), reverse=True)[max_words:]])
-    vocabulary = {word for word, n in in_target.items() if n > too_rare}
+    vocabulary = {word for word, n in in_target.items() if n >= min_count}
 
     def longest_grams(text):
         ring = [word if word in vocabulary else " unknown" for word in words_of(text)] + [" boundary"]
@@ -42,13 +42,21 @@ def scored_by_hand(rows, target_ids, order=2, max_words=65_000):
         yield doc_id, doc_id in target_ids, len(each), by_target, by_background, by_target - by_background
 
 
-@pytest.mark.parametrize(("order", "max_words"), [(2, 40), (4, 65_000)])
-def test_losses_from_many_blocks_and_shards_equal_counting_by_hand(spark, monkeypatch, order, max_words):
+@pytest.mark.parametrize(("order", "min_count"), [(2, 40), (4, 2)])
+def test_losses_from_many_blocks_and_shards_equal_counting_by_hand(spark, monkeypatch, order, min_count):
     monkeypatch.setattr(cross_entropy, "_BLOCK_BYTES", 5_000)
     target_ids = [1, 7, 7, 999, *range(10, 40)]
     docs, target = odd_documents(spark, ROWS), frame(spark, "doc_id long", *target_ids, None)
-    found = cross_entropy_difference(docs, target, order, max_words, shard_tokens=9_000).collect()
-    assert_rows(found, scored_by_hand([*ODD_ROWS, *ROWS], set(target_ids), order, max_words), abs_tol=1e-9)
+    found = cross_entropy_difference(docs, target, order, min_count, shard_tokens=9_000).collect()
+    assert_rows(found, scored_by_hand([*ODD_ROWS, *ROWS], set(target_ids), order, min_count), abs_tol=1e-9)
+
+
+def test_a_vocabulary_too_large_to_broadcast_keeps_every_word(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(cross_entropy, "_BLOCK_BYTES", 100_000)
+    rows = [(row, " ".join(f"w{number}" for number in range(2_000 * row, 2_000 * row + 4_000))) for row in range(45)]
+    found = cross_entropy_difference(documents(spark, rows), frame(spark, "doc_id long", *range(40)))
+    assert_rows(found, scored_by_hand(rows, set(range(40))), abs_tol=1e-9)
 
 
 def test_unseen_documents_like_the_target_score_lower_than_others(spark):
