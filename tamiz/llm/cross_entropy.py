@@ -67,12 +67,13 @@ def cross_entropy_difference(
     with scratch_tables(docs.sparkSession) as store:
         encoded = store(marked.fillna({"in_target": False}).mapInArrow(_encode, _BLOCKS))
         vocabulary = store(_vocabulary(encoded, min_count))
-        blocks = lookup(encoded.drop("target_counts"), _unknown_places(encoded, vocabulary), ["block"])
+        # Blocks are unique, so a plain join has no hot key, and scoring can reuse its partitioning.
+        blocks = encoded.drop("target_counts").join(store(_unknown_places(encoded, vocabulary)), "block", "left")
 
         models = _Models(vocabulary.count(), order, backoff)
         n_shards = math.ceil((encoded.agg(F.sum("n_tokens")).first()[0] or 1) / shard_tokens)
         requests = blocks.mapInArrow(
-            lambda batches: models.request(batches, n_shards), "shard long, block long, keys binary, counts binary"
+            lambda batches: models.request(batches, n_shards), "shard long, block long, gaps binary, counts binary"
         )
         answers = requests.groupBy("shard").applyInArrow(_answer, "shard long, block long, totals binary")
         answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
@@ -114,7 +115,7 @@ def _unknown_places(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def _answer(requests: pa.Table) -> pa.Table:
     """Add up the counts that the blocks sent to one shard, and give each block the totals in the order of its keys."""
-    asked = [np.frombuffer(keys, np.uint64) for keys in requests["keys"].to_pylist()]
+    asked = [_expand(gaps, np.uint64).cumsum() for gaps in requests["gaps"].to_pylist()]
     _, index = np.unique(np.concatenate(asked), return_inverse=True)
     counts = _count_pairs(requests["counts"])
     totals = np.column_stack([np.bincount(index, column) for column in counts.T]).astype(np.int64)[index]
@@ -131,6 +132,7 @@ class _Models:
     backoff: float
 
     def request(self, batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+        """Cut each block's sorted keys by the shards' ranges, and send them as the gaps between them."""
         for block in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
             grams, document, _ = self._grams(block)
             keys, background = np.unique(grams, return_counts=True)
@@ -145,7 +147,7 @@ class _Models:
                 {
                     "shard": shards[starts],
                     "block": np.full(len(parts), block["block"]),
-                    "keys": [keys[part].tobytes() for part in parts],
+                    "gaps": [_squeeze(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
                     "counts": [_squeeze(counts[part]) for part in parts],
                 }
             )
