@@ -1,9 +1,9 @@
 """Data selection by cross-entropy difference (Moore and Lewis, 2010), with the n-gram counts of the whole corpus.
 
-The vocabulary and the counts grow with the corpus, so neither is capped or collected. Documents are encoded in blocks,
-each with a word list of its own, and a join tells every block which of its words the vocabulary lacks. A block then
-sends each of its distinct n-grams, with its own counts, to the shard that owns it; the shard adds up all blocks and
-answers each with the totals. A frequent word or n-gram thus travels once per block.
+The vocabulary and the counts grow with the corpus, so neither is capped, collected or broadcast. Both lie in shards.
+Documents are encoded in blocks, and a block asks the shards twice. It first sends its distinct words and learns their
+ids in the vocabulary. It then sends its distinct n-grams and learns their totals. Each time its own counts go along
+for the shards to add up, so a frequent word or n-gram travels once per block.
 """
 
 import math
@@ -13,7 +13,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -21,20 +20,22 @@ from pyspark.sql import functions as F
 
 from tamiz.llm.batches import owners, small_batches, split_words
 from tamiz.llm.corpus import texts
-from tamiz.operators.joins import broadcast_if_small, join_by_key, lookup
+from tamiz.operators.joins import lookup
 from tamiz.runtime import checkpointed, scratch_tables, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Words and n-grams are known by 64-bit hashes. No word holds a space, so these two tokens are no words.
-_BOUNDARY, _UNKNOWN = map(xxhash.xxh3_64_intdigest, (b" boundary", b" unknown"))
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Token ids. 0 stands for no token, so that n-grams of all orders have different keys.
+_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 
 _BLOCK_BYTES = 4 << 20
+_SCRAMBLER = 0x9E3779B97F4A7C15
 
-# ``tokens`` are places in the block's ``words``, counted from 1; a 0 ends each document.
+# A block lists its words by their sorted hashes. ``tokens`` are places in that list, from 1; a 0 ends each document.
 _BLOCKS = """block long, n_tokens long, doc_ids array<long>, in_target array<boolean>, tokens binary,
-    words array<long>, target_counts array<long>"""
+    word_gaps binary, target_counts binary"""
+_REQUESTS = "shard long, block long, gaps binary, counts binary"
+_RANKS = "shard long, block long, n_words long, ranks binary"
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 
 
@@ -66,15 +67,15 @@ def cross_entropy_difference(
     marked = lookup(texts(docs), target_ids.selectExpr("doc_id", "true AS in_target").distinct(), ["doc_id"])
     with scratch_tables(docs.sparkSession) as store:
         encoded = store(marked.fillna({"in_target": False}).mapInArrow(_encode, _BLOCKS))
-        vocabulary = store(_vocabulary(encoded, min_count))
-        # Blocks are unique, so a plain join has no hot key, and scoring can reuse its partitioning.
-        blocks = encoded.drop("target_counts").join(store(_unknown_places(encoded, vocabulary)), "block", "left")
-
-        models = _Models(vocabulary.count(), order, backoff)
         n_shards = math.ceil((encoded.agg(F.sum("n_tokens")).first()[0] or 1) / shard_tokens)
-        requests = blocks.mapInArrow(
-            lambda batches: models.request(batches, n_shards), "shard long, block long, gaps binary, counts binary"
-        )
+        ranks = store(_vocabulary_ranks(encoded, n_shards, min_count))
+        sizes = ranks.select("shard", "n_words").distinct().agg(F.sum("n_words"), F.max("n_words")).first()
+        models = _Models(*(size or 0 for size in sizes), n_shards, order, backoff)
+
+        # Blocks are unique, so a plain join has no hot key, and scoring can reuse its partitioning.
+        word_ranks = ranks.groupBy("block").agg(F.expr("sort_array(collect_list(struct(shard, ranks))) AS word_ranks"))
+        blocks = encoded.drop("word_gaps", "target_counts").join(word_ranks, "block", "left")
+        requests = blocks.mapInArrow(models.request, _REQUESTS)
         answers = requests.groupBy("shard").applyInArrow(_answer, "shard long, block long, totals binary")
         answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
         losses = checkpointed(answered.applyInArrow(lambda block, totals: models.score(block, totals), _SCORES))
@@ -87,7 +88,9 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for number, batch in enumerate(small_batches(batches, _BLOCK_BYTES)):
         words = split_words(batch["text"])
-        tokens = np.insert(words.index.astype(np.uint32) + 1, words.bounds[1:], 0)
+        hashes, places = np.unique(words.hashes(), return_inverse=True)
+        places = places.astype(np.uint32)[words.index]
+        tokens = np.insert(places + 1, words.bounds[1:], 0)
         in_target = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False), np.diff(words.bounds))
         yield pa.record_batch(
             {
@@ -96,31 +99,60 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_ids": one_row(batch["doc_id"]),
                 "in_target": one_row(batch["in_target"]),
                 "tokens": [_squeeze(tokens)],
-                "words": one_row(words.hashes().view(np.int64)),
-                "target_counts": one_row(np.bincount(words.index[in_target], minlength=len(words.distinct))),
+                "word_gaps": [_gaps(hashes)],
+                "target_counts": [_squeeze(np.bincount(places[in_target], minlength=len(hashes)))],
             }
         )
 
 
-def _vocabulary(blocks: DataFrame, min_count: int) -> DataFrame:
-    counts = blocks.selectExpr("inline(arrays_zip(words, target_counts)) AS (word, n)").filter("n > 0")
-    return counts.groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select("word")
+def _vocabulary_ranks(blocks: DataFrame, n_shards: int, min_count: int) -> DataFrame:
+    """Let each shard number its words of the vocabulary from 1, and tell every block these ranks; 0 for other words."""
 
+    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_row(batches):
+            hashes, counts = _expand(block["word_gaps"], np.uint64).cumsum(), _expand(block["target_counts"], np.int64)
+            if len(hashes):
+                yield _by_shard(block["block"], hashes, counts, 2**64 / n_shards)
 
-def _unknown_places(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    unknown = join_by_key(words, broadcast_if_small(vocabulary), ["word"], "left_anti")
-    return unknown.groupBy("block").agg(F.collect_list("place").alias("unknown"))
+    def number(requests: pa.Table) -> pa.Table:
+        index, cuts, counts = _received(requests)
+        known = np.bincount(index, counts) >= min_count
+        ranks = list(map(_squeeze, np.split((known * known.cumsum())[index], cuts)))
+        columns = {"n_words": np.full(len(ranks), known.sum()), "ranks": ranks}
+        return pa.table({"shard": requests["shard"], "block": requests["block"], **columns})
 
+    requests = blocks.select("block", "word_gaps", "target_counts").mapInArrow(request, _REQUESTS)
+    return requests.groupBy("shard").applyInArrow(number, _RANKS)
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Add up the counts that the blocks sent to one shard, and give each block the totals in the order of its keys."""
+
+def _by_shard(block: int, keys: np.ndarray, counts: np.ndarray, keys_per_shard: float) -> pa.RecordBatch:
+    """Cut a block's sorted keys, with their counts, by the shards' ranges."""
+    shards = (keys / keys_per_shard).astype(np.int64)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    parts = [slice(start, end) for start, end in pairwise([*starts, len(keys)])]
+    return pa.record_batch(
+        {
+            "shard": shards[starts],
+            "block": np.full(len(parts), block),
+            "gaps": [_gaps(keys[part]) for part in parts],
+            "counts": [_squeeze(counts[part]) for part in parts],
+        }
+    )
+
+
+def _received(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Chain a shard's requests; give each key's number among the distinct ones, where blocks part, and the counts."""
     asked = [_expand(gaps, np.uint64).cumsum() for gaps in requests["gaps"].to_pylist()]
     _, index = np.unique(np.concatenate(asked), return_inverse=True)
-    counts = _count_pairs(requests["counts"])
-    totals = np.column_stack([np.bincount(index, column) for column in counts.T]).astype(np.int64)[index]
-    parts = np.split(totals, np.cumsum([len(keys) for keys in asked])[:-1])
-    return pa.table({"shard": requests["shard"], "block": requests["block"], "totals": list(map(_squeeze, parts))})
+    return index, np.cumsum([len(keys) for keys in asked])[:-1], _chained(requests["counts"])
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    """Add up the n-gram counts that the blocks sent to one shard, and give each block the totals of its keys."""
+    index, cuts, counts = _received(requests)
+    totals = np.column_stack([np.bincount(index, column) for column in counts.reshape(-1, 2).T]).astype(np.int64)
+    parts = list(map(_squeeze, np.split(totals[index], cuts)))
+    return pa.table({"shard": requests["shard"], "block": requests["block"], "totals": parts})
 
 
 @dataclass(frozen=True)
@@ -128,33 +160,31 @@ class _Models:
     """What the two models share, and the work on one block. Counts come as pairs of (target, background)."""
 
     n_words: int
+    highest_rank: int
+    n_shards: int
     order: int
     backoff: float
 
-    def request(self, batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-        """Cut each block's sorted keys by the shards' ranges, and send them as the gaps between them."""
-        for block in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
+    @property
+    def base(self) -> int:
+        return _FIRST_WORD + self.highest_rank * self.n_shards
+
+    @property
+    def n_keys(self) -> int:
+        return 1 << min((self.base**self.order).bit_length(), 64)
+
+    def request(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_row(batches):
             grams, document, _ = self._grams(block)
             keys, background = np.unique(grams, return_counts=True)
             target_keys, target = np.unique(grams[:, np.array(block["in_target"])[document]], return_counts=True)
             counts = np.zeros((len(keys), 2), np.int64)
             counts[np.searchsorted(keys, target_keys), 0], counts[:, 1] = target, background
-
-            shards = (keys * (n_shards / 2.0**64)).astype(np.int64)
-            starts = np.flatnonzero(np.diff(shards, prepend=-1))
-            parts = [slice(start, end) for start, end in pairwise([*starts, len(keys)])]
-            yield pa.record_batch(
-                {
-                    "shard": shards[starts],
-                    "block": np.full(len(parts), block["block"]),
-                    "gaps": [_squeeze(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-                    "counts": [_squeeze(counts[part]) for part in parts],
-                }
-            )
+            yield _by_shard(block["block"], keys, counts, self.n_keys / self.n_shards)
 
     def score(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
         (block,) = blocks.to_pylist()
-        totals = _count_pairs(answers.sort_by("shard")["totals"]).astype(float).T
+        totals = _chained(answers.sort_by("shard")["totals"]).reshape(-1, 2).astype(float).T
         grams, document, previous = self._grams(block)
         counted_in = np.stack([np.array(block["in_target"])[document], np.ones(len(document), bool)])
 
@@ -175,19 +205,32 @@ class _Models:
     def _grams(self, block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Give, for each token, the keys of the n-grams of order 0 and up that end in it, its document and predecessor.
 
-        A document is read as a ring, so that every n-gram is also the context of exactly one longer one.
+        A document is read as a ring, so that every n-gram is also the context of exactly one longer one. A key spells
+        out the n-gram's ids, or hashes them where they take more than 64 bits. Keys are scrambled one to one, which
+        spreads them evenly over the shards' ranges.
         """
-        words = np.array(block["words"], np.int64).view(np.uint64)
-        words[block["unknown"] or []] = _UNKNOWN
+        ids = [np.array([_BOUNDARY])]
+        for answer in block["word_ranks"] or []:
+            ranks = _expand(answer["ranks"], np.int64)
+            ids.append(np.where(ranks > 0, _FIRST_WORD + (ranks - 1) * self.n_shards + answer["shard"], _UNKNOWN))
         places = _expand(block["tokens"], np.uint32)
-        tokens = np.insert(words, 0, np.uint64(_BOUNDARY))[places]
+        tokens = np.concatenate(ids).astype(np.uint64)[places]
         bounds = np.concatenate([[0], np.flatnonzero(places == 0) + 1])
         previous = np.arange(len(tokens)) - 1
         previous[bounds[:-1]] = bounds[1:] - 1
         grams = np.zeros((self.order + 1, len(tokens)), np.uint64)
+        radix = np.uint64(self.base if self.base**self.order <= self.n_keys else _SCRAMBLER)
         for shorter, longer in pairwise(grams):
-            longer[:] = shorter[previous] * _MULTIPLIER + tokens
-        return grams, owners(bounds), previous
+            longer[:] = shorter[previous] * radix + tokens
+        return grams * np.uint64(_SCRAMBLER) & np.uint64(self.n_keys - 1), owners(bounds), previous
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
+
+
+def _gaps(sorted_keys: np.ndarray) -> bytes:
+    return _squeeze(np.diff(sorted_keys, prepend=np.uint64(0)))
 
 
 def _squeeze(numbers: np.ndarray) -> bytes:
@@ -200,5 +243,5 @@ def _expand(squeezed: bytes, dtype: type) -> np.ndarray:
     return np.frombuffer(planes.T.tobytes(), dtype)
 
 
-def _count_pairs(parts: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate([_expand(part, np.int64) for part in parts.to_pylist()]).reshape(-1, 2)
+def _chained(parts: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_expand(part, np.int64) for part in parts.to_pylist()])

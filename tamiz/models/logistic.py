@@ -107,6 +107,9 @@ def stepwise_backward(df: DataFrame, label: str, terms: Mapping[str, Sequence[st
 
     ``terms`` gives the columns of each term, so that a factor leaves whole. All candidates of a step are fitted in
     the same passes. The first step is the full model; there is none if that can't be fitted.
+
+    Deviance only grows as terms leave. A candidate that couldn't lower AIC even with the deviance it had at an earlier
+    step is therefore not fitted again, which changes no result.
     """
 
     def columns(names: Sequence[str]) -> list[str]:
@@ -117,12 +120,14 @@ def stepwise_backward(df: DataFrame, label: str, terms: Mapping[str, Sequence[st
     if full is None:
         return []
     steps = [Step(None, tuple(terms), full)]
-    while left := steps[-1].terms:
-        remainders = {dropped: tuple(name for name in left if name != dropped) for dropped in left}
+    floors = dict.fromkeys(terms, -math.inf)
+    while weak := [name for name in steps[-1].terms if floors[name] - 2 * len(terms[name]) < steps[-1].fit.deviance]:
+        remainders = {dropped: tuple(name for name in steps[-1].terms if name != dropped) for dropped in weak}
         candidates = {dropped: columns(rest) for dropped, rest in remainders.items()}
         fits = logistic_regressions(rows, label, candidates, parent=steps[-1].fit)
         if lost := sorted(candidates.keys() - fits.keys()):
             raise ArithmeticError(f"No fit was found without {lost[0]}, although the model with it has one")
+        floors |= {dropped: fit.deviance for dropped, fit in fits.items()}
         best = min(fits, key=lambda dropped: fits[dropped].aic)
         if fits[best].aic >= steps[-1].fit.aic:
             break

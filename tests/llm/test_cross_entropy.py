@@ -7,7 +7,6 @@ import pytest
 from tamiz.llm import cross_entropy, jobs
 from tamiz.llm.corpus import DOCUMENTS
 from tamiz.llm.cross_entropy import cross_entropy_difference
-from tamiz.operators import joins
 from tests.llm.texts import ODD_ROWS, documents, odd_documents, prose, words_of
 from tests.support import assert_rows, frame, read_records
 
@@ -51,12 +50,13 @@ def test_losses_from_many_blocks_and_shards_equal_counting_by_hand(spark, monkey
     assert_rows(found, scored_by_hand([*ODD_ROWS, *ROWS], set(target_ids), order, min_count), abs_tol=1e-9)
 
 
-def test_a_vocabulary_too_large_to_broadcast_keeps_every_word(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+@pytest.mark.parametrize("order", [2, 5])
+def test_a_vocabulary_of_78000_words_keeps_every_one(spark, monkeypatch, as_if_large, order):
     monkeypatch.setattr(cross_entropy, "_BLOCK_BYTES", 100_000)
     rows = [(row, " ".join(f"w{number}" for number in range(2_000 * row, 2_000 * row + 4_000))) for row in range(45)]
-    found = cross_entropy_difference(documents(spark, rows), frame(spark, "doc_id long", *range(40)))
-    assert_rows(found, scored_by_hand(rows, set(range(40))), abs_tol=1e-9)
+    docs, target = documents(spark, rows), frame(spark, "doc_id long", *range(40))
+    found = cross_entropy_difference(docs, target, order, shard_tokens=20_000)
+    assert_rows(found, scored_by_hand(rows, set(range(40)), order), abs_tol=1e-9)
 
 
 def test_unseen_documents_like_the_target_score_lower_than_others(spark):

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -241,3 +242,27 @@ def test_forward_selection_passes_over_copies_and_constants(rows, sample):
     assert [pick.correlation for pick in picks] == pytest.approx(list(sample[FEATURES].corrwith(sample.y)))
     unexplained = np.linalg.lstsq(brute_force.with_intercept(sample[FEATURES]), sample.y)[1][0]
     assert sum(pick.gain for pick in picks) == pytest.approx(1 - unexplained / len(sample) / sample.y.var(ddof=0))
+
+
+def test_backward_selection_refits_only_the_terms_that_may_still_leave(spark, sample, monkeypatch):
+    chance, names = np.random.default_rng(8), ["a", "b", "u", "v", "w"]
+    table = sample.assign(**{name: chance.normal(size=len(sample)) for name in "uvw"})[[*names, "y"]]
+    schema = ", ".join(f"{name} double" for name in names) + ", y int"
+    df = frame(spark, schema, *table.itertuples(index=False, name=None)).coalesce(2)
+    subsets = [subset for size in range(len(names) + 1) for subset in combinations(names, size)]
+    fits = logistic.logistic_regressions(df, "y", {",".join(subset): subset for subset in subsets})
+    aic = {fit.features: fit.aic for fit in fits.values()}
+    expected = [tuple(names)]
+    while aic[best := min(combinations(expected[-1], len(expected[-1]) - 1), key=aic.get)] < aic[expected[-1]]:
+        expected.append(best)
+
+    tried, fit_all = Counter(), logistic.logistic_regressions
+
+    def counting(rows, label, models, parent=None):
+        tried.update(models.keys())
+        return fit_all(rows, label, models, parent)
+
+    monkeypatch.setattr(logistic, "logistic_regressions", counting)
+    steps = logistic.stepwise_backward(df, "y", {name: [name] for name in names})
+    assert [step.terms for step in steps] == expected and len(steps) > 1
+    assert tried["a"] == tried["b"] == 1
