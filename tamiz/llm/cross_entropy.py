@@ -4,10 +4,13 @@ The vocabulary and the counts grow with the corpus, so neither is capped, collec
 Documents are encoded in blocks, and a block asks the shards twice. It first sends its distinct words and learns their
 ids in the vocabulary. It then sends its distinct n-grams and learns their totals. Each time its own counts go along
 for the shards to add up, so a frequent word or n-gram travels once per block.
+
+A block cuts its keys into a bounded number of ranges. Where there are more shards than that, salted groups of requests
+are merged and cut finer on the way, so the number of requests grows with the corpus and not with blocks times shards.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -29,13 +32,15 @@ ship_with_tasks(__name__)
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 
 _BLOCK_BYTES = 4 << 20
+_FAN_OUT = 1024
+_N_HASHES = 1 << 64
 _SCRAMBLER = 0x9E3779B97F4A7C15
 
 # A block lists its words by their sorted hashes. ``tokens`` are places in that list, from 1; a 0 ends each document.
 _BLOCKS = """block long, n_tokens long, doc_ids array<long>, in_target array<boolean>, tokens binary,
     word_gaps binary, target_counts binary"""
 _REQUESTS = "shard long, block long, gaps binary, counts binary"
-_RANKS = "shard long, block long, n_words long, ranks binary"
+_ANSWERS = "shard long, block long, answer binary"
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 
 
@@ -68,15 +73,17 @@ def cross_entropy_difference(
     with scratch_tables(docs.sparkSession) as store:
         encoded = store(marked.fillna({"in_target": False}).mapInArrow(_encode, _BLOCKS))
         n_shards = math.ceil((encoded.agg(F.sum("n_tokens")).first()[0] or 1) / shard_tokens)
-        ranks = store(_vocabulary_ranks(encoded, n_shards, min_count))
-        sizes = ranks.select("shard", "n_words").distinct().agg(F.sum("n_words"), F.max("n_words")).first()
+        requests, relays = _to_shards(_word_requests(encoded, n_shards), _N_HASHES, n_shards)
+        numbered = store(_number_words(requests, n_shards, min_count))
+        sizes = numbered.select("shard", "n_words").distinct().agg(F.sum("n_words"), F.max("n_words")).first()
         models = _Models(*(size or 0 for size in sizes), n_shards, order, backoff)
 
         # Blocks are unique, so a plain join has no hot key, and scoring can reuse its partitioning.
-        word_ranks = ranks.groupBy("block").agg(F.expr("sort_array(collect_list(struct(shard, ranks))) AS word_ranks"))
-        blocks = encoded.drop("word_gaps", "target_counts").join(word_ranks, "block", "left")
-        requests = blocks.mapInArrow(models.request, _REQUESTS)
-        answers = requests.groupBy("shard").applyInArrow(_answer, "shard long, block long, totals binary")
+        in_order = F.expr("sort_array(collect_list(struct(shard, answer))).answer AS word_ids")
+        word_ids = _to_blocks(numbered, relays).groupBy("block").agg(in_order)
+        blocks = encoded.drop("word_gaps", "target_counts").join(word_ids, "block", "left")
+        requests, relays = _to_shards(blocks.mapInArrow(models.request, _REQUESTS), models.n_keys, n_shards)
+        answers = _to_blocks(requests.groupBy("shard").applyInArrow(_add_up, _ANSWERS), relays)
         answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
         losses = checkpointed(answered.applyInArrow(lambda block, totals: models.score(block, totals), _SCORES))
     return losses.withColumn("score", F.expr("target_loss - background_loss"))
@@ -105,24 +112,58 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _vocabulary_ranks(blocks: DataFrame, n_shards: int, min_count: int) -> DataFrame:
-    """Let each shard number its words of the vocabulary from 1, and tell every block these ranks; 0 for other words."""
-
+def _word_requests(blocks: DataFrame, n_shards: int) -> DataFrame:
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _each_row(batches):
             hashes, counts = _expand(block["word_gaps"], np.uint64).cumsum(), _expand(block["target_counts"], np.int64)
             if len(hashes):
-                yield _by_shard(block["block"], hashes, counts, 2**64 / n_shards)
+                yield _by_shard(block["block"], hashes, counts, _N_HASHES / min(n_shards, _FAN_OUT))
+
+    return blocks.select("block", "word_gaps", "target_counts").mapInArrow(request, _REQUESTS)
+
+
+def _number_words(requests: DataFrame, n_shards: int, min_count: int) -> DataFrame:
+    """Let each shard answer with the token ids of the words asked for, and tell how many it has in the vocabulary."""
+
+    def number(asked: pa.Table) -> pa.Table:
+        _, totals, places = _received(asked)
+        known = totals[:, 0] >= min_count
+        ids = np.where(known, _FIRST_WORD + (known.cumsum() - 1) * n_shards + asked["shard"][0].as_py(), _UNKNOWN)
+        return _reply(asked, places, ids).append_column("n_words", [np.full(len(asked), known.sum())])
+
+    return requests.groupBy("shard").applyInArrow(number, f"{_ANSWERS}, n_words long")
+
+
+def _to_shards(requests: DataFrame, n_keys: int, n_shards: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Merge and cut requests until each range is a shard. Also gives the input of every step, for ``_to_blocks``."""
+    relays, n_ranges = [], _FAN_OUT
+    while n_ranges < n_shards:
+        n_salts, n_ranges = math.ceil(n_shards / n_ranges), min(n_ranges * _FAN_OUT, n_shards)
+        relays.append(requests.withColumn("relay", F.expr(f"shard * {n_salts} + pmod(xxhash64(block), {n_salts})")))
+        requests = _merged(relays[-1], n_keys / n_ranges)
+    return requests, relays
 
-    def number(requests: pa.Table) -> pa.Table:
-        index, cuts, counts = _received(requests)
-        known = np.bincount(index, counts) >= min_count
-        ranks = list(map(_squeeze, np.split((known * known.cumsum())[index], cuts)))
-        columns = {"n_words": np.full(len(ranks), known.sum()), "ranks": ranks}
-        return pa.table({"shard": requests["shard"], "block": requests["block"], **columns})
 
-    requests = blocks.select("block", "word_gaps", "target_counts").mapInArrow(request, _REQUESTS)
-    return requests.groupBy("shard").applyInArrow(number, _RANKS)
+def _merged(relayed: DataFrame, keys_per_shard: float) -> DataFrame:
+    """Let each relay ask for all the keys of its requests, as if it were one block."""
+
+    def merge(asked: pa.Table) -> pa.Table:
+        keys, totals, _ = _received(asked)
+        return pa.Table.from_batches([_by_shard(asked["relay"][0].as_py(), keys, totals, keys_per_shard)])
+
+    return relayed.groupBy("relay").applyInArrow(merge, _REQUESTS)
+
+
+def _to_blocks(answers: DataFrame, relays: Sequence[DataFrame]) -> DataFrame:
+    """Turn the answers to merged requests into answers to the requests that they were made from."""
+
+    def hand_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        keys, _, places = _received(asked)
+        return _reply(asked, places, _chained(answered.sort_by("shard")["answer"]).reshape(len(keys), -1))
+
+    for relayed in reversed(relays):
+        answers = relayed.groupBy("relay").cogroup(answers.groupBy("block")).applyInArrow(hand_back, _ANSWERS)
+    return answers
 
 
 def _by_shard(block: int, keys: np.ndarray, counts: np.ndarray, keys_per_shard: float) -> pa.RecordBatch:
@@ -140,19 +181,24 @@ def _by_shard(block: int, keys: np.ndarray, counts: np.ndarray, keys_per_shard:
     )
 
 
-def _received(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Chain a shard's requests; give each key's number among the distinct ones, where blocks part, and the counts."""
+def _received(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Give the distinct keys of some requests, a row of summed counts for each, and where each request's keys lie."""
     asked = [_expand(gaps, np.uint64).cumsum() for gaps in requests["gaps"].to_pylist()]
-    _, index = np.unique(np.concatenate(asked), return_inverse=True)
-    return index, np.cumsum([len(keys) for keys in asked])[:-1], _chained(requests["counts"])
+    keys, index = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = _chained(requests["counts"]).reshape(len(index), -1)
+    totals = np.column_stack([np.bincount(index, column) for column in counts.T]).astype(np.int64)
+    return keys, totals, np.split(index, np.cumsum(list(map(len, asked)))[:-1])
+
+
+def _reply(requests: pa.Table, places: Sequence[np.ndarray], values: np.ndarray) -> pa.Table:
+    answers = [_squeeze(values[asked]) for asked in places]
+    return pa.table({"shard": requests["shard"], "block": requests["block"], "answer": answers})
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Add up the n-gram counts that the blocks sent to one shard, and give each block the totals of its keys."""
-    index, cuts, counts = _received(requests)
-    totals = np.column_stack([np.bincount(index, column) for column in counts.reshape(-1, 2).T]).astype(np.int64)
-    parts = list(map(_squeeze, np.split(totals[index], cuts)))
-    return pa.table({"shard": requests["shard"], "block": requests["block"], "totals": parts})
+def _add_up(requests: pa.Table) -> pa.Table:
+    """Add up the n-gram counts that were sent to one shard, and answer each request with the totals of its keys."""
+    _, totals, places = _received(requests)
+    return _reply(requests, places, totals)
 
 
 @dataclass(frozen=True)
@@ -180,11 +226,11 @@ class _Models:
             target_keys, target = np.unique(grams[:, np.array(block["in_target"])[document]], return_counts=True)
             counts = np.zeros((len(keys), 2), np.int64)
             counts[np.searchsorted(keys, target_keys), 0], counts[:, 1] = target, background
-            yield _by_shard(block["block"], keys, counts, self.n_keys / self.n_shards)
+            yield _by_shard(block["block"], keys, counts, self.n_keys / min(self.n_shards, _FAN_OUT))
 
     def score(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
         (block,) = blocks.to_pylist()
-        totals = _chained(answers.sort_by("shard")["totals"]).reshape(-1, 2).astype(float).T
+        totals = _chained(answers.sort_by("shard")["answer"]).reshape(-1, 2).astype(float).T
         grams, document, previous = self._grams(block)
         counted_in = np.stack([np.array(block["in_target"])[document], np.ones(len(document), bool)])
 
@@ -209,10 +255,7 @@ class _Models:
         out the n-gram's ids, or hashes them where they take more than 64 bits. Keys are scrambled one to one, which
         spreads them evenly over the shards' ranges.
         """
-        ids = [np.array([_BOUNDARY])]
-        for answer in block["word_ranks"] or []:
-            ranks = _expand(answer["ranks"], np.int64)
-            ids.append(np.where(ranks > 0, _FIRST_WORD + (ranks - 1) * self.n_shards + answer["shard"], _UNKNOWN))
+        ids = [[_BOUNDARY], *(_expand(answer, np.int64) for answer in block["word_ids"] or [])]
         places = _expand(block["tokens"], np.uint32)
         tokens = np.concatenate(ids).astype(np.uint64)[places]
         bounds = np.concatenate([[0], np.flatnonzero(places == 0) + 1])

@@ -59,6 +59,15 @@ def test_a_vocabulary_of_78000_words_keeps_every_one(spark, monkeypatch, as_if_l
     assert_rows(found, scored_by_hand(rows, set(range(40)), order), abs_tol=1e-9)
 
 
+def test_merging_requests_twice_on_the_way_to_the_shards_changes_no_loss(spark, monkeypatch):
+    monkeypatch.setattr(cross_entropy, "_BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(cross_entropy, "_FAN_OUT", 3)
+    rows = [*ROWS, (1, None), (None, "")]
+    docs, target = documents(spark, rows), frame(spark, "doc_id long", *range(10, 40))
+    found = cross_entropy_difference(docs, target, shard_tokens=700)
+    assert_rows(found, scored_by_hand(rows, set(range(10, 40))), abs_tol=1e-9)
+
+
 def test_unseen_documents_like_the_target_score_lower_than_others(spark):
     found = cross_entropy_difference(documents(spark, ROWS), frame(spark, "doc_id long", *range(10, 40)))
     scores = {row.doc_id: row.score for row in found.collect()}
