@@ -1,5 +1,6 @@
 """Finding benchmark questions in documents, also where their numbers, names or units were changed."""
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -54,7 +55,7 @@ def template(found: Column) -> Column:
             .otherwise(lower)
         )
 
-    return let(found, lambda each: F.zip_with(each, F.transform(each, lambda token: F.lower(token)), canonical))
+    return let(found, lambda each: F.zip_with(each, _lowered(each), canonical))
 
 
 def benchmark_matches(
@@ -69,8 +70,9 @@ def benchmark_matches(
     """List the benchmark items that each document holds, whole or in part, as they are or with other parameters.
 
     Every ``window`` tokens of a document's template are hashed and joined to those of the items, which are indexed as
-    written and in lower case. An item shorter than that is one window. Windows with fewer than ``min_literals`` tokens
-    besides placeholders say too little and are not indexed.
+    written and in lower case. An item shorter than that is one window. A template with fewer than ``min_literals``
+    tokens besides placeholders would fit unrelated text, so such a window is matched verbatim, by its own tokens in
+    lower case. Both kinds of match count alike, and a copy of an item therefore always covers all of it.
 
     Windows that match at the same distance form an alignment. It counts if its slots are consistent: a value that
     recurs in the item must be replaced by one and the same value, so that the item's distinct values make up at least
@@ -83,8 +85,8 @@ def benchmark_matches(
     rows = keyed_texts(docs)
     with scratch_tables(docs.sparkSession) as store:
         index = store(_item_windows(benchmark, window, min_literals))
-        widths = [row.width for row in index.select("width").distinct().collect()] or [window]
-        hashes = let(template(tokens(F.col("text"))), lambda each: F.array(*(_hashes(each, w) for w in widths)))
+        shapes = index.select("verbatim", "width").distinct().collect() or [(False, window)]
+        hashes = let(tokens(F.col("text")), lambda found: _hashes_by_shape(found, shapes))
         windows = rows.select(*DOCUMENT_KEY, F.explode(hashes).alias("hashes"))
         windows = windows.select(*DOCUMENT_KEY, F.posexplode("hashes").alias("doc_start", "hash"))
         hits = windows.join(broadcast_if_small(index), "hash").withColumn("shift", F.expr("doc_start - start"))
@@ -148,11 +150,26 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: Any) ->
     return docs.join(held, same, "left_anti")
 
 
-def _hashes(canonical: Column, width: int) -> Column:
+def _lowered(found: Column) -> Column:
+    return F.transform(found, lambda token: F.lower(token))
+
+
+def _hashes_by_shape(found: Column, shapes: Sequence[tuple[bool, int]]) -> Column:
+    """Give one array of window hashes for each pair of ``verbatim`` and ``width`` that the index holds."""
+
+    def of_kind(verbatim: bool) -> Column:
+        widths = [width for kind, width in shapes if kind == verbatim]
+        words = _lowered(found) if verbatim else template(found)
+        return let(words, lambda each: F.array(*(_hashes(each, verbatim, width) for width in widths)))
+
+    return F.concat(*map(of_kind, sorted({kind for kind, _ in shapes})))
+
+
+def _hashes(words: Column, verbatim: bool, width: int) -> Column:
     def hashed(start: Column) -> Column:
-        return F.xxhash64(*(F.get(canonical, start + place) for place in range(width)))
+        return F.xxhash64(F.lit(verbatim), *(F.get(words, start + place) for place in range(width)))
 
-    last = F.size(canonical) - width
+    last = F.size(words) - width
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), hashed))
 
 
@@ -169,12 +186,16 @@ def _item_windows(benchmark: DataFrame, window: int, min_literals: int) -> DataF
     forms = benchmark.selectExpr("item_id", f"explode(array({WHOLE_TEXT}, lower({WHOLE_TEXT}))) AS text").distinct()
     text = F.col("text")
     places = F.transform(_slot_values(text), lambda value, place: F.struct(place.alias("place"), value.alias("value")))
-    parsed = F.inline(F.array(F.struct(template(tokens(text)).alias("canonical"), places.alias("places"))))
-    content = "xxhash64(slice(canonical, start + 1, width)) AS hash, slice(places, start + 1, width) AS slots"
-    windows = (
+    words = template(tokens(text)).alias("canonical"), _lowered(tokens(text)).alias("lowered")
+    parsed = F.inline(F.array(F.struct(*words, places.alias("places"))))
+    sliced = {"canonical": "pattern", "lowered": "words", "places": "slots"}
+    content = ", ".join(f"slice({whole}, start + 1, width) AS {part}" for whole, part in sliced.items())
+    return (
         forms.select("item_id", F.xxhash64(text).alias("form"), parsed)
         .selectExpr("*", "size(canonical) AS n_tokens", f"least(size(canonical), {window}) AS width")
+        .filter("n_tokens > 0")
         .selectExpr("*", f"inline(transform(sequence(0, n_tokens - width), start -> (start AS start, {content})))")
-        .drop("canonical", "places")
+        .selectExpr("*", f"size(filter(slots, slot -> slot.value IS NULL)) < {max(min_literals, 1)} AS verbatim")
+        .selectExpr("*", "xxhash64(verbatim, if(verbatim, words, pattern)) AS hash")
+        .drop(*sliced, "pattern", "words")
     )
-    return windows.filter(f"size(filter(slots, slot -> slot.value IS NULL)) >= {max(min_literals, 1)}")

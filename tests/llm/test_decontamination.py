@@ -2,7 +2,7 @@
 
 from tamiz.llm import jobs
 from tamiz.llm.corpus import BENCHMARK, DOCUMENTS
-from tamiz.llm.decontamination import flag_contaminated
+from tamiz.llm.decontamination import drop_contaminated, flag_contaminated
 from tests.llm.texts import LONG_WORDS, ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_rows, frame, read_records
 
@@ -38,6 +38,20 @@ def test_questions_are_found_with_other_parameters_if_their_slots_agree(spark):
     assert_rows(flag_contaminated(odd_documents(spark, rows), benchmark), expected)
 
 
+def test_copies_of_questions_that_are_mostly_numbers_are_found_and_dropped(spark):
+    median = "Find the median of 12, 7, 3, 19, 24, 8, 15, 31, 2, 40, 11, 6."
+    items = [(1, "What is 48 + 27 - 15?"), (2, "Convert 5 miles to km."), (3, median), (4, "17 * 23 = 391")]
+    copies = [(item_id, f"{prose(1, 20)} {text} {prose(2, 20)}") for item_id, text in items]
+    copies += [(item_id, text.upper()) for item_id, text in items]
+    clean = [(5, "What is 1 + 2 - 3?"), (6, "Convert 9 hours to days."), (7, "3, 19, 24, 8, 15, 31, 2, 40"), (8, "?")]
+    docs = documents(spark, [*copies, *clean])
+    benchmark = frame(spark, "item_id long, text string", *items, (5, "?"))
+    expected = [(doc_id, True, [doc_id], 1.0, False) for doc_id, _ in copies]
+    expected += [(doc_id, False, [], 0.0, False) for doc_id, _ in clean]
+    assert_rows(flag_contaminated(docs, benchmark), expected)
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id", "text"), clean)
+
+
 def test_without_items_every_document_is_clean(spark):
     found = flag_contaminated(documents(spark, [(1, ORIGINAL)]), frame(spark, "item_id long, text string"))
     assert_rows(found, [(1, False, [], 0.0, False)])
