@@ -9,29 +9,15 @@ from typing import NamedTuple
 # What a licence means for reuse, from the least to the most restrictive.
 CATEGORIES = ("none", "public-domain", "permissive", "copyleft", "unknown", "restricted", "proprietary")
 
-# Every known sentence, in lower case, holds one of these. Sentences without any are not looked at.
-CUES = (
-    "licen",
-    "copyright",
-    "reserved",
-    "permission",
-    "redistribut",
-    "warrant",
-    "domain",
-    "commons",
-    "cc by",
-    "cc-by",
-    "cc0",
-    "gpl",
-    "software",
-)
-
 # A sentence that matches this, but no known one, grants or withholds rights in words of its own.
 OTHER_TERMS = r" (?:licensed|(?:the|this|a|its) (?:\w+ ){0,5}license|license (?:identifier|agreement)|redistribut\w+) "
 
 # A sentence that matches this denies the licence it names.
 DENIAL = r" (?:not|never|no longer|isn t) (?:licensed|released|distributed|available|covered) (?:under|by) "
 
+# Outside the known sentences, these tell a denial of rights from plain prose such as "not covered by snow".
+LEGAL_WORDS = "licen|copyright|reserved|permission|redistribut|warrant|domain|commons|cc by|cc0|gpl|software"
+
 
 class Rule(NamedTuple):
     """A licence and its sentences in order; one that ends in ``?`` may be absent."""

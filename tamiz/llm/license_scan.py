@@ -1,15 +1,13 @@
 """Recognising licences from their sentences, in Spark expressions alone and without a shuffle."""
 
-import operator
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.llm.corpus import let, texts
-from tamiz.llm.license_rules import CATEGORIES, CUES, DENIAL, OTHER_TERMS, RULES, SENTENCES, Rule
+from tamiz.llm.license_rules import CATEGORIES, DENIAL, LEGAL_WORDS, OTHER_TERMS, RULES, SENTENCES, Rule
 
 # Licence texts are wrapped by hand, so a single line break ends no sentence. Neither does the "v." of a version.
 _SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s+|\n[\t\r ]*\n"
@@ -22,11 +20,12 @@ def scan_licenses(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    cues: Sequence[str] = CUES,
     max_gap: int = 2,
 ) -> DataFrame:
     """Map each normalised sentence to the known ``sentences`` in it, then match the series of them against ``rules``.
 
+    Every sentence is read. The patterns are also joined into one, so they must not refer to groups by number.
+
     Rules are tried in their order and use up what they match. Between two sentences of a rule there may be ``max_gap``
     ordinary ones, but no unknown terms: a licence with an added condition is not that licence. "All rights reserved"
     right before a full licence text is part of its copyright line.
@@ -39,22 +38,20 @@ def scan_licenses(
     their ids, null ones included. Other columns are ignored, and an empty table gives no rows.
     """
 
-    def has_cue(lower: Column) -> Column:
-        return reduce(operator.or_, map(lower.contains, cues))
-
     def known_in(plain: Column) -> Column:
-        places = [F.struct(F.regexp_instr(plain, F.lit(f" {one} ")), F.lit(name)) for name, one in sentences.items()]
+        places = [F.struct(F.regexp_instr(plain, F.lit(_any_of(one))), F.lit(name)) for name, one in sentences.items()]
         found = F.concat_ws(" ", F.sort_array(F.filter(F.array(places), lambda place: place["col1"] > 0))["col2"])
-        other = F.when(plain.rlike(OTHER_TERMS), _UNKNOWN).otherwise(_ORDINARY)
-        return let(found, lambda ids: F.when(plain.rlike(DENIAL), _UNKNOWN).when(ids != "", ids).otherwise(other))
+        denies = plain.rlike(DENIAL)
+        other = F.when(plain.rlike(OTHER_TERMS) | (denies & plain.rlike(LEGAL_WORDS)), _UNKNOWN)
+        return let(found, lambda ids: F.when(ids == "", other).when(denies, _UNKNOWN).otherwise(ids))
 
     def identified(sentence: Column) -> Column:
-        worded = F.when(sentence.rlike(r"\p{L}"), _ORDINARY)
-        return F.when(has_cue(sentence), let(_normalised(sentence), known_in)).otherwise(worded)
+        legal = let(_normalised(sentence), lambda plain: F.when(plain.rlike(_gate(sentences)), known_in(plain)))
+        return F.coalesce(legal, F.when(sentence.rlike(r"\p{L}"), _ORDINARY))
 
     def series_of(lower: Column) -> Column:
         each = F.concat_ws(" ", F.transform(F.split(lower, _SENTENCE_END), identified))
-        return F.when(has_cue(lower), F.concat(F.lit(" "), each, F.lit(" "))).otherwise("")
+        return F.concat(F.lit(" "), each, F.lit(" "))
 
     # As the output of a generator, the series is computed once however often it is used.
     series = texts(docs).select("doc_id", F.explode(F.transform(F.array(F.lower("text")), series_of)).alias("series"))
@@ -70,6 +67,15 @@ def scan_licenses(
     return scanned.withColumn("category", _category(rules))
 
 
+def _any_of(*patterns: str) -> str:
+    return f" (?:{'|'.join(patterns)}) "
+
+
+def _gate(sentences: Mapping[str, str]) -> str:
+    """Join all patterns that can make a sentence a legal one, so that one search rules out an ordinary sentence."""
+    return _any_of(*sentences.values(), OTHER_TERMS.strip(), DENIAL.strip())
+
+
 def _normalised(lower: Column) -> Column:
     padded = F.concat(F.lit(" "), F.replace(lower, F.lit("licence"), F.lit("license")), F.lit(" "))
     return F.regexp_replace(padded, r"[^\p{L}\p{N}]+", " ")

@@ -1,9 +1,10 @@
 """The notices in here follow the public licences' wording; their holders are made up for the tests."""
 
-from tamiz.llm import jobs
+from tamiz.llm import jobs, license_scan
 from tamiz.llm.corpus import DOCUMENTS
+from tamiz.llm.license_rules import RULES, SENTENCES
 from tamiz.llm.license_scan import scan_licenses
-from tests.llm.texts import LONG_WORDS, ODD_ROWS, odd_documents, prose
+from tests.llm.texts import LONG_WORDS, ODD_ROWS, documents, odd_documents, prose
 from tests.support import assert_rows, final_plan, read_records
 
 GRANT = """Redistribution and use in source and binary forms, with or without
@@ -49,6 +50,27 @@ def test_licences_are_told_by_their_sentences_in_order(spark):
     assert_rows(found.select("doc_id", "licenses", "category"), [*expected, *((i, [], "none") for i, _ in ODD_ROWS)])
 
 
+def test_every_short_notice_is_found_with_and_without_the_gate(spark, monkeypatch):
+    rules = {rule.sentences: rule for rule in RULES}
+    cases = [
+        (f"{opening} {name.removeprefix('under-')}. 7 files follow.", [rules[name].license], rules[name].category)
+        for name in SENTENCES
+        if name.startswith("under-")
+        for opening in ("Released under", "Subject to the terms of", "Governed by the", "License:")
+    ]
+    cases += [
+        ("Text under CC\nBY 4.0.", ["CC-BY-4.0"], "permissive"),
+        ("Not released under MIT.", [], "unknown"),
+        ("This file is not covered by the GPL.", [], "unknown"),
+        ("The path is not covered by snow.", [], "none"),
+    ]
+    docs = documents(spark, enumerate(text for text, *_ in cases))
+    gated = scan_licenses(docs).orderBy("doc_id").collect()
+    assert [(row.licenses, row.category) for row in gated] == [case[1:] for case in cases]
+    monkeypatch.setattr(license_scan, "_gate", lambda sentences: "")
+    assert scan_licenses(docs).orderBy("doc_id").collect() == gated
+
+
 def test_the_job_finds_the_notices_of_the_sample_documents_without_python(spark, data_dir):
     notices = {
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
