@@ -8,8 +8,8 @@ Every key has one flag, such as "exists" or "locked". A statement has one step p
 
 One by one this is a serial job, but most verdicts don't hang on undecided ones. A sweep settles all of those at
 once with running aggregates per key, which suits hot keys, and leaves only the steps that are still entangled. Sweeps
-repeat while they halve what is left. The remaining statements fall into groups that share no key, and the groups are
-played through side by side, each in order.
+repeat while they halve what is left. The remaining statements fall into groups that share no key. Large groups are
+swept and split again while they shrink, and then the groups are played through side by side, each in order.
 """
 
 from collections.abc import Iterator
@@ -24,10 +24,17 @@ from tamiz.operators.components import connected_components
 from tamiz.operators.joins import join_by_key
 from tamiz.operators.ordering import running_totals
 from tamiz.operators.reshape import union_all
-from tamiz.runtime import checkpointed, scratch_tables, ship_with_tasks
+from tamiz.runtime import Store, checkpointed, scratch_tables, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# A group with more steps than this goes to one task only once sweeping and splitting have stalled on it.
+MAX_GROUP_STEPS = 100_000
+
+# They have stalled if a pass leaves more than this share of the steps in large groups. A serial chain loses a link or
+# two in every pass, so going on while anything at all is settled would take time quadratic in its length.
+_STALLED_SHARE = 0.95
+
 
 def refused_statements(steps: DataFrame) -> DataFrame:
     """Give exactly the statements that fail when all run in order of the integer column ``statement``.
@@ -43,7 +50,11 @@ def refused_statements(steps: DataFrame) -> DataFrame:
             sizes.append(steps.count())
             if not sizes[-1]:
                 return union_all(refused)
-        return union_all([*refused, checkpointed(_play_by_group(store(steps)))])
+        grouped = _grouped(store(steps))
+        if sizes[-1] > MAX_GROUP_STEPS:
+            more_refused, grouped = _shrink_large_groups(grouped, store)
+            refused += more_refused
+        return union_all([*refused, checkpointed(_play_by_group(grouped))])
 
 
 def _sweep(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,12 +96,35 @@ def _sweep(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
     return failed, join_by_key(judged.drop("fails"), failed, ["statement"], "left_anti")
 
 
-def _play_by_group(steps: DataFrame) -> DataFrame:
-    """Decide the statements in order, within each group of statements that are connected by shared keys."""
+def _grouped(steps: DataFrame) -> DataFrame:
+    """Add ``group``, the first of the statements that are connected with a step's own by shared keys."""
     openers = steps.groupBy("key").agg(*named(opener="min(statement)"))
     groups = connected_components(join_by_key(steps, openers, ["key"]).select("statement", "opener"))
     labelled = join_by_key(steps, groups.toDF("statement", "group"), ["statement"])
-    labelled = derive(labelled, group="coalesce(`group`, statement)", key="to_json(struct(key))")
+    return derive(labelled, group="coalesce(`group`, statement)")
+
+
+def _shrink_large_groups(grouped: DataFrame, store: Store) -> tuple[list[DataFrame], DataFrame]:
+    """Sweep and split the large groups while they shrink. Return the statements that failed, and all steps left."""
+    refused, small, sizes = [], [], []
+    while True:
+        grouped = store(grouped)
+        large = store(grouped.groupBy("group").agg(*named(n_steps="count(*)")).filter(f"n_steps > {MAX_GROUP_STEPS}"))
+        sizes.append(large.selectExpr("sum(n_steps)").first()[0])
+        if not sizes[-1] or (len(sizes) > 1 and sizes[-1] > _STALLED_SHARE * sizes[-2]):
+            return refused, union_all([*small, grouped])
+        small.append(join_by_key(grouped, large, ["group"], "left_anti"))
+        steps = join_by_key(grouped, large, ["group"], "left_semi").drop("group")
+        # One sweep finds that a statement is sure to be applied, and only the next acts on its writes.
+        for _ in range(2):
+            failed, steps = _sweep(store(steps))
+            refused.append(failed)
+        grouped = _grouped(store(steps))
+
+
+def _play_by_group(grouped: DataFrame) -> DataFrame:
+    """Decide the statements of each group in order."""
+    labelled = derive(grouped, key="to_json(struct(key))")
     ordered = labelled.repartition("group").sortWithinPartitions("group", "statement")
     return ordered.mapInArrow(_play, "statement bigint")
 
