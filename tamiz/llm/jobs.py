@@ -68,9 +68,12 @@ def line_token_counts(spark: SparkSession, data_dir: Candidates) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: Candidates) -> DataFrame:
-    """List where every document holds credentials of a known form or other random strings, without showing them."""
+    """List where every document holds credentials of a known form or other random strings, without showing them.
+
+    The span of an assignment runs from its keyword to the end of its value.
+    """
     docs = read_documents(spark, data_dir)
-    found = scan_secrets(docs, fit_secret_model(labelled_samples(docs)))
+    found = scan_secrets(docs, fit_secret_model(labelled_samples(docs)), whole_matches=True)
     listed = "concat_ws(',', transform({}, span -> concat_ws(':', span.kind, span.start, span.end)))"
     known = listed.format("filter(spans, span -> span.kind != 'random')")
     return found.selectExpr(

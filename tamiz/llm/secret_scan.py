@@ -62,15 +62,20 @@ class SecretModel:
         symbols = np.frombuffer(bytes(width - 1) + value.encode().translate(_SYMBOLS), np.uint8)
         return float(self.log_ratios[tuple(symbols[place : place + len(value)] for place in range(width))].sum())
 
-    def find(self, text: str) -> list[Span]:
-        """List findings by start, then in the order of ``KNOWN_FORMS``; ``random`` ones add what those don't cover."""
-        spans = [
-            Span(kind, *match.span(match.lastindex))
+    def find(self, text: str, whole_matches: bool = False) -> list[Span]:
+        """List findings by start, then in the order of ``KNOWN_FORMS``; ``random`` ones add what those don't cover.
+
+        An assignment's span is its value, which is what gets masked. With ``whole_matches`` it starts at the keyword.
+        """
+        known = [
+            (kind, match)
             for kind, (pattern, shortest) in KNOWN_FORMS.items()
             for match in re.finditer(pattern, text)
             if len(match[match.lastindex]) >= shortest
         ]
-        covered = _merged(spans)
+        values = [Span(kind, *match.span(match.lastindex)) for kind, match in known]
+        covered = _merged(values)
+        spans = [Span(kind, *match.span()) for kind, match in known] if whole_matches else values
         for match in re.finditer(rf"(?<![\w+/-])([A-Za-z0-9+/_-]{{{self.min_length},}}+)={{0,2}}(?!\w)", text):
             before = bisect_right(covered, [match.start(), len(text)])
             if not (before and match.end(1) <= covered[before - 1][1]) and self._is_random(match[1]):
@@ -102,14 +107,14 @@ def fit_secret_model(samples: DataFrame, order: int = 2, backoff: float = 0.4, *
     return SecretModel((random - ordinary).astype(np.float32), **thresholds)
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: SecretModel, whole_matches: bool = False) -> DataFrame:
     """Give ``doc_id`` and ``spans``, an array of (kind, start, end) as ``SecretModel.find`` lists them, for every row.
 
     Null and empty texts have no spans, and long ones are scanned whole. Equal texts give equal spans, whatever their
     ids, null ones included. Other columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     spans = text_function(
-        lambda run: pa.array(map(model.find, run.to_pylist()), _SPANS),
+        lambda run: pa.array([model.find(text, whole_matches) for text in run.to_pylist()], _SPANS),
         "array<struct<kind: string, start: bigint, end: bigint>>",
     )
     return docs.select(F.col("doc_id").cast("bigint"), spans.alias("spans"))

@@ -81,10 +81,24 @@ def test_the_job_digests_the_known_forms_and_lists_all_spans(spark, data_dir, tm
     docs = [*read_records(data_dir, DOCUMENTS), {"doc_id": -1, "text": f"{ACCESS} {TOKEN}"}, {"doc_id": -2}]
     expected = []
     for doc in docs:
-        matches = [(kind, *m.span(g), n) for kind, form, g, n in forms for m in re.finditer(form, doc.get("text", ""))]
-        spans = sorted([(kind, start, end) for kind, start, end, n in matches if end - start >= n], key=lambda s: s[1])
+        matches = [(kind, m, g, n) for kind, form, g, n in forms for m in re.finditer(form, doc.get("text", ""))]
+        spans = sorted([(kind, *m.span()) for kind, m, g, n in matches if len(m[g]) >= n], key=lambda s: s[1])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts, digest = [listed.count(kind) for kind, *_ in forms], hashlib.sha256(listed.encode()).hexdigest()
         expected.append((doc["doc_id"], *counts, digest, listed + ",random:17:41" * (doc["doc_id"] == -1)))
     write_table(tmp_path, DOCUMENTS, docs)
     assert_rows(jobs.secret_findings(spark, str(tmp_path)), expected)
+
+
+def test_the_job_spans_an_assignment_from_its_keyword_and_judges_it_by_its_value(spark, tmp_path):
+    cases = [
+        (f'🙂 TOKEN" = "{HEX}"', (1, 0, 1), "assign:2:44,hex:12:44"),
+        (f"my_ApiKey:{ACCESS}", (1, 1, 0), "assign:3:26,access:10:26"),
+        ("password = 1234567 passwd=12345678", (1, 0, 0), "assign:19:34"),
+        (None, (0, 0, 0), ""),
+    ]
+    write_table(tmp_path, DOCUMENTS, [{"doc_id": n, "text": text} for n, (text, *_) in enumerate(cases)])
+    expected = [
+        (n, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for n, (_, counts, spans) in enumerate(cases)
+    ]
+    assert_rows(jobs.secret_findings(spark, str(tmp_path)), expected)
