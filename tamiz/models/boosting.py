@@ -22,8 +22,12 @@ from tamiz.models.patterns import COUNT, merge_equal_rows
 from tamiz.models.split import balanced_weights
 from tamiz.runtime import checkpointed, concurrently
 
-# A pass over this many merged rows takes about as long as starting a task.
-_ROWS_PER_TASK = 25_000
+# Every tree level starts two tasks per partition, and every tree caches two blocks in each. In smaller partitions that
+# costs more than the pass over the rows.
+_ROWS_PER_TASK = 100_000
+
+# A fit mostly waits for its next short job, so it takes more fits than cores to keep the cores busy.
+_FITS_AT_ONCE = 20
 
 
 class BoostingParams(NamedTuple):
@@ -123,7 +127,9 @@ def _training_set(df: DataFrame, label: str, features: Sequence[str]) -> _Traini
     assembler = VectorAssembler(inputCols=list(features), outputCol="_numbers")
     indexer = VectorIndexer(inputCol="_numbers", outputCol="_features", handleInvalid="keep")
     vectorizer = Pipeline(stages=[assembler, indexer]).fit(merged)
-    return _TrainingSet(vectorizer, checkpointed(vectorizer.transform(weighted)), label)
+    # The description of every stored column travels with each of the fit's tasks.
+    rows = vectorizer.transform(weighted).select(ident(label), "_weight", "_features")
+    return _TrainingSet(vectorizer, checkpointed(rows), label)
 
 
 def grid_search_cv(
@@ -163,7 +169,7 @@ def grid_search_cv(
         for fold in preparations
         if prepared[fold]
     }
-    results = concurrently(train.sparkSession, trials, threads=10).values()
+    results = concurrently(train.sparkSession, trials, threads=_FITS_AT_ONCE).values()
     by_setting = {params: [result[params] for result in results if params in result] for params in grid}
     recalls = {params: fmean(values) if values else None for params, values in by_setting.items()}
     best = max(grid, key=lambda params: recalls[params] or 0.0)

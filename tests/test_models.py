@@ -228,6 +228,16 @@ def test_heavy_merged_rows_do_not_hide_a_feature_from_the_trees(spark):
         assert model.score(merged).filter("int(predicted) != y").count() == 0
 
 
+def test_a_tree_level_over_tens_of_thousands_of_merged_rows_starts_few_and_light_tasks(spark):
+    def stored(n_rows):
+        rows = spark.range(n_rows).selectExpr("id AS other", "int(id % 3) AS p", "int(id % 2) AS y")
+        return boosting._training_set(rows, "y", ["p", "other"]).rows
+
+    medium, large = stored(60_000), stored(210_000)
+    assert medium.columns == ["y", "_weight", "_features"]
+    assert [(rows.count(), rows.rdd.getNumPartitions()) for rows in (medium, large)] == [(60_000, 1), (210_000, 3)]
+
+
 def test_tuning_finds_the_setting_that_can_learn_the_signal(interaction):
     grid = [boosting.BoostingParams(0.1, n_trees, leaves) for n_trees in (2, 3) for leaves in (2, 4)]
     search = boosting.grid_search_cv(interaction, "y", ["p", "q", "other"], grid, folds=2, seed=1)
