@@ -234,6 +234,28 @@ def test_eight_settings_are_tuned_in_order_and_the_kept_model_scores_every_case(
     assert pd.read_parquet(tmp_path / "out/kept_setting").values[0, :5].tolist() == [*grid[0], 1.0, 1.0]
 
 
+def test_tuned_scores_split_once_and_walk_the_trees_once_for_equal_cases(spark, register, monkeypatch):
+    score, scored_rows, splits = boosting.BoostedClassifier.score, [], []
+
+    def noted_score(model, df):
+        scored_rows.append((model, df))
+        return score(model, df)
+
+    def noted_split(cases):
+        splits.append(training_data.split_labelled(cases))
+        return splits[-1]
+
+    monkeypatch.setattr(boosting.BoostedClassifier, "score", noted_score)
+    monkeypatch.setattr(comparison, "split_labelled", noted_split)
+    monkeypatch.setattr(comparison, "GRID", [BoostingParams(0.1, 2, 10)])
+    folder = register(*[{"fisica": True, "denuncio": "no"}, {"denuncio": "si"}] * 10, {"sexual": True, "denuncio": "?"})
+    found = comparison.alert_tuned_scores(spark, folder).select("case_id", "probability", "alert")
+    model, walked = scored_rows[-1]
+    one_by_one = score(model, training_data.alert_model_table(spark, folder))
+    assert_rows(found, one_by_one.select("case_id", "probability", "predicted").collect())
+    assert (len(splits), walked.count()) == (1, 3)
+
+
 def test_a_register_without_labels_gives_zero_counts_and_no_tuned_scores(spark, register):
     folder, nothing = register({"denuncio": "?"}), (0,) * 7 + (None, None)
     assert_rows(comparison.alert_model_choice(spark, folder), [("ridge", *nothing, True), ("boosted", *nothing, False)])
