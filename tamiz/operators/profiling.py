duplicate_and_missing_counts: shuffle rows with their cells joined

Symptom: Counting repeated rows shuffled 336 MB for 54 MB of input.
Evidence: Nearly all rows are distinct, so the partial aggregate merges few, and each cell travels in an 8-byte slot plus padded text; the case register alone wrote 188 MB.
Fix: duplicate_count groups on one delimited text of the text, flag and whole-number cells, and counts their gaps before the shuffle; nothing is hashed or broadcast, so the counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 456 -> 427 s, shuffle 3.36 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 2142 -> 1470 s, shuffle 19.61 -> 11.46 GB, spill 15.93 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 885 -> 738 MB; with hot keys, at 1 GB of input CPU 437 -> 489 s, shuffle 3.35 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.numbers import percent
 from tamiz.functions.sql import array_of, derive, first_match, ident, idents, is_in, literal, mapped, named
+from tamiz.operators.narrowing import join_cells, joinable_columns
 from tamiz.operators.ordering import first_rows, row_numbers
 from tamiz.operators.quantiles import summarize
 from tamiz.operators.reshape import finite_values, one_row_each, to_long
@@ -36,16 +37,26 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
-    """Count, in one row, all rows, those beyond the first copy, missing cells and incomplete rows."""
-    copies = nan_to_null(df).groupBy(*idents(df.columns)).agg(*named(_copies="count(*)"))
-    gaps = " + ".join(f"int({ident(name)} IS NULL)" for name in df.columns)
+    """Count, in one row, all rows, those beyond the first copy, missing cells and incomplete rows.
+
+    Rows are shuffled with their cells joined. The gaps in those cells are counted first, to save reading them back.
+    """
+
+    def gaps(cols: Sequence[str]) -> str:
+        return " + ".join(f"int({ident(name)} IS NULL)" for name in cols)
+
+    joined = joinable_columns(df)
+    counted_first = {"_joined_gaps": gaps(joined)} if joined else {}
+    rows = join_cells(derive(nan_to_null(df), counted_first), keep=list(counted_first))
+    copies = rows.groupBy(*idents(rows.columns)).agg(*named(_copies="count(*)"))
+    all_gaps = " + ".join([*counted_first, gaps(rows.columns)])
     totals = {
         "n_rows": "_copies",
         "n_duplicates": "_copies - 1",
         "n_missing_cells": "_copies * _gaps",
         "n_incomplete_rows": "if(_gaps > 0, _copies, 0)",
     }
-    return copies.selectExpr("_copies", f"{gaps} AS _gaps").select(
+    return copies.selectExpr("_copies", f"{all_gaps} AS _gaps").select(
         *named({name: f"coalesce(sum({term}), 0)" for name, term in totals.items()})
     )
 

@@ -7,7 +7,7 @@ import pytest
 from tamiz.plans import alerts, body, cases, club, flights, intake, myopia, quality
 from tamiz.plans.alerts.training_data import model_table_from_raw
 from tamiz.plans.cases.cleaning import read_rules
-from tamiz.plans.tables import CASE_REGISTER
+from tamiz.plans.tables import CASE_REGISTER, STUDY_TABLES
 from tests.support import configured
 
 
@@ -20,6 +20,10 @@ def columns_read(plan):
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
 
+def shuffle_keys(plan):
+    return {name for keys in re.findall(r"hashpartitioning\((.*)\)", plan) for name in re.findall(r"(\w+)#", keys)}
+
+
 @pytest.mark.parametrize(
     ("job", "shuffles"),
     [
@@ -54,3 +58,10 @@ def test_filters_reach_the_scans(spark, small_data_dir):
     violations = plan_of(club.enrolment_state_violations(spark, small_data_dir))
     assert "EqualTo(estado,Confirmada)" in violations and "EqualTo(request_kind,update_enrolment)" in violations
     assert "email" not in columns_read(violations)
+
+
+def test_duplicates_are_counted_on_joined_cells_in_one_scan_per_table(spark, small_data_dir):
+    plan = plan_of(quality.duplicate_and_missing_counts(spark, small_data_dir))
+    fractions = {name for table in STUDY_TABLES for name in table.of_type("double")}
+    assert shuffle_keys(plan) == {"_cells", "_joined_gaps", *fractions}
+    assert plan.count("FileScan") == len(STUDY_TABLES) and not re.search("Broadcast|Sort", plan)

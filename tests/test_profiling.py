@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pandas as pd
 
@@ -18,6 +20,24 @@ def test_profiles_count_nan_as_missing(spark):
     assert_rows(profiling.duplicate_count(df.drop("id")), [(6, 2, 3, 3)])
 
 
+def test_rows_are_duplicates_only_if_every_cell_is_equal(spark):
+    # Made up for the test: texts that could pass for one another, or for null, once they are joined.
+    texts = [None, "", " ", "a", "A", "aa", "null", "1F", "\x1f", "a\x1f", "\x1fa", "\x1b", "\x1b1F", "\x1b\x1f"]
+    rows = list(product(texts, texts, [None, 1, 11], [None, 1, 11], [None, True, False], [None, 0.5]))
+    df = frame(spark, "s string, `t.u` string, i int, j bigint, flag boolean, x double", *rows, *rows[::7])
+    gaps = [row.count(None) for row in rows + rows[::7]]
+    assert_rows(profiling.duplicate_count(df), [(len(gaps), len(rows[::7]), sum(gaps), sum(map(bool, gaps)))])
+
+
+def test_duplicates_follow_the_equality_of_each_type(spark):
+    # The last two values are invalid UTF-8, made up for the test.
+    df = frame(spark, "b binary", b"a", b"A", None, b"\xfe", b"\xff")
+    for cell, n_duplicates in [("b", 0), ("string(b)", 0), ("double(length(b))", 3)]:
+        assert_rows(profiling.duplicate_count(df.selectExpr(f"{cell} AS c")), [(5, n_duplicates, 1, 1)])
+    caseless = frame(spark, "t string", "a", "A").selectExpr("t COLLATE UTF8_LCASE AS t")
+    assert_rows(profiling.duplicate_count(caseless), [(2, 1, 0, 0)])
+
+
 def test_an_empty_table_still_gives_a_row_per_column(spark):
     empty = frame(spark, SCHEMA)
     assert_rows(profiling.duplicate_count(empty), [(0, 0, 0, 0)])
