satisfaction_rates_stream: shuffle and remember responses with cells joined

Symptom: The stream shuffled 85 MB for 21 MB of input.
Evidence: Almost all of it is the search for repeats, which sent 1.09 million responses to the state store as 24 columns, most of them one digit in an 8-byte slot.
Fix: Text and whole-number cells are joined into one reversible text before first_sightings and split after it; the label stays a column, so unlabelled rows are still dropped before the shuffle. The state key changes, so a stream begun with the former key needs a new output folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 703 -> 732 s, shuffle 0.85 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2309 -> 1991 s, shuffle 5.07 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 680 -> 712 s, shuffle 0.85 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,14 +2,15 @@
 
 Spark gives each cell of a shuffled row eight bytes, even a flag or a one-digit number, and stores text padded on top
 of that. Joined into one delimited text, such cells take far less. Nothing is hashed or cut: two rows are equal after
-joining exactly if they were equal before.
+joining exactly if they were equal before, and the cells can be read back.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tamiz.functions.sql import ident, idents, literal, named
+from tamiz.operators.reshape import evaluate_once
 
 # Fractions are left out because their text can be much longer than the number.
 _JOINED_TYPES = ("string", "boolean", "tinyint", "smallint", "int", "bigint")
@@ -33,8 +34,22 @@ def join_cells(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.select(*idents(others), *named(_cells=f"concat_ws({_SEPARATOR}, {fields})"))
 
 
+def split_cells(joined: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Undo ``join_cells``. ``columns`` holds the names and types of the table that it was given, in table order."""
+    names = [name for name in columns if name not in joined.columns]
+    cells = {name: _from_field(f"_fields[{place}]", columns[name]) for place, name in enumerate(names)}
+    rows = evaluate_once(joined, f"split(_cells, {_SEPARATOR})", "_fields") if names else joined
+    return rows.select(*named({name: cells.get(name, ident(name)) for name in columns}))
+
+
 def _as_field(cell: str, sql_type: str) -> str:
     if sql_type != "string":
         return f"string(bigint({cell}))"
     is_plain = f"is_valid_utf8({cell}) AND NOT contains({cell}, {_SEPARATOR}) AND NOT startswith({cell}, {_ESCAPE})"
     return f"if({is_plain}, {cell}, concat({_ESCAPE}, hex({cell})))"
+
+
+def _from_field(field: str, sql_type: str) -> str:
+    text = f"if(startswith({field}, {_ESCAPE}), string(unhex(substr({field}, 2))), {field})"
+    cell = text if sql_type == "string" else f"CAST({field} AS {sql_type})"
+    return f"if({field} = {_ESCAPE}, NULL, {cell})"

@@ -12,6 +12,7 @@ from tamiz.models.logistic import logistic_regressions, odds_ratios
 from tamiz.models.patterns import COUNT, merge_equal_rows, row_weight
 from tamiz.operators.correlation import correlation_matrix, trend_lines
 from tamiz.operators.features import bin_thresholds, design_matrix
+from tamiz.operators.narrowing import join_cells, split_cells
 from tamiz.operators.reshape import finite_values, one_row_each, to_long
 from tamiz.operators.segments import crosstab_percent, group_rate, pivot_mean
 from tamiz.operators.selection import filter_rows, head, select_columns
@@ -114,7 +115,7 @@ def satisfaction_logistic_fit(spark: SparkSession, data_dir: Candidates) -> Data
 def satisfaction_rates_stream(spark: SparkSession, data_dir: Candidates, output_dir: str | None = None) -> DataFrame:
     """Keep satisfaction rates by travel type, class and online-boarding rating current as responses arrive.
 
-    A repeat may come any time later, so the stream remembers every response it has counted.
+    A repeat may come any time later, so the stream remembers every response it has counted, with its cells joined.
     """
     output = JobOutput(spark, "satisfaction_rates_stream", output_dir)
     keys = dict.fromkeys(["type_of_travel", "travel_class", "boarding_band"], "string")
@@ -122,7 +123,9 @@ def satisfaction_rates_stream(spark: SparkSession, data_dir: Candidates, output_
         spark, output.path("rates"), keys, ["n_rows", "n_satisfied"], {"satisfied_rate": "n_satisfied / n_rows"}
     )
     arriving = select_columns(complete_adults(stream_table(FLIGHT_SURVEYS, data_dir, output)), CONTENT_COLUMNS)
-    new = describe_responses(first_sightings(arriving))
+    # The label stays a column, so that Spark can drop responses without a target before the shuffle.
+    unseen = first_sightings(join_cells(arriving, keep=["satisfaction"]))
+    new = describe_responses(split_cells(unseen, dict(arriving.dtypes)))
     new = bin_thresholds(new, "online_boarding", RATING_BANDS, "boarding_band")
     counted = new.select(*keys, *named(n_rows="1L", n_satisfied=f"bigint({TARGET})")).filter("n_satisfied IS NOT NULL")
     drain(counted, rates.add, output)

@@ -30,6 +30,20 @@ ODD_NUMBERS_AS_TEXT = ["1e2", "-.5", "5.", "+3", "1e400", "inf", "1e30", "180d",
 IDENTITY = {"case_id", "row_no", "request_id", "statement_id", "request_kind"}
 
 
+def odd_responses():
+    """Give one complete response several times, and copies of it that each differ in one awkward cell."""
+    plain = {name: "x" if sql_type == "string" else 3 for name, sql_type in tables.FLIGHT_SURVEYS.content.items()}
+    plain.update(age=40, satisfaction="satisfied")
+    odd_values = {
+        "string": [*ODD_VALUES["string"], "X", "\x1f", "\x1b", "SATISFIED", "satisfied ", "neutral or dissatisfied"],
+        "double": ODD_VALUES["double"],
+        "bigint": [None, 0, -1, 17, 18, 33],
+    }
+    changes = [{name: value} for name, kind in tables.FLIGHT_SURVEYS.content.items() for value in odd_values[kind]]
+    changes += [{}, {}, {"passenger_id": 2**63 - 1}, {"passenger_id": 2**63 - 2}]
+    return [{**plain, **change, "row_no": row_no} for row_no, change in enumerate(changes)]
+
+
 def write_odd_copy(source, target):
     chance = random.Random(7)
 

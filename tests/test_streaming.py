@@ -14,12 +14,23 @@ from tamiz.plans.club.enrolments import (
 )
 from tamiz.plans.club.members import member_register_stream
 from tamiz.plans.flights.satisfaction import satisfaction_rates_stream
+from tamiz.plans.flights.sql import RATES_BY_BOARDING_BAND
 from tamiz.plans.intake.barrios import barrios_upsert_stream
-from tamiz.plans.tables import CLUB_REQUESTS, ENROLMENTS, MEMBERS, SOURCE_FILES
+from tamiz.plans.tables import CLUB_REQUESTS, ENROLMENTS, FLIGHT_SURVEYS, MEMBERS, SOURCE_FILES
 from tamiz.sources.outputs import JobOutput
 from tamiz.streaming.feeds import drain, stream_table
 from tamiz.streaming.sinks import AppendTable, UpsertTable
-from tests.support import assert_rows, column, configured, final_plan, frame, read_records, write_table
+from tests.odd_rows import odd_responses
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    column,
+    configured,
+    final_plan,
+    frame,
+    read_records,
+    write_table,
+)
 
 
 def run_with_a_stop(job, spark, data_dir, output_dir, monkeypatch):
@@ -109,6 +120,17 @@ def test_a_request_counts_once_however_often_and_late_it_comes(spark, tmp_path):
     assert_rows(days, [(datetime.date(2025, 1, 9), 1, 1), (datetime.date(2025, 1, 1), 1, 0)])
 
 
+def test_a_response_counts_once_and_is_remembered_with_its_cells_joined(spark, tmp_path):
+    responses = odd_responses()
+    for part, delivery in enumerate([responses[::2] * 2, [], responses]):
+        write_table(tmp_path, FLIGHT_SURVEYS, delivery, part)
+        rates = satisfaction_rates_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_matches_sql(rates, RATES_BY_BOARDING_BAND, tmp_path)
+    remembered = spark.read.format("statestore").load(str(tmp_path / "out/_stream")).select("key.*")
+    assert remembered.columns == ["arrival_delay", "satisfaction", "_cells"]
+    assert set(column(remembered, "satisfaction")) == {"satisfied", "SATISFIED", "neutral or dissatisfied"}
+
+
 def test_an_old_file_that_comes_late_adds_but_never_overwrites(spark, tmp_path):
     for file_id, (day, lines) in enumerate([(20, b"h\n1,,new"), (10, b"h\n1,t,old\n2,t,old")]):
         file = {
