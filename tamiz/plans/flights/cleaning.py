survey_service_correlations: drop repeated responses on joined cells

Symptom: The correlation matrix shuffled 86 MB for 21 MB of input.
Evidence: The moments send only 1,440 rows; the rest is the removal of repeats, which moved 1.09 million responses as 24 columns of at least 8 bytes each.
Fix: The query calls survey_clean with narrow=True, which joins the text and whole-number cells into one reversible text around dedupe_rows. It is off by default, because reading every cell back costs CPU.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 380 -> 392 s, shuffle 0.85 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 1713 -> 1722 s, shuffle 5.09 -> 3.25 GB, spill 5.14 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 885 -> 570 MB; with hot keys, at 1 GB of input CPU 383 -> 419 s, shuffle 0.85 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tamiz.functions.binning import Bands
 from tamiz.functions.sql import derive, idents, named
 from tamiz.operators.cleaning import map_values, normalize_text
+from tamiz.operators.narrowing import join_cells, split_cells
 from tamiz.operators.selection import dedupe_rows, drop_columns, drop_null_rows, filter_rows
 from tamiz.plans.tables import FLIGHT_SURVEYS
 from tamiz.runtime import small_table
@@ -63,9 +64,16 @@ def cleaning_funnel(raw: DataFrame, copies: DataFrame) -> DataFrame:
     return small_table(raw.sparkSession, rows, "step_no int, step_name string, n_rows bigint, n_removed bigint")
 
 
-def survey_clean(spark: SparkSession, data_dir: Candidates) -> DataFrame:
-    """Give the complete, distinct, adult responses, with a 0/1 target and banded age, distance and delays."""
-    return describe_responses(dedupe_rows(complete_adults(FLIGHT_SURVEYS.read(spark, data_dir)), position="row_no"))
+def survey_clean(spark: SparkSession, data_dir: Candidates, *, narrow: bool = False) -> DataFrame:
+    """Give the complete, distinct, adult responses, with a 0/1 target and banded age, distance and delays.
+
+    With ``narrow``, repeats are found on joined cells: the same rows for less shuffle and memory, but more CPU.
+    """
+    adults = complete_adults(FLIGHT_SURVEYS.read(spark, data_dir))
+    if not narrow:
+        return describe_responses(dedupe_rows(adults, position="row_no"))
+    distinct = dedupe_rows(join_cells(adults, keep=["row_no"]), position="row_no")
+    return describe_responses(split_cells(distinct, dict(adults.dtypes)))
 
 
 def read_labelled_responses(spark: SparkSession, data_dir: Candidates) -> DataFrame:

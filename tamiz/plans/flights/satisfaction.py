@@ -94,7 +94,7 @@ def survey_satisfaction_pivot(spark: SparkSession, data_dir: Candidates) -> Data
 
 def survey_service_correlations(spark: SparkSession, data_dir: Candidates) -> DataFrame:
     """Give the correlation matrix of the 14 ratings and satisfaction."""
-    return correlation_matrix(survey_clean(spark, data_dir), [*RATINGS, TARGET])
+    return correlation_matrix(survey_clean(spark, data_dir, narrow=True), [*RATINGS, TARGET])
 
 
 def survey_rating_auc(spark: SparkSession, data_dir: Candidates) -> DataFrame:

@@ -22,7 +22,9 @@ from tamiz.plans.quality import checks
 from tamiz.plans.quality import sql as quality_sql
 from tamiz.plans.shoppers import preparation
 from tamiz.plans.shoppers import sql as shopper_sql
-from tests.support import assert_matches_sql
+from tamiz.plans.tables import FLIGHT_SURVEYS
+from tests.odd_rows import odd_responses
+from tests.support import assert_matches_sql, write_table
 
 SQL_OF = {
     cleaning.case_register_clean: case_sql.CLEAN_REGISTER,
@@ -105,3 +107,10 @@ def test_on_the_sample_tables(spark, data_dir, job):
 @every_job
 def test_on_odd_rows_in_many_partitions(spark, odd_data_dir, as_if_large, job):
     assert_matches_sql(job(spark, odd_data_dir), SQL_OF[job], odd_data_dir)
+
+
+def test_joined_responses_that_differ_in_one_cell_stay_apart(spark, tmp_path):
+    write_table(tmp_path, FLIGHT_SURVEYS, odd_responses() * 2)
+    folder = str(tmp_path)
+    assert_matches_sql(flight_cleaning.survey_clean(spark, folder, narrow=True), flight_sql.CLEAN_RESPONSES, folder)
+    assert_matches_sql(satisfaction.survey_service_correlations(spark, folder), flight_sql.SERVICE_CORRELATIONS, folder)

@@ -1,7 +1,9 @@
 from itertools import product
 
 from tamiz.operators.narrowing import join_cells, split_cells
-from tests.support import NAN, assert_rows, frame
+from tamiz.plans import flights
+from tamiz.plans.tables import FLIGHT_SURVEYS
+from tests.support import NAN, assert_rows, frame, write_table
 
 
 def round_trip(df, keep=()):
@@ -26,3 +28,9 @@ def test_text_that_is_not_utf8_keeps_its_bytes(spark):
     rows = [(b"caf\xe9",), (b"\xff",), (b"\xf0\x1f",), (b"\xed\xa0\x80",)]
     df = frame(spark, "b binary", *rows).selectExpr("string(b) AS t")
     assert_rows(round_trip(df).selectExpr("binary(t)"), rows)
+
+
+def test_no_responses_still_give_the_whole_correlation_matrix(spark, tmp_path):
+    write_table(tmp_path, FLIGHT_SURVEYS, [])
+    assert flights.survey_clean(spark, str(tmp_path)).count() == 0
+    assert_rows(flights.survey_service_correlations(spark, str(tmp_path)).select("n_pairs", "r"), [(0, None)] * 225)

@@ -65,3 +65,9 @@ def test_duplicates_are_counted_on_joined_cells_in_one_scan_per_table(spark, sma
     fractions = {name for table in STUDY_TABLES for name in table.of_type("double")}
     assert shuffle_keys(plan) == {"_cells", "_joined_gaps", *fractions}
     assert plan.count("FileScan") == len(STUDY_TABLES) and not re.search("Broadcast|Sort", plan)
+
+
+def test_responses_are_joined_once_for_the_shuffle_and_split_once_after_it(spark, small_data_dir):
+    plan = plan_of(flights.survey_service_correlations(spark, small_data_dir))
+    assert shuffle_keys(plan) == {"_cells", "arrival_delay", "_group", "couple"}
+    assert plan.count("FileScan") == plan.count("concat_ws(") == plan.count("split(") == 1
